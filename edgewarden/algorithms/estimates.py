@@ -1,0 +1,138 @@
+"""Estimates of measures whose exact value would need every pair of vertices."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from edgewarden.algorithms.hops import first_arrivals
+from edgewarden.algorithms.simple_graphs import directed_links
+from edgewarden.graph import PropertyGraph
+from edgewarden.plans.adjacency import RECEIVER, adjacency_of, own
+from edgewarden.plans.checkpoints import Checkpoint
+from edgewarden.plans.iteration import STEPS_PER_CHECKPOINT, iterate, repeat
+
+
+def reach_sizes(graph: PropertyGraph, max_radius: int = 4, sketch_bits: int = 9) -> DataFrame:
+    """``(id, radius, approx_reach)``: the vertices within 1 to ``max_radius`` edges, itself included.
+
+    Each vertex keeps a HyperLogLog sketch of what it reaches and absorbs its successors' sketches
+    once per radius (Boldi, Rosa and Vigna, "HyperANF", 2011). The standard error is about
+    ``2 ** (-sketch_bits / 2)``, 4.5% by default.
+    """
+    union = "hll_union_agg(sketch)"
+    so_far = f"first({own('sizes')}, true)"
+    receiver = F.expr(f"{RECEIVER} AS id")
+    merged = (
+        F.expr(f"{union} AS sketch"),
+        F.expr(
+            f"array_append({so_far}, greatest(hll_sketch_estimate({union}), array_max({so_far}))) "
+            "AS sizes"
+        ),
+    )
+    itself = graph.vertices.groupBy("id").agg(
+        F.expr(f"hll_sketch_agg(id, {int(sketch_bits)}) AS sketch"), F.expr("array(1L) AS sizes")
+    )
+    links = Checkpoint(directed_links(graph.reverse().edges))
+    # A sketch weighs as much as a dozen plain messages.
+    with adjacency_of(links, extra_rows=links.count * 2**sketch_bits // 40) as adjacency:
+        grown = repeat(
+            itself, lambda state: adjacency.scatter(state).groupBy(receiver).agg(*merged), max_radius
+        )
+    links.discard()
+    return grown.selectExpr("id", "posexplode(sizes) AS (radius, approx_reach)").where("radius > 0")
+
+
+def _count_shortest_paths(links: Checkpoint, seeds: DataFrame, load: int) -> list[DataFrame]:
+    """For 1, 2, ... hops, the vertices that far from each source's bit, with their ``paths``."""
+    arrival = (
+        F.expr(f"{RECEIVER} AS id"),
+        "cohort",
+        "lanes",
+        F.expr("hops + int(link IS NOT NULL) AS hops"),
+    )
+    merged = F.expr("sum(paths) AS paths"), F.expr("bool_or(link IS NOT NULL) AS fresh")
+    state = seeds.selectExpr("*", "0 AS hops", "1D AS paths", "true AS fresh")
+    finished = []
+    with adjacency_of(links, load) as adjacency:
+
+        def advance(state: DataFrame) -> DataFrame:
+            return first_arrivals(adjacency.scatter(state, "fresh").groupBy(*arrival).agg(*merged))
+
+        while True:
+            stretch = iterate(
+                state, advance, active="fresh", max_steps=STEPS_PER_CHECKPOINT, must_finish=False
+            )
+            finished.append(stretch.rows.where("NOT fresh"))
+            if not stretch.metrics["active"]:
+                break
+            # Finished visits stay in their checkpoint; only one mask per vertex travels on.
+            seen = finished[-1].groupBy("id", "cohort")
+            state = stretch.rows.where("fresh").unionByName(
+                seen.agg(F.expr("bit_or(lanes) AS lanes")).selectExpr(
+                    "*", "-1 AS hops", "0D AS paths", "false AS fresh"
+                )
+            )
+    deepest = finished[-1].selectExpr("max(hops)").first()[0]
+    return [
+        finished[hops // STEPS_PER_CHECKPOINT].where(f"hops = {hops}")
+        for hops in range(1, deepest + 1)
+    ]
+
+
+def _sum_dependencies(links: Checkpoint, levels: list[DataFrame], load: int) -> DataFrame:
+    """``(id, dependency)`` summed over the sources, walking back from the deepest level.
+
+    A row with ``lanes`` 0 is a vertex's running total; the others are the current level.
+    """
+    deepest_first = reversed(levels)
+
+    def next_level() -> DataFrame:
+        return next(deepest_first).selectExpr("id", "cohort", "lanes", "paths", "0D AS dependency")
+
+    copies = (
+        f"{RECEIVER} AS id",
+        "if(link IS NULL, 0, cohort) AS cohort",
+        "if(link IS NULL, 0, lanes) AS lanes",
+        f"{own('1D')} AS paths",
+        "if(link IS NULL, dependency, (1 + dependency) / paths) AS dependency",
+    )
+    merged = F.expr("max(paths) AS paths"), F.expr("max(paths) * sum(dependency) AS dependency")
+    backward = Checkpoint(links.rows.selectExpr("dst AS src", "src AS dst"))
+    with adjacency_of(backward, load) as adjacency:
+
+        def step_back(state: DataFrame) -> DataFrame:
+            sent = adjacency.scatter(state, "lanes != 0").selectExpr(*copies)
+            summed = sent.union(next_level()).groupBy("id", "cohort", "lanes").agg(*merged)
+            return summed.where("paths IS NOT NULL")
+
+        final = repeat(next_level(), step_back, len(levels) - 1)
+    backward.discard()
+    return final.groupBy("id").agg(F.expr("sum(dependency) AS dependency"))
+
+
+def betweenness(graph: PropertyGraph, n_sources: int = 256, seed: int = 0) -> DataFrame:
+    """``(id, betweenness)``: the share of shortest paths through each vertex, over all pairs.
+
+    Runs Brandes' algorithm from ``n_sources`` vertices drawn by hash among those with an outgoing
+    edge (Brandes and Pich, "Centrality Estimation in Large Networks", 2007). The estimate is
+    unbiased, with a standard error below ``0.5 / sqrt(n_sources)``, and exact if all are drawn.
+    """
+    if n_sources < 1:
+        raise ValueError(f"at least one source is needed, not {n_sources}")
+    vertices = Checkpoint(graph.vertices.selectExpr("id"))
+    links = Checkpoint(directed_links(graph.edges))
+    if not links.count:
+        return vertices.rows.selectExpr("id", "0D AS betweenness")
+    senders = Checkpoint(links.rows.selectExpr("src AS id").distinct())
+    drawn = senders.rows.orderBy(F.expr(f"xxhash64({int(seed)}, id)")).take(n_sources)
+    seeds = graph.edges.sparkSession.sql(
+        "SELECT id, seat DIV 64 AS cohort, shiftleft(1L, seat % 64) AS lanes "
+        f"FROM posexplode(array({', '.join(f'{row.id}L' for row in drawn)})) AS drawn(seat, id)"
+    )
+    load = links.count * len(drawn) // 4
+    totals = _sum_dependencies(links, _count_shortest_paths(links, seeds, load), load)
+    links.discard()
+    scale = senders.count / len(drawn) / (vertices.count * (vertices.count - 1))
+    # Single precision hides the last bits, which depend on the order of summation.
+    return vertices.rows.join(totals, "id", "left").selectExpr(
+        "id", f"double(float(coalesce(dependency, 0D) * {scale}D)) AS betweenness"
+    )
