@@ -5,6 +5,8 @@ Up to 64 searches share each message, one bit of ``lanes`` per search, following
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,49 +17,41 @@ from edgewarden.functions.sql import Sql, quote
 from edgewarden.functions.visibility import is_public
 from edgewarden.graph import PropertyGraph
 from edgewarden.operators.audience import Audience, in_mask
-from edgewarden.plans.adjacency import RECEIVER, adjacency_of
-from edgewarden.plans.checkpoints import Checkpoint
+from edgewarden.plans.adjacency import RECEIVER, adjacency_of, own, received
+from edgewarden.plans.checkpoints import Checkpoint, materialize
 from edgewarden.plans.iteration import iterate
-from edgewarden.plans.joins import salted_join
+from edgewarden.plans.joins import attach_ends, salted_join
 from edgewarden.sources.store import Store
 
-
-def first_arrivals(arrivals: DataFrame) -> DataFrame:
-    """Clear the ``lanes`` that reached a vertex in fewer ``hops``, and drop rows left with none.
-
-    Arrivals are aggregated beforehand, so a vertex has a few rows per search, whatever its degree.
-    """
-    earlier = (
-        "bit_or(lanes) OVER (PARTITION BY id, cohort ORDER BY hops "
-        "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    return (
-        arrivals.repartition("id")
-        .selectExpr("* EXCEPT (lanes)", f"lanes & ~coalesce({earlier}, 0L) AS lanes")
-        .where("lanes != 0")
-    )
+_ARRIVALS_SO_FAR = (
+    "if(fresh = 0, arrivals, concat(coalesce(arrivals, array()), array(struct(hops, fresh AS lanes))))"
+)
 
 
 def _search_lanes(edges: DataFrame, seeds: DataFrame, passable: Sql = "-1L") -> DataFrame:
-    """``(id, cohort, hops, lanes)``: the searches that first reach a vertex after ``hops`` edges.
+    """``(id, hops, lanes)``: the searches that first reach a vertex after ``hops`` edges.
 
-    ``seeds`` is ``(id, cohort, lanes)``; ``passable`` masks the searches that may use a ``link``.
+    ``seeds`` is ``(id, lanes)``; ``passable`` masks the searches that may use a ``link``. A vertex
+    keeps its ``arrivals`` in its own row, and there are at most 64 of them.
     """
-    arrival = F.expr(f"{RECEIVER} AS id"), "cohort", F.expr("hops + int(link IS NOT NULL) AS hops")
+    receiver = F.expr(f"{RECEIVER} AS id")
     merged = (
-        F.expr(f"bit_or(if(link IS NULL, lanes, lanes & {passable})) AS lanes"),
-        F.expr("bool_or(link IS NOT NULL) AS fresh"),
+        F.expr(f"coalesce(bit_or({own('seen | fresh')}), 0L) AS seen"),
+        F.expr(f"bit_or(fresh & coalesce({passable}, 0L)) AS offered"),
+        F.expr(f"max({received('hops + 1')}) AS hops"),
+        F.expr(f"first({own(_ARRIVALS_SO_FAR)}, true) AS arrivals"),
     )
     links = Checkpoint(edges)
     with adjacency_of(links) as adjacency:
 
         def advance(state: DataFrame) -> DataFrame:
-            return first_arrivals(adjacency.scatter(state, "fresh").groupBy(*arrival).agg(*merged))
+            offers = adjacency.scatter(state, "fresh != 0").groupBy(receiver).agg(*merged)
+            return offers.selectExpr("id", "seen", "offered & ~seen AS fresh", "hops", "arrivals")
 
-        start = seeds.selectExpr("id", "cohort", "0 AS hops", "true AS fresh", "lanes")
-        reached = iterate(start, advance, active="fresh")
+        start = seeds.selectExpr("id", "0L AS seen", "lanes AS fresh", "0 AS hops", "NULL AS arrivals")
+        reached = iterate(start, advance, active="fresh != 0")
     links.discard()
-    return reached.rows.drop("fresh")
+    return reached.rows.selectExpr("id", "inline(arrivals)")
 
 
 def hops_to_landmark(graph: PropertyGraph, landmark: int) -> PropertyGraph:
@@ -72,16 +66,18 @@ def hops_to_landmark(graph: PropertyGraph, landmark: int) -> PropertyGraph:
 
 def hops_to_landmarks(graph: PropertyGraph, landmarks: Sequence[int]) -> DataFrame:
     """``(id, landmark, hops)`` for each vertex and each of the ``landmarks`` that it reaches."""
-    ids = ", ".join(f"{int(landmark)}L" for landmark in sorted(set(landmarks)))
-    listed = f"CAST(array({ids}) AS ARRAY<BIGINT>)"
-    seat = f"(array_position({listed}, id) - 1)"
-    seeds = graph.vertices.where(f"id IN ({ids or 'NULL'})").selectExpr(
-        "id", f"{seat} DIV 64 AS cohort", f"shiftleft(1L, int({seat} % 64)) AS lanes"
-    )
-    reached = f"filter(slice({listed}, int(cohort * 64 + 1), 64), (l, at) -> getbit(lanes, at) = 1)"
-    return _search_lanes(directed_links(graph.reverse().edges), seeds).selectExpr(
-        "id", f"explode({reached}) AS landmark", "hops"
-    )
+    backwards = directed_links(graph.reverse().edges)
+
+    def search(group: Sequence[int]) -> DataFrame:
+        ids = ", ".join(f"{int(landmark)}L" for landmark in group) or "bigint(NULL)"
+        lane = f"shiftleft(1L, int(array_position(array({ids}), id)) - 1) AS lanes"
+        seeds = graph.vertices.where(f"id IN ({ids})").selectExpr("id", lane)
+        reached = f"filter(array({ids}), (landmark, at) -> getbit(lanes, at) = 1)"
+        arrivals = _search_lanes(backwards, seeds)
+        return arrivals.selectExpr("id", f"explode({reached}) AS landmark", "hops")
+
+    groups = list(batched(sorted(set(landmarks)), 64)) or [()]
+    return reduce(DataFrame.union, map(search, groups))
 
 
 def with_landmark_maps(graph: PropertyGraph, landmarks: Sequence[int]) -> PropertyGraph:
@@ -108,23 +104,30 @@ def reach_by_user(store: Store, users: DataFrame, start: str | None) -> DataFram
     All users walk at once. An edge is open to those who see both it and the vertex it enters.
     """
     audience = Audience(users, store.elements())
-    vertices = audience.attach(store.vertices, "visibility", "lanes", spread="row_key")
-    edges = audience.attach(store.edges, "visibility", "readers", spread="row_key")
-    targets = vertices.selectExpr("row_key AS in_key", "cohort", "lanes")
-
-    def in_cohort(row_key: Sql) -> Sql:
-        return f"concat(cohort, ':', {row_key})"
-
+    # Numbers instead of row keys keep the messages short, and keep the cohorts' walks apart.
+    vertices = materialize(
+        audience.attach(store.vertices, "visibility", "lanes", spread="row_key").selectExpr(
+            "struct(cohort, row_key) AS vertex", "monotonically_increasing_id() AS id", "lanes"
+        )
+    )
+    edges = audience.attach(store.edges, "visibility", "readers", spread="row_key").selectExpr(
+        "struct(cohort, out_key AS row_key) AS src",
+        "struct(cohort, in_key AS row_key) AS dst",
+        "row_key",
+        "readers",
+    )
     open_edges = (
-        salted_join(edges, targets, ["in_key", "cohort"], spread="row_key")
-        .groupBy(F.expr(f"{in_cohort('out_key')} AS src"), F.expr(f"{in_cohort('in_key')} AS dst"))
-        .agg(F.expr("bit_or(readers & lanes) AS readers"))
+        attach_ends(edges, vertices, key="vertex")
+        .groupBy(F.expr("src_id AS src"), F.expr("dst_id AS dst"))
+        .agg(F.expr("bit_or(readers & dst_lanes) AS readers"))
         .where("readers != 0")
     )
-    seeds = vertices.where(f"row_key = {quote(start)}").selectExpr(
-        f"{in_cohort('row_key')} AS id", "cohort", "lanes"
+    seeds = vertices.where(f"vertex.row_key = {quote(start)}")
+    masks = (
+        _search_lanes(open_edges, seeds, "link.readers")
+        .join(vertices.selectExpr("id", "vertex.cohort"), "id")
+        .groupBy("cohort", "hops", "lanes")
     )
-    masks = _search_lanes(open_edges, seeds, "link.readers").groupBy("cohort", "hops", "lanes")
     return (
         audience.unpack(masks.count(), spread="hops, lanes")
         .where(in_mask("lanes"))

@@ -57,6 +57,7 @@ def pagerank(
             lambda state: adjacency.scatter(state, unsettled).groupBy(receiver).agg(*merged),
             active=unsettled,
             max_steps=max_steps,
+            steps_per_checkpoint=8,
         ).rows
     edges.discard()
     vertices.discard()

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from edgewarden.functions.sql import Sql
 from edgewarden.plans.checkpoints import materialize
 from edgewarden.plans.joins import TILE_ROWS, attach_ends, salted_join, tiled_join
-from edgewarden.plans.ranking import MAX_PER_GROUP, top_per_group
+from edgewarden.plans.ranking import top_per_group
 
 # Membership in the giant groups is a bit mask in one bigint.
 MAX_GIANTS = 63
+# Where partners may be excluded, a shortlist holds this many more than the result needs.
+SHORTLIST_SPARES = 100
 _PAIR = ["item", "partner"]
 _BEST_FIRST = "score DESC, partner"
 
@@ -87,7 +89,7 @@ class _GiantGroups:
         if excluded is None:
             shortlists = self._shortlists(limit + 1)
             return salted_join(self._classes, shortlists, "class", spread="item").selectExpr(*_PAIR)
-        depth = MAX_PER_GROUP
+        depth = limit + 1 + SHORTLIST_SPARES
         reach = f"int(least({limit + 1} + coalesce(count, 0), {depth}))"
         wanted = self._classes.join(excluded.groupBy("item").count(), "item", "left").selectExpr(
             "item", "class", f"explode(sequence(1, {reach})) AS place"

@@ -32,10 +32,14 @@ def as_long_id(row_key: Sql) -> Sql:
     return _cast_if_matching(row_key, NUMERIC_KEY, "BIGINT")
 
 
+def words(text: Sql) -> Sql:
+    """The runs of letters and numbers in ``text``, in order and as written; null has none."""
+    return f"regexp_extract_all(coalesce({text}, ''), {quote(TERM)}, 0)"
+
+
 def terms(text: Sql) -> Sql:
-    """The runs of letters and numbers in ``text``, in order; null has none.
+    """The ``words`` of ``text`` in lower case.
 
-    Each run is lower-cased on its own, since lower-casing can produce marks that would split it.
+    Each is lower-cased on its own, since lower-casing can produce marks that would split it.
     """
-    runs = f"regexp_extract_all(coalesce({text}, ''), {quote(TERM)}, 0)"
-    return f"transform({runs}, _run -> lower(_run))"
+    return f"transform({words(text)}, _word -> lower(_word))"

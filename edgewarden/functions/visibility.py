@@ -17,7 +17,13 @@ from edgewarden.functions.sql import Sql, let, quote
 TOKEN_CHARACTERS = "A-Za-z0-9_:./-"
 TOKEN = f"[{TOKEN_CHARACTERS}]+"
 
-# A label is evaluated by writing # for each token held and ~ for each other one, and then
+# Labels within these limits, which is nearly all, are decided by matching two patterns. The length
+# limit keeps the pattern matcher's recursion shallow.
+_SHALLOW_DEPTH, _SHALLOW_BYTES = 4, 512
+_ONE_TOKEN = rf"\A{TOKEN}\z"
+_OPERAND_END = r"(?![^&|)])"
+
+# Any other label is evaluated by writing # for each token held and ~ for each other one, and then
 # collapsing innermost groups to one mark. These are the true and the false groups; a malformed
 # group matches neither, so its label never shrinks to a single mark.
 _TRUE_GROUP = r"\((?:#(?:&#)*+|(?:~\|)*+#(?:\|[#~])*+)\)"
@@ -35,9 +41,35 @@ def is_public(label: Sql = "visibility") -> Sql:
     return f"coalesce({label}, '') = ''"
 
 
+def _any_of(tokens: Iterable[str]) -> str:
+    return f"(?:{'|'.join(map(re.escape, tokens))}){_OPERAND_END}"
+
+
 def _whole_tokens(tokens: Iterable[str]) -> Sql:
-    choices = "|".join(re.escape(token) for token in tokens)
-    return quote(f"(?<![{TOKEN_CHARACTERS}])(?:{choices})(?![{TOKEN_CHARACTERS}])")
+    return quote(f"(?<![^&|(]){_any_of(tokens)}")
+
+
+def _is_shallow(label: Sql) -> Sql:
+    """True for a well-formed expression within the limits of depth and length."""
+    operand = f"{TOKEN}+"
+    for depth in range(_SHALLOW_DEPTH + 1):
+        # Each operand is followed by the end of its group or by the operator that came before it.
+        same_operator = rf"(?=\)|\z|\k<op{depth}>)"
+        operands = f"(?![&|])(?:(?<op{depth}>[&|]?){operand}{_OPERAND_END}{same_operator})++"
+        operand = rf"(?:\({operands}\)|{TOKEN}+)"
+    return f"octet_length({label}) <= {_SHALLOW_BYTES} AND {label} RLIKE {quote(rf'\A{operands}\z')}"
+
+
+def _satisfies_shallow(label: Sql, tokens: Iterable[str]) -> Sql:
+    """Whether ``tokens`` satisfy a label that ``_is_shallow``."""
+    name, held = "[^&|()]++", _any_of(tokens)
+    any_operand, true_operand = name, held
+    for _ in range(_SHALLOW_DEPTH + 1):
+        # Alternatives may be skipped on either side, but every operand of & has to be true.
+        true_operands = rf"(?:{any_operand}\|)*?(?:{true_operand}&?)++(?:\|{any_operand})*+"
+        true_operand = rf"(?>\({true_operands}\)|{held})"
+        any_operand = rf"(?>\((?:[&|]|{any_operand})++\)|{name})"
+    return f"{label} RLIKE {quote(rf'\A{true_operands}\z')}"
 
 
 def _collapse(label: Sql, marked: Sql) -> Sql:
@@ -57,7 +89,7 @@ def _collapse(label: Sql, marked: Sql) -> Sql:
 def is_well_formed(label: Sql = "visibility") -> Sql:
     """True for a public label or a valid expression; never null."""
     marked = f"regexp_replace({label}, {quote(TOKEN)}, '#')"
-    return f"if({is_public(label)}, true, {_collapse(label, marked)} <=> '#')"
+    return f"({is_public(label)} OR {_is_shallow(label)} OR {_collapse(label, marked)} <=> '#')"
 
 
 class Reader:
@@ -78,7 +110,10 @@ class Reader:
         plain = ", ".join(quote(text) for text in ("", *self.tokens))
         held = f"regexp_replace({label}, {_whole_tokens(self.tokens)}, '#')"
         marked = f"regexp_replace({held}, {quote(TOKEN)}, '~')"
-        return f"if(coalesce({label}, '') IN ({plain}), true, {_collapse(label, marked)} <=> '#')"
+        return f"""CASE
+            WHEN coalesce({label}, '') IN ({plain}) THEN true
+            WHEN {_is_shallow(label)} THEN {_satisfies_shallow(label, self.tokens)}
+            ELSE {_collapse(label, marked)} <=> '#' END"""
 
 
 class RowReader:
@@ -95,7 +130,10 @@ class RowReader:
             f"WHEN array_contains({self.tokens}, _symbol) THEN '#' ELSE '~' END"
         )
         marked = f"array_join(transform({symbols}, _symbol -> {mark}), '')"
-        return f"if({is_public(label)}, true, {_collapse(label, marked)} <=> '#')"
+        return f"""CASE
+            WHEN {is_public(label)} THEN true
+            WHEN {label} RLIKE {quote(_ONE_TOKEN)} THEN array_contains({self.tokens}, {label}) <=> true
+            ELSE {_collapse(label, marked)} <=> '#' END"""
 
 
 def split_auths(auths: Sql = "auths") -> Sql:

@@ -48,11 +48,10 @@ class PropertyGraph:
         An id that only edges name becomes a *phantom* with the attributes in ``defaults`` and null
         in all others.
         """
-        fill = _named(defaults or {})
-        listed = vertices.selectExpr("*", "true AS _listed").join(edge_ends(edges), "id", "full")
-        is_listed = F.expr("_listed")
-        filled = {name: F.when(is_listed, F.col(name)).otherwise(fill[name]) for name in fill}
-        return cls(listed.withColumns(filled).drop("_listed"), edges)
+        phantoms = edge_ends(edges).join(vertices.selectExpr("id"), "id", "left_anti")
+        phantoms = phantoms.withColumns(_named(defaults or {}))
+        # Unlike an outer join, a union lets later filters on the vertices reach the scans.
+        return cls(vertices.unionByName(phantoms, allowMissingColumns=True), edges)
 
     def triplets(self) -> DataFrame:
         """Every edge with its ends' attributes as ``src_<attribute>`` and ``dst_<attribute>``."""
@@ -103,6 +102,9 @@ class PropertyGraph:
             triplets = triplets.where(edge_predicate)
         return PropertyGraph(vertices, triplets.select(*self.edges.columns))
 
+    def _vertices_in(self, other: "PropertyGraph") -> DataFrame:
+        return self.vertices.join(other.vertices.selectExpr("id"), "id", "left_semi")
+
     def mask(self, other: "PropertyGraph") -> "PropertyGraph":
         """The vertices and edges that ``other`` has too, with this graph's attributes.
 
@@ -111,7 +113,7 @@ class PropertyGraph:
         pairs = other.edges.selectExpr("src", "dst").distinct()
         spread = "row_key" if "row_key" in self.edges.columns else "src"
         return PropertyGraph(
-            self.vertices.join(other.vertices.selectExpr("id"), "id", "left_semi"),
+            self._vertices_in(other),
             salted_join(self.edges, pairs, ["src", "dst"], "left_semi", spread=spread),
         )
 
@@ -122,7 +124,12 @@ class PropertyGraph:
         edge_predicate: Expression | None = None,
     ) -> "PropertyGraph":
         """Filter on what ``preprocess`` computes; the survivors keep their original attributes."""
-        return self.mask(preprocess(self).subgraph(vertex_predicate, edge_predicate))
+        prepared = preprocess(self)
+        survivors = prepared.subgraph(vertex_predicate, edge_predicate)
+        if prepared.edges is self.edges and edge_predicate is None:
+            # These are the original edges already; matching them up again would shuffle them all.
+            return PropertyGraph(self._vertices_in(survivors), survivors.edges)
+        return self.mask(survivors)
 
     def group_edges(self, **aggregates: Expression) -> "PropertyGraph":
         """Merge all edges with equal ends into one whose attributes are ``aggregates``."""

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewarden.algorithms.estimates import betweenness, reach_sizes
+from edgewarden.algorithms.betweenness import betweenness
+from edgewarden.algorithms.reach import reach_sizes
 from edgewarden.jobs.inputs import JOB_USER, MAIN_GRAPH, open_members, open_store
 from edgewarden.operators.loading import load_edges
 from edgewarden.operators.profiles import degree_quantiles, property_cardinalities
@@ -28,7 +29,7 @@ def approx_reach_sizes(spark: SparkSession, data_dir: str, *, max_radius: int =
 
 
 def approx_betweenness(
-    spark: SparkSession, data_dir: str, *, n_sources: int = 256, seed: int = 0
+    spark: SparkSession, data_dir: str, *, n_pairs: int = 1600, seed: int = 0
 ) -> DataFrame:
     """Estimate which members broker the most shortest paths between others."""
-    return betweenness(open_members(spark, data_dir), n_sources, seed)
+    return betweenness(open_members(spark, data_dir), n_pairs, seed)

@@ -9,18 +9,23 @@ from importlib.resources.abc import Traversable
 
 
 def _statements(folder: Traversable) -> dict[str, str]:
-    found = (file for file in folder.iterdir() if file.name.endswith(".sql"))
+    found = sorted((file for file in folder.iterdir() if file.name.endswith(".sql")), key=str)
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in found}
 
 
-def _with_definitions(query: str, shared: dict[str, str]) -> str:
+QUERIES = _statements(files(__name__))
+_SHARED = _statements(files(__name__) / "shared")
+
+
+def with_definitions(query: str) -> str:
+    """``query`` preceded by the shared definitions that it needs."""
     needed: dict[str, str] = {}
 
     def include(text: str) -> None:
         for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
-            if name in shared and name not in needed:
-                include(shared[name])
-                needed[name] = shared[name]
+            if name in _SHARED and name not in needed:
+                include(_SHARED[name])
+                needed[name] = _SHARED[name]
 
     include(query)
     definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
@@ -29,6 +34,4 @@ def _with_definitions(query: str, shared: dict[str, str]) -> str:
 
 def expected_results() -> dict[str, str]:
     """A self-contained query for each job whose result SQL can state exactly."""
-    shared = _statements(files(__name__) / "shared")
-    queries = sorted(_statements(files(__name__)).items())
-    return {job: _with_definitions(query, shared) for job, query in queries}
+    return {job: with_definitions(query) for job, query in QUERIES.items()}

@@ -8,7 +8,7 @@ from edgewarden.functions.sql import let
 from edgewarden.functions.visibility import Reader, RowReader, is_public
 from edgewarden.operators.audience import Audience, in_mask
 from edgewarden.plans.checkpoints import materialize
-from edgewarden.plans.joins import attach_ends, salted_join
+from edgewarden.plans.joins import attach_ends, measured, salted_join
 from edgewarden.sources.store import ELEMENT_KEY, Store
 
 
@@ -37,7 +37,7 @@ def flatten_visible_entries(store: Store, reader: Reader) -> DataFrame:
 def fetch_requested(store: Store, users: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each distinct request as its own user. Hidden and absent elements look alike."""
     asked = requests.selectExpr("request_id", "user_name", *ELEMENT_KEY).distinct()
-    wanted = (
+    wanted = measured(
         store.elements()
         .selectExpr(*ELEMENT_KEY, "true AS stored", "label", "visibility", "properties")
         .join(requests.selectExpr(*ELEMENT_KEY).distinct(), ELEMENT_KEY, "left_semi")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewarden.functions.properties import ENTRY_FIELDS, NO_ENTRIES, entries, entry
-from edgewarden.plans.joins import salted_join
-from edgewarden.plans.ranking import greatest_per_key
+from edgewarden.plans.checkpoints import materialize
+from edgewarden.plans.joins import broadcast_if_small, measured, salted_join
+from edgewarden.plans.ranking import latest_per_key
 from edgewarden.sources.store import ELEMENT_KEY, KNOWN_KIND, Store
 
 CHANGE_STATUS = f"""CASE
@@ -30,7 +31,7 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
 
     Arrival order and redeliveries do not matter. On a stream this is a stateful aggregate.
     """
-    return greatest_per_key(changes.where(WELL_FORMED), ELEMENT_KEY, "struct(changed_at, change_id)")
+    return latest_per_key(changes.where(WELL_FORMED), ELEMENT_KEY, "struct(changed_at, change_id)")
 
 
 def apply_changes(store: Store, deciding: DataFrame) -> Store:
@@ -47,7 +48,8 @@ def element_origins(before: Store, after: Store, deciding: DataFrame) -> DataFra
     written = puts.join(
         replaced.selectExpr(*ELEMENT_KEY, "'updated' AS origin"), ELEMENT_KEY, "left"
     ).fillna({"origin": "inserted"})
-    return after.elements().join(written, ELEMENT_KEY, "left").fillna({"origin": "kept"})
+    origins = after.elements().join(broadcast_if_small(written), ELEMENT_KEY, "left")
+    return origins.fillna({"origin": "kept"})
 
 
 def rejected_updates(updates: DataFrame) -> DataFrame:
@@ -58,13 +60,13 @@ def rejected_updates(updates: DataFrame) -> DataFrame:
 def winning_updates(updates: DataFrame) -> DataFrame:
     """Per element and name, the usable update with the greatest ``updated_at``, then id."""
     usable = updates.where(USABLE_UPDATE).fillna({"visibility": ""})
-    return greatest_per_key(usable, [*ELEMENT_KEY, "name"], "struct(updated_at, update_id)")
+    return latest_per_key(usable, [*ELEMENT_KEY, "name"], "struct(updated_at, update_id)")
 
 
 def upsert_properties(store: Store, winners: DataFrame) -> Store:
     """The store with each winner in place of all entries of its name. No element is created."""
     # With one winner per name, a gathered list is no longer than the list its element will hold.
-    gathered = (
+    gathered = materialize(
         salted_join(
             winners, store.elements().selectExpr(*ELEMENT_KEY), ELEMENT_KEY, spread="update_id"
         )
@@ -91,7 +93,7 @@ def update_outcomes(before: Store, after: Store, winners: DataFrame) -> DataFram
 
     had = of_touched(before, f"explode(array_distinct({entries()}.name)) AS name", "true AS had")
     sizes = of_touched(after, f"size({entries()}) AS n_entries")
-    sized = salted_join(winners, sizes, ELEMENT_KEY, "left", spread="update_id")
+    sized = salted_join(winners, measured(sizes), ELEMENT_KEY, "left", spread="update_id")
     return sized.join(had, [*ELEMENT_KEY, "name"], "left").selectExpr(
         *ELEMENT_KEY,
         "name",

@@ -8,7 +8,7 @@ from edgewarden.functions.sql import Sql
 from edgewarden.functions.visibility import is_well_formed
 from edgewarden.plans.checkpoints import Checkpoint, materialize
 from edgewarden.plans.iteration import NotConverged
-from edgewarden.plans.joins import attach_ends, salted_join
+from edgewarden.plans.joins import attach_ends, measured, salted_join
 from edgewarden.sources.store import Store, stack_elements
 
 MAX_ID_ATTEMPTS = 64
@@ -33,7 +33,7 @@ def find_faults(store: Store) -> DataFrame:
     """One ``(kind, row_key, fault)`` per fault of an element; sound elements have no row."""
     shared = store.vertices.where("long_id IS NOT NULL").groupBy("long_id").count()
     vertices = salted_join(
-        store.vertices, shared.where("count > 1"), "long_id", "left", spread="row_key"
+        store.vertices, measured(shared.where("count > 1")), "long_id", "left", spread="row_key"
     )
     return stack_elements(
         _faults(vertices, missing_id="long_id IS NULL", shared_id="count > 1"),

@@ -15,7 +15,7 @@ from edgewarden.functions.sql import Sql, quote
 from edgewarden.functions.values import as_long_id
 from edgewarden.functions.visibility import Reader
 from edgewarden.graph import PropertyGraph, edge_ends
-from edgewarden.plans.joins import salted_join
+from edgewarden.plans.joins import measured, salted_join
 from edgewarden.plans.ranking import least_per_key
 from edgewarden.sources.store import Store, stack_elements
 
@@ -167,11 +167,10 @@ def explain_phantoms(store: Store, reader: Reader) -> DataFrame:
 def discarded_duplicates(store: Store, reader: Reader) -> DataFrame:
     """The vertices that lose their id to another, with the properties lost or contradicted."""
     scanned = scan_vertices(store, reader)
-    shared_ids = scanned.groupBy("id").count().where("count > 1").selectExpr("id")
+    shared_ids = measured(scanned.groupBy("id").count().where("count > 1").selectExpr("id"))
     values = "transform(map_values(properties), e -> struct(e.name, e.value_text)) AS held"
-    sharing = salted_join(
-        scanned.selectExpr("id", "row_key", values), shared_ids, "id", "left_semi", spread="row_key"
-    )
+    sharing = salted_join(scanned, shared_ids, "id", "left_semi", spread="row_key")
+    sharing = measured(sharing.selectExpr("id", "row_key", values))
     kept = least_per_key(sharing, ["id"], "row_key").selectExpr(
         "id", "row_key AS kept_key", "held AS kept"
     )

@@ -7,46 +7,63 @@ from pyspark.sql import functions as F
 
 from edgewarden.functions.properties import property_values
 from edgewarden.graph import PropertyGraph
-from edgewarden.sources.store import stack_elements
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
-_VERTEX_ORDER = ("id",)
-_EDGE_ORDER = ("src", "dst", "row_key")
+
+
+class _Head:
+    """The first ``limit`` of ``rows`` by the bigint column ``key`` and then by ``others``.
+
+    One pass over those columns finds them and the ``total``. Anything else, properties above all,
+    is only computed for the few ``rows`` that remain.
+    """
+
+    def __init__(self, rows: DataFrame, limit: int, key: str, *others: str):
+        order, seen = [key, *others], Observation()
+        narrow = rows.selectExpr(*order).observe(seen, F.expr("count(*) AS total"))
+        self.keys = narrow.orderBy(*order).take(limit)
+        self.total: int = seen.get["total"] if self.keys else 0
+        bound = f"{key} <= {self.keys[-1][key]}L" if self.keys else "false"
+        self.rows = rows.where(bound).orderBy(*order).limit(limit)
+
+
+def _heads(graph: PropertyGraph, limit: int) -> tuple[_Head, _Head]:
+    if limit < 1:
+        raise ValueError(f"a preview shows at least one row, not {limit}")
+    return (
+        _Head(graph.vertices, limit, "id", "row_key"),
+        _Head(graph.edges, limit, "src", "dst", "row_key", "label"),
+    )
 
 
 def preview(graph: PropertyGraph, limit: int = PREVIEW_ROWS) -> DataFrame:
     """The first vertices and edges in id order, with property names and the total of each kind."""
+    vertices, edges = _heads(graph, limit)
     names = "coalesce(array_join(sort_array(map_keys(properties)), ','), '') AS property_names"
+    return (
+        PropertyGraph(vertices.rows, edges.rows)
+        .elements()
+        .groupBy("kind")
+        .agg(F.expr(f"sort_array(collect_list(struct(id, dst, row_key, {names}))) AS head"))
+        .selectExpr("kind", "posexplode(head) AS (at, element)")
+        .selectExpr(
+            "kind",
+            "at + 1 AS place",
+            "element.*",
+            f"if(kind = 'vertex', {vertices.total}L, {edges.total}L) AS total",
+        )
+    )
+
 
-    def first(rows: DataFrame, order: tuple[str, ...], *columns: str) -> DataFrame:
-        # The window is global, but it sees only the rows that the limit lets through.
-        place = f"row_number() OVER (ORDER BY {', '.join(order)}) AS place"
-        shown = rows.orderBy(*order).limit(limit).selectExpr(place, *columns, "row_key", names)
-        return shown.withColumn("total", rows.selectExpr("count(*)").scalar())
-
-    return stack_elements(
-        first(graph.vertices, _VERTEX_ORDER, "id"),
-        first(graph.edges, _EDGE_ORDER, "src AS id", "dst"),
-    ).selectExpr("kind", "place", "id", "dst", "row_key", "property_names", "total")
-
-
-def log_overview(
-    graph: PropertyGraph, with_properties: bool = False, limit: int = PREVIEW_ROWS
-) -> dict[str, int]:
-    """Log the first edges and vertices, and log and return how many there are, in one pass each."""
-    shown = [f"{property_values()} AS properties"] if with_properties else []
-    parts = {
-        "edges": (graph.edges.selectExpr("src", "dst", "row_key", "label", *shown), _EDGE_ORDER),
-        "vertices": (graph.vertices.selectExpr("id", "row_key", *shown), _VERTEX_ORDER),
-    }
-    totals = {}
-    for kind, (rows, order) in parts.items():
-        seen = Observation()
-        first = rows.observe(seen, F.expr("count(*) AS total")).orderBy(*order).take(limit)
-        for row in first:
+def log_overview(graph: PropertyGraph, with_properties: bool = False) -> None:
+    """Log the first edges and vertices, and how many of each there are."""
+    vertices, edges = _heads(graph, PREVIEW_ROWS)
+    for kind, head in (("edge", edges), ("vertex", vertices)):
+        shown = head.keys
+        if with_properties:
+            shown = head.rows.withColumn("properties", F.expr(property_values())).collect()
+        for row in shown:
             log.info("%s: %s", kind, row.asDict())
-        totals[kind] = seen.get["total"] if first else 0
-    log.info("the graph has %(edges)d edges and %(vertices)d vertices", totals)
-    return totals
+    log.info("the graph has %d edges and %d vertices", edges.total, vertices.total)

@@ -7,7 +7,7 @@ from edgewarden.functions.properties import property_value
 from edgewarden.functions.values import as_numeric, as_whole
 from edgewarden.graph import PropertyGraph
 from edgewarden.plans.checkpoints import materialize
-from edgewarden.plans.joins import attach_ends, salted_join
+from edgewarden.plans.joins import attach_ends, measured, salted_join
 
 
 def user_product_graph(vertices: DataFrame, bought: DataFrame) -> PropertyGraph:
@@ -61,7 +61,7 @@ def followed_purchases(follows: DataFrame, bought: DataFrame) -> DataFrame:
         "if(src_count <= dst_count, src, dst) AS buyer",
         "if(src_count <= dst_count, dst, src) AS partner",
     )
-    candidates = salted_join(oriented, purchases, "buyer", spread="partner")
+    candidates = salted_join(measured(oriented), purchases, "buyer", spread="partner")
     partners = purchases.selectExpr("buyer AS partner", "product_id", "bought_at AS partner_at")
     matches = (
         salted_join(candidates, partners, ["partner", "product_id"], spread="buyer")

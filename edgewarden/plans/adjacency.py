@@ -19,6 +19,13 @@ LIST_LINKS = 10_000
 MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 4_000_000
 
+_LOOP_SETTINGS = {
+    # Partitions are sized and balanced beforehand; re-planning after every stage would only cost.
+    "spark.sql.adaptive.enabled": "false",
+    # Lets all supersteps share one compiled copy of their generated code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 class Adjacency(NamedTuple):
     """Each vertex's outgoing links as lists of bounded length, partitioned by sender and cached.
@@ -100,8 +107,7 @@ def adjacency_of(edges: Checkpoint, extra_rows: int = 0) -> Iterator[Adjacency]:
         keys.append("_list")
     lists = links.groupBy(*keys).agg(F.expr(f"collect_list(struct({link})) AS _links"))
 
-    settings = {SHUFFLE_PARTITIONS: partitions, "spark.sql.adaptive.enabled": "false"}
-    with scoped_settings(spark, settings):
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: partitions, **_LOOP_SETTINGS}):
         lists = lists.sortWithinPartitions(*keys).persist()
         try:
             yield Adjacency(lists.hint("merge"), None if hubs is None else hubs.rows)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from edgewarden.functions.sql import Sql
+from edgewarden.plans.checkpoints import materialize
 from edgewarden.plans.settings import SHUFFLE_PARTITIONS
 
 # At most this many keys are salted; any further key holds under a thousandth of the rows.
@@ -30,6 +31,21 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """``rows`` with a known size, for a join side that is often far smaller than its inputs.
+
+    Unless those inputs are small already, the rows are written first. If they turn out to fit a
+    broadcast, the other side of the join is then never shuffled.
+    """
+    return rows if _fits_broadcast(rows) else materialize(rows)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast if they measure within the session's threshold."""
+    rows = measured(rows)
+    return F.broadcast(rows) if _fits_broadcast(rows) else rows
+
+
 def _hot_keys(rows: DataFrame, key_hash: Sql) -> dict[int, int]:
     """For each key with over half a partition's share of the rows, the pieces to cut it into."""
     partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
@@ -61,8 +77,8 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join ``rows``, in which a key may be very frequent, with ``other``, in which none is.
 
-    While ``other`` is within the session's broadcast threshold this is a plain join, which Spark
-    runs without grouping ``rows`` by key. Beyond that, the rows of each hot key are dealt over
+    ``other`` is broadcast while the tables behind it are within the session's broadcast threshold,
+    so it must not multiply their rows. Beyond that, the rows of each hot key are dealt over
     several tasks by the hash of the ``spread`` columns, and only that key's rows of ``other`` are
     repeated. The salt depends on the data alone, so a retried task deals its rows the same way.
 
@@ -72,7 +88,7 @@ def salted_join(
         raise ValueError(f"a salted join is one of {_SALTABLE}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     if _fits_broadcast(other):
-        return rows.join(other, keys, how)
+        return rows.join(F.broadcast(other), keys, how)
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
     hot = _hot_keys(rows if profile is None else profile, key_hash)

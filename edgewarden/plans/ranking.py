@@ -11,23 +11,21 @@ from edgewarden.functions.sql import Sql
 MAX_PER_GROUP = 1000
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: str, order: Sql) -> DataFrame:
+def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sql) -> DataFrame:
+    """The row with the least ``order`` for each key. Rows that tie must be copies.
+
+    Each column has its own aggregate, so that Spark can leave out those that nobody reads.
+    """
     others = [column for column in rows.columns if column not in keys]
-    if not others:
-        return rows.distinct()
-    # One aggregate per column, rather than one over a struct, lets Spark prune unused columns.
-    picks = [F.expr(f"{pick}(`{column}`, {order}) AS `{column}`") for column in others]
+    picks = [F.expr(f"min_by(`{column}`, {order}) AS `{column}`") for column in others]
     return rows.groupBy(*keys).agg(*picks)
 
 
-def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sql) -> DataFrame:
-    """The row with the least ``order`` for each key. Rows that tie must be copies."""
-    return _one_per_key(rows, keys, "min_by", order)
-
-
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sql) -> DataFrame:
-    """The row with the greatest ``order`` for each key. Rows that tie must be copies."""
-    return _one_per_key(rows, keys, "max_by", order)
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sql) -> DataFrame:
+    """The whole row with the greatest ``order`` for each key. Rows that tie must be copies."""
+    others = ", ".join(f"`{column}`" for column in rows.columns if column not in keys)
+    latest = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({others}), {order}) AS _latest"))
+    return latest.selectExpr(*keys, "_latest.*")
 
 
 def top_per_group(rows: DataFrame, group: Sql, order: Sql, limit: int) -> DataFrame:

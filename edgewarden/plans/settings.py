@@ -2,23 +2,39 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_lock = Lock()
+# Per session and setting: the caller's own value, then that of each open block, oldest first.
+_layers: dict[tuple[int, str], dict[object, str | int | None]] = {}
+
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply SQL ``settings`` inside the block and restore the caller's values afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL ``settings`` inside the block.
+
+    The caller's values return when the last block ends, even if threads end theirs out of order.
+    """
+    block = object()
+    with _lock:
         for key, value in settings.items():
+            _layers.setdefault((id(spark), key), {None: spark.conf.get(key, None)})[block] = value
             spark.conf.set(key, value)
+    try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _lock:
+            for key in settings:
+                values = _layers[id(spark), key]
+                del values[block]
+                if len(values) == 1:
+                    del _layers[id(spark), key]
+                previous = next(reversed(values.values()))
+                if previous is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, previous)

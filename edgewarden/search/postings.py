@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewarden.functions.properties import entries, visible_entries
+from edgewarden.functions.properties import visible_entries
 from edgewarden.functions.sql import Sql, quote
-from edgewarden.functions.values import terms
+from edgewarden.functions.values import words
 from edgewarden.functions.visibility import Reader
-from edgewarden.plans.joins import salted_join
+from edgewarden.plans.joins import measured, salted_join
 from edgewarden.sources.store import ELEMENT_KEY, Store
 from edgewarden.sources.versions import Versions, latest_folder
 
@@ -27,15 +27,20 @@ def term_occurrences(
 
     ``entry`` numbers the element's entries and ``position`` the terms within one.
     """
-    listed = entries() if reader is None else visible_entries(reader)
-    return elements.selectExpr(*key, "visibility", f"posexplode({listed}) AS (entry, e)").selectExpr(
-        *key,
-        "coalesce(visibility, '') AS visibility",
-        "coalesce(e.visibility, '') AS entry_visibility",
-        "entry",
-        "e.name",
-        f"posexplode({terms('e.value_text')}) AS (position, term)",
-        "1L AS tf",
+    listed = "properties" if reader is None else visible_entries(reader)
+    return (
+        elements.selectExpr(*key, "visibility", f"posexplode({listed}) AS (entry, e)")
+        .where("e.name IS NOT NULL")
+        .selectExpr(
+            *key,
+            "coalesce(visibility, '') AS visibility",
+            "coalesce(e.visibility, '') AS entry_visibility",
+            "entry",
+            "e.name",
+            "e.value_text",
+        )
+        .selectExpr("* EXCEPT (value_text)", f"posexplode({words('value_text')}) AS (position, word)")
+        .selectExpr("* EXCEPT (word)", "lower(word) AS term", "1L AS tf")
     )
 
 
@@ -78,5 +83,5 @@ class TermIndex:
 def term_statistics(postings: DataFrame) -> DataFrame:
     """``(term, kind, row_key, tf, df)``: a term's count in an element, and the elements with it."""
     counts = postings.groupBy("term", *ELEMENT_KEY).agg(F.expr("sum(tf) AS tf"))
-    spread = counts.groupBy("term").agg(F.expr("count(tf) AS df"))
-    return salted_join(counts, spread, "term", spread="row_key")
+    frequencies = counts.groupBy("term").agg(F.expr("count(tf) AS df"))
+    return salted_join(counts, measured(frequencies), "term", spread="row_key", profile=postings)

@@ -1,5 +1,7 @@
 """Folder operations through the session's Hadoop file systems, so any URI scheme works."""
 
+from urllib.parse import quote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -33,4 +35,4 @@ def create_marker(spark: SparkSession, location: str) -> None:
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as a full URI, which is the same for all spellings of it."""
     file_system, path = hadoop_path(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    return quote(file_system.makeQualified(path).toString(), safe=":/@")

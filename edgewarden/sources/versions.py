@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from edgewarden.functions.sql import Sql
-from edgewarden.plans.ranking import greatest_per_key
+from edgewarden.plans.ranking import latest_per_key
 from edgewarden.sources.files import create_marker, join_path, list_names
 
 FULL, DELTA = "full", "delta"
@@ -129,7 +129,7 @@ class KeyedTable(_Table):
         if not deltas:
             return base
         changed = self._scan_deltas(deltas)
-        latest = changed if len(deltas) == 1 else greatest_per_key(changed, self.key, "_version")
+        latest = changed if len(deltas) == 1 else latest_per_key(changed, self.key, "_version")
         untouched = base.join(changed.selectExpr(*self.key), self.key, "left_anti")
         return self._live(latest).unionByName(untouched)
 
