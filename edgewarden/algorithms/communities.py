@@ -58,8 +58,8 @@ def _volumes(edges: DataFrame, total: int) -> Checkpoint:
 def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, sweeps: int) -> DataFrame:
     """``(id, community)`` after each node has repeatedly joined the community that gains most.
 
-    All nodes move at once. To keep two of them from swapping places forever, sweeps take turns in
-    allowing only moves to smaller and only moves to greater community ids.
+    All nodes move at once. To keep two of them from swapping places forever, every other sweep
+    allows only moves to a smaller community id.
     """
     targets = nodes.selectExpr("id AS dst", "volume")
     links = Checkpoint(salted_join(edges.where("src != dst"), targets, "dst", spread="src"))
@@ -80,7 +80,7 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, sweeps: int) ->
     with adjacency_of(links) as adjacency:
 
         def sweep(state: DataFrame) -> DataFrame:
-            allowed = "greatest" if next(sweep_numbers) % 2 else "least"
+            destination = "best" if next(sweep_numbers) % 2 else "least(home, best)"
             volumes = state.groupBy("community").agg(F.expr("sum(volume) AS community_volume"))
             return (
                 adjacency.scatter(salted_join(state, volumes, "community", spread="id"))
@@ -88,7 +88,7 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, sweeps: int) ->
                 .agg(*measures)
                 .groupBy("id")
                 .agg(*choice)
-                .selectExpr("id", "volume", f"{allowed}(home, best) AS community")
+                .selectExpr("id", "volume", f"{destination} AS community")
             )
 
         alone = nodes.selectExpr("id", "volume", "xxhash64(id) AS community")
@@ -98,7 +98,7 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, sweeps: int) ->
 
 
 def maximize_modularity(
-    graph: PropertyGraph, sweeps: int = 4, min_gain: float = 0.05
+    graph: PropertyGraph, sweeps: int = 3, min_gain: float = 0.05
 ) -> Communities:
     """Louvain clustering (Blondel et al., 2008) with simultaneous, deterministic moves.
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from edgewarden.functions.sql import Sql
-from edgewarden.plans.checkpoints import materialize
-from edgewarden.plans.joins import TILE_ROWS, attach_ends, salted_join, tiled_join
+from edgewarden.plans.checkpoints import Checkpoint, materialize
+from edgewarden.plans.joins import TILE_ROWS, attach_ends, measured, salted_join, tiled_join
 from edgewarden.plans.ranking import top_per_group
 
 # Membership in the giant groups is a bit mask in one bigint.
@@ -20,7 +20,6 @@ MAX_GIANTS = 63
 # Where partners may be excluded, a shortlist holds this many more than the result needs.
 SHORTLIST_SPARES = 100
 _PAIR = ["item", "partner"]
-_BEST_FIRST = "score DESC, partner"
 
 
 def _with_group_sizes(memberships: DataFrame) -> DataFrame:
@@ -28,11 +27,14 @@ def _with_group_sizes(memberships: DataFrame) -> DataFrame:
     return salted_join(memberships, sizes, "grp", spread="item")
 
 
-def _shared_weight(members: DataFrame) -> DataFrame:
-    """``(item, partner, score)`` over ``(item, grp, size, weight)``, an item with itself included."""
-    partners = members.selectExpr("item AS partner", "grp", "size")
-    pairs = tiled_join(members, partners, "grp", size="size", spread="partner")
-    return pairs.groupBy(*_PAIR).agg(F.expr("sum(weight) AS score"))
+def _pairs(members: DataFrame, partners: DataFrame) -> DataFrame:
+    """``(item, partner, score, shared)`` per common group, an item with itself included.
+
+    ``score`` is the group's weight and ``shared`` the mask of the giants that hold both.
+    """
+    others = partners.selectExpr("item AS partner", "class AS partner_class", "grp", "size")
+    joined = tiled_join(members, others, "grp", size="size", spread="partner")
+    return joined.selectExpr(*_PAIR, "weight AS score", "class & partner_class AS shared")
 
 
 def _choose_giants(members: DataFrame) -> list[Row]:
@@ -51,34 +53,40 @@ def _choose_giants(members: DataFrame) -> list[Row]:
 
 
 class _GiantGroups:
-    """Scores from the giant groups, worked out per class of items that are in the same giants."""
+    """Scores from the giant groups, worked out per ``class`` of items in the same giants."""
 
     def __init__(self, members: DataFrame, giants: list[Row]):
-        self._weights = [giant.weight for giant in giants]
         ids = ", ".join(f"{giant.grp}L" for giant in giants)
-        self.contains: Sql = f"grp IN ({ids})"
-        self._members = members.where(self.contains)
-        bit = f"shiftleft(1L, int(array_position(array({ids}), grp)) - 1)"
-        self._classes = materialize(
-            self._members.groupBy("item").agg(F.expr(f"bit_or({bit}) AS class"))
+        is_giant = f"grp IN ({ids})"
+        mask = F.expr(f"bit_or(shiftleft(1L, int(array_position(array({ids}), grp)) - 1)) AS class")
+        self._classes = materialize(members.where(is_giant).groupBy("item").agg(mask))
+        classed = materialize(
+            salted_join(members, self._classes, "item", "left", spread="grp").fillna(0)
+        )
+        self._members = classed.where(is_giant)
+        self.other_members = classed.where(f"NOT {is_giant}")
+        self.score: Sql = " + ".join(
+            f"getbit(shared, {at}) * {giant.weight}L" for at, giant in enumerate(giants)
         )
 
     def _shortlists(self, depth: int) -> DataFrame:
-        """``(class, place, partner)``: each class's first ``depth`` items by giant score alone."""
+        """``(class, place, partner, shared)``: each class's ``depth`` best by giant score alone."""
         leaders = materialize(top_per_group(self._classes, "class", "item", depth))
-        firsts = leaders.where("place = 1").selectExpr("item", "class")
         # A class is stood in for by its least item, which also breaks ties between classes.
+        firsts = leaders.where("place = 1").selectExpr("item", "class")
         stand_ins = self._members.join(firsts, "item", "left_semi").drop("size")
-        near = top_per_group(_shared_weight(_with_group_sizes(stand_ins)), "item", _BEST_FIRST, depth)
+        stand_ins = materialize(_with_group_sizes(stand_ins))
+        best_first = f"{self.score} DESC, partner"
+        near = _pairs(stand_ins, stand_ins).drop("score").distinct()
+        near = materialize(top_per_group(near, "item", best_first, depth))
         near = attach_ends(near, firsts, key="item", ends=("item", "partner"))
         items = salted_join(
-            near.selectExpr("src_class", "dst_class", "score"),
+            near.selectExpr("src_class AS class", "dst_class", "shared"),
             leaders.selectExpr("class AS dst_class", "item AS partner"),
             "dst_class",
-            spread="src_class",
+            spread="class",
         )
-        ranked = top_per_group(items, "src_class", _BEST_FIRST, depth)
-        return materialize(ranked.selectExpr("src_class AS class", "place", "partner"))
+        return materialize(top_per_group(items, "class", best_first, depth))
 
     def candidates(self, limit: int, excluded: DataFrame | None) -> DataFrame:
         """Pairs that include each item's best ``limit`` allowed partners by giant score alone.
@@ -86,28 +94,24 @@ class _GiantGroups:
         An item reads as far down its class's shortlist as it has partners to skip. The rare item
         that has to skip nearly all of a full shortlist goes through its giants directly.
         """
+        unscored = *_PAIR, "0L AS score", "shared"
         if excluded is None:
             shortlists = self._shortlists(limit + 1)
-            return salted_join(self._classes, shortlists, "class", spread="item").selectExpr(*_PAIR)
+            listed = salted_join(self._classes, shortlists, "class", spread="item")
+            return listed.selectExpr(*unscored)
         depth = limit + 1 + SHORTLIST_SPARES
         reach = f"int(least({limit + 1} + coalesce(count, 0), {depth}))"
         wanted = self._classes.join(excluded.groupBy("item").count(), "item", "left").selectExpr(
             "item", "class", f"explode(sequence(1, {reach})) AS place"
         )
         listed = salted_join(wanted, self._shortlists(depth), ["class", "place"], spread="item")
-        listed = materialize(listed.selectExpr(*_PAIR))
+        listed = materialize(listed.selectExpr(*unscored))
         skipped = listed.join(excluded, _PAIR, "left_semi").groupBy("item").count()
-        starved = self._members.join(skipped.where(f"count >= {depth - limit}"), "item", "left_semi")
-        everyone = self._members.selectExpr("item AS partner", "grp", "size")
-        direct = tiled_join(starved, everyone, "grp", size="size", spread="partner")
-        return listed.union(direct.selectExpr(*_PAIR))
-
-    def add_scores(self, pairs: DataFrame) -> DataFrame:
-        """``pairs`` with the weights of the giants that both items are in added to ``score``."""
-        shared = "coalesce(src_class & dst_class, 0L)"
-        bonus = " + ".join(f"getbit({shared}, {at}) * {w}L" for at, w in enumerate(self._weights))
-        classed = attach_ends(pairs, self._classes, "left", key="item", ends=("item", "partner"))
-        return classed.selectExpr(*_PAIR, f"score + {bonus} AS score")
+        starved = Checkpoint(skipped.where(f"count > {SHORTLIST_SPARES}"))
+        if not starved.count:
+            return listed
+        unlisted = self._members.join(starved.rows, "item", "left_semi")
+        return listed.union(_pairs(unlisted, self._members).selectExpr(*unscored))
 
 
 def top_partners(
@@ -128,18 +132,25 @@ def top_partners(
     chosen = _choose_giants(members)
     if chosen:
         giants = _GiantGroups(members, chosen)
-        scored = giants.add_scores(
-            _shared_weight(members.where(f"NOT {giants.contains}"))
-            .union(giants.candidates(limit, excluded).selectExpr(*_PAIR, "0L"))
-            .groupBy(*_PAIR)
-            .agg(F.expr("sum(score) AS score"))
-        )
+        members, giant_score = giants.other_members, giants.score
+        pairs = _pairs(members, members).union(giants.candidates(limit, excluded))
     else:
-        scored = _shared_weight(members)
-    allowed = scored.where("item != partner")
+        members, giant_score = members.selectExpr("*", "0L AS class"), "0"
+        pairs = _pairs(members, members)
     if excluded is not None:
-        allowed = allowed.join(excluded, _PAIR, "left_anti")
-    return top_per_group(allowed, "item", _BEST_FIRST, limit)
+        pairs = pairs.union(excluded.selectExpr(*_PAIR, "NULL AS score", "0L AS shared"))
+    scored = (
+        pairs.where("item != partner")
+        .groupBy(*_PAIR)
+        .agg(
+            F.expr("sum(score) AS score"),
+            F.expr("max(shared) AS shared"),
+            F.expr("bool_or(score IS NULL) AS is_excluded"),
+        )
+        .where("NOT is_excluded")
+        .selectExpr(*_PAIR, f"score + {giant_score} AS score")
+    )
+    return top_per_group(scored, "item", "score DESC, partner", limit)
 
 
 def _positions(members: DataFrame) -> DataFrame:
@@ -195,10 +206,11 @@ def similar_items(memberships: DataFrame, min_jaccard: float, min_shared: int =
         .selectExpr(*_PAIR, "n_groups + partner_groups AS n_both")
         .distinct()
     )
-    checks = salted_join(proposals, members.selectExpr("item", "grp"), "item", spread="partner")
+    own = members.selectExpr("item", "grp")
+    checks = salted_join(measured(proposals), own, "item", spread="partner", other_spread="grp")
     held = members.selectExpr("item AS partner", "grp")
     return (
-        salted_join(checks, held, ["partner", "grp"], "left_semi", spread="item")
+        salted_join(checks, held, ["partner", "grp"], spread="item")
         .groupBy(*_PAIR, "n_both")
         .count()
         .where(f"count >= {int(min_shared)} AND count * {bottom} >= (n_both - count) * {top}")

@@ -17,6 +17,7 @@ _ORIENTATIONS = {
     "out": "1, src, dst, true",
     "in": "1, dst, src, false",
     "either": "2, src, dst, true, dst, src, false",
+    "both": "2, src, dst, true, dst, src, false",
 }
 
 
@@ -43,6 +44,14 @@ class VertexProgram:
     reads_receiver: bool = False
 
 
+def _with_receivers(copies: DataFrame, state: DataFrame) -> DataFrame:
+    receivers = state.selectExpr(
+        "id AS _receiver", "value AS receiver_value", "changed AS receiver_changed"
+    )
+    addressed = copies.selectExpr("*", f"{RECEIVER} AS _receiver")
+    return salted_join(addressed, receivers, "_receiver", spread="id")
+
+
 def run_supersteps(
     graph: PropertyGraph,
     program: VertexProgram,
@@ -51,10 +60,10 @@ def run_supersteps(
 ) -> PropertyGraph:
     """Run ``program`` and return the graph with each vertex's final ``value``.
 
-    Messages follow edges in ``direction``: ``'out'``, ``'in'`` or ``'either'``. In the first
-    superstep every vertex sends; later only those whose value has just changed. The run ends when
-    none has, or after ``max_supersteps``. Every edge attribute travels with the links, so select
-    only those that ``send`` needs.
+    In the first superstep every vertex sends; later only those whose value has just changed. The
+    run ends when none has, or after ``max_supersteps``. Messages follow edges in ``direction``:
+    ``'out'``, ``'in'``, ``'either'`` way, or ``'both'`` ways but only between two changed vertices.
+    Every edge attribute travels with the links, so select only those that ``send`` needs.
     """
     if direction not in _ORIENTATIONS:
         raise ValueError(f"the direction is one of {list(_ORIENTATIONS)}, not {direction!r}")
@@ -62,6 +71,7 @@ def run_supersteps(
         f"stack({_ORIENTATIONS[direction]}) AS (_from, _to, forward)", "* EXCEPT (src, dst)"
     ).withColumnsRenamed({"_from": "src", "_to": "dst"})
     edges = Checkpoint(oriented)
+    needs_receiver = program.reads_receiver or direction == "both"
 
     sent = F.when(F.expr("link IS NOT NULL"), as_column(program.send)).alias("message")
     copies = F.expr(f"{RECEIVER} AS id"), F.expr(f"{own('value')} AS value"), sent
@@ -81,10 +91,10 @@ def run_supersteps(
 
         def superstep(state: DataFrame) -> DataFrame:
             rows = adjacency.scatter(state, "changed")
-            if program.reads_receiver:
-                receivers = state.selectExpr("id AS _receiver", "value AS receiver_value")
-                addressed = rows.selectExpr("*", f"{RECEIVER} AS _receiver")
-                rows = salted_join(addressed, receivers, "_receiver", spread="id")
+            if needs_receiver:
+                rows = _with_receivers(rows, state)
+            if direction == "both":
+                rows = rows.where("link IS NULL OR receiver_changed")
             return (
                 rows.select(*copies)
                 .groupBy("id")
@@ -99,7 +109,7 @@ def run_supersteps(
             active="changed",
             max_steps=max_supersteps,
             must_finish=False,
-            steps_per_checkpoint=1 if program.reads_receiver else STEPS_PER_CHECKPOINT,
+            steps_per_checkpoint=1 if needs_receiver else STEPS_PER_CHECKPOINT,
         )
     edges.discard()
     bare = PropertyGraph(graph.vertices.drop("value"), graph.edges)

@@ -24,6 +24,13 @@ def edge_ends(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("explode(array(src, dst)) AS id").distinct()
 
 
+def open_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The distinct ids at either end of ``edges`` that are no ``id`` of ``vertices``."""
+    # Spark may move an anti-join below the distinct, where it would meet every edge of a hub.
+    known = edge_ends(edges).join(vertices.selectExpr("id", "true AS known"), "id", "left")
+    return known.where("known IS NULL").drop("known")
+
+
 def _named(expressions: Mapping[str, Expression]) -> dict[str, Column]:
     return {name: as_column(expression) for name, expression in expressions.items()}
 
@@ -48,8 +55,7 @@ class PropertyGraph:
         An id that only edges name becomes a *phantom* with the attributes in ``defaults`` and null
         in all others.
         """
-        phantoms = edge_ends(edges).join(vertices.selectExpr("id"), "id", "left_anti")
-        phantoms = phantoms.withColumns(_named(defaults or {}))
+        phantoms = open_ends(edges, vertices).withColumns(_named(defaults or {}))
         # Unlike an outer join, a union lets later filters on the vertices reach the scans.
         return cls(vertices.unionByName(phantoms, allowMissingColumns=True), edges)
 
@@ -103,7 +109,7 @@ class PropertyGraph:
         return PropertyGraph(vertices, triplets.select(*self.edges.columns))
 
     def _vertices_in(self, other: "PropertyGraph") -> DataFrame:
-        return self.vertices.join(other.vertices.selectExpr("id"), "id", "left_semi")
+        return self.vertices.join(other.vertices.selectExpr("id"), "id")
 
     def mask(self, other: "PropertyGraph") -> "PropertyGraph":
         """The vertices and edges that ``other`` has too, with this graph's attributes.
@@ -114,7 +120,7 @@ class PropertyGraph:
         spread = "row_key" if "row_key" in self.edges.columns else "src"
         return PropertyGraph(
             self._vertices_in(other),
-            salted_join(self.edges, pairs, ["src", "dst"], "left_semi", spread=spread),
+            salted_join(self.edges, pairs, ["src", "dst"], spread=spread),
         )
 
     def filter(

@@ -68,6 +68,13 @@ def graph_load_numeric_keys(
     return loading.load_outcomes(store, reader)
 
 
+def graph_summary(
+    spark: SparkSession, data_dir: str, *, graph: str = MAIN_GRAPH, user: str = JOB_USER
+) -> DataFrame:
+    """Count the vertices and edges of a user's graph, without reading any property."""
+    return loading.load_graph(*open_store(spark, data_dir, graph, user), ()).summary()
+
+
 def graph_preview(
     spark: SparkSession, data_dir: str, *, graph: str = MAIN_GRAPH, user: str = JOB_USER
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewarden.algorithms.components import linked_components
-from edgewarden.functions.properties import entries, property_value
+from edgewarden.functions.properties import entries
 from edgewarden.jobs.inputs import (
     JOB_USER,
     LOADER_TOKENS,
@@ -45,7 +45,8 @@ def graph_save_copy(
     """Save the numeric graph with bare vertices and public edge properties, and list the copy."""
     loaded = load_graph(*open_numeric_store(spark, data_dir, graph, tokens), dangling="keep")
     saved = write_store(to_bare_store(loaded), separate_output(spark, output, data_dir), graph)
-    return saved.elements().selectExpr("*", "explode_outer(properties) AS entry").selectExpr(
+    listed = saved.elements().selectExpr("*", "explode_outer(properties) AS entry")
+    return listed.selectExpr(
         *ELEMENT_KEY,
         "entry.name",
         "label",
@@ -57,6 +58,27 @@ def graph_save_copy(
     )
 
 
+def graph_save_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    graph: str = MAIN_GRAPH,
+    user: str = JOB_USER,
+    output: str | None = None,
+) -> DataFrame:
+    """Save a user's graph with all its properties and labels, and list the saved properties."""
+    loaded = load_graph(*open_store(spark, data_dir, graph, user), dangling="keep")
+    saved = write_store(to_store(loaded), separate_output(spark, output, data_dir), graph)
+    listed = saved.elements().selectExpr("*", "explode_outer(properties) AS entry")
+    return listed.selectExpr(
+        *ELEMENT_KEY,
+        "visibility",
+        "entry.name",
+        "entry.value_text",
+        "entry.visibility AS property_visibility",
+    )
+
+
 def store_export_import(
     spark: SparkSession, data_dir: str, *, graph: str = MAIN_GRAPH, output: str | None = None
 ) -> DataFrame:
@@ -134,18 +156,19 @@ def graph_union_upsert(
     merged = merging.union_newest(
         load_graph(*open_store(spark, data_dir, graph, user), dangling="keep"),
         load_graph(*open_numeric_store(spark, data_dir, other_graph, tokens), dangling="keep"),
-    ).checkpoint()
-    write_store(to_store(merged), separate_output(spark, output, data_dir), graph)
-    return merged.elements().selectExpr(
+    )
+    stored = to_store(merged, notes=("first_leads", "in_both"))
+    saved = write_store(stored, separate_output(spark, output, data_dir), graph)
+    return saved.elements().selectExpr(
         "kind",
-        "if(kind = 'vertex', string(id), row_key) AS element",
+        "if(kind = 'vertex', string(long_id), row_key) AS element",
         f"if(first_leads, '{graph}', '{other_graph}') AS leader",
         "in_both",
-        "src",
-        "dst",
+        "out_long_id AS src",
+        "in_long_id AS dst",
         "label",
         N_PROPERTIES,
-        f"{property_value('name')} AS name",
+        "get(filter(properties, e -> e.name = 'name'), 0).value_text AS name",
     )
 
 
@@ -184,16 +207,9 @@ def repair_edge_long_ids(
 ) -> DataFrame:
     """Save the store with edges' long ids taken from their vertices, and list the mended edges."""
     store = read_store(spark, data_dir, graph)
-    repaired = integrity.repair_edge_ids(store)
-    write_store(Store(store.vertices, repaired), output_location(spark, output), graph)
-    return repaired.where("n_filled + n_corrected > 0").selectExpr(
-        "row_key",
-        "out_long_id",
-        "in_long_id",
-        "n_filled",
-        "n_corrected",
-        "out_long_id IS NOT NULL AND in_long_id IS NOT NULL AS loadable",
-    )
+    repairs = materialize(integrity.edge_id_repairs(store))
+    write_store(integrity.with_edge_ids(store, repairs), output_location(spark, output), graph)
+    return repairs.selectExpr("*", "out_long_id IS NOT NULL AND in_long_id IS NOT NULL AS loadable")
 
 
 def store_integrity_audit(

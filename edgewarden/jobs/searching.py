@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewarden.jobs.inputs import MAIN_GRAPH, open_searches
+from edgewarden.jobs.inputs import JOB_USER, MAIN_GRAPH, open_searches, open_store, output_location
 from edgewarden.search import queries
-from edgewarden.search.postings import term_occurrences
+from edgewarden.search.postings import TermIndex, term_occurrences
+from edgewarden.sources.files import join_path
 from edgewarden.sources.store import read_store
 
 
@@ -14,6 +15,26 @@ def search_all_terms(spark: SparkSession, data_dir: str, *, graph: str = MAIN_GR
     return queries.match_all_terms(postings, open_searches(spark, data_dir))
 
 
+def search_term_index(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    graph: str = MAIN_GRAPH,
+    user: str = JOB_USER,
+    output: str | None = None,
+) -> DataFrame:
+    """Find the elements with every term of a search in the term index, without reading the store.
+
+    The index at ``<output>/terms`` is built as ``user`` if it is missing. A searcher finds what
+    both they and that user may see.
+    """
+    index = TermIndex(spark, join_path(output_location(spark, output), "terms"))
+    if not index.exists():
+        index.rebuild(*open_store(spark, data_dir, graph, user))
+    searches = open_searches(spark, data_dir)
+    return queries.match_all_terms(index.occurrences(searches), searches)
+
+
 def search_phrase(spark: SparkSession, data_dir: str, *, graph: str = MAIN_GRAPH) -> DataFrame:
     """Find the properties in which a search occurs as an exact phrase."""
     return queries.match_phrases(read_store(spark, data_dir, graph), open_searches(spark, data_dir))

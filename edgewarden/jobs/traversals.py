@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgewarden.algorithms import hops, paths
 from edgewarden.functions.sql import quote
+from edgewarden.graph import PropertyGraph
 from edgewarden.jobs.inputs import JOB_USER, MAIN_GRAPH, open_members, open_store
 from edgewarden.operators.loading import load_edges, load_graph
 from edgewarden.operators.members import with_link_lengths
 from edgewarden.operators.neighbourhoods import most_entered
+from edgewarden.plans.checkpoints import materialize
 from edgewarden.sources.generators import lognormal_graph
 from edgewarden.sources.tables import read_table
 
@@ -24,6 +26,23 @@ def landmark_hops(spark: SparkSession, data_dir: str, *, landmark: int = 3) -> D
     return reached.vertices.selectExpr("id", "hops")
 
 
+def landmark_triplets(spark: SparkSession, data_dir: str, *, landmark: int = 3) -> DataFrame:
+    """List each linked pair with both ends' hops to a landmark, marking the steps towards it."""
+    reached = hops.hops_to_landmark(open_members(spark, data_dir), landmark)
+    return (
+        reached.group_edges(n_links="count(*)")
+        .triplets()
+        .selectExpr(
+            "src",
+            "dst",
+            "n_links",
+            "src_hops",
+            "dst_hops",
+            "(src_hops = dst_hops + 1) IS TRUE AS leads_closer",
+        )
+    )
+
+
 def multi_landmark_hops(
     spark: SparkSession,
     data_dir: str,
@@ -93,7 +112,8 @@ def superstep_limited_distances(
     directions: Sequence[str] = ("out", "in", "either"),
 ) -> DataFrame:
     """Find the cheapest routes of a bounded number of links, following links in each direction."""
-    routable = with_link_lengths(open_members(spark, data_dir))
+    links = with_link_lengths(open_members(spark, data_dir))
+    routable = PropertyGraph(materialize(links.vertices.selectExpr("id")), links.edges)
     runs = (
         paths.cheapest_within(routable, source, max_links, direction).selectExpr(
             f"{quote(direction)} AS direction", "*"

@@ -8,64 +8,78 @@ from edgewarden.functions.sql import Sql
 from edgewarden.functions.visibility import is_well_formed
 from edgewarden.plans.checkpoints import Checkpoint, materialize
 from edgewarden.plans.iteration import NotConverged
-from edgewarden.plans.joins import attach_ends, measured, salted_join
+from edgewarden.plans.joins import measured, salted_join
 from edgewarden.sources.store import Store, stack_elements
 
 MAX_ID_ATTEMPTS = 64
 
 
-def _with_current_ids(store: Store) -> DataFrame:
-    """Each edge with ``<end>_found`` and ``<end>_long_id`` of the vertices that its keys name."""
-    vertices = store.vertices.selectExpr("row_key", "long_id", "true AS found")
-    return attach_ends(store.edges, vertices, "left", key="row_key", ends=("out_key", "in_key"))
+def _resolved_ends(store: Store) -> DataFrame:
+    """Two rows per edge: each end's ``copied_id``, and ``found`` and ``long_id`` of its vertex.
+
+    One join serves both ends, and the edges' properties stay out of it.
+    """
+    ends = store.edges.selectExpr(
+        "row_key",
+        "out_long_id",
+        "in_long_id",
+        "stack(2, true, out_key, out_long_id, false, in_key, in_long_id) "
+        "AS (is_out, vertex_key, copied_id)",
+    )
+    vertices = store.vertices.selectExpr("row_key AS vertex_key", "long_id", "true AS found")
+    return salted_join(ends, vertices, "vertex_key", "left", spread="row_key")
 
 
 def _faults(rows: DataFrame, **checks: Sql) -> DataFrame:
-    checks |= {
-        "bad_visibility": f"NOT {is_well_formed()}",
-        "bad_entry_visibility": f"exists({entries()}, e -> NOT {is_well_formed('e.visibility')})",
-    }
     found = ", ".join(f"if({check}, '{fault}', NULL)" for fault, check in checks.items())
-    return rows.selectExpr("row_key", f"explode(array_compact(array({found}))) AS fault")
+    faults = rows.selectExpr("row_key", f"explode(array({found})) AS fault")
+    return faults.where("fault IS NOT NULL")
 
 
 def find_faults(store: Store) -> DataFrame:
     """One ``(kind, row_key, fault)`` per fault of an element; sound elements have no row."""
-    shared = store.vertices.where("long_id IS NOT NULL").groupBy("long_id").count()
-    vertices = salted_join(
-        store.vertices, measured(shared.where("count > 1")), "long_id", "left", spread="row_key"
-    )
-    return stack_elements(
-        _faults(vertices, missing_id="long_id IS NULL", shared_id="count > 1"),
-        _faults(
-            _with_current_ids(store),
-            missing_id="out_long_id IS NULL OR in_long_id IS NULL",
-            dangling_end="src_found IS NULL OR dst_found IS NULL",
-            stale_id="out_long_id != src_long_id OR in_long_id != dst_long_id",
-        ),
+    labels = {
+        "bad_visibility": f"NOT {is_well_formed()}",
+        "bad_entry_visibility": f"exists({entries()}, e -> NOT {is_well_formed('e.visibility')})",
+    }
+    ids = store.vertices.where("long_id IS NOT NULL").selectExpr("row_key", "long_id")
+    shared = measured(ids.groupBy("long_id").count().where("count > 1"))
+    sharing = _faults(salted_join(ids, shared, "long_id", spread="row_key"), shared_id="true")
+    misled = _faults(
+        _resolved_ends(store), dangling_end="found IS NULL", stale_id="copied_id != long_id"
     )
+    vertices = _faults(store.vertices, missing_id="long_id IS NULL", **labels)
+    edges = _faults(store.edges, missing_id="out_long_id IS NULL OR in_long_id IS NULL", **labels)
+    return stack_elements(vertices.union(sharing), edges.union(misled.distinct()))
 
 
-def repair_edge_ids(store: Store) -> DataFrame:
-    """Every edge with the long ids of the vertices that its keys name, where those have one.
+def edge_id_repairs(store: Store) -> DataFrame:
+    """The edges whose copied long ids differ from their vertices', with the ids they should have.
 
-    ``n_filled`` counts the ends that had no id and ``n_corrected`` those that had another.
+    ``n_filled`` counts the ends that had no id and ``n_corrected`` those that had another. An end
+    whose vertex is absent or has no id keeps what it has.
     """
-    current = {"out_long_id": "src_long_id", "in_long_id": "dst_long_id"}
+    return (
+        _resolved_ends(store)
+        .where("long_id IS NOT NULL AND NOT long_id <=> copied_id")
+        .groupBy("row_key")
+        .agg(
+            F.expr("coalesce(max(if(is_out, long_id, NULL)), max(out_long_id)) AS out_long_id"),
+            F.expr("coalesce(max(if(is_out, NULL, long_id)), max(in_long_id)) AS in_long_id"),
+            F.expr("int(count_if(copied_id IS NULL)) AS n_filled"),
+            F.expr("int(count(copied_id)) AS n_corrected"),
+        )
+    )
 
-    def ends_where(condition: str) -> Sql:
-        tests = (condition.format(old=old, new=new) for old, new in current.items())
-        return " + ".join(f"if({test}, 1, 0)" for test in tests)
 
-    repaired = (
-        f"coalesce({current[column]}, {column}) AS {column}" if column in current else column
-        for column in store.edges.columns
-    )
-    return _with_current_ids(store).selectExpr(
-        *repaired,
-        f"{ends_where('{old} IS NULL AND {new} IS NOT NULL')} AS n_filled",
-        f"{ends_where('{old} != {new}')} AS n_corrected",
+def with_edge_ids(store: Store, repairs: DataFrame) -> Store:
+    """The whole store with ``edge_id_repairs`` applied."""
+    ends = ("out_long_id", "in_long_id")
+    mended = repairs.selectExpr("row_key", f"struct({', '.join(ends)}) AS mended")
+    edges = store.edges.join(mended, "row_key", "left").withColumns(
+        {end: F.expr(f"coalesce(mended.{end}, {end})") for end in ends}
     )
+    return Store(store.vertices, edges.drop("mended"))
 
 
 def assign_unique_ids(store: Store, id_bits: int = 63) -> DataFrame:

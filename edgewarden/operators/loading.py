@@ -14,7 +14,7 @@ from edgewarden.functions.properties import (
 from edgewarden.functions.sql import Sql, quote
 from edgewarden.functions.values import as_long_id
 from edgewarden.functions.visibility import Reader
-from edgewarden.graph import PropertyGraph, edge_ends
+from edgewarden.graph import PropertyGraph, open_ends
 from edgewarden.plans.joins import measured, salted_join
 from edgewarden.plans.ranking import least_per_key
 from edgewarden.sources.store import Store, stack_elements
@@ -125,7 +125,7 @@ def load_outcomes(store: Store, reader: Reader) -> DataFrame:
         f"if({_HAS_END_IDS}, in_long_id, NULL) AS dst",
         f"if({_HAS_END_IDS}, 'loaded', 'rejected') AS status",
     )
-    phantoms = edge_ends(edges.where("status = 'loaded'")).join(kept, "id", "left_anti")
+    phantoms = open_ends(edges.where("status = 'loaded'"), kept)
     all_vertices = stored.selectExpr("row_key", "id", f"{status} AS status").union(
         phantoms.selectExpr("NULL", "id", "'phantom'")
     )
@@ -169,7 +169,7 @@ def discarded_duplicates(store: Store, reader: Reader) -> DataFrame:
     scanned = scan_vertices(store, reader)
     shared_ids = measured(scanned.groupBy("id").count().where("count > 1").selectExpr("id"))
     values = "transform(map_values(properties), e -> struct(e.name, e.value_text)) AS held"
-    sharing = salted_join(scanned, shared_ids, "id", "left_semi", spread="row_key")
+    sharing = salted_join(scanned, shared_ids, "id", spread="row_key")
     sharing = measured(sharing.selectExpr("id", "row_key", values))
     kept = least_per_key(sharing, ["id"], "row_key").selectExpr(
         "id", "row_key AS kept_key", "held AS kept"
@@ -188,12 +188,13 @@ def discarded_duplicates(store: Store, reader: Reader) -> DataFrame:
     )
 
 
-def to_store(graph: PropertyGraph) -> Store:
+def to_store(graph: PropertyGraph, notes: Sequence[str] = ()) -> Store:
     """A loaded graph in stored form, with every property under its own visibility.
 
-    Phantoms are left out; loading the result makes them up again.
+    Phantoms are left out; loading the result makes them up again. ``notes`` names further
+    attributes to keep as columns.
     """
-    stored = "visibility", "map_values(properties) AS properties", "written_at"
+    stored = "visibility", "map_values(properties) AS properties", "written_at", *notes
     return Store(
         graph.vertices.where("row_key IS NOT NULL").selectExpr("row_key", "id AS long_id", *stored),
         graph.edges.selectExpr(

@@ -1,8 +1,9 @@
 """A bounded, repeatable look at a loaded graph."""
 
 import logging
+from collections import Counter
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewarden.functions.properties import property_values
@@ -11,59 +12,62 @@ from edgewarden.graph import PropertyGraph
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
+_ORDER = "id", "dst", "row_key"
 
 
 class _Head:
-    """The first ``limit`` of ``rows`` by the bigint column ``key`` and then by ``others``.
+    """The first ``limit`` vertices and edges of a graph in id order, and the ``totals`` by kind.
 
-    One pass over those columns finds them and the ``total``. Anything else, properties above all,
-    is only computed for the few ``rows`` that remain.
+    One job over the key columns finds them. Anything else, properties above all, is then only
+    computed for the few elements in ``graph``.
     """
 
-    def __init__(self, rows: DataFrame, limit: int, key: str, *others: str):
-        order, seen = [key, *others], Observation()
-        narrow = rows.selectExpr(*order).observe(seen, F.expr("count(*) AS total"))
-        self.keys = narrow.orderBy(*order).take(limit)
-        self.total: int = seen.get["total"] if self.keys else 0
-        bound = f"{key} <= {self.keys[-1][key]}L" if self.keys else "false"
-        self.rows = rows.where(bound).orderBy(*order).limit(limit)
+    def __init__(self, whole: PropertyGraph, limit: int):
+        if limit < 1:
+            raise ValueError(f"a preview shows at least one row, not {limit}")
 
+        def first(vertices: DataFrame, edges: DataFrame) -> PropertyGraph:
+            return PropertyGraph(
+                vertices.orderBy("id").limit(limit),
+                edges.orderBy("src", "dst", "row_key").limit(limit),
+            )
 
-def _heads(graph: PropertyGraph, limit: int) -> tuple[_Head, _Head]:
-    if limit < 1:
-        raise ValueError(f"a preview shows at least one row, not {limit}")
-    return (
-        _Head(graph.vertices, limit, "id", "row_key"),
-        _Head(graph.edges, limit, "src", "dst", "row_key", "label"),
-    )
+        keys = first(whole.vertices, whole.edges).elements().selectExpr("kind", *_ORDER, "label")
+        counts = whole.elements().groupBy("kind").agg(F.expr("count(*) AS total"))
+        rows = keys.unionByName(counts, allowMissingColumns=True).collect()
+        self.keys = [row for row in rows if row.total is None]
+        self.totals = Counter({row.kind: row.total for row in rows if row.total})
+
+        def up_to_last(kind: str, column: str) -> str:
+            return f"{column} <= {max((r.id for r in self.keys if r.kind == kind), default=0)}L"
+
+        self.graph = first(
+            whole.vertices.where(up_to_last("vertex", "id")),
+            whole.edges.where(up_to_last("edge", "src")),
+        )
 
 
 def preview(graph: PropertyGraph, limit: int = PREVIEW_ROWS) -> DataFrame:
     """The first vertices and edges in id order, with property names and the total of each kind."""
-    vertices, edges = _heads(graph, limit)
+    head = _Head(graph, limit)
     names = "coalesce(array_join(sort_array(map_keys(properties)), ','), '') AS property_names"
+    total = f"if(kind = 'vertex', {head.totals['vertex']}L, {head.totals['edge']}L) AS total"
     return (
-        PropertyGraph(vertices.rows, edges.rows)
-        .elements()
+        head.graph.elements()
         .groupBy("kind")
-        .agg(F.expr(f"sort_array(collect_list(struct(id, dst, row_key, {names}))) AS head"))
+        .agg(F.expr(f"sort_array(collect_list(struct({', '.join(_ORDER)}, {names}))) AS head"))
         .selectExpr("kind", "posexplode(head) AS (at, element)")
-        .selectExpr(
-            "kind",
-            "at + 1 AS place",
-            "element.*",
-            f"if(kind = 'vertex', {vertices.total}L, {edges.total}L) AS total",
-        )
+        .selectExpr("kind", "at + 1 AS place", "element.*", total)
     )
 
 
 def log_overview(graph: PropertyGraph, with_properties: bool = False) -> None:
-    """Log the first edges and vertices, and how many of each there are."""
-    vertices, edges = _heads(graph, PREVIEW_ROWS)
-    for kind, head in (("edge", edges), ("vertex", vertices)):
-        shown = head.keys
-        if with_properties:
-            shown = head.rows.withColumn("properties", F.expr(property_values())).collect()
-        for row in shown:
-            log.info("%s: %s", kind, row.asDict())
-    log.info("the graph has %d edges and %d vertices", edges.total, vertices.total)
+    """Log the first vertices and edges, and how many of each there are."""
+    head = _Head(graph, PREVIEW_ROWS)
+    shown = head.keys
+    if with_properties:
+        values = f"{property_values()} AS properties"
+        shown = head.graph.elements().selectExpr("kind", *_ORDER, "label", values).collect()
+    for row in shown:
+        log.info("%s", {name: value for name, value in row.asDict().items() if value is not None})
+    log.info("the graph has %d edges and %d vertices", head.totals["edge"], head.totals["vertex"])

@@ -61,7 +61,9 @@ def followed_purchases(follows: DataFrame, bought: DataFrame) -> DataFrame:
         "if(src_count <= dst_count, src, dst) AS buyer",
         "if(src_count <= dst_count, dst, src) AS partner",
     )
-    candidates = salted_join(measured(oriented), purchases, "buyer", spread="partner")
+    candidates = salted_join(
+        measured(oriented), purchases, "buyer", spread="partner", other_spread="product_id"
+    )
     partners = purchases.selectExpr("buyer AS partner", "product_id", "bought_at AS partner_at")
     matches = (
         salted_join(candidates, partners, ["partner", "product_id"], spread="buyer")

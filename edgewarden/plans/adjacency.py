@@ -86,7 +86,7 @@ def _find_hubs(edges: Checkpoint) -> Checkpoint | None:
 
 @contextmanager
 def adjacency_of(edges: Checkpoint, extra_rows: int = 0) -> Iterator[Adjacency]:
-    """Lay out ``edges`` (``src``, ``dst`` and attributes, no row twice) for a loop in the block.
+    """Lay out ``edges`` (``src``, ``dst`` and any attributes) for a loop in the block.
 
     Inside the block, shuffles have as many partitions as the lists, so that the aggregate of one
     superstep lines up with the join of the next. That number follows the size of the graph;
@@ -98,12 +98,13 @@ def adjacency_of(edges: Checkpoint, extra_rows: int = 0) -> Iterator[Adjacency]:
     partitions = max(2, min(cores, math.ceil(rows / MIN_TASK_ROWS)), math.ceil(rows / MAX_TASK_ROWS))
 
     link = ", ".join(f"`{column}`" for column in edges.rows.columns if column != "src")
-    links, keys = edges.rows.withColumnRenamed("src", "_sender"), ["_sender"]
+    place = "xxhash64(_metadata.file_name, _metadata.row_index) AS _place"
+    links, keys = edges.rows.selectExpr("src AS _sender", "*", place), ["_sender"]
     hubs = _find_hubs(edges)
     if hubs is not None:
         sizes = hubs.rows.withColumnRenamed("id", "_sender")
-        links = salted_join(links, sizes, "_sender", "left", spread=link)
-        links = links.selectExpr("*", f"CAST(pmod(xxhash64({link}), coalesce(_lists, 1)) AS INT) AS _list")
+        links = salted_join(links, sizes, "_sender", "left", spread="_place")
+        links = links.selectExpr("*", "int(pmod(_place, coalesce(_lists, 1))) AS _list")
         keys.append("_list")
     lists = links.groupBy(*keys).agg(F.expr(f"collect_list(struct({link})) AS _links"))
 

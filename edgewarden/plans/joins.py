@@ -17,8 +17,6 @@ PROFILE_BYTES = 256 * 1024 * 1024
 # A group that is joined with itself is cut into tiles of about this many rows.
 TILE_ROWS = 256
 
-_SALTABLE = ("inner", "left", "left_semi", "left_anti")
-
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the tables that ``rows`` is computed from."""
@@ -60,12 +58,25 @@ def _hot_keys(rows: DataFrame, key_hash: Sql) -> dict[int, int]:
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    if not busiest:
-        return {}
-    piece_rows = max(profile.get["total"] / (2 * partitions), 2)
+    is_complete = len(busiest) < MAX_HOT_KEYS
+    total = sum(count for _, count in busiest) if is_complete else profile.get["total"]
+    piece_rows = max(total / (2 * partitions), 2)
     return {key: math.ceil(count / piece_rows) for key, count in busiest if count > piece_rows}
 
 
+def _salt(
+    dealt: DataFrame, repeated: DataFrame, hot: dict[int, int], key_hash: Sql, spread: Sql, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``salt``: one piece of its key to a ``dealt`` row, and every piece to a ``repeated`` one."""
+    is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
+    table = f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})"
+    pieces = f"if({is_hot}, {table}[{key_hash}], 1)"
+    return (
+        dealt.selectExpr("*", f"pmod(hash({spread}), {pieces}) AS {salt}"),
+        repeated.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS {salt}"),
+    )
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -73,33 +84,39 @@ def salted_join(
     how: str = "inner",
     *,
     spread: Sql,
+    other_spread: Sql | None = None,
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Equi-join ``rows``, in which a key may be very frequent, with ``other``, in which none is.
+    """Inner or left equi-join of ``rows``, in which a key may be very frequent, with ``other``.
 
     ``other`` is broadcast while the tables behind it are within the session's broadcast threshold,
     so it must not multiply their rows. Beyond that, the rows of each hot key are dealt over
-    several tasks by the hash of the ``spread`` columns, and only that key's rows of ``other`` are
-    repeated. The salt depends on the data alone, so a retried task deals its rows the same way.
+    several tasks, and only that key's rows of ``other`` are repeated. The salt depends on the data
+    alone, so a retried task deals its rows the same way.
 
-    ``profile`` is a cheaper frame with the key frequencies of ``rows``, if there is one.
+    Args:
+        spread: columns that vary among the ``rows`` of one key; their hash is the salt.
+        other_spread: the same for ``other``, if its keys may be hot too. Inner joins only.
+        profile: a cheaper frame with about the key frequencies of ``rows``, if there is one.
     """
-    if how not in _SALTABLE:
-        raise ValueError(f"a salted join is one of {_SALTABLE}, not {how!r}")
+    if how not in ("inner", "left") or (other_spread and how != "inner"):
+        raise ValueError(f"this {how!r} join cannot be salted")
     keys = [on] if isinstance(on, str) else list(on)
     if _fits_broadcast(other):
         return rows.join(F.broadcast(other), keys, how)
+
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
     hot = _hot_keys(rows if profile is None else profile, key_hash)
-    if not hot:
-        return rows.join(other, keys, how)
-    is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
-    table = f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})"
-    pieces = f"if({is_hot}, {table}[{key_hash}], 1)"
-    salted = rows.selectExpr("*", f"pmod(hash({spread}), {pieces}) AS _salt")
-    repeated = other.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt")
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    other_hot = _hot_keys(other, key_hash) if other_spread else {}
+    salts = []
+    if hot:
+        salts.append("_salt")
+        rows, other = _salt(rows, other, hot, key_hash, spread, salts[-1])
+    if other_hot:
+        salts.append("_other_salt")
+        other, rows = _salt(other, rows, other_hot, key_hash, other_spread, salts[-1])
+    return rows.join(other, keys + salts, how).drop(*salts)
 
 
 def attach_ends(

@@ -70,5 +70,6 @@ class Outbox:
             .option("maxFilesPerTrigger", files_per_wave)
             .parquet(latest_folder(self.spark, self._requests))
         )
-        start_batches(waves, {self._receipts: deliver_wave}, self._progress).awaitTermination()
+        writers = {self._receipts: deliver_wave}
+        start_batches(waves, writers, self._progress, buffered=False).awaitTermination()
         return self._receipts.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewarden.functions.properties import visible_entries
-from edgewarden.functions.sql import Sql, quote
+from edgewarden.functions.sql import Sql, let, quote
 from edgewarden.functions.values import words
 from edgewarden.functions.visibility import Reader
 from edgewarden.plans.joins import measured, salted_join
@@ -14,36 +14,44 @@ from edgewarden.sources.store import ELEMENT_KEY, Store
 from edgewarden.sources.versions import Versions, latest_folder
 
 TERM_BUCKETS = 32
+MAX_LOOKUP_TERMS = 1000
 POSTING_SCHEMA = (
-    "term STRING, kind STRING, row_key STRING, visibility STRING, entry_visibility STRING, "
-    "tf BIGINT, bucket INT"
+    "term STRING, kind STRING, row_key STRING, visibility STRING, "
+    "entry_visibilities ARRAY<STRING>, tf BIGINT, bucket INT"
 )
 
 
-def term_occurrences(
-    elements: DataFrame, key: Sequence[str] = ELEMENT_KEY, reader: Reader | None = None
-) -> DataFrame:
-    """One posting, with ``tf`` 1, for every term of every entry, or of those that ``reader`` sees.
+def term_occurrences(elements: DataFrame, key: Sequence[str] = ELEMENT_KEY) -> DataFrame:
+    """One row for every term of every entry, with the element's and the entry's label.
 
     ``entry`` numbers the element's entries and ``position`` the terms within one.
     """
-    listed = "properties" if reader is None else visible_entries(reader)
     return (
-        elements.selectExpr(*key, "visibility", f"posexplode({listed}) AS (entry, e)")
+        elements.selectExpr(*key, "visibility", "posexplode(properties) AS (entry, e)")
         .where("e.name IS NOT NULL")
         .selectExpr(
-            *key,
-            "coalesce(visibility, '') AS visibility",
-            "coalesce(e.visibility, '') AS entry_visibility",
-            "entry",
-            "e.name",
-            "e.value_text",
+            *key, "visibility", "e.visibility AS entry_visibility", "entry", "e.name", "e.value_text"
         )
-        .selectExpr("* EXCEPT (value_text)", f"posexplode({words('value_text')}) AS (position, word)")
-        .selectExpr("* EXCEPT (word)", "lower(word) AS term", "1L AS tf")
+        .selectExpr("*", f"posexplode({words('value_text')}) AS (position, word)")
+        .selectExpr("* EXCEPT (value_text, word)", "lower(word) AS term")
     )
 
 
+def _element_postings(listed: Sql) -> Sql:
+    """Each distinct term of the entries ``listed``, with the entry label of every occurrence.
+
+    Sorting the occurrences within the element's row saves the shuffle that grouping would take.
+    """
+    occurrence = "struct(lower(word) AS term, coalesce(e.visibility, '') AS label)"
+    of_entry = f"transform({words('e.value_text')}, word -> {occurrence})"
+    borders = "filter(sequence(0, size(found)), i -> NOT get(found, i).term <=> get(found, i - 1).term)"
+    postings = """transform(slice(borders, 2, size(borders)), (stop, i) -> struct(
+        found[borders[i]].term AS term,
+        slice(found, borders[i] + 1, stop - borders[i]).label AS entry_visibilities))"""
+    found = f"sort_array(flatten(transform({listed}, e -> {of_entry})))"
+    return let("found", found, let("borders", borders, postings))
+
+
 def _bucket(term: Sql) -> Sql:
     return f"pmod(hash({term}), {TERM_BUCKETS})"
 
@@ -55,13 +63,18 @@ class TermIndex:
         self.spark = spark
         self.location = location
 
+    def exists(self) -> bool:
+        """Whether the index has been built."""
+        return bool(Versions(self.spark, self.location).history())
+
     def rebuild(self, store: Store, reader: Reader) -> None:
         """Index all that ``reader`` sees. Labels are kept, so searchers can be held to less."""
+        listed = _element_postings(visible_entries(reader))
         postings = (
-            term_occurrences(store.visible_to(reader).elements(), reader=reader)
-            .groupBy("term", *ELEMENT_KEY, "visibility", "entry_visibility")
-            .agg(F.expr("sum(tf) AS tf"))
-            .selectExpr("*", f"{_bucket('term')} AS bucket")
+            store.visible_to(reader)
+            .elements()
+            .selectExpr(*ELEMENT_KEY, "coalesce(visibility, '') AS visibility", f"inline({listed})")
+            .selectExpr("*", "bigint(size(entry_visibilities)) AS tf", f"{_bucket('term')} AS bucket")
         )
         # Unlike a plain repartition, rebalancing splits the bucket of a very common term.
         laid_out = postings.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term")
@@ -69,7 +82,7 @@ class TermIndex:
             laid_out.write.partitionBy("bucket").parquet(version.folder)
 
     def postings(self) -> DataFrame:
-        """All postings, one per term, element and entry label."""
+        """All postings, one per term and element."""
         folder = latest_folder(self.spark, self.location)
         return self.spark.read.schema(POSTING_SCHEMA).parquet(folder)
 
@@ -79,9 +92,16 @@ class TermIndex:
         buckets = ", ".join(map(_bucket, literals))
         return self.postings().where(f"bucket IN ({buckets}) AND term IN ({', '.join(literals)})")
 
+    def occurrences(self, searches: DataFrame) -> DataFrame:
+        """Term occurrences that cover ``searches``; few terms are looked up, many are scanned for."""
+        asked = searches.selectExpr("explode(phrase)").distinct().take(MAX_LOOKUP_TERMS + 1)
+        few = len(asked) <= MAX_LOOKUP_TERMS
+        postings = self.lookup(*(term for (term,) in asked)) if few else self.postings()
+        return postings.selectExpr("*", "explode(entry_visibilities) AS entry_visibility")
+
 
 def term_statistics(postings: DataFrame) -> DataFrame:
     """``(term, kind, row_key, tf, df)``: a term's count in an element, and the elements with it."""
-    counts = postings.groupBy("term", *ELEMENT_KEY).agg(F.expr("sum(tf) AS tf"))
-    frequencies = counts.groupBy("term").agg(F.expr("count(tf) AS df"))
-    return salted_join(counts, measured(frequencies), "term", spread="row_key", profile=postings)
+    counts = postings.selectExpr("term", *ELEMENT_KEY, "tf")
+    frequencies = counts.groupBy("term").agg(F.expr("count(*) AS df"))
+    return salted_join(counts, measured(frequencies), "term", spread="row_key")

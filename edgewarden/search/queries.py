@@ -1,6 +1,6 @@
 """Answering many saved searches at once, each under its own user's authorizations.
 
-Searches meet postings in an equi-join on the term, so labels are checked only for postings that
+Searches meet term occurrences in an equi-join, so labels are checked only for the occurrences that
 some search asks for.
 """
 
@@ -35,23 +35,23 @@ def prepare_searches(saved: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _visible_postings(postings: DataFrame, searches: DataFrame, wanted: Sql) -> DataFrame:
-    """The postings of each search's ``wanted`` terms that its user may see."""
+def _visible_occurrences(occurrences: DataFrame, searches: DataFrame, wanted: Sql) -> DataFrame:
+    """The occurrences of each search's ``wanted`` terms that its user may see."""
     asked = searches.selectExpr(
         "search_id", "tokens", f"size({wanted}) AS n_terms", f"posexplode({wanted}) AS (offset, term)"
     )
-    found = salted_join(postings, asked, "term", spread="row_key")
+    found = salted_join(occurrences, asked, "term", spread="row_key", other_spread="search_id")
     return found.where(f"{_SEARCHER.sees()} AND {_SEARCHER.sees('entry_visibility')}")
 
 
 def match_all_terms(
-    postings: DataFrame, searches: DataFrame, key: Sequence[str] = ELEMENT_KEY
+    occurrences: DataFrame, searches: DataFrame, key: Sequence[str] = ELEMENT_KEY
 ) -> DataFrame:
     """``(search_id, *key, n_hits)`` for each element that visibly holds every term of a search."""
     return (
-        _visible_postings(postings, searches, "array_distinct(phrase)")
+        _visible_occurrences(occurrences, searches, "array_distinct(phrase)")
         .groupBy("search_id", *key, "n_terms")
-        .agg(F.expr("count(DISTINCT offset) AS n_found"), F.expr("sum(tf) AS n_hits"))
+        .agg(F.expr("count(DISTINCT offset) AS n_found"), F.expr("count(*) AS n_hits"))
         .where("n_found = n_terms")
         .selectExpr("search_id", *key, "n_hits")
     )
@@ -64,7 +64,7 @@ def match_phrases(store: Store, searches: DataFrame) -> DataFrame:
     as many votes as the phrase has terms is an occurrence.
     """
     return (
-        _visible_postings(term_occurrences(store.elements()), searches, "phrase")
+        _visible_occurrences(term_occurrences(store.elements()), searches, "phrase")
         .groupBy("search_id", *ELEMENT_KEY, "name", "entry", F.expr("position - offset"), "n_terms")
         .count()
         .where("count = n_terms")
@@ -127,9 +127,9 @@ def rank_documents(store: Store, searches: DataFrame, limit: int = 10) -> DataFr
     """
     lengths = materialize(_entry_lengths(store))
     counts = materialize(
-        _visible_postings(term_occurrences(store.elements()), searches, "array_distinct(phrase)")
+        _visible_occurrences(term_occurrences(store.elements()), searches, "array_distinct(phrase)")
         .groupBy("search_id", "offset", *ELEMENT_KEY)
-        .agg(F.expr("sum(tf) AS tf"))
+        .agg(F.expr("count(*) AS tf"))
     )
     corpora = salted_join(
         searches, _corpus_statistics(lengths, searches), "tokens", spread="search_id"

@@ -105,10 +105,13 @@ def read_store(spark: SparkSession, location: str, name: str = "store") -> Store
 
 
 def write_store(store: Store, location: str, name: str = "store") -> Store:
-    """Publish ``store`` as the next version of the graph ``name`` and return it as read back."""
-    spark = store.vertices.sparkSession
+    """Publish ``store`` as the next version of the graph ``name`` and return it as read back.
+
+    Columns beyond the store's own are written too, and ``read_store`` passes over them.
+    """
+    spark, tables = store.vertices.sparkSession, (store.vertices, store.edges)
     with _graph_versions(spark, location, name).commit() as version:
-        vertices, edges = _table_paths(version.folder, name)
-        store.vertices.selectExpr(*VERTEX_COLUMNS).write.parquet(vertices)
-        store.edges.selectExpr(*EDGE_COLUMNS).write.parquet(edges)
-    return read_store(spark, location, name)
+        paths = _table_paths(version.folder, name)
+        for table, path in zip(tables, paths):
+            table.write.parquet(path)
+    return Store(*(spark.read.schema(t.schema).parquet(path) for t, path in zip(tables, paths)))

@@ -25,32 +25,43 @@ def start_batches(
     writers: Mapping[Versions, BatchWriter],
     checkpoint: str,
     interval: str | None = None,
+    *,
+    buffered: bool = True,
 ) -> StreamingQuery:
     """Start a query that hands each batch to the writer of each table, in the given order.
 
     A writer commits to its table once, under the transaction name that it is given. When a batch
     is replayed after a stop, tables that already have it are skipped.
 
-    With an ``interval`` such as ``'1 minute'`` the query runs until stopped; without one it ends
-    when it has caught up.
+    Args:
+        interval: such as ``'1 minute'``, to run until stopped rather than until caught up.
+        buffered: write each batch out first. Stateful operators need this, because they must run
+            exactly once per batch whatever the writers go on to do.
     """
     spark = stream.sparkSession
 
-    def write_batch(rows: DataFrame, batch_id: int) -> None:
+    def write_tables(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers restart with a new checkpoint, and so does the query's id.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         transaction = f"{query_id}_{batch_id}"
-        # Stateful operators must run exactly once per batch, whatever the writers go on to do.
-        batch = Checkpoint(rows)
         for table, write in writers.items():
-            if batch.count and not table.has_applied(transaction):
-                write(batch.read_with(spark), transaction)
+            if not table.has_applied(transaction):
+                write(batch, transaction)
                 if isinstance(table, KeyedTable):
                     table.compact(COMPACT_AFTER_BATCHES)
+
+    def buffer_and_write(rows: DataFrame, batch_id: int) -> None:
+        batch = Checkpoint(rows)
+        if batch.count:
+            write_tables(batch.read_with(spark), batch_id)
         batch.discard()
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(buffer_and_write if buffered else write_tables)
+        .option("checkpointLocation", checkpoint)
+    )
+    query = query.trigger(processingTime=interval) if interval else query.trigger(availableNow=True)
     chosen_by_caller = spark.conf.get(_STATE_STORE, None) is not None
     with scoped_settings(spark, {} if chosen_by_caller else _STATE_ON_DISK):
-        return query.option("checkpointLocation", checkpoint).start()
+        return query.start()

@@ -7,6 +7,7 @@ from edgewarden import PropertyGraph, Reader, load_graph, read_store, resolve_re
 from edgewarden.jobs import loading, sql_surface, transforms
 from edgewarden.operators.loading import InvalidKeys, load_edges
 from edgewarden.operators.neighbourhoods import focus
+from edgewarden.operators.preview import preview
 from edgewarden.sources.versions import read_published
 from tests.support.compare import assert_same_rows, frame, graph_of, plan_of, query
 
@@ -92,6 +93,15 @@ def test_a_load_logs_twenty_of_each_kind_and_the_totals(spark, odd_dir, caplog):
     assert caplog.messages[-1] == "the graph has {} edges and {} vertices".format(*totals)
 
 
+def test_a_preview_of_a_tiny_graph_shows_all_of_it(lab):
+    stored = {"row_key": "'key'", "properties": "map('b', 1, 'a', 2)"}
+    shown = preview(lab.map_vertices(**stored).map_edges(label="relation", **stored))
+    assert_same_rows(
+        shown.select("kind", "place", "property_names", "total"),
+        [(kind, place, "a,b", 5) for kind in ("vertex", "edge") for place in range(1, 6)],
+    )
+
+
 def test_invalid_keys_fail_a_strict_load_and_are_quarantined_otherwise(spark, odd_dir, tmp_path):
     with pytest.raises(InvalidKeys):
         loading.graph_load_numeric_keys(spark, odd_dir, strict=True)

@@ -67,4 +67,4 @@ def test_a_term_lookup_reads_one_bucket_and_keeps_labels(spark, odd_dir, tmp_pat
     expected = [row for row in query(odd_dir, QUERIES["inverted_index"]) if row[0] == "ärger"]
     assert_same_rows(term_statistics(found), expected)
     assert "PartitionFilters: [isnotnull(bucket" in plan_of(found)
-    assert not found.where("visibility != '' AND entry_visibility != ''").isEmpty()
+    assert not found.where("visibility != '' AND array_max(entry_visibilities) != ''").isEmpty()

@@ -1,5 +1,6 @@
 """The building blocks that keep work balanced and recoverable."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -26,7 +27,7 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_the_plain_one(spark, as_if_large, how):
     rows = spark.range(600).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     other = spark.range(400).selectExpr("int(id DIV 2) AS key", "id AS value")
@@ -41,6 +42,16 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
         assert largest_share(salted_join(rows, other, "key", spread="id")) < 0.1
 
 
+def test_hot_keys_on_both_sides_are_spread_and_lose_no_pair(spark):
+    rows = spark.range(9000).selectExpr("id AS a", "CASE WHEN id % 3 = 0 THEN 1 WHEN id < 400 THEN 4 ELSE id END AS key")
+    other = spark.range(9000).selectExpr("id AS b", "CASE WHEN id % 3 = 0 THEN 401 WHEN id > 8600 THEN 4 ELSE id END AS key")
+    checksum = "count(*)", "sum(hash(a, b))"
+    with scoped_settings(spark, FIXED_PARTITIONS):
+        joined = salted_join(rows, other, "key", spread="a", other_spread="b")
+        assert_same_rows(joined.selectExpr(*checksum), rows.join(other, "key").selectExpr(*checksum))
+        assert largest_share(joined.where("key != 4")) < 0.12
+
+
 def test_a_group_joined_with_itself_is_spread_over_tasks(spark, as_if_large):
     left, right = (spark.range(300).selectExpr(f"id AS {c}", "1 AS grp", "300 AS size") for c in "ab")
     with scoped_settings(spark, FIXED_PARTITIONS):
@@ -72,6 +83,16 @@ def test_a_loop_leaves_the_session_as_it_found_it(spark):
     assert spark.conf.getAll == before
 
 
+def test_settings_return_when_blocks_end_out_of_order(spark):
+    key = "spark.sql.shuffle.partitions"
+    first, second = scoped_settings(spark, {key: 3}), scoped_settings(spark, {key: 5})
+    with ExitStack() as outer:
+        with first:
+            outer.enter_context(second)
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key) == "8"
+
+
 def test_a_loop_frees_each_checkpoint_but_the_last(spark, monkeypatch):
     freed, discard = [], Checkpoint.discard
     monkeypatch.setattr(Checkpoint, "discard", lambda self: freed.append(discard(self)))

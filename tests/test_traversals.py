@@ -112,7 +112,12 @@ def test_a_program_can_look_at_both_ends_and_stops_without_messages(spark, as_if
 
 @pytest.mark.parametrize(
     ("direction", "supersteps", "expected"),
-    [("out", 1, [0, 10, 1]), ("in", 1, [-10, -1, 0]), ("either", 1, [-10, 9, 1]), ("out", 0, [0] * 3)],
+    [
+        ("out", 0, [0, 0, 0, 0]),
+        ("out", 1, [0, 10, 1, 1]),
+        ("in", 1, [-10, -1, -1, 0]),
+        ("either", 2, [-20, 19, 0, 1]),
+    ],
 )
 def test_every_parallel_edge_carries_a_message(spark, direction, supersteps, expected):
     flow = VertexProgram(
@@ -122,5 +127,18 @@ def test_every_parallel_edge_carries_a_message(spark, direction, supersteps, exp
         send="if(link.forward, link.amount, -link.amount)",
         merge="sum(message)",
     )
-    graph = graph_of(spark, [(0, 1, 5), (0, 1, 5), (1, 2, 1)], "amount INT")
+    graph = graph_of(spark, [(0, 1, 5), (0, 1, 5), (1, 2, 1), (2, 3, 1)], "amount INT")
     assert_same_rows(run_supersteps(graph, flow, direction, supersteps).vertices, enumerate(expected))
+
+
+@pytest.mark.parametrize(("direction", "expected"), [("either", [2, 1]), ("both", [0, 1])])
+def test_both_needs_a_change_at_each_end(spark, direction, expected):
+    reply = VertexProgram(
+        start="0",
+        first_message="0",
+        update="greatest(value, message)",
+        send="if(link.forward OR value > 0, value + 1, NULL)",
+        merge="max(message)",
+    )
+    final = run_supersteps(graph_of(spark, [(0, 1)]), reply, direction, max_supersteps=2)
+    assert_same_rows(final.vertices, enumerate(expected))
