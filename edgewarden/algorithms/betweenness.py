@@ -17,7 +17,7 @@ from edgewarden.algorithms.simple_graphs import directed_links
 from edgewarden.graph import PropertyGraph
 from edgewarden.plans.adjacency import RECEIVER, Adjacency, adjacency_of, own
 from edgewarden.plans.checkpoints import Checkpoint, materialize
-from edgewarden.plans.iteration import iterate
+from edgewarden.plans.iteration import converge
 from edgewarden.plans.joins import salted_join
 
 # No more pairs than this are drawn, which bounds the broadcast of one short row per pair.
@@ -90,6 +90,7 @@ def _search_until_met(adjacency: Adjacency, visits: DataFrame) -> tuple[DataFram
     cheaper = f"if(id.forward, ahead, behind) <= greatest(least(ahead, behind), {CHEAP_LINKS})"
     grows = f"distance IS NULL AND to_follow > 0 AND {cheaper}"
     to_follow = f"if(link IS NULL, if({grows}, 0, to_follow), coalesce(link.degree, 0))"
+    arrival = "pair", F.expr(f"{RECEIVER} AS id")
     merged = (
         F.expr("min(hops + int(link IS NOT NULL)) AS hops"),
         F.expr(f"coalesce(max({own('paths')}), sum(paths)) AS paths"),
@@ -101,7 +102,7 @@ def _search_until_met(adjacency: Adjacency, visits: DataFrame) -> tuple[DataFram
     while True:
         assessed = visits.join(F.broadcast(_assess(visits)), "pair")
         grown = Checkpoint(
-            adjacency.scatter(assessed, grows).groupBy("pair", F.expr(f"{RECEIVER} AS id")).agg(*merged),
+            adjacency.scatter(assessed, grows).groupBy(*arrival).agg(*merged),
             searching="count_if(distance IS NULL)",
             met="count_if(distance > 1 AND hops = 0 AND id.forward)",
         )
@@ -113,7 +114,7 @@ def _search_until_met(adjacency: Adjacency, visits: DataFrame) -> tuple[DataFram
 
 
 def _meeting_shares(visits: DataFrame) -> DataFrame:
-    """Both visits of each vertex at the cut, with the ``share`` of its pair's paths that pass it."""
+    """Both visits of each vertex at the cut, with its ``share`` of the pair's paths."""
     meetings = materialize(
         visits.where("hops = cut")
         .groupBy("pair", "id.vertex")
@@ -143,7 +144,7 @@ def _path_shares(adjacency: Adjacency, visits: DataFrame) -> DataFrame:
     on_the_way = materialize(
         visits.join(shares, ["pair", "id"], "left").where("hops > 0 AND (hops < cut OR share > 0)")
     )
-    steps = Checkpoint(_steps_back(adjacency, on_the_way))
+    steps = _steps_back(adjacency, on_the_way)
     at_cut = on_the_way.where("hops = cut").selectExpr(
         "struct(pair, id) AS id",
         "share AS flowing",
@@ -153,15 +154,14 @@ def _path_shares(adjacency: Adjacency, visits: DataFrame) -> DataFrame:
     receiver = F.expr(f"{RECEIVER} AS id")
     merged = F.expr(f"sum({inflow}) AS flowing"), F.expr(f"sum(coalesce({inflow}, share)) AS share")
     with adjacency_of(steps) as backwards:
-        flowed = iterate(
+        flowed = converge(
             at_cut,
             lambda state: backwards.scatter(state, "flowing > 0").groupBy(receiver).agg(*merged),
             active="flowing > 0",
         )
-    steps.discard()
     # Summed as decimals, the shares give the same estimate in any row order.
     total = F.expr("double(sum(CAST(share AS DECIMAL(24, 12)))) AS share")
-    return flowed.rows.groupBy(F.expr("id.id.vertex AS id")).agg(total)
+    return flowed.groupBy(F.expr("id.id.vertex AS id")).agg(total)
 
 
 def betweenness(graph: PropertyGraph, n_pairs: int = 1600, seed: int = 0) -> DataFrame:
@@ -175,7 +175,7 @@ def betweenness(graph: PropertyGraph, n_pairs: int = 1600, seed: int = 0) -> Dat
     vertices = Checkpoint(graph.vertices.selectExpr("id"))
     links, degrees = _two_sided_links(graph.edges)
     possible, wanted = degrees.metrics["n_pairs"], n_pairs
-    with adjacency_of(links, extra_rows=min(links.count, 200) * n_pairs) as adjacency:
+    with links, adjacency_of(links, load=8) as adjacency:
         while True:
             ends = Checkpoint(_draw_pairs(degrees, wanted, seed))
             visits, n_met = _search_until_met(adjacency, ends.rows)
@@ -183,7 +183,6 @@ def betweenness(graph: PropertyGraph, n_pairs: int = 1600, seed: int = 0) -> Dat
                 break
             wanted = min(wanted * n_pairs // max(n_met, 1), MAX_PAIRS)
         shares = _path_shares(adjacency, visits)
-    links.discard()
     scale = possible / max(ends.count / 2, 1) / max(vertices.count * (vertices.count - 1), 1)
     return vertices.rows.join(shares, "id", "left").selectExpr(
         "id", f"coalesce(share, 0D) * {scale}D AS betweenness"

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from edgewarden.algorithms.simple_graphs import linked_pairs, undirected_links
 from edgewarden.graph import PropertyGraph
 from edgewarden.plans.adjacency import RECEIVER, adjacency_of, own
-from edgewarden.plans.checkpoints import Checkpoint, materialize
-from edgewarden.plans.iteration import iterate
+from edgewarden.plans.checkpoints import materialize
+from edgewarden.plans.iteration import converge
 from edgewarden.plans.joins import attach_ends
 
 
@@ -82,14 +82,11 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
         F.expr(f"max({own(f'if({leaving}, NULL, degree)')}) AS degree"),
         F.expr("sum(if(link IS NULL, core_degree, -1)) AS core_degree"),
     )
-    links = Checkpoint(undirected_links(edges))
-    with adjacency_of(links) as adjacency:
+    with adjacency_of(undirected_links(edges)) as adjacency:
 
         def peel(state: DataFrame) -> DataFrame:
             told = adjacency.scatter(state, leaving).groupBy(receiver).agg(*merged)
             return told.where("degree IS NOT NULL")
 
         everyone = adjacency.senders().selectExpr("*", "degree AS core_degree")
-        core = iterate(everyone, peel, active=leaving)
-    links.discard()
-    return core.rows
+        return converge(everyone, peel, active=leaving)

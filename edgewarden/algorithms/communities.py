@@ -11,7 +11,7 @@ from edgewarden.algorithms.simple_graphs import undirected_links
 from edgewarden.graph import PropertyGraph
 from edgewarden.plans.adjacency import RECEIVER, adjacency_of
 from edgewarden.plans.checkpoints import Checkpoint, materialize
-from edgewarden.plans.iteration import iterate, repeat
+from edgewarden.plans.iteration import repeat
 from edgewarden.plans.joins import attach_ends, salted_join
 
 
@@ -31,14 +31,12 @@ def propagate_labels(graph: PropertyGraph, steps: int = 5) -> DataFrame:
     ballot = F.expr(f"{RECEIVER} AS id"), "community"
     votes = F.expr("count(link) AS votes")
     winner = F.expr("min_by(community, struct(-votes, community)) AS community")
-    links = Checkpoint(undirected_links(graph.edges))
-    with adjacency_of(links) as adjacency:
+    with adjacency_of(undirected_links(graph.edges)) as adjacency:
 
         def vote(state: DataFrame) -> DataFrame:
             return adjacency.scatter(state).groupBy(*ballot).agg(votes).groupBy("id").agg(winner)
 
         labels = repeat(graph.vertices.selectExpr("id", "id AS community"), vote, steps)
-    links.discard()
     sizes = labels.groupBy("community").agg(F.expr("count(*) AS community_size"))
     return salted_join(labels, sizes, "community", spread="id").selectExpr(
         "id", "community", "community_size"
@@ -62,7 +60,7 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, sweeps: int) ->
     allows only moves to a smaller community id.
     """
     targets = nodes.selectExpr("id AS dst", "volume")
-    links = Checkpoint(salted_join(edges.where("src != dst"), targets, "dst", spread="src"))
+    links = salted_join(edges.where("src != dst"), targets, "dst", spread="src")
     option = F.expr(f"{RECEIVER} AS id"), "community"
     measures = (
         F.expr("max(coalesce(link.volume, volume)) AS volume"),
@@ -92,9 +90,8 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, sweeps: int) ->
             )
 
         alone = nodes.selectExpr("id", "volume", "xxhash64(id) AS community")
-        moved = iterate(alone, sweep, max_steps=sweeps, must_finish=False, steps_per_checkpoint=1)
-    links.discard()
-    return moved.rows.selectExpr("id", "community")
+        moved = repeat(alone, sweep, sweeps, steps_per_checkpoint=1)
+    return moved.selectExpr("id", "community")
 
 
 def maximize_modularity(
@@ -123,7 +120,8 @@ def maximize_modularity(
         merged_nodes = _volumes(merged.rows, total)
         gain = merged_nodes.metrics["modularity"] - nodes.metrics["modularity"]
         if gain > 0:
-            joined = salted_join(labels, moves.withColumnRenamed("id", "label"), "label", spread="id")
+            moves = moves.withColumnRenamed("id", "label")
+            joined = salted_join(labels, moves, "label", spread="id")
             labels = materialize(joined.selectExpr("id", "community AS label"))
             edges.discard()
             edges, nodes = merged, merged_nodes

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewarden.algorithms.simple_graphs import directed_links, undirected_links
-from edgewarden.algorithms.supersteps import spread_minimum
+from edgewarden.algorithms.spreading import offering_step, spread_minimum
 from edgewarden.graph import PropertyGraph
 from edgewarden.plans.adjacency import adjacency_of
-from edgewarden.plans.checkpoints import Checkpoint, materialize
+from edgewarden.plans.checkpoints import Checkpoint
+from edgewarden.plans.iteration import repeat
 from edgewarden.plans.joins import attach_ends, salted_join
+from edgewarden.plans.sizes import measured
 
 STEPS_PER_CONTRACTION = 4
 
@@ -43,34 +45,29 @@ def _with_singletons(graph: PropertyGraph, components: DataFrame) -> DataFrame:
 
 
 def _contraction_labels(links: Checkpoint, level: int = 0) -> DataFrame:
-    """``(id, label)`` with one label per component: spread a little, merge equal labels, repeat."""
+    """``(id, label)``, one label per component: spread a little, merge equal labels, repeat."""
     with adjacency_of(links) as adjacency:
-        seeds = adjacency.senders().selectExpr("id", "xxhash64(id) AS low")
-        spread = spread_minimum(
-            adjacency, seeds, {"low": "low"}, STEPS_PER_CONTRACTION, must_finish=False
-        )
-    groups = spread.rows.selectExpr("id", "low")
+        alone = adjacency.senders().selectExpr("id", "xxhash64(id) AS low", "true AS changed")
+        step = offering_step(adjacency, {"low": "low"})
+        groups = repeat(alone, step, STEPS_PER_CONTRACTION).drop("changed")
+    between = attach_ends(links.rows.where("src < dst"), groups)
     final = f"struct({level} AS level, low)"
-    labels = groups.selectExpr("id", f"{final} AS label")
-    if spread.metrics["active"]:
-        between = attach_ends(links.rows.where("src < dst"), groups)
-        merged = Checkpoint(undirected_links(between.selectExpr("src_low AS src", "dst_low AS dst")))
-        if merged.count:
-            above = _contraction_labels(merged, level + 1).withColumnRenamed("id", "low")
-            labels = salted_join(groups, above, "low", "left", spread="id").selectExpr(
-                "id", f"coalesce(label, {final}) AS label"
-            )
-    links.discard()
-    return labels
+    with Checkpoint(undirected_links(between.selectExpr("src_low src", "dst_low dst"))) as merged:
+        if not merged.count:
+            return groups.selectExpr("id", f"{final} AS label")
+        above = _contraction_labels(merged, level + 1).withColumnRenamed("id", "low")
+    labelled = salted_join(groups, above, "low", "left", spread="id")
+    return measured(labelled.selectExpr("id", f"coalesce(label, {final}) AS label"))
 
 
 def linked_components(edges: DataFrame) -> DataFrame:
     """``(id, component, component_size)`` for the ids that ``edges`` join to another id."""
-    return name_groups(materialize(_contraction_labels(Checkpoint(undirected_links(edges)))))
+    with Checkpoint(undirected_links(edges)) as links:
+        return name_groups(_contraction_labels(links))
 
 
 def connected_components(graph: PropertyGraph) -> DataFrame:
-    """``(id, component, component_size)``, ignoring direction; a component is named by its least id."""
+    """``(id, component, component_size)`` whatever the direction, named by the least id."""
     return _with_singletons(graph, linked_components(graph.edges))
 
 
@@ -108,7 +105,7 @@ def strongly_connected_components(graph: PropertyGraph) -> DataFrame:
         with adjacency_of(links) as adjacency:
             label = f"xxhash64({number}, id)"
             seeds = adjacency.senders().selectExpr("id", *(f"{label} AS {n}" for n in offers))
-            labels = spread_minimum(adjacency, seeds, offers).rows
+            labels = spread_minimum(adjacency, seeds, offers)
         settled = labels.where("upstream = downstream")
         found.append(settled.selectExpr("id", f"struct({number} AS pass, upstream) AS label"))
         remaining = Checkpoint(

@@ -12,19 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewarden.algorithms.simple_graphs import directed_links
-from edgewarden.algorithms.supersteps import spread_minimum
+from edgewarden.algorithms.spreading import spread_minimum
 from edgewarden.functions.sql import Sql, quote
 from edgewarden.functions.visibility import is_public
 from edgewarden.graph import PropertyGraph
 from edgewarden.operators.audience import Audience, in_mask
 from edgewarden.plans.adjacency import RECEIVER, adjacency_of, own, received
-from edgewarden.plans.checkpoints import Checkpoint, materialize
-from edgewarden.plans.iteration import iterate
+from edgewarden.plans.checkpoints import materialize
+from edgewarden.plans.iteration import converge
 from edgewarden.plans.joins import attach_ends, salted_join
 from edgewarden.sources.store import Store
 
 _ARRIVALS_SO_FAR = (
-    "if(fresh = 0, arrivals, concat(coalesce(arrivals, array()), array(struct(hops, fresh AS lanes))))"
+    "if(fresh = 0, arrivals, "
+    "concat(coalesce(arrivals, array()), array(struct(hops, fresh AS lanes))))"
 )
 
 
@@ -41,27 +42,25 @@ def _search_lanes(edges: DataFrame, seeds: DataFrame, passable: Sql = "-1L") ->
         F.expr(f"max({received('hops + 1')}) AS hops"),
         F.expr(f"first({own(_ARRIVALS_SO_FAR)}, true) AS arrivals"),
     )
-    links = Checkpoint(edges)
-    with adjacency_of(links) as adjacency:
+    with adjacency_of(edges) as adjacency:
 
         def advance(state: DataFrame) -> DataFrame:
             offers = adjacency.scatter(state, "fresh != 0").groupBy(receiver).agg(*merged)
             return offers.selectExpr("id", "seen", "offered & ~seen AS fresh", "hops", "arrivals")
 
-        start = seeds.selectExpr("id", "0L AS seen", "lanes AS fresh", "0 AS hops", "NULL AS arrivals")
-        reached = iterate(start, advance, active="fresh != 0")
-    links.discard()
-    return reached.rows.selectExpr("id", "inline(arrivals)")
+        start = seeds.selectExpr(
+            "id", "0L AS seen", "lanes AS fresh", "0 AS hops", "NULL AS arrivals"
+        )
+        reached = converge(start, advance, active="fresh != 0")
+    return reached.selectExpr("id", "inline(arrivals)")
 
 
 def hops_to_landmark(graph: PropertyGraph, landmark: int) -> PropertyGraph:
     """The graph with ``hops``: the fewest edges from each vertex to ``landmark``, else null."""
     seeds = graph.vertices.where(f"id = {int(landmark)}").selectExpr("id", "0 AS hops")
-    links = Checkpoint(directed_links(graph.reverse().edges))
-    with adjacency_of(links) as adjacency:
+    with adjacency_of(directed_links(graph.reverse().edges)) as adjacency:
         reached = spread_minimum(adjacency, seeds, {"hops": "hops + 1"})
-    links.discard()
-    return graph.join_vertices(reached.rows.selectExpr("id", "hops"))
+    return graph.join_vertices(reached)
 
 
 def hops_to_landmarks(graph: PropertyGraph, landmarks: Sequence[int]) -> DataFrame:
@@ -142,7 +141,7 @@ def ancestors(edges: DataFrame) -> DataFrame:
     With all pairs up to some ``span`` known, those exactly that far apart are extended by every
     known pair. The span doubles each time, so depth costs only its logarithm in joins.
     """
-    parents = Checkpoint(edges.selectExpr("src AS id", "dst AS ancestor").distinct()).rows
+    parents = materialize(edges.selectExpr("src AS id", "dst AS ancestor").distinct())
 
     def double(known: DataFrame) -> DataFrame:
         farthest = known.where("depth = span").selectExpr("id", "ancestor AS via")
@@ -154,7 +153,7 @@ def ancestors(edges: DataFrame) -> DataFrame:
         )
 
     first = parents.selectExpr("*", "1 AS depth", "1 AS span")
-    closure = iterate(first, double, active="depth = span", steps_per_checkpoint=1).rows
+    closure = converge(first, double, active="depth = span", steps_per_checkpoint=1)
     children = parents.selectExpr("id AS ancestor", "true AS has_parent").distinct()
     return salted_join(closure, children, "ancestor", "left", spread="id").selectExpr(
         "id", "ancestor", "depth", "has_parent IS NULL AS is_top"

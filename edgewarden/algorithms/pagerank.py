@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from edgewarden.graph import PropertyGraph
 from edgewarden.plans.adjacency import RECEIVER, adjacency_of, own
 from edgewarden.plans.checkpoints import Checkpoint
-from edgewarden.plans.iteration import iterate, repeat
+from edgewarden.plans.iteration import converge, repeat
 
 
 def _check_reset(reset: float) -> None:
@@ -51,15 +51,14 @@ def pagerank(
         F.expr(f"max({own(f'if({unsettled}, {news}, told)')}) AS told"),
     )
     edges, vertices = _prepare(graph)
-    with adjacency_of(edges, vertices.count) as adjacency:
-        ranks = iterate(
+    with edges, adjacency_of(edges, load=1 + vertices.count / max(edges.count, 1)) as adjacency:
+        ranks = converge(
             vertices.rows.selectExpr("*", f"{float(reset)}D AS rank", "0D AS told"),
             lambda state: adjacency.scatter(state, unsettled).groupBy(receiver).agg(*merged),
             active=unsettled,
             max_steps=max_steps,
             steps_per_checkpoint=8,
-        ).rows
-    edges.discard()
+        )
     vertices.discard()
     mean = ranks.selectExpr("avg(rank)").scalar()
     return ranks.select("id", (F.col("rank") / mean).alias("rank"))
@@ -84,12 +83,11 @@ def personalized_pagerank(
         array(struct(link.dst AS id, 0L AS out_degree, {onward} AS score))))"""
     merged = F.expr("max(out_degree) AS out_degree"), F.expr("sum(score) AS score")
     edges, vertices = _prepare(graph)
-    with adjacency_of(edges, vertices.count) as adjacency:
+    with edges, adjacency_of(edges, load=1 + vertices.count / max(edges.count, 1)) as adjacency:
 
         def walk(state: DataFrame) -> DataFrame:
             sent = adjacency.scatter(state, "score > 0").selectExpr(deliveries)
             return sent.groupBy("id").agg(*merged)
 
         scores = repeat(vertices.rows.selectExpr("*", f"double(id = {home}) AS score"), walk, steps)
-    edges.discard()
     return scores.join(vertices.rows, "id", "left_semi").selectExpr("id", "score")

@@ -1,14 +1,14 @@
 """Shortest paths over edges with a non-negative ``length``."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from edgewarden.algorithms.supersteps import VertexProgram, run_supersteps, spread_minimum
+from edgewarden.algorithms.spreading import spread_minimum
+from edgewarden.algorithms.supersteps import VertexProgram, run_supersteps
 from edgewarden.functions.sql import Sql
 from edgewarden.graph import PropertyGraph
 from edgewarden.plans.adjacency import adjacency_of
 from edgewarden.plans.checkpoints import Checkpoint
-from edgewarden.plans.iteration import iterate
+from edgewarden.plans.iteration import converge
 from edgewarden.plans.joins import salted_join
 
 _INFINITY = "double('Infinity')"
@@ -19,14 +19,12 @@ def _least_cost(
 ) -> DataFrame:
     """``(id, best)`` for the vertices that ``seeds`` reach over the shortest of parallel edges."""
     shortest = graph.group_edges(length="double(min(length))").edges.where("src != dst")
-    edges = Checkpoint(shortest, invalid="count_if(length IS NULL OR length < 0 OR isnan(length))")
-    try:
+    invalid = "count_if(length IS NULL OR length < 0 OR isnan(length))"
+    with Checkpoint(shortest, invalid=invalid) as edges:
         if edges.metrics["invalid"]:
             raise ValueError("shortest paths need edge lengths of at least 0")
         with adjacency_of(edges) as adjacency:
-            return spread_minimum(adjacency, seeds, {"best": offer}, max_steps).rows
-    finally:
-        edges.discard()
+            return spread_minimum(adjacency, seeds, {"best": offer}, max_steps)
 
 
 def _trace_routes(tree: DataFrame) -> DataFrame:
@@ -40,7 +38,7 @@ def _trace_routes(tree: DataFrame) -> DataFrame:
         )
 
     routes = tree.selectExpr("id", "dist", "parent", "array(id) AS path")
-    return iterate(routes, extend, active="parent IS NOT NULL", steps_per_checkpoint=1).rows
+    return converge(routes, extend, active="parent IS NOT NULL", steps_per_checkpoint=1)
 
 
 def shortest_paths(graph: PropertyGraph, source: int, max_steps: int | None = None) -> DataFrame:
@@ -65,7 +63,7 @@ def shortest_paths(graph: PropertyGraph, source: int, max_steps: int | None = No
 def nearest_sources(
     graph: PropertyGraph, sources: DataFrame, max_steps: int | None = None
 ) -> DataFrame:
-    """``(id, dist, source_id)``: each vertex's closest ``id`` of ``sources``, ties to the smallest."""
+    """``(id, dist, source_id)``: the closest ``id`` of ``sources``, ties to the smallest."""
     seeds = sources.selectExpr("id").distinct()
     seeds = seeds.selectExpr("id", "struct(0D AS dist, id AS source_id) AS best")
     offer = "struct(best.dist + link.length AS dist, best.source_id AS source_id)"
@@ -77,12 +75,12 @@ def nearest_sources(
 
 
 def cheapest_within(graph: PropertyGraph, source: int, max_edges: int, direction: str) -> DataFrame:
-    """``(id, dist, hops)`` of the cheapest route of at most ``max_edges`` edges, where one exists."""
+    """``(id, dist, hops)`` of each vertex's cheapest route of at most ``max_edges`` edges."""
     program = VertexProgram(
         start=f"if(id = {int(source)}, struct(0D AS dist, 0 AS hops), NULL)",
         first_message="NULL",
         update="least(value, message)",
-        send="if(value IS NULL, NULL, struct(value.dist + link.length AS dist, value.hops + 1 AS hops))",
+        send="nvl2(value, struct(value.dist + link.length AS dist, value.hops + 1 AS hops), NULL)",
         merge="min(message)",
     )
     reached = run_supersteps(graph.group_edges(length="min(length)"), program, direction, max_edges)

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from edgewarden.algorithms.simple_graphs import directed_links
 from edgewarden.graph import PropertyGraph
 from edgewarden.plans.adjacency import RECEIVER, adjacency_of, own
-from edgewarden.plans.checkpoints import Checkpoint
 from edgewarden.plans.iteration import repeat
 
 
 def reach_sizes(graph: PropertyGraph, max_radius: int = 4, sketch_bits: int = 9) -> DataFrame:
-    """``(id, radius, approx_reach)``: the vertices within 1 to ``max_radius`` edges, itself included.
+    """``(id, radius, approx_reach)``: the vertices within each radius, the vertex itself included.
 
     Each vertex keeps a HyperLogLog sketch of what it reaches and absorbs its successors' sketches
     once per radius (Boldi, Rosa and Vigna, "HyperANF", 2011). The standard error is about
@@ -30,11 +29,11 @@ def reach_sizes(graph: PropertyGraph, max_radius: int = 4, sketch_bits: int = 9)
     itself = graph.vertices.groupBy("id").agg(
         F.expr(f"hll_sketch_agg(id, {int(sketch_bits)}) AS sketch"), F.expr("array(1L) AS sizes")
     )
-    links = Checkpoint(directed_links(graph.reverse().edges))
-    # A sketch weighs as much as a dozen plain messages.
-    with adjacency_of(links, extra_rows=links.count * 2**sketch_bits // 40) as adjacency:
-        grown = repeat(
-            itself, lambda state: adjacency.scatter(state).groupBy(receiver).agg(*merged), max_radius
-        )
-    links.discard()
+    backwards = directed_links(graph.reverse().edges)
+    with adjacency_of(backwards, load=2**sketch_bits / 40) as adjacency:
+
+        def absorb(state: DataFrame) -> DataFrame:
+            return adjacency.scatter(state).groupBy(receiver).agg(*merged)
+
+        grown = repeat(itself, absorb, max_radius)
     return grown.selectExpr("id", "posexplode(sizes) AS (radius, approx_reach)").where("radius > 0")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from edgewarden.functions.sql import Sql
 from edgewarden.plans.checkpoints import Checkpoint, materialize
-from edgewarden.plans.joins import TILE_ROWS, attach_ends, measured, salted_join, tiled_join
+from edgewarden.plans.joins import TILE_ROWS, attach_ends, salted_join, tiled_join
+from edgewarden.plans.sizes import measured
 from edgewarden.plans.ranking import top_per_group
 
 # Membership in the giant groups is a bit mask in one bigint.
@@ -127,7 +128,9 @@ def top_partners(
     same for all items that are in the same giants.
     """
     members = materialize(
-        _with_group_sizes(memberships).where("size > 1").selectExpr("*", f"bigint({weight}) AS weight")
+        _with_group_sizes(memberships)
+        .where("size > 1")
+        .selectExpr("*", f"bigint({weight}) AS weight")
     )
     chosen = _choose_giants(members)
     if chosen:

@@ -1,16 +1,13 @@
 """Vertex programs: computation as messages passed along edges."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewarden.functions.sql import Sql
 from edgewarden.graph import Expression, PropertyGraph, as_column
-from edgewarden.plans.adjacency import RECEIVER, Adjacency, adjacency_of, own
-from edgewarden.plans.checkpoints import Checkpoint
-from edgewarden.plans.iteration import STEPS_PER_CHECKPOINT, iterate
+from edgewarden.plans.adjacency import RECEIVER, adjacency_of, own
+from edgewarden.plans.iteration import STEPS_PER_CHECKPOINT, repeat
 from edgewarden.plans.joins import salted_join
 
 _ORIENTATIONS = {
@@ -70,7 +67,6 @@ def run_supersteps(
     oriented = graph.edges.selectExpr(
         f"stack({_ORIENTATIONS[direction]}) AS (_from, _to, forward)", "* EXCEPT (src, dst)"
     ).withColumnsRenamed({"_from": "src", "_to": "dst"})
-    edges = Checkpoint(oriented)
     needs_receiver = program.reads_receiver or direction == "both"
 
     sent = F.when(F.expr("link IS NOT NULL"), as_column(program.send)).alias("message")
@@ -87,7 +83,7 @@ def run_supersteps(
         .select("id", as_column(program.update).alias("value"), F.expr("true AS changed"))
     )
 
-    with adjacency_of(edges) as adjacency:
+    with adjacency_of(oriented) as adjacency:
 
         def superstep(state: DataFrame) -> DataFrame:
             rows = adjacency.scatter(state, "changed")
@@ -103,39 +99,7 @@ def run_supersteps(
                 .selectExpr("id", "NOT updated <=> value AS changed", "updated AS value")
             )
 
-        final = iterate(
-            first,
-            superstep,
-            active="changed",
-            max_steps=max_supersteps,
-            must_finish=False,
-            steps_per_checkpoint=1 if needs_receiver else STEPS_PER_CHECKPOINT,
-        )
-    edges.discard()
+        stride = 1 if needs_receiver else STEPS_PER_CHECKPOINT
+        final = repeat(first, superstep, max_supersteps, "changed", steps_per_checkpoint=stride)
     bare = PropertyGraph(graph.vertices.drop("value"), graph.edges)
-    return bare.join_vertices(final.rows.selectExpr("id", "value"))
-
-
-def spread_minimum(
-    adjacency: Adjacency,
-    seeds: DataFrame,
-    offers: Mapping[str, Sql],
-    max_steps: int | None = None,
-    must_finish: bool = True,
-) -> Checkpoint:
-    """Let every vertex keep the least values it is offered, starting from ``seeds``.
-
-    ``offers`` gives, for each value column, what a vertex offers over a ``link``. Only vertices
-    that have been reached have a row, and only those that have just improved make offers.
-    """
-    least = {name: f"min(if(link IS NULL, {name}, {offer}))" for name, offer in offers.items()}
-    improved = " OR ".join(f"NOT {value} <=> min({own(name)})" for name, value in least.items())
-    receiver = F.expr(f"{RECEIVER} AS id")
-    merged = [F.expr(f"{value} AS {name}") for name, value in {**least, "changed": improved}.items()]
-    return iterate(
-        seeds.selectExpr("id", *offers, "true AS changed"),
-        lambda state: adjacency.scatter(state, "changed").groupBy(receiver).agg(*merged),
-        active="changed",
-        max_steps=max_steps,
-        must_finish=must_finish,
-    )
+    return bare.join_vertices(final.selectExpr("id", "value"))

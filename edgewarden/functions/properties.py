@@ -89,7 +89,8 @@ def with_property(
     """Loaded properties with ``name`` set to the expression ``value``, replacing any such one."""
     key = quote(name)
     new = entry(key, key, quote(value_type), f"CAST({value} AS STRING)", quote(visibility))
-    others = f"map_filter(coalesce({properties}, {NO_PROPERTIES}), (_name, _entry) -> _name != {key})"
+    held = f"coalesce({properties}, {NO_PROPERTIES})"
+    others = f"map_filter({held}, (_name, _entry) -> _name != {key})"
     return f"map_concat({others}, map({key}, {new}))"
 
 

@@ -57,7 +57,8 @@ def _is_shallow(label: Sql) -> Sql:
         same_operator = rf"(?=\)|\z|\k<op{depth}>)"
         operands = f"(?![&|])(?:(?<op{depth}>[&|]?){operand}{_OPERAND_END}{same_operator})++"
         operand = rf"(?:\({operands}\)|{TOKEN}+)"
-    return f"octet_length({label}) <= {_SHALLOW_BYTES} AND {label} RLIKE {quote(rf'\A{operands}\z')}"
+    pattern = quote(rf"\A{operands}\z")
+    return f"octet_length({label}) <= {_SHALLOW_BYTES} AND {label} RLIKE {pattern}"
 
 
 def _satisfies_shallow(label: Sql, tokens: Iterable[str]) -> Sql:
@@ -69,7 +70,8 @@ def _satisfies_shallow(label: Sql, tokens: Iterable[str]) -> Sql:
         true_operands = rf"(?:{any_operand}\|)*?(?:{true_operand}&?)++(?:\|{any_operand})*+"
         true_operand = rf"(?>\({true_operands}\)|{held})"
         any_operand = rf"(?>\((?:[&|]|{any_operand})++\)|{name})"
-    return f"{label} RLIKE {quote(rf'\A{true_operands}\z')}"
+    pattern = quote(rf"\A{true_operands}\z")
+    return f"{label} RLIKE {pattern}"
 
 
 def _collapse(label: Sql, marked: Sql) -> Sql:
@@ -132,7 +134,8 @@ class RowReader:
         marked = f"array_join(transform({symbols}, _symbol -> {mark}), '')"
         return f"""CASE
             WHEN {is_public(label)} THEN true
-            WHEN {label} RLIKE {quote(_ONE_TOKEN)} THEN array_contains({self.tokens}, {label}) <=> true
+            WHEN {label} RLIKE {quote(_ONE_TOKEN)}
+                THEN array_contains({self.tokens}, {label}) IS TRUE
             ELSE {_collapse(label, marked)} <=> '#' END"""
 
 
@@ -213,7 +216,8 @@ def granting_sets(label: Sql) -> Sql:
         return let("_sets", f"array_distinct({sets})", f"filter(_sets, _set -> NOT {has_subset})")
 
     def both(left: Sql, right: Sql) -> Sql:
-        unions = f"transform({right}, _b -> transform({left}, _a -> sort_array(array_union(_a, _b))))"
+        union = "sort_array(array_union(_a, _b))"
+        unions = f"transform({right}, _b -> transform({left}, _a -> {union}))"
         return minimal(f"flatten({unions})")
 
     return _fold(

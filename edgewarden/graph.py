@@ -145,7 +145,7 @@ class PropertyGraph:
         return PropertyGraph(self.vertices, self.edges.groupBy("src", "dst").agg(*merged))
 
     def aggregate_messages(self, to: str = "dst", **aggregates: Expression) -> DataFrame:
-        """Aggregate over the triplets at each edge's ``to`` end: one row per ``id`` that has any."""
+        """Aggregate the triplets at each edge's ``to`` end: one row per ``id`` that has any."""
         if to not in ("src", "dst"):
             raise ValueError(f"messages go to 'src' or 'dst', not {to!r}")
         merged = [column.alias(name) for name, column in _named(aggregates).items()]

@@ -46,5 +46,5 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         name: job
         for module in _MODULES
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }

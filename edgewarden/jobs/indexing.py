@@ -43,7 +43,8 @@ def index_sync_full(
     _check_arguments(graph, parallelism)
     documents.check_count("batch_size", batch_size)
     index = _document_index(spark, output)
-    documents.rebuild_index(index, *open_store(spark, data_dir, graph, user), parallelism, batch_size)
+    store, reader = open_store(spark, data_dir, graph, user)
+    documents.rebuild_index(index, store, reader, parallelism, batch_size)
     return index.read().selectExpr(
         *ELEMENT_KEY, "label", "out_key", "in_key", "visibility", N_FIELDS, CONTENT, "batch_id"
     )

@@ -52,7 +52,7 @@ def output_location(spark: SparkSession, output: str | None) -> str:
 
 
 def separate_output(spark: SparkSession, output: str | None, data_dir: str) -> str:
-    """Like ``output_location``, for a graph that lacks hidden data and must not replace its source."""
+    """Like ``output_location``, for a partial graph that must not take its source's place."""
     location = output_location(spark, output)
     if qualified(spark, location) == qualified(spark, data_dir):
         raise ValueError("this job saves only what its reader sees, so it needs a separate output")

@@ -106,7 +106,7 @@ def vertex_property_map(
 ) -> DataFrame:
     """Reduce each vertex to its numeric id and a plain map from property name to value.
 
-    With ``as_text`` the map is shown as sorted ``name=value`` lines; without, as the map ``values``.
+    With ``as_text`` the map is shown as sorted ``name=value`` lines, else as the map ``values``.
     """
     vertices = loading.scan_vertices(*open_numeric_store(spark, data_dir, graph, tokens))
     maps = vertices.selectExpr("row_key", "id", N_PROPERTIES, f"{property_values()} AS values")

@@ -27,7 +27,7 @@ from edgewarden.operators.profiles import property_schema
 from edgewarden.plans.checkpoints import materialize
 from edgewarden.sources.files import join_path
 from edgewarden.sources.json_lines import export_store, import_store
-from edgewarden.sources.store import ELEMENT_KEY, Store, read_store, write_store
+from edgewarden.sources.store import ELEMENT_KEY, read_store, write_store
 from edgewarden.sources.tables import read_table
 from edgewarden.sources.versions import publish
 
@@ -152,7 +152,7 @@ def graph_union_upsert(
     tokens: Sequence[str] = LOADER_TOKENS,
     output: str | None = None,
 ) -> DataFrame:
-    """Merge a user's graph with the numeric graph, the newer element leading, and save the result."""
+    """Merge a user's graph with the numeric graph, the newer element leading, and save it."""
     merged = merging.union_newest(
         load_graph(*open_store(spark, data_dir, graph, user), dangling="keep"),
         load_graph(*open_numeric_store(spark, data_dir, other_graph, tokens), dangling="keep"),

@@ -75,7 +75,9 @@ def co_purchase_top(
 ) -> DataFrame:
     """List, for each product, the others that share most buyers with it."""
     best = top_partners(_products_by_buyer(spark, data_dir, graph, user), limit)
-    return best.selectExpr("item AS product_id", "place", "partner AS other_id", "score AS n_buyers")
+    return best.selectExpr(
+        "item AS product_id", "place", "partner AS other_id", "score AS n_buyers"
+    )
 
 
 def approx_similar_products(

@@ -81,6 +81,6 @@ def vertex_embeddings(
     user: str = JOB_USER,
     dimensions: int = 32,
 ) -> DataFrame:
-    """Give every vertex a unit vector that lies close to those of vertices with like surroundings."""
+    """Give every vertex a unit vector, close to those of vertices with similar surroundings."""
     loaded = load_graph(*open_store(spark, data_dir, graph, user), (), dangling="keep")
     return embed_vertices(loaded, dimensions)

@@ -73,7 +73,8 @@ def stream_index_sync(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the document index in step with the store by applying its changes as they arrive."""
-    live = LiveIndex(spark, output_location(spark, output), *open_store(spark, data_dir, graph, user))
+    store, reader = open_store(spark, data_dir, graph, user)
+    live = LiveIndex(spark, output_location(spark, output), store, reader)
     live.start(stream_table(spark, data_dir, "store_changes"), interval).awaitTermination()
     return live.index.read().selectExpr(*ELEMENT_KEY, "visibility", "change_id", N_FIELDS, CONTENT)
 

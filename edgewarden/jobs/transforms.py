@@ -21,6 +21,9 @@ from edgewarden.operators.members import distinct_members
 from edgewarden.operators.preview import log_overview
 from edgewarden.sources.tables import read_table
 
+# The values stamped on vertices and edges unless the caller gives others.
+STAMPED_NAME, STAMPED_AGE = "xiaolan", 3333
+
 _GREATEST_EDGE = {"row_key": "max(row_key)", "label": "max_by(label, row_key)"}
 
 
@@ -30,8 +33,8 @@ def graph_stamp_properties(
     *,
     graph: str = MAIN_GRAPH,
     user: str = JOB_USER,
-    vertex_name: str = "xiaolan",
-    edge_age: int = 3333,
+    vertex_name: str = STAMPED_NAME,
+    edge_age: int = STAMPED_AGE,
 ) -> DataFrame:
     """Set a public ``name`` on every vertex and ``age`` on every edge, and list all properties."""
     stamped = (

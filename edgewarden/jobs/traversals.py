@@ -68,7 +68,8 @@ def sssp_paths(
     spark: SparkSession, data_dir: str, *, source: int = 0, max_steps: int | None = None
 ) -> DataFrame:
     """Find the shortest weighted distance, and a route that achieves it, to every member."""
-    routes = paths.shortest_paths(with_link_lengths(open_members(spark, data_dir)), source, max_steps)
+    routable = with_link_lengths(open_members(spark, data_dir))
+    routes = paths.shortest_paths(routable, source, max_steps)
     return routes.selectExpr("id", "dist", _PATH_TEXT)
 
 
@@ -85,7 +86,7 @@ def lognormal_graph_sssp(
     By default it has as many vertices as there are members, which makes it a like-sized baseline.
     """
     if n_vertices is None:
-        n_vertices = read_table(spark, data_dir, "members").selectExpr("member_id").distinct().count()
+        n_vertices = read_table(spark, data_dir, "members").select("member_id").distinct().count()
     generated = lognormal_graph(spark, n_vertices, seed)
     return generated.join_vertices(paths.shortest_paths(generated, source)).vertices.selectExpr(
         "id",

@@ -7,7 +7,6 @@ from edgewarden.algorithms.simple_graphs import undirected_links
 from edgewarden.functions.sql import Sql, let, uniform
 from edgewarden.graph import PropertyGraph
 from edgewarden.plans.adjacency import RECEIVER, adjacency_of, own
-from edgewarden.plans.checkpoints import Checkpoint
 from edgewarden.plans.iteration import repeat
 
 # Coordinates are summed as whole numbers of this many parts, so that row order cannot matter.
@@ -35,14 +34,14 @@ def embed_vertices(
     def voice(vector: Sql) -> Sql:
         return f"CAST({_scaled_to(vector, f'{_PARTS} / sqrt(degree + 1)')} AS ARRAY<INT>) AS vector"
 
-    noise = f"transform(sequence(1, {dimensions}), d -> {uniform(str(int(seed)), 'id', 'd')} - 0.5D)"
+    draw = uniform(str(int(seed)), "id", "d")
+    noise = f"transform(sequence(1, {dimensions}), d -> {draw} - 0.5D)"
     receiver = F.expr(f"{RECEIVER} AS id")
     merged = (
         F.expr(f"max({own('degree')}) AS degree"),
         F.expr(f"array({', '.join(f'sum(vector[{d}])' for d in range(dimensions))}) AS total"),
     )
-    links = Checkpoint(undirected_links(graph.edges))
-    with adjacency_of(links, extra_rows=links.count * dimensions // 8) as adjacency:
+    with adjacency_of(undirected_links(graph.edges), load=1 + dimensions / 8) as adjacency:
 
         def blend(state: DataFrame) -> DataFrame:
             heard = adjacency.scatter(state).groupBy(receiver).agg(*merged)
@@ -50,5 +49,4 @@ def embed_vertices(
 
         degrees = graph.vertices.selectExpr("id").join(adjacency.senders(), "id", "full").fillna(0)
         blended = repeat(degrees.selectExpr("id", "degree", voice(noise)), blend, steps)
-    links.discard()
     return blended.selectExpr("id", f"{_scaled_to('vector', '1D')} AS embedding")

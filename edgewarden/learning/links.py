@@ -24,7 +24,8 @@ def suggest_links(edges: DataFrame, limit: int = 10) -> DataFrame:
         weight=f"{_PARTS} / ln(size)",
         excluded=links.selectExpr("src AS item", "dst AS partner"),
     )
-    return best.selectExpr("item AS id", "place", "partner AS candidate", f"score / {_PARTS} AS score")
+    score = f"score / {_PARTS} AS score"
+    return best.selectExpr("item AS id", "place", "partner AS candidate", score)
 
 
 def link_recall(suggestions: DataFrame, earlier: DataFrame, later: DataFrame) -> float | None:

@@ -35,7 +35,8 @@ def predict_positions(graph: PropertyGraph, training: DataFrame) -> DataFrame:
     """
     features = materialize(
         graph.edges.selectExpr(
-            "coalesce(relation, '') AS relation", "stack(2, src, true, dst, false) AS (id, outgoing)"
+            "coalesce(relation, '') AS relation",
+            "stack(2, src, true, dst, false) AS (id, outgoing)",
         )
         .groupBy("id", "relation", "outgoing")
         .count()

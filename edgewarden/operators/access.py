@@ -8,7 +8,8 @@ from edgewarden.functions.sql import let
 from edgewarden.functions.visibility import Reader, RowReader, is_public
 from edgewarden.operators.audience import Audience, in_mask
 from edgewarden.plans.checkpoints import materialize
-from edgewarden.plans.joins import attach_ends, measured, salted_join
+from edgewarden.plans.joins import attach_ends, salted_join
+from edgewarden.plans.sizes import measured
 from edgewarden.sources.store import ELEMENT_KEY, Store
 
 
@@ -91,7 +92,7 @@ def graph_sizes_by_user(store: Store, users: DataFrame) -> DataFrame:
 
 
 def leaking_edges(store: Store, users: DataFrame) -> DataFrame:
-    """Per user and label: the visible edges, those that name a hidden vertex, and those vertices."""
+    """Per user and label: visible edges, those that name a hidden vertex, and those vertices."""
     audience = Audience(users, store.elements())
     restricted = store.vertices.where(f"NOT {is_public()}").selectExpr("row_key", "visibility")
     edges = store.edges.selectExpr("row_key", "label", "out_key", "in_key", "visibility")
@@ -161,7 +162,8 @@ def revocation_losses(store: Store, users: DataFrame) -> DataFrame:
         for name, part in counted.items()
     }
     seen = materialize(audience.totals(masks, spread="readers", **amounts))
-    before = seen.where("token = ''").selectExpr("user_name", f"struct({', '.join(counted)}) AS had")
+    had = f"struct({', '.join(counted)}) AS had"
+    before = seen.where("token = ''").selectExpr("user_name", had)
     return (
         seen.where("token != ''")
         .join(before, "user_name")

@@ -1,6 +1,6 @@
 """Answering a visibility question for many readers in one pass.
 
-Readers are packed into *cohorts* of 64, one bit (*lane*) each. Each distinct label is evaluated once
+Readers are packed into *cohorts* of 64, one bit (*lane*) each. A distinct label is evaluated once
 per cohort, to the bit mask of those who see it. An element then carries one number rather than one
 row per reader, and only aggregated masks are unpacked again.
 """

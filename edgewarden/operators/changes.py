@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from edgewarden.functions.properties import ENTRY_FIELDS, NO_ENTRIES, entries, entry
 from edgewarden.plans.checkpoints import materialize
-from edgewarden.plans.joins import broadcast_if_small, measured, salted_join
+from edgewarden.plans.joins import salted_join
+from edgewarden.plans.sizes import broadcast_if_small, measured
 from edgewarden.plans.ranking import latest_per_key
 from edgewarden.sources.store import ELEMENT_KEY, KNOWN_KIND, Store
 
@@ -75,7 +76,8 @@ def upsert_properties(store: Store, winners: DataFrame) -> Store:
         .selectExpr("*", "added.name AS names")
     )
     others = (
-        f"filter(coalesce(properties, {NO_ENTRIES}), e -> array_contains(names, e.name) IS NOT TRUE)"
+        f"filter(coalesce(properties, {NO_ENTRIES}), "
+        "e -> array_contains(names, e.name) IS NOT TRUE)"
     )
     updated = F.expr(f"if(added IS NULL, properties, concat({others}, added))")
     return Store.from_elements(

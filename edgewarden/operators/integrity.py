@@ -8,7 +8,8 @@ from edgewarden.functions.sql import Sql
 from edgewarden.functions.visibility import is_well_formed
 from edgewarden.plans.checkpoints import Checkpoint, materialize
 from edgewarden.plans.iteration import NotConverged
-from edgewarden.plans.joins import measured, salted_join
+from edgewarden.plans.joins import salted_join
+from edgewarden.plans.sizes import measured
 from edgewarden.sources.store import Store, stack_elements
 
 MAX_ID_ATTEMPTS = 64

@@ -15,7 +15,8 @@ from edgewarden.functions.sql import Sql, quote
 from edgewarden.functions.values import as_long_id
 from edgewarden.functions.visibility import Reader
 from edgewarden.graph import PropertyGraph, open_ends
-from edgewarden.plans.joins import measured, salted_join
+from edgewarden.plans.joins import salted_join
+from edgewarden.plans.sizes import measured
 from edgewarden.plans.ranking import least_per_key
 from edgewarden.sources.store import Store, stack_elements
 

@@ -31,7 +31,9 @@ def degree_profile(graph: PropertyGraph) -> DataFrame:
     pairs = (
         graph.edges.groupBy(F.expr("least(src, dst) AS low"), F.expr("greatest(src, dst) AS high"))
         .agg(F.expr("count_if(src <= dst) AS up"), F.expr("count_if(src > dst) AS down"))
-        .selectExpr("stack(2, low, up, down, high, down, up) AS (id, sent, got)", "low != high AS other")
+        .selectExpr(
+            "stack(2, low, up, down, high, down, up) AS (id, sent, got)", "low != high AS other"
+        )
     )
     return (
         pairs.union(graph.vertices.selectExpr("id", "0L", "0L", "false"))
@@ -57,7 +59,7 @@ def weight_shares(edges: DataFrame) -> DataFrame:
 
 
 def follower_ages(vertices: DataFrame, follows: DataFrame) -> DataFrame:
-    """Per followed vertex: its distinct followers, their mean age, the oldest and the older ones."""
+    """Per followed vertex: its followers, their mean age, the oldest and how many are older."""
     graph = PropertyGraph(vertices.selectExpr("id", f"{AGE} AS age"), follows.where("src != dst"))
     return graph.group_edges().aggregate_messages(
         n_followers="count(*)",

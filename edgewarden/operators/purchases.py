@@ -7,11 +7,12 @@ from edgewarden.functions.properties import property_value
 from edgewarden.functions.values import as_numeric, as_whole
 from edgewarden.graph import PropertyGraph
 from edgewarden.plans.checkpoints import materialize
-from edgewarden.plans.joins import attach_ends, measured, salted_join
+from edgewarden.plans.joins import attach_ends, salted_join
+from edgewarden.plans.sizes import measured
 
 
 def user_product_graph(vertices: DataFrame, bought: DataFrame) -> PropertyGraph:
-    """Typed vertices ``(id, vertex_type, name, price)`` and purchases with ``units`` and ``amount``.
+    """Vertices ``(id, vertex_type, name, price)`` and purchases with ``units`` and ``amount``.
 
     Only edges from a user to a product are purchases; ``amount`` is null without a price.
     """

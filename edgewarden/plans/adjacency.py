@@ -2,10 +2,10 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewarden.functions.sql import Sql
@@ -40,7 +40,8 @@ class Adjacency(NamedTuple):
 
     def senders(self) -> DataFrame:
         """``(id, degree)`` for every vertex that has a link."""
-        return self.lists.groupBy(F.expr("_sender AS id")).agg(F.expr("sum(size(_links)) AS degree"))
+        degree = F.expr("sum(size(_links)) AS degree")
+        return self.lists.groupBy(F.expr("_sender AS id")).agg(degree)
 
     def scatter(self, state: DataFrame, sending: Sql = "true") -> DataFrame:
         """Copy each ``state`` row to its own vertex and, if ``sending``, along all of its links.
@@ -84,33 +85,46 @@ def _find_hubs(edges: Checkpoint) -> Checkpoint | None:
     return None
 
 
-@contextmanager
-def adjacency_of(edges: Checkpoint, extra_rows: int = 0) -> Iterator[Adjacency]:
-    """Lay out ``edges`` (``src``, ``dst`` and any attributes) for a loop in the block.
-
-    Inside the block, shuffles have as many partitions as the lists, so that the aggregate of one
-    superstep lines up with the join of the next. That number follows the size of the graph;
-    ``extra_rows`` tells of rows per superstep beyond one for each edge.
-    """
-    spark = edges.rows.sparkSession
-    rows = edges.count + extra_rows
+def _partition_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use the cores and to keep each one small, but no flood of shuffle blocks."""
     cores = spark.sparkContext.defaultParallelism
-    partitions = max(2, min(cores, math.ceil(rows / MIN_TASK_ROWS)), math.ceil(rows / MAX_TASK_ROWS))
+    most = max(16 * cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    for_cores = min(cores, math.ceil(rows / MIN_TASK_ROWS))
+    return max(2, for_cores, min(most, math.ceil(rows / MAX_TASK_ROWS)))
 
-    link = ", ".join(f"`{column}`" for column in edges.rows.columns if column != "src")
+
+def _link_lists(edges: Checkpoint, hubs: Checkpoint | None) -> DataFrame:
     place = "xxhash64(_metadata.file_name, _metadata.row_index) AS _place"
     links, keys = edges.rows.selectExpr("src AS _sender", "*", place), ["_sender"]
-    hubs = _find_hubs(edges)
     if hubs is not None:
         sizes = hubs.rows.withColumnRenamed("id", "_sender")
         links = salted_join(links, sizes, "_sender", "left", spread="_place")
         links = links.selectExpr("*", "int(pmod(_place, coalesce(_lists, 1))) AS _list")
         keys.append("_list")
+    link = ", ".join(f"`{column}`" for column in edges.rows.columns if column != "src")
     lists = links.groupBy(*keys).agg(F.expr(f"collect_list(struct({link})) AS _links"))
+    return lists.sortWithinPartitions(*keys)
+
+
+@contextmanager
+def adjacency_of(edges: DataFrame | Checkpoint, load: float = 1) -> Iterator[Adjacency]:
+    """Lay out ``edges`` (``src``, ``dst`` and any attributes) for a loop in the block.
 
-    with scoped_settings(spark, {SHUFFLE_PARTITIONS: partitions, **_LOOP_SETTINGS}):
-        lists = lists.sortWithinPartitions(*keys).persist()
-        try:
-            yield Adjacency(lists.hint("merge"), None if hubs is None else hubs.rows)
-        finally:
-            lists.unpersist()
+    The cached lists are rebuilt from a checkpoint if an executor is lost; one is made, and freed
+    afterwards, unless ``edges`` is one. Inside the block, shuffles have as many partitions as the
+    lists, so that the aggregate of one superstep lines up with the join of the next. That number
+    follows the number of edges times ``load``, the weight of a superstep in messages per edge.
+    """
+    with ExitStack() as cleanup:
+        if not isinstance(edges, Checkpoint):
+            edges = cleanup.enter_context(Checkpoint(edges))
+        hubs = _find_hubs(edges)
+        if hubs is not None:
+            cleanup.enter_context(hubs)
+        spark = edges.rows.sparkSession
+        partitions = _partition_count(spark, math.ceil(edges.count * load))
+        settings = {SHUFFLE_PARTITIONS: partitions, **_LOOP_SETTINGS}
+        cleanup.enter_context(scoped_settings(spark, settings))
+        lists = _link_lists(edges, hubs).persist()
+        cleanup.callback(lists.unpersist)
+        yield Adjacency(lists.hint("merge"), None if hubs is None else hubs.rows)

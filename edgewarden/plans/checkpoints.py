@@ -36,7 +36,7 @@ class Checkpoint:
     """``rows`` computed once and written to the shared folder.
 
     ``count`` and the aggregates named in ``metrics`` are observed during the write, so a loop
-    learns whether to go on without another pass.
+    learns whether to go on without another pass. Used in a ``with`` block, it is freed at the end.
     """
 
     def __init__(self, rows: DataFrame, **metrics: Sql):
@@ -60,6 +60,12 @@ class Checkpoint:
         file_system, path = hadoop_path(self.rows.sparkSession, self._own_folder)
         file_system.delete(path, True)
 
+    def __enter__(self) -> "Checkpoint":
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.discard()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """``rows`` as read back from a checkpoint, for results that several plans use."""

@@ -1,6 +1,6 @@
 """Loops over DataFrames."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
@@ -9,50 +9,73 @@ from edgewarden.plans.checkpoints import Checkpoint
 
 STEPS_PER_CHECKPOINT = 4
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class NotConverged(RuntimeError):
     """A computation reached its step limit before it had finished."""
 
 
-def iterate(
+def checkpoints(
     state: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
+    step: Step,
     *,
     active: Sql = "true",
     max_steps: int | None = None,
-    must_finish: bool = True,
     steps_per_checkpoint: int = STEPS_PER_CHECKPOINT,
-) -> Checkpoint:
-    """Apply ``step`` until no row is ``active``, or ``max_steps`` times.
+) -> Iterator[tuple[Checkpoint, int | None]]:
+    """Apply ``step`` until no row is ``active`` or ``max_steps`` times, yielding along the way.
 
+    Yields each checkpoint, whose metric ``active`` counts such rows, and the steps that remain.
     Several steps run as one Spark job between checkpoints, so ``step`` must leave a finished state
     as it is. Each checkpoint replaces the one before; losing an executor repeats only the steps
-    since then. Reaching ``max_steps`` with active rows raises unless ``must_finish`` is off; the
-    result's metric ``active`` then counts them.
+    since then.
     """
     if max_steps is not None and max_steps < 0:
         raise ValueError(f"the step limit cannot be negative: {max_steps}")
-    remaining = float("inf") if max_steps is None else max_steps
-    previous = None
+    remaining, previous = max_steps, None
     while True:
-        for _ in range(min(steps_per_checkpoint, remaining)):
+        n_steps = steps_per_checkpoint
+        if remaining is not None:
+            n_steps = min(n_steps, remaining)
+            remaining -= n_steps
+        for _ in range(n_steps):
             state = step(state)
-            remaining -= 1
         current = Checkpoint(state, active=f"count_if({active})")
         if previous is not None:
             previous.discard()
-        if not current.metrics["active"]:
-            return current
-        if not remaining:
-            if must_finish:
-                current.discard()
-                raise NotConverged(
-                    f"{current.metrics['active']} rows were still changing after {max_steps} steps"
-                )
-            return current
+        yield current, remaining
+        if remaining == 0 or not current.metrics["active"]:
+            return
         previous, state = current, current.rows
 
 
-def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply ``step`` exactly ``times`` times."""
-    return iterate(state, step, max_steps=times, must_finish=False, steps_per_checkpoint=5).rows
+def converge(
+    state: DataFrame,
+    step: Step,
+    active: Sql,
+    max_steps: int | None = None,
+    steps_per_checkpoint: int = STEPS_PER_CHECKPOINT,
+) -> DataFrame:
+    """Apply ``step`` until no row is ``active``; raise if ``max_steps`` are too few for that."""
+    *_, (last, _) = checkpoints(
+        state, step, active=active, max_steps=max_steps, steps_per_checkpoint=steps_per_checkpoint
+    )
+    if last.metrics["active"]:
+        last.discard()
+        raise NotConverged(f"{last.metrics['active']} rows were still changing at the step limit")
+    return last.rows
+
+
+def repeat(
+    state: DataFrame,
+    step: Step,
+    times: int | None,
+    active: Sql = "true",
+    steps_per_checkpoint: int = STEPS_PER_CHECKPOINT + 1,
+) -> DataFrame:
+    """Apply ``step`` ``times`` times, or fewer if no row is ``active`` any more."""
+    *_, (last, _) = checkpoints(
+        state, step, active=active, max_steps=times, steps_per_checkpoint=steps_per_checkpoint
+    )
+    return last.rows

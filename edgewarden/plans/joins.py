@@ -7,47 +7,22 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from edgewarden.functions.sql import Sql
-from edgewarden.plans.checkpoints import materialize
 from edgewarden.plans.settings import SHUFFLE_PARTITIONS
+from edgewarden.plans.sizes import fits_broadcast, input_bytes
 
 # At most this many keys are salted; any further key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
-# Key frequencies are estimated from about this much input. The join itself sees every row.
-PROFILE_BYTES = 256 * 1024 * 1024
+# Key frequencies are estimated from this much input, or this share of it if that is more. The
+# estimate only steers the salting; the join itself sees every row.
+PROFILE_BYTES, PROFILE_SHARE = 256 * 1024 * 1024, 0.0001
 # A group that is joined with itself is cut into tiles of about this many rows.
 TILE_ROWS = 256
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the tables that ``rows`` is computed from."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(tables.apply(at).stats().sizeInBytes()) for at in range(tables.size()))
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """``rows`` with a known size, for a join side that is often far smaller than its inputs.
-
-    Unless those inputs are small already, the rows are written first. If they turn out to fit a
-    broadcast, the other side of the join is then never shuffled.
-    """
-    return rows if _fits_broadcast(rows) else materialize(rows)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows``, marked for broadcast if they measure within the session's threshold."""
-    rows = measured(rows)
-    return F.broadcast(rows) if _fits_broadcast(rows) else rows
-
-
 def _hot_keys(rows: DataFrame, key_hash: Sql) -> dict[int, int]:
     """For each key with over half a partition's share of the rows, the pieces to cut it into."""
     partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    fraction = min(1.0, PROFILE_BYTES / max(input_bytes(rows), 1))
+    fraction = min(1.0, max(PROFILE_BYTES / max(input_bytes(rows), 1), PROFILE_SHARE))
     profile = Observation()
     busiest = (
         rows.selectExpr(f"{key_hash} AS key")
@@ -65,9 +40,14 @@ def _hot_keys(rows: DataFrame, key_hash: Sql) -> dict[int, int]:
 
 
 def _salt(
-    dealt: DataFrame, repeated: DataFrame, hot: dict[int, int], key_hash: Sql, spread: Sql, salt: str
+    dealt: DataFrame,
+    repeated: DataFrame,
+    hot: dict[int, int],
+    key_hash: Sql,
+    spread: Sql,
+    salt: str,
 ) -> tuple[DataFrame, DataFrame]:
-    """Add ``salt``: one piece of its key to a ``dealt`` row, and every piece to a ``repeated`` one."""
+    """Give a ``dealt`` row one piece of its key as ``salt``, and a ``repeated`` row every piece."""
     is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
     table = f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})"
     pieces = f"if({is_hot}, {table}[{key_hash}], 1)"
@@ -102,7 +82,7 @@ def salted_join(
     if how not in ("inner", "left") or (other_spread and how != "inner"):
         raise ValueError(f"this {how!r} join cannot be salted")
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(other):
+    if fits_broadcast(other):
         return rows.join(F.broadcast(other), keys, how)
 
     types = dict(rows.dtypes)

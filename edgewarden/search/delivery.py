@@ -33,7 +33,7 @@ def bulk_requests(documents: DataFrame) -> DataFrame:
 
 
 class Outbox:
-    """One delivery at ``location``. Use the same location to resume it, and a new one to start over."""
+    """One delivery at ``location``: the same location resumes it, and a new one starts over."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -59,7 +59,10 @@ class Outbox:
         """
         check_count("batch_size", batch_size)
         send = partial(
-            services.deliver_partition, service=service, max_documents=batch_size, max_bytes=batch_bytes
+            services.deliver_partition,
+            service=service,
+            max_documents=batch_size,
+            max_bytes=batch_bytes,
         )
 
         def deliver_wave(requests: DataFrame, transaction: str) -> None:

@@ -82,7 +82,10 @@ def rebuild_index(
     position = f"monotonically_increasing_id() % {2**33}"
     batch_id = F.expr(f"concat_ws('-', kind, spark_partition_id(), {position} DIV {batch_size})")
     indexed = Observation()
-    counts = F.expr("count_if(kind = 'vertex') AS vertices"), F.expr("count_if(kind = 'edge') AS edges")
+    counts = (
+        F.expr("count_if(kind = 'vertex') AS vertices"),
+        F.expr("count_if(kind = 'edge') AS edges"),
+    )
     index.replace(documents.withColumn("batch_id", batch_id).observe(indexed, *counts), batch_size)
     log.info("indexed %(vertices)d vertices and %(edges)d edges", indexed.get)
     return indexed.get

@@ -9,7 +9,8 @@ from edgewarden.functions.properties import visible_entries
 from edgewarden.functions.sql import Sql, let, quote
 from edgewarden.functions.values import words
 from edgewarden.functions.visibility import Reader
-from edgewarden.plans.joins import measured, salted_join
+from edgewarden.plans.joins import salted_join
+from edgewarden.plans.sizes import measured, on_all_cores
 from edgewarden.sources.store import ELEMENT_KEY, Store
 from edgewarden.sources.versions import Versions, latest_folder
 
@@ -27,10 +28,16 @@ def term_occurrences(elements: DataFrame, key: Sequence[str] = ELEMENT_KEY) -> D
     ``entry`` numbers the element's entries and ``position`` the terms within one.
     """
     return (
-        elements.selectExpr(*key, "visibility", "posexplode(properties) AS (entry, e)")
+        on_all_cores(elements, *key)
+        .selectExpr(*key, "visibility", "posexplode(properties) AS (entry, e)")
         .where("e.name IS NOT NULL")
         .selectExpr(
-            *key, "visibility", "e.visibility AS entry_visibility", "entry", "e.name", "e.value_text"
+            *key,
+            "visibility",
+            "e.visibility AS entry_visibility",
+            "entry",
+            "e.name",
+            "e.value_text",
         )
         .selectExpr("*", f"posexplode({words('value_text')}) AS (position, word)")
         .selectExpr("* EXCEPT (value_text, word)", "lower(word) AS term")
@@ -44,7 +51,8 @@ def _element_postings(listed: Sql) -> Sql:
     """
     occurrence = "struct(lower(word) AS term, coalesce(e.visibility, '') AS label)"
     of_entry = f"transform({words('e.value_text')}, word -> {occurrence})"
-    borders = "filter(sequence(0, size(found)), i -> NOT get(found, i).term <=> get(found, i - 1).term)"
+    differs = "NOT get(found, i).term <=> get(found, i - 1).term"
+    borders = f"filter(sequence(0, size(found)), i -> {differs})"
     postings = """transform(slice(borders, 2, size(borders)), (stop, i) -> struct(
         found[borders[i]].term AS term,
         slice(found, borders[i] + 1, stop - borders[i]).label AS entry_visibilities))"""
@@ -71,10 +79,10 @@ class TermIndex:
         """Index all that ``reader`` sees. Labels are kept, so searchers can be held to less."""
         listed = _element_postings(visible_entries(reader))
         postings = (
-            store.visible_to(reader)
-            .elements()
+            on_all_cores(store.visible_to(reader).elements(), *ELEMENT_KEY)
             .selectExpr(*ELEMENT_KEY, "coalesce(visibility, '') AS visibility", f"inline({listed})")
-            .selectExpr("*", "bigint(size(entry_visibilities)) AS tf", f"{_bucket('term')} AS bucket")
+            .selectExpr("*", "bigint(size(entry_visibilities)) AS tf")
+            .selectExpr("*", f"{_bucket('term')} AS bucket")
         )
         # Unlike a plain repartition, rebalancing splits the bucket of a very common term.
         laid_out = postings.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term")
@@ -93,7 +101,7 @@ class TermIndex:
         return self.postings().where(f"bucket IN ({buckets}) AND term IN ({', '.join(literals)})")
 
     def occurrences(self, searches: DataFrame) -> DataFrame:
-        """Term occurrences that cover ``searches``; few terms are looked up, many are scanned for."""
+        """Occurrences that cover ``searches``: few terms are looked up, many are scanned for."""
         asked = searches.selectExpr("explode(phrase)").distinct().take(MAX_LOOKUP_TERMS + 1)
         few = len(asked) <= MAX_LOOKUP_TERMS
         postings = self.lookup(*(term for (term,) in asked)) if few else self.postings()

@@ -17,6 +17,7 @@ from edgewarden.operators.audience import Audience, in_mask
 from edgewarden.plans.checkpoints import materialize
 from edgewarden.plans.joins import salted_join
 from edgewarden.plans.ranking import top_per_group
+from edgewarden.plans.sizes import measured, on_all_cores
 from edgewarden.search.postings import term_occurrences
 from edgewarden.sources.store import ELEMENT_KEY, Store
 
@@ -38,7 +39,10 @@ def prepare_searches(saved: DataFrame, users: DataFrame) -> DataFrame:
 def _visible_occurrences(occurrences: DataFrame, searches: DataFrame, wanted: Sql) -> DataFrame:
     """The occurrences of each search's ``wanted`` terms that its user may see."""
     asked = searches.selectExpr(
-        "search_id", "tokens", f"size({wanted}) AS n_terms", f"posexplode({wanted}) AS (offset, term)"
+        "search_id",
+        "tokens",
+        f"size({wanted}) AS n_terms",
+        f"posexplode({wanted}) AS (offset, term)",
     )
     found = salted_join(occurrences, asked, "term", spread="row_key", other_spread="search_id")
     return found.where(f"{_SEARCHER.sees()} AND {_SEARCHER.sees('entry_visibility')}")
@@ -78,7 +82,8 @@ def _entry_lengths(store: Store) -> DataFrame:
     n_terms = f"regexp_count(e.value_text, {quote(TERM)})"
     part = f"struct(coalesce(e.visibility, '') AS entry_visibility, {n_terms} AS length)"
     parts = f"filter(transform({entries()}, e -> {part}), p -> p.length > 0)"
-    return store.elements().selectExpr(*ELEMENT_KEY, "visibility", f"{parts} AS parts")
+    elements = on_all_cores(store.elements(), *ELEMENT_KEY)
+    return elements.selectExpr(*ELEMENT_KEY, "visibility", f"{parts} AS parts")
 
 
 def _corpus_statistics(lengths: DataFrame, searches: DataFrame) -> DataFrame:
@@ -88,7 +93,7 @@ def _corpus_statistics(lengths: DataFrame, searches: DataFrame) -> DataFrame:
     """
     shapes = materialize(
         lengths.selectExpr(
-            "struct(visibility, sort_array(array_distinct(parts.entry_visibility)) AS own) AS shape",
+            "struct(visibility, sort_array(array_distinct(parts.entry_visibility))) AS shape",
             "posexplode(parts) AS (at, part)",
         )
         .groupBy("shape", "part.entry_visibility")
@@ -169,20 +174,20 @@ def expand_hits(store: Store, searches: DataFrame) -> DataFrame:
     matches = match_all_terms(term_occurrences(store.vertices, ["row_key"]), searches, ["row_key"])
     hits = materialize(matches.selectExpr("search_id", "row_key"))
     tokens = searches.selectExpr("search_id", "tokens")
-    sources = salted_join(hits, tokens, "search_id", spread="row_key")
-    steps = (
-        salted_join(
-            store.edges, sources.withColumnRenamed("row_key", "out_key"), "out_key", spread="row_key"
-        )
-        .where(_SEARCHER.sees())
+
+    def visible(rows: DataFrame) -> DataFrame:
+        cleared = salted_join(rows, tokens, "search_id", spread="row_key", profile=hits)
+        return cleared.where(_SEARCHER.sees())
+
+    sources = hits.withColumnRenamed("row_key", "out_key")
+    steps = measured(
+        visible(salted_join(store.edges, sources, "out_key", spread="row_key"))
         .groupBy("search_id", F.expr("in_key AS row_key"))
         .agg(F.expr("count(*) AS n_edges"), F.expr("count(DISTINCT out_key) AS n_sources"))
     )
     labels = store.vertices.selectExpr("row_key", "visibility")
-    targets = salted_join(materialize(steps), labels, "row_key", spread="search_id")
     return (
-        salted_join(targets, tokens, "search_id", spread="row_key")
-        .where(_SEARCHER.sees())
+        visible(salted_join(steps, labels, "row_key", spread="search_id"))
         .join(hits.selectExpr("*", "true AS hit"), ["search_id", "row_key"], "left")
         .selectExpr("search_id", "row_key", "n_edges", "n_sources", "hit IS NOT NULL AS is_hit")
     )

@@ -76,13 +76,13 @@ class BulkHttpService:
 
 @dataclass(frozen=True)
 class DropFolderService:
-    """A service that takes its bulk requests as files from a shared ``folder`` (a URI)."""
+    """A service that takes its bulk requests as files from a shared ``folder``."""
 
     folder: str
 
     def deliver(self, batch_id: str, payload: bytes) -> None:
         """Write one batch under a hidden name and then give it its final one."""
-        files, folder = pyarrow.fs.FileSystem.from_uri(self.folder)
+        files, folder = pyarrow.fs.FileSystem.from_uri(urllib.parse.quote(self.folder, safe=":/@"))
         final = f"{folder}/{batch_id}.ndjson"
         if files.get_file_info(final).is_file:
             return
@@ -103,7 +103,8 @@ def deliver_partition(
         payload = b"".join(lines)
         batch_id = hashlib.sha256(payload).hexdigest()[:32]
         service.deliver(batch_id, payload)
-        return pa.record_batch({"kind": kinds, "row_key": row_keys, "batch_id": [batch_id] * len(rows)})
+        batch_ids = [batch_id] * len(rows)
+        return pa.record_batch({"kind": kinds, "row_key": row_keys, "batch_id": batch_ids})
 
     waiting, n_bytes = [], 0
     for chunk in requests:

@@ -1,7 +1,5 @@
 """Folder operations through the session's Hadoop file systems, so any URI scheme works."""
 
-from urllib.parse import quote
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -26,6 +24,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(statuses[at].getPath().getName() for at in range(len(statuses)))
 
 
+def create_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents."""
+    file_system, path = hadoop_path(spark, location)
+    file_system.mkdirs(path)
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, path = hadoop_path(spark, location)
@@ -33,6 +37,6 @@ def create_marker(spark: SparkSession, location: str) -> None:
 
 
 def qualified(spark: SparkSession, location: str) -> str:
-    """``location`` as a full URI, which is the same for all spellings of it."""
+    """``location`` with its scheme and from the root, the same for all spellings of it."""
     file_system, path = hadoop_path(spark, location)
-    return quote(file_system.makeQualified(path).toString(), safe=":/@")
+    return file_system.makeQualified(path).toString()

@@ -45,7 +45,8 @@ def lognormal_graph(
     degree = _truncated_degree(size, seed, mu, sigma)
     target = f"pmod(xxhash64({seed}L, id, _at), {size}L)"
     targets = f"transform(array_repeat(0, out_degree), (_zero, _at) -> {target})"
-    drawn = spark.range(0, n_vertices, numPartitions=tasks).selectExpr("id", f"{degree} AS out_degree")
+    ids = spark.range(0, n_vertices, numPartitions=tasks)
+    drawn = ids.selectExpr("id", f"{degree} AS out_degree")
     return PropertyGraph(
         drawn.selectExpr("id", "out_degree", f"{targets} AS targets"),
         drawn.selectExpr("id AS src", f"explode({targets}) AS dst", "1D AS length"),

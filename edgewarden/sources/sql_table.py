@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewarden.functions.sql import quote
-from edgewarden.sources.files import join_path
+from edgewarden.sources.files import create_folder, join_path, qualified
 
 
 class SqlTable:
@@ -26,14 +26,17 @@ class SqlTable:
         """
         catalog = self.spark.catalog
         if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType == "MANAGED":
-            raise ValueError(f"{self.name} is a managed table; drop it yourself or pick another name")
+            raise ValueError(f"{self.name} is a managed table; drop it or pick another name")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
     def create(self, columns: Mapping[str, str], location: str) -> None:
         """Create the table empty, with its files in a new folder under ``location``."""
         definition = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
-        folder = quote(join_path(location, f"{self.name}-{uuid.uuid4().hex}"))
-        self.spark.sql(f"CREATE TABLE {self.name} ({definition}) USING parquet LOCATION {folder}")
+        folder = join_path(location, f"{self.name}-{uuid.uuid4().hex}")
+        create_folder(self.spark, folder)
+        # The catalog would take a relative path to lie in its warehouse.
+        where = quote(qualified(self.spark, folder))
+        self.spark.sql(f"CREATE TABLE {self.name} ({definition}) USING parquet LOCATION {where}")
 
     def is_listed(self) -> bool:
         """Whether listing the tables by this name finds one."""

@@ -43,7 +43,7 @@ KNOWN_KIND = "coalesce(kind IN ('vertex', 'edge'), false)"
 
 
 def stack_elements(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Both frames as one, told apart by ``kind``; a column of only one kind is null on the other."""
+    """Both frames as one, told apart by ``kind``; columns that a kind lacks are null."""
     return vertices.selectExpr("'vertex' AS kind", "*").unionByName(
         edges.selectExpr("'edge' AS kind", "*"), allowMissingColumns=True
     )

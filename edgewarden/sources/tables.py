@@ -38,7 +38,9 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The same table as a stream that picks up new files, a bounded number per batch."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default, a file would be passed over if it is a week older than the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     # A file stream refuses the path of a single file, but accepts a pattern that matches one.
     return reader.parquet(join_path(folder, f"{{{name}.parquet}}"))
 

@@ -74,6 +74,8 @@ class _Table(Versions):
         self.columns = StructType.fromDDL(schema).names
 
     def _scan(self, versions: Sequence[Version], schema: str) -> DataFrame:
+        if not versions:
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
         return self.spark.read.schema(schema).parquet(*(version.folder for version in versions))
 
 
@@ -103,7 +105,9 @@ class KeyedTable(_Table):
             writer = rows.selectExpr(*self.columns).write
             writer.option("maxRecordsPerFile", rows_per_file).parquet(version.folder)
 
-    def merge(self, rows: DataFrame, delete: Sql = "false", transaction: str = UNNAMED) -> DataFrame:
+    def merge(
+        self, rows: DataFrame, delete: Sql = "false", transaction: str = UNNAMED
+    ) -> DataFrame:
         """Upsert ``rows``, one per key, except that those where ``delete`` holds are removed.
 
         Returns the upserted rows as written.

@@ -54,7 +54,7 @@ class ChangeIntake:
 
 
 class HourlyTraffic:
-    """Keeps ``counts`` of puts, deletes, elements and late changes per hour of event time and kind."""
+    """Keeps ``counts`` of puts, deletes, elements and late changes per kind and event-time hour."""
 
     def __init__(self, spark: SparkSession, location: str, late_hours: int = 24):
         schema = (
@@ -77,7 +77,7 @@ class HourlyTraffic:
         # Streams cannot count distinct values, so an element's first change of the hour is an event
         # of its own. State stays one small row per key, however busy an hour is.
         newcomers = timed.where("tally != 'late'").dropDuplicates(["window_start", *ELEMENT_KEY])
-        tallies = {"n_puts": "put", "n_deletes": "delete", "n_elements": "element", "n_late": "late"}
+        tallies = dict(n_puts="put", n_deletes="delete", n_elements="element", n_late="late")
         hourly = (
             _first_deliveries(timed)
             .union(newcomers.withColumn("tally", F.lit("element")))
@@ -92,35 +92,42 @@ class HourlyTraffic:
 
 
 class EdgeEnrichment:
-    """Appends each visible edge put to ``triplets``, with the type and name of its stored ends."""
+    """Appends each visible edge put to ``triplets``, with the type and name of its two ends.
+
+    The ends are those of the store when the stream first starts. They are kept in a narrow table
+    of their own, so that no batch has to read or check properties.
+    """
 
     def __init__(self, spark: SparkSession, location: str, store: Store, reader: Reader):
-        schema = (
+        triplets = (
             "change_id BIGINT, row_key STRING, label STRING, src_type STRING, src_name STRING, "
             "dst_type STRING, dst_name STRING, both_found BOOLEAN"
         )
-        self.triplets = AppendTable(spark, join_path(location, "triplets"), schema)
+        ends = "row_key STRING, type STRING, name STRING"
+        self.triplets = AppendTable(spark, join_path(location, "triplets"), triplets)
+        self._ends = KeyedTable(spark, join_path(location, "ends"), ends, ["row_key"])
         self._checkpoint = join_path(location, "checkpoint")
-        self._vertices = store.visible_to(reader).vertices
+        self._store = store
         self._reader = reader
 
-    def _enrich(self, edges: DataFrame, transaction: str) -> None:
+    def _describe_ends(self) -> DataFrame:
         names = ("type", "name")
         winning = winning_properties(visible_entries(self._reader, names=names))
+        visible = self._store.visible_to(self._reader).vertices
+        loaded = visible.selectExpr("row_key", f"{winning} AS properties")
+        return loaded.selectExpr("row_key", *(f"{property_value(n)} AS {n}" for n in names))
+
+    def _enrich(self, edges: DataFrame, transaction: str) -> None:
         named = edges.selectExpr("explode(array(out_key, in_key)) AS row_key").distinct()
-        # The store is scanned once per batch and only the vertices at hand go any further.
-        ends = Checkpoint(
-            self._vertices.join(named, "row_key", "left_semi")
-            .selectExpr("row_key", f"{winning} AS properties")
-            .selectExpr("row_key", "true AS found", *(f"{property_value(n)} AS {n}" for n in names))
-        )
-        enriched = attach_ends(edges, ends.rows, "left", key="row_key", ends=("out_key", "in_key"))
-        both_found = "(src_found AND dst_found) IS TRUE AS both_found"
-        self.triplets.append(enriched.selectExpr("*", both_found), transaction)
-        ends.discard()
+        with Checkpoint(self._ends.lookup(named).selectExpr("*", "true AS found")) as ends:
+            found = attach_ends(edges, ends.rows, "left", key="row_key", ends=("out_key", "in_key"))
+            both_found = "(src_found AND dst_found) IS TRUE AS both_found"
+            self.triplets.append(found.selectExpr("*", both_found), transaction)
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume enriching the edges in the stream ``changes``."""
+        if not self._ends.history():
+            self._ends.replace(self._describe_ends())
         puts = changes.where(
             f"kind = 'edge' AND op = 'put' AND {WELL_FORMED} AND {self._reader.sees()}"
         ).selectExpr("change_id", "row_key", "label", "out_key", "in_key")

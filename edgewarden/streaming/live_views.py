@@ -43,7 +43,8 @@ class LiveIndex:
 
 def _degree_terms(edges: DataFrame, sign: int) -> DataFrame:
     return edges.selectExpr(
-        f"stack(2, out_key, {sign}L, 0L, in_key, 0L, {sign}L) AS (vertex_key, out_degree, in_degree)"
+        f"stack(2, out_key, {sign}L, 0L, in_key, 0L, {sign}L) "
+        "AS (vertex_key, out_degree, in_degree)"
     )
 
 
@@ -71,10 +72,10 @@ class LiveDegrees:
 
     def _shift_degrees(self, edges: DataFrame, transaction: str) -> None:
         arrivals = _degree_terms(edges.where("counts"), 1)
-        shifts = Checkpoint(_sum_degrees(arrivals.union(_degree_terms(self._ends.lookup(edges), -1))))
-        shifted = _sum_degrees(shifts.rows.unionByName(self.degrees.lookup(shifts.rows)))
-        self.degrees.merge(shifted, "out_degree + in_degree = 0", transaction)
-        shifts.discard()
+        departures = _degree_terms(self._ends.lookup(edges), -1)
+        with Checkpoint(_sum_degrees(arrivals.union(departures))) as shifts:
+            shifted = _sum_degrees(shifts.rows.unionByName(self.degrees.lookup(shifts.rows)))
+            self.degrees.merge(shifted, "out_degree + in_degree = 0", transaction)
 
     def _move_ends(self, edges: DataFrame, transaction: str) -> None:
         self._ends.merge(edges, "NOT counts", transaction)
@@ -92,6 +93,13 @@ class LiveDegrees:
         return start_batches(edges, writers, self._checkpoint, interval)
 
 
+def _merges(links: DataFrame, ends: DataFrame) -> DataFrame:
+    """``(component, merged)`` for each component that ``links`` join to one with a smaller name."""
+    bridges = attach_ends(links, ends).selectExpr("src_component AS src", "dst_component AS dst")
+    joined = linked_components(bridges).where("id != component")
+    return joined.selectExpr("component AS merged", "id AS component")
+
+
 class LiveComponents:
     """The connected ``components`` of all links so far, as ``(id, component)``."""
 
@@ -100,31 +108,27 @@ class LiveComponents:
         self.components = KeyedTable(spark, join_path(location, "components"), schema, ["id"])
         self._checkpoint = join_path(location, "checkpoint")
 
-    def _absorb(self, links: DataFrame, transaction: str) -> None:
-        """Solve the small graph of the components that the batch touches, and relabel the losers."""
+    def _locate(self, links: DataFrame) -> DataFrame:
+        """The current component of each end of ``links``; a new id is one by itself."""
         ids = edge_ends(links)
-        ends = Checkpoint(
-            ids.join(self.components.lookup(ids), "id", "left").selectExpr(
-                "id", "component IS NULL AS is_new", "coalesce(component, id) AS component"
-            )
-        )
-        bridges = attach_ends(links.distinct(), ends.rows).selectExpr(
-            "src_component AS src", "dst_component AS dst"
+        return ids.join(self.components.lookup(ids), "id", "left").selectExpr(
+            "id", "component IS NULL AS is_new", "coalesce(component, id) AS component"
         )
-        merges = Checkpoint(
-            linked_components(bridges)
-            .where("id != component")
-            .selectExpr("component AS merged", "id AS component")
-        )
-        known = self.components.read().selectExpr("*", "false AS is_new")
-        everyone = known.unionByName(ends.rows.where("is_new"))
-        altered = salted_join(everyone, merges.rows, "component", "left", spread="id").where(
-            "is_new OR merged IS NOT NULL"
-        )
-        relabelled = altered.selectExpr("id", "coalesce(merged, component) AS component")
-        self.components.merge(relabelled, transaction=transaction)
-        ends.discard()
-        merges.discard()
+
+    def _absorb(self, links: DataFrame, transaction: str) -> None:
+        """Join the components that the batch touches, and relabel those that lose their name."""
+        with (
+            Checkpoint(self._locate(links)) as ends,
+            Checkpoint(_merges(links.distinct(), ends.rows)) as merges,
+        ):
+            known = self.components.read().selectExpr("*", "false AS is_new")
+            everyone = known.unionByName(ends.rows.where("is_new"))
+            relabelled = (
+                salted_join(everyone, merges.rows, "component", "left", spread="id")
+                .where("is_new OR merged IS NOT NULL")
+                .selectExpr("id", "coalesce(merged, component) AS component")
+            )
+            self.components.merge(relabelled, transaction=transaction)
 
     def start(self, links: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume absorbing the stream ``links``."""

@@ -51,10 +51,9 @@ def start_batches(
                     table.compact(COMPACT_AFTER_BATCHES)
 
     def buffer_and_write(rows: DataFrame, batch_id: int) -> None:
-        batch = Checkpoint(rows)
-        if batch.count:
-            write_tables(batch.read_with(spark), batch_id)
-        batch.discard()
+        with Checkpoint(rows) as batch:
+            if batch.count:
+                write_tables(batch.read_with(spark), batch_id)
 
     query = (
         stream.writeStream.outputMode("update")

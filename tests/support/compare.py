@@ -44,13 +44,15 @@ def assert_same_store(actual, expected):
 def graph_of(spark, edges, attributes="", ids=()):
     """A graph of the tuples ``edges``, whose columns after the ends are ``attributes``."""
     schema = ", ".join(filter(None, ["src BIGINT, dst BIGINT", attributes]))
-    return PropertyGraph.build(frame(spark, [(id,) for id in ids], "id BIGINT"), frame(spark, edges, schema))
+    vertices = frame(spark, [(id,) for id in ids], "id BIGINT")
+    return PropertyGraph.build(vertices, frame(spark, edges, schema))
 
 
 def frame(spark, rows, schema):
     """A DataFrame that lives in the JVM, so that reading it starts no Python worker."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, r)) for r in rows], columns), schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
 
 
 def plan_of(rows):

@@ -21,8 +21,8 @@ TABLE_SCHEMAS = {
 }
 
 PLAIN_LABELS = ["", "", "", None, "vis1", "vis22", "vis1&vis22", "sealed|(vis1&vis22)"]
-ODD_LABELS = ["sealed", "vis11", "VIS1", "a.b&vis1", "((((((vis1|x))))))", "staff|vis1", "vis1|vis1"]
-MALFORMED_LABELS = [" vis22", "vis1\n", "vis1&vis22|staff", "vis1)&(vis1", "()", "#", "vís1", "vis1&"]
+ODD_LABELS = "sealed vis11 VIS1 a.b&vis1 ((((((vis1|x)))))) staff|vis1 vis1|vis1".split()
+MALFORMED_LABELS = [" vis22", "vis1\n", *"vis1&vis22|staff vis1)&(vis1 () # vís1 vis1&".split()]
 WORDS = ["ash", "Ash", "BIRCH", "cedar", "Ärger", "дуб", "橡木", "４２", "a_b", "🌱"]
 VALUES = {
     "type": ["user", "user", "user", "product", "product", "User", None],
@@ -43,6 +43,7 @@ USERS = {
     "sloppy": "vis1,,vis1, vis22,Staff,#,",
     "counsel": "sealed,aXb",
 }
+ASKERS = [*USERS, "stranger", None]
 SEARCHES = ["ash", "ASH birch", "ash, ash", "ärger дуб", "橡木", "b a", "user", "?!", "", None]
 START = datetime(2024, 10, 30, 1, 30, 0, 123456)
 
@@ -62,7 +63,7 @@ def write_rows(file: Path, table: str, rows: list[dict]) -> None:
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """Every input table, with nulls, repeats, ties, malformed text and one key in a third of rows."""
+    """Every input table, with nulls, repeats, ties, malformed text and very frequent keys."""
     rng = random.Random(seed)
     pick = rng.choice
 
@@ -129,6 +130,14 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         times = {"changed_at": changed_at, "logged_at": changed_at + delay}
         return {**row, "change_id": change_id, "op": op, **times}
 
+    def update(update_id):
+        element_key, name = target(), pick(["age", "x", None])
+        return {"update_id": update_id, **element_key, **entry(name), "updated_at": moment()}
+
+    def request(request_id):
+        asker = skewed(ASKERS)
+        return {"request_id": request_id, "user_name": asker, **target(), "requested_at": START}
+
     def with_repeats(rows):
         rows = rows + [skewed(rows) for _ in range(len(rows) // 3)]
         rng.shuffle(rows)
@@ -143,14 +152,14 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             "linked_at": pick([moment(), moment(), None]),
         }
 
-    numbers = [str(2**60 + n) for n in range(12)] + [f"+{2**60 + 1}", f"000{2**60 + 2}", "-0", "-12"]
+    numbers = [str(2**60 + n) for n in range(12)]
+    numbers += [f"+{2**60 + 1}", f"000{2**60 + 2}", "-0", "-12"]
     numbers += [" 12", "12\n", "12.0", "", "٣", str(2**63), str(-(2**63)), "0" * 30 + "5"]
     people = [3, 0, *range(4, 28), -5, 2**40, 2**63 - 1]
     strays = [(7, 100), (100, 101), (101, 102), (200, 201), (201, 202), (202, 200), (300, 300)]
     pairs = [(skewed(people[1:]), skewed(people)) for _ in range(130)] + [(3, 4), *strays]
     vertices = [vertex(key) for key in keys]
     unchanged = {**vertices[20], "kind": "vertex", "op": "put", "change_id": 900}
-    askers = [*USERS, "stranger", None]
     values = ["", None, "\\N", "NULL", "a\r\nb", "\x00\x01'\"", " ü "]
     return {
         "store_vertices": vertices,
@@ -159,22 +168,12 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "numeric_edges": [edge(f"e{n}", [*numbers, "404"]) for n in range(380, 480)],
         "user_auths": [{"user_name": name, "auths": auths} for name, auths in USERS.items()],
         "store_changes": with_repeats(
-            [change(n) for n in range(120)] + [{**unchanged, "changed_at": START, "logged_at": START}]
-        ),
-        "property_updates": with_repeats(
-            [
-                {"update_id": n, **target(), **entry(pick(["age", "x", None])), "updated_at": moment()}
-                for n in range(90)
-            ]
-        ),
-        "element_requests": with_repeats(
-            [
-                {"request_id": n, "user_name": skewed(askers), **target(), "requested_at": START}
-                for n in range(90)
-            ]
+            [*map(change, range(120)), {**unchanged, "changed_at": START, "logged_at": START}]
         ),
+        "property_updates": with_repeats([update(n) for n in range(90)]),
+        "element_requests": with_repeats([request(n) for n in range(90)]),
         "saved_searches": [
-            {"search_id": n, "user_name": skewed(askers), "query_text": text}
+            {"search_id": n, "user_name": skewed(ASKERS), "query_text": text}
             for n, text in enumerate(SEARCHES * 2)
         ],
         "members": with_repeats(

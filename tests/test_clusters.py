@@ -14,7 +14,8 @@ def test_a_long_chain_is_one_component_after_few_supersteps(spark, monkeypatch):
     supersteps, scatter = [], Adjacency.scatter
     monkeypatch.setattr(Adjacency, "scatter", lambda *args: supersteps.append(1) or scatter(*args))
     chain = graph_of(spark, [(n, n + 1) for n in range(1999)], ids=[-1])
-    assert_same_rows(connected_components(chain), [(-1, -1, 1)] + [(n, 0, 2000) for n in range(2000)])
+    expected = [(-1, -1, 1)] + [(n, 0, 2000) for n in range(2000)]
+    assert_same_rows(connected_components(chain), expected)
     assert len(supersteps) <= 24
 
 

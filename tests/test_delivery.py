@@ -87,7 +87,8 @@ def server(monkeypatch):
 
 def test_a_busy_server_is_tried_again_and_then_flushed(server):
     service, calls, answers = server
-    answers += [TimeoutError(), urllib.error.HTTPError("", 503, "", {}, None), [201, 429], [200], []]
+    unavailable = urllib.error.HTTPError("", 503, "", {}, None)
+    answers += [TimeoutError(), unavailable, [201, 429], [200], []]
     service.deliver("batch", b"")
     assert calls == ["_bulk"] * 4 + ["_flush"]
 

@@ -63,7 +63,7 @@ def test_the_last_visible_entry_of_a_name_wins_even_without_a_value(spark):
 
 
 def test_setting_a_property_replaces_it_and_works_on_phantoms(spark):
-    held = [("age", {"name": "age", "value_text": "1"}), ("Age", {"name": "Age", "value_text": "2"})]
+    held = [("age", {"value_text": "1"}), ("Age", {"value_text": "2"})]
     rows = frame(spark, [(held,), (None,)], f"properties MAP<STRING, {ENTRY_TYPE}>")
     twice = with_property("age", "9", properties=with_property("age", "8"))
     assert [row[0] for row in rows.selectExpr(property_values(twice)).collect()] == [

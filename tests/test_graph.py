@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from edgewarden import PropertyGraph, Reader, load_graph, read_store, resolve_reader
 from edgewarden.jobs import loading, sql_surface, transforms
+from edgewarden.jobs.sql import QUERIES
 from edgewarden.operators.loading import InvalidKeys, load_edges
 from edgewarden.operators.neighbourhoods import focus
 from edgewarden.operators.preview import preview
@@ -88,9 +89,9 @@ def test_dangling_edges_can_be_dropped(spark, odd_dir):
 def test_a_load_logs_twenty_of_each_kind_and_the_totals(spark, odd_dir, caplog):
     with caplog.at_level(logging.INFO, "edgewarden"):
         loading.graph_load(spark, odd_dir)
-    [totals] = query(odd_dir, "SELECT (SELECT count(*) FROM root_edges), count(*) FROM root_vertices")
+    [(n_vertices, n_edges)] = query(odd_dir, QUERIES["graph_summary"])
     assert len(caplog.messages) == 41
-    assert caplog.messages[-1] == "the graph has {} edges and {} vertices".format(*totals)
+    assert caplog.messages[-1] == f"the graph has {n_edges} edges and {n_vertices} vertices"
 
 
 def test_a_preview_of_a_tiny_graph_shows_all_of_it(lab):
@@ -115,9 +116,11 @@ def test_invalid_keys_fail_a_strict_load_and_are_quarantined_otherwise(spark, od
 def test_views_show_an_unlisted_user_only_what_is_public(spark, odd_dir):
     labels = """
         SELECT DISTINCT visibility || coalesce(entry.visibility, '')
-        FROM (SELECT visibility, properties FROM edges UNION ALL SELECT visibility, properties FROM vertices)
+        FROM (SELECT visibility, properties FROM edges
+              UNION ALL SELECT visibility, properties FROM vertices)
         LATERAL VIEW explode(properties) AS name, entry"""
-    assert_same_rows(sql_surface.graph_sql_views(spark, odd_dir, user="stranger", sql=labels), [("",)])
+    seen = sql_surface.graph_sql_views(spark, odd_dir, user="stranger", sql=labels)
+    assert_same_rows(seen, [("",)])
 
 
 def test_structure_only_work_reads_no_properties_and_pushes_filters(spark, small_dir):

@@ -16,7 +16,7 @@ def bodies(documents):
 
 
 @pytest.mark.parametrize("parallelism", [None, 3])
-def test_a_rebuild_delivers_everything_in_bounded_batches(spark, odd_dir, tmp_path, caplog, parallelism):
+def test_a_rebuild_delivers_all_in_bounded_batches(spark, odd_dir, tmp_path, caplog, parallelism):
     caplog.set_level(logging.INFO, "edgewarden")
     options = {"parallelism": parallelism, "batch_size": 50, "output": str(tmp_path)}
     indexing.index_sync_full(spark, odd_dir, **options)
@@ -24,7 +24,8 @@ def test_a_rebuild_delivers_everything_in_bounded_batches(spark, odd_dir, tmp_pa
     expected = """SELECT kind, row_key, label, out_key, in_key, visibility, n_fields, content
                   FROM index_documents WHERE moment = 'before'"""
     assert_same_rows([row[:-1] for row in rows], query(odd_dir, expected))
-    batches, kinds = Counter((row.batch_id, row.kind) for row in rows), Counter(r.kind for r in rows)
+    batches = Counter((row.batch_id, row.kind) for row in rows)
+    kinds = Counter(row.kind for row in rows)
     assert max(batches.values()) == 50 and len(batches) == len({row.batch_id for row in rows})
     assert caplog.messages[-1] == f"indexed {kinds['vertex']} vertices and {kinds['edge']} edges"
 
@@ -43,9 +44,10 @@ def test_reindexing_by_ids_leaves_other_documents_alone(spark, odd_dir, tmp_path
     indexing.index_sync_full(spark, odd_dir, user="guest", output=str(tmp_path))
     expected = {row[:2]: row for row in bodies(index.read()).collect()}
     keys = [("edge", f"e{n}") for n in range(30)]
-    requests = frame(spark, [(1, *key) for key in keys], "request_id INT, kind STRING, row_key STRING")
+    requests = frame(spark, keys, "kind STRING, row_key STRING").selectExpr("*", "1 AS request_id")
+    options = {"requests": requests, "parallelism": 2, "output": str(tmp_path)}
     for _ in range(2):
-        indexing.index_sync_by_ids(spark, odd_dir, requests=requests, parallelism=2, output=str(tmp_path))
+        indexing.index_sync_by_ids(spark, odd_dir, **options)
     for_root = store_documents(read_store(spark, odd_dir), resolve_reader(spark, odd_dir, "root"))
     expected |= {row[:2]: row for row in bodies(for_root).collect() if row[:2] in keys}
     assert_same_rows(bodies(index.read()), expected.values())

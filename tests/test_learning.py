@@ -47,7 +47,8 @@ def test_held_out_positions_influence_no_prediction(spark, odd_dir, tmp_path):
 
 
 def test_suggestions_find_many_later_links(spark, medium_dir, reported):
-    suggested = {(r.id, r.candidate) for r in predictions.predict_links(spark, medium_dir).collect()}
+    rows = predictions.predict_links(spark, medium_dir).collect()
+    suggested = {(row.id, row.candidate) for row in rows}
     first_linked = """SELECT a, b, min(linked_at) FROM (
         SELECT unnest([src, dst]) AS a, unnest([dst, src]) AS b, linked_at FROM member_links)
         WHERE a != b AND linked_at IS NOT NULL GROUP BY ALL"""
@@ -101,6 +102,8 @@ def test_embeddings_bring_circles_together_despite_a_common_hub(spark, as_if_lar
 
 def test_every_loaded_vertex_has_an_embedding(spark, odd_dir):
     assert_same_rows(
-        predictions.vertex_embeddings(spark, odd_dir, dimensions=8).selectExpr("id", "size(embedding)"),
+        predictions.vertex_embeddings(spark, odd_dir, dimensions=8).selectExpr(
+            "id", "size(embedding)"
+        ),
         query(odd_dir, "SELECT id, 8 FROM root_vertices"),
     )

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgewarden import NotConverged
+from edgewarden.algorithms.spreading import offering_step
 from edgewarden.plans import adjacency as layout
 from edgewarden.plans.checkpoints import Checkpoint, shared_folder
-from edgewarden.plans.iteration import iterate
+from edgewarden.plans.iteration import converge
 from edgewarden.plans.joins import salted_join, tiled_join
 from edgewarden.plans.ranking import top_per_group
 from edgewarden.plans.settings import scoped_settings
@@ -31,7 +32,8 @@ def largest_share(rows):
 def test_a_salted_join_equals_the_plain_one(spark, as_if_large, how):
     rows = spark.range(600).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     other = spark.range(400).selectExpr("int(id DIV 2) AS key", "id AS value")
-    assert_same_rows(salted_join(rows, other, "key", how, spread="id"), rows.join(other, "key", how))
+    salted = salted_join(rows, other, "key", how, spread="id")
+    assert_same_rows(salted, rows.join(other, "key", how))
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
@@ -43,17 +45,20 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
 
 
 def test_hot_keys_on_both_sides_are_spread_and_lose_no_pair(spark):
-    rows = spark.range(9000).selectExpr("id AS a", "CASE WHEN id % 3 = 0 THEN 1 WHEN id < 400 THEN 4 ELSE id END AS key")
-    other = spark.range(9000).selectExpr("id AS b", "CASE WHEN id % 3 = 0 THEN 401 WHEN id > 8600 THEN 4 ELSE id END AS key")
+    key = "CASE WHEN id % 3 = 0 THEN {} WHEN id < 400 THEN 4 ELSE id END AS key"
+    rows = spark.range(9000).selectExpr("id AS a", key.format(500))
+    other = spark.range(9000).selectExpr("id AS b", key.format(502))
     checksum = "count(*)", "sum(hash(a, b))"
     with scoped_settings(spark, FIXED_PARTITIONS):
         joined = salted_join(rows, other, "key", spread="a", other_spread="b")
-        assert_same_rows(joined.selectExpr(*checksum), rows.join(other, "key").selectExpr(*checksum))
+        plain = rows.join(other, "key")
+        assert_same_rows(joined.selectExpr(*checksum), plain.selectExpr(*checksum))
         assert largest_share(joined.where("key != 4")) < 0.12
 
 
 def test_a_group_joined_with_itself_is_spread_over_tasks(spark, as_if_large):
-    left, right = (spark.range(300).selectExpr(f"id AS {c}", "1 AS grp", "300 AS size") for c in "ab")
+    left = spark.range(300).selectExpr("id AS a", "1 AS grp", "300 AS size")
+    right = left.withColumnRenamed("a", "b")
     with scoped_settings(spark, FIXED_PARTITIONS):
         pairs = tiled_join(left, right, "grp", size="size", spread="b")
         assert pairs.count() == pairs.distinct().count() == 300 * 300
@@ -68,13 +73,35 @@ def test_groups_are_trimmed_before_they_are_shuffled(spark):
 
 def test_a_hub_is_dealt_into_bounded_lists_and_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(layout, "LIST_LINKS", 100)
-    edges = Checkpoint(spark.range(6000).selectExpr("if(id % 3 = 0, 0, id) AS src", "id + 1 AS dst"))
+    links = spark.range(6000).selectExpr("if(id % 3 = 0, 0, id) AS src", "id + 1 AS dst")
+    edges = Checkpoint(links)
     with layout.adjacency_of(edges) as adjacency:
         assert adjacency.lists.selectExpr("max(size(_links))").first()[0] < 150
         copies = adjacency.scatter(spark.range(2)).groupBy("id")
         assert_same_rows(copies.agg(F.count("*"), F.count("link")), [(0, 2001, 2000), (1, 2, 1)])
 
 
+def test_a_loop_survives_the_loss_of_all_cached_data(spark):
+    edges = spark.range(12).selectExpr("id AS src", "id + 1 AS dst")
+    with layout.adjacency_of(edges) as adjacency:
+        advance = offering_step(adjacency, {"hops": "hops + 1"})
+
+        def forgetful_step(state):
+            spark.catalog.clearCache()
+            return advance(state)
+
+        start = spark.range(1).selectExpr("id", "0 AS hops", "true AS changed")
+        reached = converge(start, forgetful_step, "changed")
+    assert_same_rows(reached.drop("changed"), [(n, n) for n in range(13)])
+
+
+@pytest.mark.parametrize(("threshold", "fits"), [("-1", False), ("7k", False), ("1MB", True)])
+def test_broadcasts_follow_the_threshold_of_the_session(spark, threshold, fits):
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = salted_join(spark.range(10**6), spark.range(1000), "id", spread="id")
+        assert ("Broadcast" in plan_of(joined)) == fits
+
+
 def test_a_loop_leaves_the_session_as_it_found_it(spark):
     before = spark.conf.getAll
     with pytest.raises(KeyError):
@@ -100,10 +127,10 @@ def test_a_loop_frees_each_checkpoint_but_the_last(spark, monkeypatch):
     def count_down(state):
         return state.selectExpr("greatest(id - 1, 0) AS id")
 
-    assert_same_rows(iterate(spark.range(10, 11), count_down, active="id > 0").rows, [(0,)])
+    assert_same_rows(converge(spark.range(10, 11), count_down, "id > 0"), [(0,)])
     assert len(freed) == 2
     with pytest.raises(NotConverged):
-        iterate(spark.range(10, 11), count_down, active="id > 0", max_steps=9)
+        converge(spark.range(10, 11), count_down, "id > 0", max_steps=9)
 
 
 def test_checkpoints_lie_in_the_shared_folder(spark):

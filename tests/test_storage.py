@@ -64,7 +64,7 @@ def test_an_export_is_lossless_replaces_the_last_one_and_fails_on_damage(spark,
         ),
     ],
 )
-def test_applying_writes_again_in_place_changes_nothing(spark, odd_dir, tmp_path, job, log, rejected):
+def test_applying_writes_again_changes_nothing(spark, odd_dir, tmp_path, job, log, rejected):
     output = str(tmp_path)
     job(spark, odd_dir, output=output)
     once = read_store(spark, output)
@@ -77,7 +77,8 @@ def test_applying_writes_again_in_place_changes_nothing(spark, odd_dir, tmp_path
 
 def test_an_upsert_leaves_all_other_items_as_they_are(spark, odd_dir, tmp_path):
     maintenance.property_bulk_upsert(spark, odd_dir, output=str(tmp_path))
-    others = F.expr("filter(coalesce(properties, array()), e -> (e.name IN ('age', 'x')) IS NOT TRUE)")
+    not_updated = "(e.name IN ('age', 'x')) IS NOT TRUE"
+    others = F.expr(f"filter(coalesce(properties, array()), e -> {not_updated})")
     before, after = (
         read_store(spark, location).transform(lambda table: table.withColumn("properties", others))
         for location in (odd_dir, str(tmp_path))
@@ -117,7 +118,8 @@ def test_every_vertex_gets_an_id_of_its_own(spark, odd_dir, tmp_path):
 def test_colliding_ids_are_drawn_again_whatever_the_partitioning(spark, tmp_path):
     vertices = [{"row_key": f"v{n}", "long_id": n % 8 or None} for n in range(40)]
     edges = [{"out_long_id": 10 + n, "in_long_id": 30 + n} for n in range(20)]
-    store = read_store(spark, write_tables(tmp_path, {"store_vertices": vertices, "store_edges": edges}))
+    tables = {"store_vertices": vertices, "store_edges": edges}
+    store = read_store(spark, write_tables(tmp_path, tables))
     rows = assign_unique_ids(store, id_bits=8).collect()
     new_ids = {row.id for row in rows if row.is_new}
     assert len(new_ids) == 33 and new_ids <= {0, 8, 9, *range(50, 256)}

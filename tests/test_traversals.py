@@ -128,7 +128,8 @@ def test_every_parallel_edge_carries_a_message(spark, direction, supersteps, exp
         merge="sum(message)",
     )
     graph = graph_of(spark, [(0, 1, 5), (0, 1, 5), (1, 2, 1), (2, 3, 1)], "amount INT")
-    assert_same_rows(run_supersteps(graph, flow, direction, supersteps).vertices, enumerate(expected))
+    final = run_supersteps(graph, flow, direction, supersteps)
+    assert_same_rows(final.vertices, enumerate(expected))
 
 
 @pytest.mark.parametrize(("direction", "expected"), [("either", [2, 1]), ("both", [0, 1])])

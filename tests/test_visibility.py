@@ -14,7 +14,9 @@ from tests.support.odd_tables import MALFORMED_LABELS, write_tables
 
 def random_label(rng, depth, tokens=("a", "b", "ab", "a.b")):
     operands = [
-        f"({random_label(rng, depth - 1, tokens)})" if depth and rng.random() < 0.55 else rng.choice(tokens)
+        f"({random_label(rng, depth - 1, tokens)})"
+        if depth and rng.random() < 0.55
+        else rng.choice(tokens)
         for _ in range(rng.randint(1, 3))
     ]
     return rng.choice("&|").join(operands)
@@ -32,7 +34,8 @@ def test_every_short_text_and_many_long_ones_are_judged_like_a_parser_does(spark
     labels += [damaged(rng, random_label(rng, depth % 7)) for depth in range(3000)]
     labels += [None, "aXb", "a\n", "#", "~", "(" * 150 + "a" + ")" * 150, *MALFORMED_LABELS]
     labels += ["|".join(["b"] * n + ["a"]) for n in (250, 20_000)] + ["&".join(["(a)"] * 20_000)]
-    judged = frame(spark, [(label,) for label in labels], "visibility STRING").repartition(8).selectExpr(
+    rows = frame(spark, [(label,) for label in labels], "visibility STRING")
+    judged = rows.repartition(8).selectExpr(
         "visibility",
         is_well_formed(),
         Reader("a", "a.b", " b", "").sees(),
@@ -42,7 +45,7 @@ def test_every_short_text_and_many_long_ones_are_judged_like_a_parser_does(spark
     )
     for label, *verdicts in judged.collect():
         truth = label_truth(label, {"a", "a.b"})
-        assert verdicts == [truth is not None, bool(truth), bool(truth), not label, not label], label
+        assert verdicts == [truth is not None, *[bool(truth)] * 2, *[not label] * 2], label
 
 
 def test_an_audience_of_several_cohorts_sees_what_each_member_would(spark):
@@ -53,7 +56,9 @@ def test_an_audience_of_several_cohorts_sees_what_each_member_would(spark):
     audience = Audience(frame(spark, readers, "n INT, tokens ARRAY<STRING>").coalesce(1), rows)
     masks = audience.attach(rows, "visibility", "readers", spread="visibility")
     assert_same_rows(
-        audience.unpack(masks, spread="visibility").where(in_mask("readers")).select("n", "visibility"),
+        audience.unpack(masks, spread="visibility")
+        .where(in_mask("readers"))
+        .select("n", "visibility"),
         [(n, label) for n, held in readers for label in labels if label_truth(label, held)],
     )
 
