@@ -29,7 +29,7 @@ class VertexProgram:
         send: the message along one edge, or null for none, from the sender's ``id`` and ``value``
             and from ``link``: the edge's attributes, ``link.dst`` (the receiver) and
             ``link.forward`` (false when the edge is followed backwards).
-        merge: an aggregate that combines each vertex's ``message`` rows.
+        merge: an aggregate that combines each vertex's ``message`` rows and skips nulls.
         reads_receiver: lets ``send`` use ``receiver_value`` too, for one more join per superstep.
     """
 
@@ -69,10 +69,10 @@ def run_supersteps(
     ).withColumnsRenamed({"_from": "src", "_to": "dst"})
     needs_receiver = program.reads_receiver or direction == "both"
 
-    sent = F.when(F.expr("link IS NOT NULL"), as_column(program.send)).alias("message")
-    copies = F.expr(f"{RECEIVER} AS id"), F.expr(f"{own('value')} AS value"), sent
+    sent = F.when(F.expr("link IS NOT NULL"), as_column(program.send))
+    receiver = F.expr(f"{RECEIVER} AS id")
     gathered = (
-        F.expr("first(value, true) AS value"),
+        F.expr(f"first({own('value')}, true) AS value"),
         F.expr("count(message) > 0 AS has_mail"),
         as_column(program.merge).alias("message"),
     )
@@ -92,8 +92,9 @@ def run_supersteps(
             if direction == "both":
                 rows = rows.where("link IS NULL OR receiver_changed")
             return (
-                rows.select(*copies)
-                .groupBy("id")
+                rows.withColumn("message", sent)
+                .where("link IS NULL OR message IS NOT NULL")
+                .groupBy(receiver)
                 .agg(*gathered)
                 .withColumn("updated", updated)
                 .selectExpr("id", "NOT updated <=> value AS changed", "updated AS value")

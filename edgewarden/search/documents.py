@@ -9,6 +9,7 @@ from edgewarden.functions.properties import visible_entries
 from edgewarden.functions.sql import Sql
 from edgewarden.functions.visibility import Reader
 from edgewarden.plans.checkpoints import Checkpoint
+from edgewarden.plans.sizes import on_all_cores
 from edgewarden.sources.store import ELEMENT_KEY, KNOWN_KIND, Store
 from edgewarden.sources.versions import KeyedTable
 
@@ -50,9 +51,22 @@ def _document_columns(reader: Reader, change_id: Sql) -> list[Sql]:
     ]
 
 
-def store_documents(store: Store, reader: Reader) -> DataFrame:
-    """One document per element that ``reader`` sees; each field keeps its own visibility."""
-    return store.visible_to(reader).elements().selectExpr(*_document_columns(reader, "NULL"))
+def _documents(elements: DataFrame, reader: Reader, parallelism: int | None) -> DataFrame:
+    visible = elements.where(reader.sees())
+    if parallelism is None:
+        visible = on_all_cores(visible, *ELEMENT_KEY)
+    else:
+        check_count("parallelism", parallelism)
+        visible = visible.repartition(parallelism, *ELEMENT_KEY)
+    return visible.selectExpr(*_document_columns(reader, "NULL"))
+
+
+def store_documents(store: Store, reader: Reader, parallelism: int | None = None) -> DataFrame:
+    """One document per element that ``reader`` sees; each field keeps its own visibility.
+
+    Unless ``parallelism`` asks for a number of tasks, a large store is not shuffled.
+    """
+    return _documents(store.elements(), reader, parallelism)
 
 
 def change_documents(deciding: DataFrame, reader: Reader) -> DataFrame:
@@ -71,14 +85,10 @@ def rebuild_index(
     """Replace the whole index, and return how many vertices and edges went in.
 
     Each task numbers its documents and starts a new batch and file every ``batch_size`` of them;
-    its last, shorter batch is written like any other. Without ``parallelism`` the tasks are those
-    of the scan and nothing is shuffled.
+    its last, shorter batch is written like any other.
     """
     check_count("batch_size", batch_size)
-    documents = store_documents(store, reader)
-    if parallelism is not None:
-        check_count("parallelism", parallelism)
-        documents = documents.repartition(parallelism, *ELEMENT_KEY)
+    documents = store_documents(store, reader, parallelism)
     position = f"monotonically_increasing_id() % {2**33}"
     batch_id = F.expr(f"concat_ws('-', kind, spark_partition_id(), {position} DIV {batch_size})")
     indexed = Observation()
@@ -95,11 +105,8 @@ def reindex_elements(
     index: KeyedTable, store: Store, reader: Reader, keys: DataFrame, parallelism: int | None = None
 ) -> DataFrame:
     """Upsert the documents of the visible elements among ``keys``, and return those documents."""
-    documents = store_documents(store, reader).join(keys, ELEMENT_KEY, "left_semi")
-    if parallelism is not None:
-        check_count("parallelism", parallelism)
-        documents = documents.repartition(parallelism, *ELEMENT_KEY)
-    return index.merge(documents)
+    fetched = store.elements().join(keys, ELEMENT_KEY, "left_semi")
+    return index.merge(_documents(fetched, reader, parallelism))
 
 
 def requested_elements(requests: DataFrame) -> DataFrame:

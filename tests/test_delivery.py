@@ -18,7 +18,7 @@ from tests.support.compare import assert_same_rows, query
 
 def test_every_visible_element_arrives_once(spark, odd_dir, tmp_path):
     output = tmp_path / "with space"
-    receipts = index_push_external(spark, odd_dir, batch_size=64, output=str(output)).collect()
+    receipts = index_push_external(spark, odd_dir, batch_size=32, output=str(output)).collect()
     arrived, ids = [], set()
     for file in (output / "drop").iterdir():
         lines = [json.loads(line) for line in file.read_bytes().splitlines()]
@@ -28,7 +28,7 @@ def test_every_visible_element_arrives_once(spark, odd_dir, tmp_path):
     assert_same_rows([row[:3] for row in arrived], query(odd_dir, expected))
     assert_same_rows(receipts, [(kind, key, batch) for kind, key, _, batch in arrived])
     assert len(ids) == len(arrived)
-    assert max(Counter(row.batch_id for row in receipts).values()) == 64
+    assert max(Counter(row.batch_id for row in receipts).values()) == 32
 
 
 def test_a_delivery_resumes_after_a_failure(spark, odd_dir, tmp_path):

@@ -18,7 +18,7 @@ def bodies(documents):
 @pytest.mark.parametrize("parallelism", [None, 3])
 def test_a_rebuild_delivers_all_in_bounded_batches(spark, odd_dir, tmp_path, caplog, parallelism):
     caplog.set_level(logging.INFO, "edgewarden")
-    options = {"parallelism": parallelism, "batch_size": 50, "output": str(tmp_path)}
+    options = {"parallelism": parallelism, "batch_size": 20, "output": str(tmp_path)}
     indexing.index_sync_full(spark, odd_dir, **options)
     rows = indexing.index_sync_full(spark, odd_dir, **options).collect()
     expected = """SELECT kind, row_key, label, out_key, in_key, visibility, n_fields, content
@@ -26,7 +26,7 @@ def test_a_rebuild_delivers_all_in_bounded_batches(spark, odd_dir, tmp_path, cap
     assert_same_rows([row[:-1] for row in rows], query(odd_dir, expected))
     batches = Counter((row.batch_id, row.kind) for row in rows)
     kinds = Counter(row.kind for row in rows)
-    assert max(batches.values()) == 50 and len(batches) == len({row.batch_id for row in rows})
+    assert max(batches.values()) == 20 and len(batches) == len({row.batch_id for row in rows})
     assert caplog.messages[-1] == f"indexed {kinds['vertex']} vertices and {kinds['edge']} edges"
 
 
