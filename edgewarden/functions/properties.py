@@ -32,6 +32,18 @@ def entries(stored: Sql = "properties") -> Sql:
     return f"filter(coalesce({stored}, {NO_ENTRIES}), _entry -> _entry.name IS NOT NULL)"
 
 
+def entry_names(stored: Sql = "properties") -> Sql:
+    """The name of each entry. Unlike ``entries``, this lets the scan skip the values."""
+    return f"array_compact(coalesce({stored}.name, array()))"
+
+
+def entry_labels(stored: Sql = "properties") -> Sql:
+    """The label of each entry, null as ``''``. The scan reads only names and labels for it."""
+    label = "(_name, _label) -> if(_name IS NULL, NULL, coalesce(_label, ''))"
+    labels = f"zip_with({stored}.name, {stored}.visibility, {label})"
+    return f"array_compact(coalesce({labels}, array()))"
+
+
 def visible_entries(
     reader: Reader | RowReader, stored: Sql = "properties", names: Sequence[str] | None = None
 ) -> Sql:

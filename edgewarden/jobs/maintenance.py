@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewarden.algorithms.components import linked_components
-from edgewarden.functions.properties import entries
+from edgewarden.functions.properties import entries, entry_names
 from edgewarden.jobs.inputs import (
     JOB_USER,
     LOADER_TOKENS,
@@ -121,7 +121,7 @@ def store_apply_changes(
         "out_key",
         "in_key",
         "coalesce(visibility, '') AS visibility",
-        f"size({entries()}) AS n_entries",
+        f"size({entry_names()}) AS n_entries",
         "written_at",
     )
 

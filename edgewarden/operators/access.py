@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewarden.functions.properties import entries, mark_repeats, visible_entries
+from edgewarden.functions.properties import entry_labels, mark_repeats, visible_entries
 from edgewarden.functions.sql import let
 from edgewarden.functions.visibility import Reader, RowReader, is_public
 from edgewarden.operators.audience import Audience, in_mask
@@ -137,7 +137,7 @@ def revocation_losses(store: Store, users: DataFrame) -> DataFrame:
     # An element counts as an entry of itself with a public label.
     parts = (
         "concat(array(struct(kind AS part, '' AS own_label)), "
-        f"transform({entries()}, e -> struct('entry' AS part, e.visibility AS own_label)))"
+        f"transform({entry_labels()}, own -> struct('entry' AS part, own AS own_label)))"
     )
     uses = materialize(
         store.elements()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewarden.functions.properties import ENTRY_FIELDS, NO_ENTRIES, entries, entry
+from edgewarden.functions.properties import ENTRY_FIELDS, NO_ENTRIES, entry, entry_names
 from edgewarden.plans.checkpoints import materialize
 from edgewarden.plans.joins import salted_join
 from edgewarden.plans.sizes import broadcast_if_small, measured
@@ -93,8 +93,8 @@ def update_outcomes(before: Store, after: Store, winners: DataFrame) -> DataFram
         rows = store.elements().join(touched, ELEMENT_KEY, "left_semi")
         return rows.selectExpr(*ELEMENT_KEY, *columns)
 
-    had = of_touched(before, f"explode(array_distinct({entries()}.name)) AS name", "true AS had")
-    sizes = of_touched(after, f"size({entries()}) AS n_entries")
+    had = of_touched(before, f"explode(array_distinct({entry_names()})) AS name", "true AS had")
+    sizes = of_touched(after, f"size({entry_names()}) AS n_entries")
     sized = salted_join(winners, measured(sizes), ELEMENT_KEY, "left", spread="update_id")
     return sized.join(had, [*ELEMENT_KEY, "name"], "left").selectExpr(
         *ELEMENT_KEY,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewarden.functions.properties import entries
+from edgewarden.functions.properties import entry_labels
 from edgewarden.functions.sql import Sql
 from edgewarden.functions.visibility import is_well_formed
 from edgewarden.plans.checkpoints import Checkpoint, materialize
@@ -41,7 +41,7 @@ def find_faults(store: Store) -> DataFrame:
     """One ``(kind, row_key, fault)`` per fault of an element; sound elements have no row."""
     labels = {
         "bad_visibility": f"NOT {is_well_formed()}",
-        "bad_entry_visibility": f"exists({entries()}, e -> NOT {is_well_formed('e.visibility')})",
+        "bad_entry_visibility": f"exists({entry_labels()}, own -> NOT {is_well_formed('own')})",
     }
     ids = store.vertices.where("long_id IS NOT NULL").selectExpr("row_key", "long_id")
     shared = measured(ids.groupBy("long_id").count().where("count > 1"))

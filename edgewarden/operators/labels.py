@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewarden.functions.properties import entries, relabelled
+from edgewarden.functions.properties import entry_labels, relabelled
 from edgewarden.functions.visibility import granting_sets, is_well_formed, rename_token
 from edgewarden.sources.store import ELEMENT_KEY, Store
 
@@ -16,7 +16,7 @@ def label_normal_forms(store: Store) -> DataFrame:
     written = "array_join(sort_array(transform(sets, tokens -> array_join(tokens, '&'))), '|')"
     return (
         store.elements()
-        .selectExpr(f"explode(concat(array(visibility), {entries()}.visibility)) AS label")
+        .selectExpr(f"explode(concat(array(visibility), {entry_labels()})) AS label")
         .groupBy(F.expr("coalesce(label, '') AS visibility"))
         .agg(F.expr("count(*) AS n_uses"))
         .selectExpr("*", f"if({is_well_formed()}, {granting_sets('visibility')}, NULL) AS sets")
@@ -42,7 +42,7 @@ def with_token_renamed(store: Store, old: str, new: str) -> Store:
 
 def token_rename_effects(store: Store, old: str, new: str) -> DataFrame:
     """The elements that ``with_token_renamed`` alters, and where it alters them."""
-    altered = f"filter({entries()}, e -> {rename_token('e.visibility', old, new)} != e.visibility)"
+    altered = f"filter({entry_labels()}, own -> {rename_token('own', old, new)} != own)"
     effect = f"struct({rename_token('visibility', old, new)} AS renamed, size({altered}) AS n)"
     # Coming from a generator, the two values are computed once and not again for the filter.
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edgewarden.plans.checkpoints import materialize
 
 # Below this much input per core, a scan may have fewer row groups than there are cores.
-_ROW_GROUP_BYTES = 32 * 1024 * 1024
+ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -46,4 +46,4 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input over the cores before costly per-row work; a large one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if input_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
+    return rows.repartition(cores, *keys) if input_bytes(rows) < cores * ROW_GROUP_BYTES else rows

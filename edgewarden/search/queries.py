@@ -105,23 +105,22 @@ def _corpus_statistics(lengths: DataFrame, searches: DataFrame) -> DataFrame:
     )
     shapes = audience.attach(shapes, "shape.visibility", "readers", spread="shape")
     shapes = audience.attach(shapes, "entry_visibility", "entry_readers", spread="shape")
-    return (
-        audience.unpack(shapes, spread="shape")
-        .where(in_mask("readers"))
-        .groupBy("cohort", "lane", "shape")
-        .agg(
-            F.expr("sum(n_elements) AS n_elements"),
-            F.expr(f"sum(if({in_mask('entry_readers')}, length, 0)) AS length"),
-        )
-        .where("length > 0")
-        .groupBy("cohort", "lane")
-        .agg(
-            F.expr("sum(n_elements) AS n_documents"),
-            F.expr("sum(length) / sum(n_elements) AS mean_length"),
-        )
-        .join(audience.members, ["cohort", "lane"])
-        .drop("cohort", "lane")
+    parts = shapes.withColumn("readers", F.expr("readers & entry_readers"))
+    documents = parts.groupBy("cohort", "shape").agg(
+        F.expr("bit_or(readers) AS readers"), F.expr("sum(n_elements) AS n_elements")
+    )
+    masks = (
+        documents.selectExpr("cohort", "readers", "n_elements", "0L AS length")
+        .union(parts.selectExpr("cohort", "readers", "0L", "length"))
+        .groupBy("cohort", "readers")
+        .agg(F.expr("sum(n_elements) AS n_elements"), F.expr("sum(length) AS length"))
     )
+    return audience.totals(
+        masks,
+        spread="readers",
+        n_documents=f"if({in_mask('readers')}, n_elements, 0)",
+        n_terms=f"if({in_mask('readers')}, length, 0)",
+    ).selectExpr("tokens", "n_documents", "try_divide(n_terms, n_documents) AS mean_length")
 
 
 def rank_documents(store: Store, searches: DataFrame, limit: int = 10) -> DataFrame:

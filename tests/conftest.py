@@ -4,10 +4,9 @@ from pathlib import Path
 import pytest
 
 from edgewarden import build_session
-from edgewarden.algorithms import similarity, spreading
-from edgewarden.plans import adjacency, joins
 from edgewarden.plans.settings import scoped_settings
 from tests.support.odd_tables import odd_tables, write_tables
+from tests.support.scale import NO_BROADCASTS, tiny_thresholds
 
 
 @pytest.fixture(scope="session")
@@ -41,12 +40,6 @@ def odd_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small inputs take the paths meant for large ones: salts, hub lists, tiles, freezing."""
-    monkeypatch.setattr(adjacency, "LIST_LINKS", 4)
-    monkeypatch.setattr(joins, "TILE_ROWS", 4)
-    monkeypatch.setattr(similarity, "TILE_ROWS", 4)
-    monkeypatch.setattr(spreading, "FREEZE_ROWS", 1)
-    monkeypatch.setattr(spreading, "FREEZE_SHARE", 1)
-    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    with tiny_thresholds(), scoped_settings(spark, NO_BROADCASTS):
         yield

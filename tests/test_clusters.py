@@ -4,10 +4,11 @@ import pytest
 
 from edgewarden.algorithms.communities import maximize_modularity
 from edgewarden.algorithms.components import connected_components, strongly_connected_components
+from edgewarden.jobs.clusters import modularity_communities
 from edgewarden.jobs.inputs import open_members
 from edgewarden.plans.adjacency import Adjacency
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows, graph_of
+from tests.support.compare import assert_same_rows, graph_of, query
 
 
 def test_a_long_chain_is_one_component_after_few_supersteps(spark, monkeypatch):
@@ -38,6 +39,12 @@ def test_clusters_have_the_reported_modularity(spark, medium_dir):
     assert found.modularity > 0.68
 
 
+def test_clusters_of_odd_links_stay_within_components(spark, odd_dir):
+    component = dict(query(odd_dir, "SELECT id, component FROM member_components"))
+    rows = modularity_communities(spark, odd_dir).collect()
+    assert_same_rows([(row.id, component[row.community]) for row in rows], component.items())
+
+
 def test_cliques_joined_by_single_links_are_told_apart(spark, as_if_large):
     cliques = [(a, b) for a in range(18) for b in range(a) if a // 6 == b // 6]
     graph = graph_of(spark, [*cliques, (0, 6), (7, 12), (30, 31), (40, 40)], ids=[50])

@@ -1,4 +1,5 @@
 import logging
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,9 +7,12 @@ from pyspark.sql import functions as F
 from edgewarden import PropertyGraph, Reader, load_graph, read_store, resolve_reader
 from edgewarden.jobs import loading, sql_surface, transforms
 from edgewarden.jobs.sql import QUERIES
+from edgewarden.operators.integrity import find_faults
+from edgewarden.operators.labels import label_normal_forms
 from edgewarden.operators.loading import InvalidKeys, load_edges
 from edgewarden.operators.neighbourhoods import focus
 from edgewarden.operators.preview import preview
+from edgewarden.plans.settings import scoped_settings
 from edgewarden.sources.versions import read_published
 from tests.support.compare import assert_same_rows, frame, graph_of, plan_of, query
 
@@ -127,3 +131,10 @@ def test_structure_only_work_reads_no_properties_and_pushes_filters(spark, small
     edges = load_edges(read_store(spark, small_dir), Reader("vis1"), None, label="bought")
     scan = plan_of(edges.select("src", "dst")).split("FileScan")[1]
     assert "properties" not in scan and "EqualTo(label,bought)" in scan
+
+
+@pytest.mark.parametrize("audit", [label_normal_forms, find_faults])
+def test_label_audits_read_no_property_values(spark, small_dir, audit):
+    with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        read = re.findall("ReadSchema: (.*)", plan_of(audit(read_store(spark, small_dir))))
+    assert read and not any("value_text" in schema for schema in read)

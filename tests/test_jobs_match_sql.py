@@ -1,24 +1,59 @@
 """Every job whose result SQL can state, against that statement."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from edgewarden.jobs import all_jobs
 from edgewarden.jobs.sql import QUERIES
 from tests.support.compare import assert_same_rows, plan_of, query
+from tests.support.scale import NO_BROADCASTS, tiny_thresholds
+
+
+def run_selected_jobs(request, spark, folder, settings):
+    """A finished future of ``(rows, plan)`` for each job that a selected test asks for.
+
+    On tiny tables a job mostly waits for its planning, so several run side by side.
+    """
+    worker = threading.local()
+
+    def open_session():
+        worker.session = spark.newSession()
+        for key, value in settings.items():
+            worker.session.conf.set(key, value)
+
+    def run(job):
+        result = all_jobs()[job](worker.session, folder)
+        return result.collect(), plan_of(result)
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(4, initializer=open_session) as pool:
+        return {job: pool.submit(run, job) for job in (t.callspec.params["job"] for t in tests)}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, small_dir):
+    return run_selected_jobs(request, spark, small_dir, {})
+
 
-JOBS = all_jobs()
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    with tiny_thresholds():
+        return run_selected_jobs(request, spark, odd_dir, NO_BROADCASTS)
 
 
 @pytest.mark.parametrize("job", QUERIES)
-def test_on_the_sample_tables(spark, small_dir, job):
-    assert_same_rows(JOBS[job](spark, small_dir), query(small_dir, QUERIES[job]))
+def test_on_the_sample_tables(on_sample, small_dir, job):
+    rows, plan = on_sample[job].result()
+    assert_same_rows(rows, query(small_dir, QUERIES[job]))
+    assert not any(operator in plan for operator in ("Cartesian", "NestedLoop", "EvalPython"))
 
 
 @pytest.mark.parametrize("job", QUERIES)
-def test_on_odd_and_skewed_rows_without_broadcasts(spark, odd_dir, as_if_large, job):
+def test_on_odd_and_skewed_rows_without_broadcasts(on_odd_rows, odd_dir, job):
+    rows, plan = on_odd_rows[job].result()
     expected = query(odd_dir, QUERIES[job])
-    result = JOBS[job](spark, odd_dir)
+    assert_same_rows(rows, expected)
     assert expected, "the odd tables should give every job something to return"
-    assert_same_rows(result, expected)
-    for operator in ("Cartesian", "NestedLoop", "EvalPython", "BroadcastExchange"):
-        assert operator not in plan_of(result)
+    assert not any(operator in plan for operator in ("Cartesian", "NestedLoop", "Broadcast"))

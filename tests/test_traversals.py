@@ -71,6 +71,13 @@ def test_a_generated_graph_follows_its_laws_and_has_the_right_routes(spark, smal
         assert abs(sum(target < bound for target in drawn) / len(drawn) - bound / n) < 0.01
 
 
+def test_the_generated_graph_has_one_vertex_per_distinct_member(spark, odd_dir):
+    [(n,)] = query(odd_dir, "SELECT count(DISTINCT member_id) FROM members")
+    rows = traversals.lognormal_graph_sssp(spark, odd_dir).collect()
+    assert sorted(row.id for row in rows) == list(range(n))
+    assert_shortest_routes(rows, {(r.id, dst): 1 for r in rows for dst in ids_in(r.targets)}, 0)
+
+
 def test_the_seed_decides_the_generated_graph(spark):
     first, again, other = (lognormal_graph(spark, 40, seed).edges.collect() for seed in (1, 1, 2))
     assert first == again != other
