@@ -1,5 +1,5 @@
 -- The terms of every entry, once for each reader who sees it.
-SELECT own.reader, kind, row_key, name, terms
+SELECT own.reader, kind, row_key, name, place, terms
 FROM (
     SELECT *, [lower(t) FOR t IN regexp_extract_all(value_text, '[\p{L}\p{N}]+')] AS terms FROM entries
 ) AS e

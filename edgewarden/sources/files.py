@@ -1,9 +1,13 @@
 """Folder operations through the session's Hadoop file systems, so any URI scheme works."""
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _jvm(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
 def join_path(folder: str, *names: str) -> str:
     """``folder/name/...`` for a path or URI."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -11,7 +15,7 @@ def join_path(folder: str, *names: str) -> str:
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of ``location``."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _jvm(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -20,8 +24,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = hadoop_path(spark, folder)
     if not file_system.exists(path):
         return []
-    statuses = file_system.listStatus(path)
-    return sorted(statuses[at].getPath().getName() for at in range(len(statuses)))
+    # Printed by the JVM as {path,path,...}, any number of names costs one call from Python.
+    paths = _jvm(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    listing = _jvm(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    if listing == "{}":
+        return []
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
 def create_folder(spark: SparkSession, location: str) -> None:

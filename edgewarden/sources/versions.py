@@ -15,15 +15,16 @@ from pyspark.sql.types import StructType
 
 from edgewarden.functions.sql import Sql
 from edgewarden.plans.ranking import latest_per_key
+from edgewarden.plans.sizes import input_bytes
 from edgewarden.sources.files import create_marker, join_path, list_names
 
-FULL, DELTA = "full", "delta"
+FULL, DELTA, ROLLUP = "full", "delta", "rollup"
 UNNAMED = "job"
 _MARKERS = "_committed"
 
 
 class Version(NamedTuple):
-    """One write: the ``FULL`` content or a ``DELTA`` on top of earlier versions."""
+    """One write: the ``FULL`` content, a ``DELTA`` on top, or a ``ROLLUP`` of all deltas so far."""
 
     number: int
     kind: str
@@ -49,10 +50,15 @@ class Versions:
         return versions
 
     def current(self) -> list[Version]:
-        """The last full version and the deltas after it. Older folders are safe to expire."""
-        history = self.history()
-        start = max((at for at, version in enumerate(history) if version.kind == FULL), default=0)
-        return history[start:]
+        """The versions that make up the content now. Other folders are safe to expire."""
+        needed: list[Version] = []
+        for version in self.history():
+            if version.kind == FULL:
+                needed.clear()
+            elif version.kind == ROLLUP:
+                needed = [earlier for earlier in needed if earlier.kind == FULL]
+            needed.append(version)
+        return needed
 
     def has_applied(self, transaction: str) -> bool:
         """Whether a write was committed under this name, as when a stream replays a batch."""
@@ -125,26 +131,42 @@ class KeyedTable(_Table):
     def _live(self, changed: DataFrame) -> DataFrame:
         return changed.where("NOT _deleted").selectExpr(*self.columns)
 
-    def read(self) -> DataFrame:
-        """The current rows. Only the deltas are grouped; the full version is merely filtered."""
+    def _layers(self) -> tuple[DataFrame, list[Version]]:
+        """The rows of the full version, and the versions on top of it."""
         current = self.current()
         base = self._scan([version for version in current if version.kind == FULL], self.schema)
-        deltas = [version for version in current if version.kind == DELTA]
+        return base, [version for version in current if version.kind != FULL]
+
+    def _last_changes(self, deltas: Sequence[Version]) -> DataFrame:
+        changes = self._scan_deltas(deltas)
+        return changes if len(deltas) == 1 else latest_per_key(changes, self.key, "_version")
+
+    def read(self) -> DataFrame:
+        """The current rows. Only the deltas are grouped; the full version is merely filtered."""
+        base, deltas = self._layers()
         if not deltas:
             return base
-        changed = self._scan_deltas(deltas)
-        latest = changed if len(deltas) == 1 else latest_per_key(changed, self.key, "_version")
-        untouched = base.join(changed.selectExpr(*self.key), self.key, "left_anti")
-        return self._live(latest).unionByName(untouched)
+        untouched = base.join(self._scan_deltas(deltas), self.key, "left_anti")
+        return self._live(self._last_changes(deltas)).unionByName(untouched)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``."""
+        """The current rows whose key occurs in ``keys``, which lists each at most a few times."""
         return self.read().join(keys.selectExpr(*self.key), self.key, "left_semi")
 
-    def compact(self, min_deltas: int = 1) -> None:
-        """Fold the deltas into a new full version once there are at least ``min_deltas``."""
-        if sum(version.kind == DELTA for version in self.current()) >= min_deltas:
+    def compact(self, min_deltas: int = 2) -> None:
+        """Fold the deltas together once there are at least ``min_deltas``.
+
+        The full version is rewritten only when they have grown to a quarter of its size.
+        """
+        base, deltas = self._layers()
+        if len(deltas) < min_deltas:
+            return
+        changes = self._last_changes(deltas)
+        if 4 * input_bytes(changes) >= input_bytes(base):
             self.replace(self.read())
+        else:
+            with self.commit(ROLLUP) as version:
+                changes.write.parquet(version.folder)
 
 
 def publish(rows: DataFrame, location: str) -> DataFrame:

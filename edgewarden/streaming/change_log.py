@@ -20,6 +20,7 @@ from edgewarden.streaming.runner import start_batches
 
 
 def _first_deliveries(changes: DataFrame) -> DataFrame:
+    """Each change once. Only ids are remembered, and copies are dropped as they stream by."""
     return changes.dropDuplicates(["change_id"])
 
 

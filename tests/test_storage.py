@@ -25,7 +25,7 @@ def test_a_failed_write_leaves_the_previous_version_readable(spark, odd_dir, tmp
 
 def test_a_keyed_table_merges_and_compacts(spark, tmp_path):
     schema = "key INT, value STRING"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
+    table = KeyedTable(spark, str(tmp_path / "odd, name"), schema, ["key"])
     assert table.read().isEmpty()
     table.replace(frame(spark, [(1, "a"), (2, "b"), (3, "c")], schema))
     table.merge(frame(spark, [(2, "gone"), (3, "gone"), (4, "d")], schema), "value = 'gone'")
@@ -37,6 +37,17 @@ def test_a_keyed_table_merges_and_compacts(spark, tmp_path):
     assert len(table.current()) == 1 and table.has_applied("second")
 
 
+def test_small_deltas_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, value BIGINT", ["id"])
+    table.replace(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"))
+    for value in (1, 2, 3):
+        table.merge(spark.range(value, 5).selectExpr("id", f"{value}L AS value"), "id = 1")
+        table.compact()
+    assert [version.kind for version in table.current()] == ["full", "rollup"]
+    assert_same_rows(table.lookup(spark.range(1, 5)), [(2, 2), (3, 3), (4, 3)])
+    assert table.read().count() == 49_999
+
+
 def test_an_export_is_lossless_replaces_the_last_one_and_fails_on_damage(spark, odd_dir, tmp_path):
     store = read_store(spark, odd_dir)
     export_store(store.transform(lambda table: table.limit(3)), str(tmp_path))
