@@ -20,7 +20,7 @@ TILE_ROWS = 256
 
 
 def _hot_keys(rows: DataFrame, key_hash: Sql) -> dict[int, int]:
-    """For each key with over half a partition's share of the rows, the pieces to cut it into."""
+    """For each key that would fill over a quarter of a partition, the pieces to cut it into."""
     partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     fraction = min(1.0, max(PROFILE_BYTES / max(input_bytes(rows), 1), PROFILE_SHARE))
     profile = Observation()
@@ -35,7 +35,7 @@ def _hot_keys(rows: DataFrame, key_hash: Sql) -> dict[int, int]:
     )
     is_complete = len(busiest) < MAX_HOT_KEYS
     total = sum(count for _, count in busiest) if is_complete else profile.get["total"]
-    piece_rows = max(total / (2 * partitions), 2)
+    piece_rows = max(total / (4 * partitions), 2)
     return {key: math.ceil(count / piece_rows) for key, count in busiest if count > piece_rows}
 
 

@@ -16,14 +16,10 @@ from edgewarden.sources.files import join_path
 from edgewarden.sources.store import ELEMENT_KEY, Store
 from edgewarden.sources.tables import SCHEMAS
 from edgewarden.sources.versions import AppendTable, KeyedTable
+from edgewarden.streaming.duplicates import first_of_each
 from edgewarden.streaming.runner import start_batches
 
 
-def _first_deliveries(changes: DataFrame) -> DataFrame:
-    """Each change once. Only ids are remembered, and copies are dropped as they stream by."""
-    return changes.dropDuplicates(["change_id"])
-
-
 def _later_than(hours: int) -> Sql:
     return f"logged_at > changed_at + INTERVAL {int(hours)} HOURS"
 
@@ -40,7 +36,7 @@ class ChangeIntake:
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume taking in the stream ``changes``."""
-        judged = _first_deliveries(changes).selectExpr(
+        judged = first_of_each(changes, "change_id").selectExpr(
             "*", f"{CHANGE_STATUS} AS status", f"{self._is_late} AS is_late"
         )
 
@@ -77,10 +73,10 @@ class HourlyTraffic:
         )
         # Streams cannot count distinct values, so an element's first change of the hour is an event
         # of its own. State stays one small row per key, however busy an hour is.
-        newcomers = timed.where("tally != 'late'").dropDuplicates(["window_start", *ELEMENT_KEY])
+        newcomers = first_of_each(timed.where("tally != 'late'"), "window_start", *ELEMENT_KEY)
         tallies = dict(n_puts="put", n_deletes="delete", n_elements="element", n_late="late")
         hourly = (
-            _first_deliveries(timed)
+            first_of_each(timed, "change_id")
             .union(newcomers.withColumn("tally", F.lit("element")))
             .groupBy("window_start", "kind")
             .agg(*(F.expr(f"count_if(tally = '{t}') AS {name}") for name, t in tallies.items()))
@@ -133,7 +129,7 @@ class EdgeEnrichment:
             f"kind = 'edge' AND op = 'put' AND {WELL_FORMED} AND {self._reader.sees()}"
         ).selectExpr("change_id", "row_key", "label", "out_key", "in_key")
         writers = {self.triplets: self._enrich}
-        return start_batches(_first_deliveries(puts), writers, self._checkpoint, interval)
+        return start_batches(first_of_each(puts, "change_id"), writers, self._checkpoint, interval)
 
 
 class SearchAlerts:
@@ -152,7 +148,7 @@ class SearchAlerts:
         """Start or resume watching the stream ``changes``."""
         key = ["change_id", *ELEMENT_KEY, "changed_at"]
         puts = changes.where(f"op = 'put' AND {WELL_FORMED}")
-        puts = _first_deliveries(puts.selectExpr(*key, "visibility", "properties"))
+        puts = first_of_each(puts.selectExpr(*key, "visibility", "properties"), "change_id")
 
         def alert(batch: DataFrame, transaction: str) -> None:
             matches = match_all_terms(term_occurrences(batch, key), self._searches, key)

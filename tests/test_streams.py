@@ -5,10 +5,11 @@ from pyspark.errors import StreamingQueryException
 
 from edgewarden.jobs import all_jobs
 from edgewarden.jobs.sql import QUERIES
+from edgewarden.operators.changes import WELL_FORMED
 from edgewarden.sources import versions
-from edgewarden.sources.tables import stream_table
+from edgewarden.sources.tables import read_table, stream_table
 from edgewarden.streaming import runner
-from edgewarden.streaming.change_log import HourlyTraffic
+from edgewarden.streaming.change_log import ChangeIntake, HourlyTraffic
 from tests.support.compare import assert_same_rows, query
 from tests.support.odd_tables import odd_tables, write_rows, write_tables
 
@@ -42,6 +43,19 @@ def test_a_stream_survives_a_stop_in_the_middle_of_a_batch(spark, tmp_path, monk
     catch_up_and_compare()
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_is_shuffled(spark, tmp_path):
+    rows = odd_tables()["store_changes"]
+    folder = write_tables(tmp_path, {"store_changes": rows + rows[:1] * 30_000})
+    intake = ChangeIntake(spark, str(tmp_path / "output"))
+    finished = intake.start(stream_table(spark, folder, "store_changes"))
+    finished.awaitTermination()
+    [state] = finished.lastProgress.stateOperators
+    assert state.numRowsTotal == len({row["change_id"] for row in rows})
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    whole = read_table(spark, folder, "store_changes").where(WELL_FORMED).distinct()
+    assert_same_rows(intake.accepted.read().drop("status", "is_late"), whole)
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     rows, folder = odd_tables()["store_changes"], tmp_path / "store_changes.parquet"
     write_rows(folder / "1.parquet", "store_changes", rows[:70])
