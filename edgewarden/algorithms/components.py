@@ -5,7 +5,6 @@ Both spread the least of hashed ids rather than of the ids themselves. On a sing
 shrink by a constant factor per pass however its ids are arranged.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -84,6 +83,17 @@ def _both_ways_between_inner(links: DataFrame) -> DataFrame:
     )
 
 
+def _least_labels_both_ways(links: Checkpoint, seed: int) -> DataFrame:
+    """``(id, upstream, downstream)``: the least label that reaches a vertex and that it reaches."""
+    offers = {
+        "upstream": "if(link.forward, upstream, NULL)",
+        "downstream": "if(link.forward, NULL, downstream)",
+    }
+    with adjacency_of(links) as adjacency:
+        own_labels = (f"xxhash64({seed}, id) AS {name}" for name in offers)
+        return spread_minimum(adjacency, adjacency.senders().selectExpr("id", *own_labels), offers)
+
+
 def strongly_connected_components(graph: PropertyGraph) -> DataFrame:
     """``(id, component, component_size)`` for the groups in which all reach each other.
 
@@ -91,27 +101,18 @@ def strongly_connected_components(graph: PropertyGraph) -> DataFrame:
     reaches. Where the two agree, the vertex is in that label's component. A link between vertices
     that differ in either label lies on no cycle, so it is dropped before the next pass.
     """
-    offers = {
-        "upstream": "if(link.forward, upstream, NULL)",
-        "downstream": "if(link.forward, NULL, downstream)",
-    }
-    found = [graph.vertices.selectExpr("id", "struct(0 AS pass, 0L AS upstream) AS label").limit(0)]
+    found = graph.vertices.selectExpr("id", "struct(0 AS pass, 0L AS upstream) AS label").limit(0)
     remaining = Checkpoint(directed_links(graph.edges))
     for number in count():
-        links = Checkpoint(_both_ways_between_inner(remaining.rows))
-        remaining.discard()
-        if not links.count:
-            break
-        with adjacency_of(links) as adjacency:
-            label = f"xxhash64({number}, id)"
-            seeds = adjacency.senders().selectExpr("id", *(f"{label} AS {n}" for n in offers))
-            labels = spread_minimum(adjacency, seeds, offers)
-        settled = labels.where("upstream = downstream")
-        found.append(settled.selectExpr("id", f"struct({number} AS pass, upstream) AS label"))
-        remaining = Checkpoint(
-            attach_ends(links.rows.where("forward"), labels.where("upstream != downstream"))
-            .where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
-            .selectExpr("src", "dst")
-        )
-        links.discard()
-    return _with_singletons(graph, name_groups(reduce(DataFrame.union, found)))
+        with remaining, Checkpoint(_both_ways_between_inner(remaining.rows)) as links:
+            if not links.count:
+                break
+            labels = _least_labels_both_ways(links, seed=number)
+            settled = labels.where("upstream = downstream")
+            found = found.union(settled.selectExpr("id", f"struct({number} AS pass, upstream)"))
+            remaining = Checkpoint(
+                attach_ends(links.rows.where("forward"), labels.where("upstream != downstream"))
+                .where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
+                .selectExpr("src", "dst")
+            )
+    return _with_singletons(graph, name_groups(found))

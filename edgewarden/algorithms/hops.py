@@ -1,4 +1,4 @@
-"""Breadth-first searches: hop counts to landmarks, reach per reader and transitive closure.
+"""Breadth-first searches, and hop counts to landmarks.
 
 Up to 64 searches share each message, one bit of ``lanes`` per search, following Then et al.,
 "The More the Merrier: Efficient Multi-Source Graph Traversal" (VLDB 2014).
@@ -13,15 +13,10 @@ from pyspark.sql import functions as F
 
 from edgewarden.algorithms.simple_graphs import directed_links
 from edgewarden.algorithms.spreading import spread_minimum
-from edgewarden.functions.sql import Sql, quote
-from edgewarden.functions.visibility import is_public
+from edgewarden.functions.sql import Sql
 from edgewarden.graph import PropertyGraph
-from edgewarden.operators.audience import Audience, in_mask
 from edgewarden.plans.adjacency import RECEIVER, adjacency_of, own, received
-from edgewarden.plans.checkpoints import materialize
 from edgewarden.plans.iteration import converge
-from edgewarden.plans.joins import attach_ends, salted_join
-from edgewarden.sources.store import Store
 
 _ARRIVALS_SO_FAR = (
     "if(fresh = 0, arrivals, "
@@ -29,11 +24,12 @@ _ARRIVALS_SO_FAR = (
 )
 
 
-def _search_lanes(edges: DataFrame, seeds: DataFrame, passable: Sql = "-1L") -> DataFrame:
+def search_lanes(edges: DataFrame, seeds: DataFrame, passable: Sql = "-1L") -> DataFrame:
     """``(id, hops, lanes)``: the searches that first reach a vertex after ``hops`` edges.
 
     ``seeds`` is ``(id, lanes)``; ``passable`` masks the searches that may use a ``link``. A vertex
-    keeps its ``arrivals`` in its own row, and there are at most 64 of them.
+    has ``seen`` some searches and passes on the ``fresh`` ones. It keeps its ``arrivals`` in its
+    own row, and there are at most 64 of them.
     """
     receiver = F.expr(f"{RECEIVER} AS id")
     merged = (
@@ -72,7 +68,7 @@ def hops_to_landmarks(graph: PropertyGraph, landmarks: Sequence[int]) -> DataFra
         lane = f"shiftleft(1L, int(array_position(array({ids}), id)) - 1) AS lanes"
         seeds = graph.vertices.where(f"id IN ({ids})").selectExpr("id", lane)
         reached = f"filter(array({ids}), (landmark, at) -> getbit(lanes, at) = 1)"
-        arrivals = _search_lanes(backwards, seeds)
+        arrivals = search_lanes(backwards, seeds)
         return arrivals.selectExpr("id", f"explode({reached}) AS landmark", "hops")
 
     groups = list(batched(sorted(set(landmarks)), 64)) or [()]
@@ -87,74 +83,3 @@ def with_landmark_maps(graph: PropertyGraph, landmarks: Sequence[int]) -> Proper
         .agg(F.expr("map_from_entries(sort_array(collect_list((landmark, hops)))) AS landmarks"))
     )
     return graph.join_vertices(maps).map_vertices(landmarks="coalesce(landmarks, map())")
-
-
-def busiest_public_vertex(store: Store) -> str | None:
-    """The row key of the public vertex that most edges leave, ties to the smallest."""
-    leaving = store.edges.groupBy(F.expr("out_key AS row_key")).count()
-    public = store.vertices.where(is_public()).selectExpr("row_key")
-    busiest = public.join(leaving, "row_key", "left").orderBy(F.desc("count"), "row_key").first()
-    return busiest.row_key if busiest else None
-
-
-def reach_by_user(store: Store, users: DataFrame, start: str | None) -> DataFrame:
-    """``(user_name, hops, n_vertices)``: how far each user gets from the vertex keyed ``start``.
-
-    All users walk at once. An edge is open to those who see both it and the vertex it enters.
-    """
-    audience = Audience(users, store.elements())
-    # Numbers instead of row keys keep the messages short, and keep the cohorts' walks apart.
-    vertices = materialize(
-        audience.attach(store.vertices, "visibility", "lanes", spread="row_key").selectExpr(
-            "struct(cohort, row_key) AS vertex", "monotonically_increasing_id() AS id", "lanes"
-        )
-    )
-    edges = audience.attach(store.edges, "visibility", "readers", spread="row_key").selectExpr(
-        "struct(cohort, out_key AS row_key) AS src",
-        "struct(cohort, in_key AS row_key) AS dst",
-        "row_key",
-        "readers",
-    )
-    open_edges = (
-        attach_ends(edges, vertices, key="vertex")
-        .groupBy(F.expr("src_id AS src"), F.expr("dst_id AS dst"))
-        .agg(F.expr("bit_or(readers & dst_lanes) AS readers"))
-        .where("readers != 0")
-    )
-    seeds = vertices.where(f"vertex.row_key = {quote(start)}")
-    masks = (
-        _search_lanes(open_edges, seeds, "link.readers")
-        .join(vertices.selectExpr("id", "vertex.cohort"), "id")
-        .groupBy("cohort", "hops", "lanes")
-    )
-    return (
-        audience.unpack(masks.count(), spread="hops, lanes")
-        .where(in_mask("lanes"))
-        .groupBy("user_name", "hops")
-        .agg(F.expr("sum(count) AS n_vertices"))
-    )
-
-
-def ancestors(edges: DataFrame) -> DataFrame:
-    """``(id, ancestor, depth, is_top)`` for everything reachable over one or more ``edges``.
-
-    With all pairs up to some ``span`` known, those exactly that far apart are extended by every
-    known pair. The span doubles each time, so depth costs only its logarithm in joins.
-    """
-    parents = materialize(edges.selectExpr("src AS id", "dst AS ancestor").distinct())
-
-    def double(known: DataFrame) -> DataFrame:
-        farthest = known.where("depth = span").selectExpr("id", "ancestor AS via")
-        onward = known.selectExpr("id AS via", "ancestor", "depth + span AS depth", "span")
-        return (
-            known.unionByName(salted_join(farthest, onward, "via", spread="id").drop("via"))
-            .groupBy("id", "ancestor")
-            .agg(F.expr("min(depth) AS depth"), F.expr("2 * max(span) AS span"))
-        )
-
-    first = parents.selectExpr("*", "1 AS depth", "1 AS span")
-    closure = converge(first, double, active="depth = span", steps_per_checkpoint=1)
-    children = parents.selectExpr("id AS ancestor", "true AS has_parent").distinct()
-    return salted_join(closure, children, "ancestor", "left", spread="id").selectExpr(
-        "id", "ancestor", "depth", "has_parent IS NULL AS is_top"
-    )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewarden.algorithms.hops import busiest_public_vertex, reach_by_user
+from edgewarden.algorithms.authorized_walks import busiest_public_vertex, reach_by_user
 from edgewarden.functions.visibility import Reader
 from edgewarden.jobs.inputs import LOADER_TOKENS, MAIN_GRAPH, output_location
 from edgewarden.operators import access, labels

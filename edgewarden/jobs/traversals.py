@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewarden.algorithms import hops, paths
+from edgewarden.algorithms.hierarchy import ancestors
 from edgewarden.functions.sql import quote
 from edgewarden.graph import PropertyGraph
 from edgewarden.jobs.inputs import JOB_USER, MAIN_GRAPH, open_members, open_store
@@ -128,4 +129,4 @@ def org_ancestors(
     spark: SparkSession, data_dir: str, *, graph: str = MAIN_GRAPH, user: str = JOB_USER
 ) -> DataFrame:
     """List all ancestors of each organisation, allowing for several parents and for cycles."""
-    return hops.ancestors(load_edges(*open_store(spark, data_dir, graph, user), label="unit_of"))
+    return ancestors(load_edges(*open_store(spark, data_dir, graph, user), label="unit_of"))

@@ -18,43 +18,57 @@ PROFILE_BYTES, PROFILE_SHARE = 256 * 1024 * 1024, 0.0001
 # A group that is joined with itself is cut into tiles of about this many rows.
 TILE_ROWS = 256
 
+_SALT, _OTHER_SALT = "_salt", "_other_salt"
 
-def _hot_keys(rows: DataFrame, key_hash: Sql) -> dict[int, int]:
-    """For each key that would fill over a quarter of a partition, the pieces to cut it into."""
-    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    fraction = min(1.0, max(PROFILE_BYTES / max(input_bytes(rows), 1), PROFILE_SHARE))
-    profile = Observation()
-    busiest = (
-        rows.selectExpr(f"{key_hash} AS key")
-        .sample(fraction, seed=0)
-        .groupBy("key")
-        .count()
-        .observe(profile, F.expr("sum(count) AS total"))
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    is_complete = len(busiest) < MAX_HOT_KEYS
-    total = sum(count for _, count in busiest) if is_complete else profile.get["total"]
-    piece_rows = max(total / (4 * partitions), 2)
-    return {key: math.ceil(count / piece_rows) for key, count in busiest if count > piece_rows}
-
-
-def _salt(
-    dealt: DataFrame,
-    repeated: DataFrame,
-    hot: dict[int, int],
-    key_hash: Sql,
-    spread: Sql,
-    salt: str,
-) -> tuple[DataFrame, DataFrame]:
-    """Give a ``dealt`` row one piece of its key as ``salt``, and a ``repeated`` row every piece."""
-    is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
-    table = f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})"
-    pieces = f"if({is_hot}, {table}[{key_hash}], 1)"
-    return (
-        dealt.selectExpr("*", f"pmod(hash({spread}), {pieces}) AS {salt}"),
-        repeated.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS {salt}"),
-    )
+
+class _HotKeys:
+    """The keys that would fill over a quarter of a partition, and the pieces to cut each into.
+
+    ``keys`` has the columns of a join key and nothing else. If it lists the keys of ``n_joins``
+    joins of the same rows, one pass serves them all.
+    """
+
+    def __init__(self, keys: DataFrame, n_joins: int = 1):
+        self._types = [data_type for _, data_type in keys.dtypes]
+        fraction = min(1.0, max(PROFILE_BYTES / max(input_bytes(keys), 1), PROFILE_SHARE))
+        sampled = Observation()
+        busiest = (
+            keys.sample(fraction, seed=0)
+            .groupBy(F.expr(self._hash(keys.columns)))
+            .count()
+            .observe(sampled, F.expr("sum(count) AS total"))
+            .orderBy(F.desc("count"))
+            .take(MAX_HOT_KEYS)
+        )
+        is_complete = len(busiest) < MAX_HOT_KEYS
+        total = sum(count for _, count in busiest) if is_complete else sampled.get["total"]
+        partitions = int(keys.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        piece_rows = max(total / n_joins / (4 * partitions), 2)
+        self.pieces = {key: math.ceil(n / piece_rows) for key, n in busiest if n > piece_rows}
+
+    def _hash(self, columns: Sequence[str]) -> Sql:
+        typed = (f"CAST({column} AS {kind})" for column, kind in zip(columns, self._types))
+        return f"xxhash64({', '.join(typed)})"
+
+    def salt(
+        self, dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], spread: Sql, name: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add the column ``name``: one piece of its key per ``dealt`` row, all per ``repeated``."""
+        if not self.pieces:
+            return dealt, repeated
+        key = self._hash(keys)
+        is_hot = f"{key} IN ({', '.join(f'{hot}L' for hot in self.pieces)})"
+        table = f"map({', '.join(f'{hot}L, {n}' for hot, n in self.pieces.items())})"
+        pieces = f"if({is_hot}, {table}[{key}], 1)"
+        return (
+            dealt.selectExpr("*", f"pmod(hash({spread}), {pieces}) AS {name}"),
+            repeated.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS {name}"),
+        )
+
+
+def _join_on_salts(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    salts = [salt for salt in (_SALT, _OTHER_SALT) if salt in rows.columns]
+    return rows.join(other, [*keys, *salts], how).drop(*salts)
 
 
 def salted_join(
@@ -85,18 +99,12 @@ def salted_join(
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), keys, how)
 
-    types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
-    hot = _hot_keys(rows if profile is None else profile, key_hash)
-    other_hot = _hot_keys(other, key_hash) if other_spread else {}
-    salts = []
-    if hot:
-        salts.append("_salt")
-        rows, other = _salt(rows, other, hot, key_hash, spread, salts[-1])
-    if other_hot:
-        salts.append("_other_salt")
-        other, rows = _salt(other, rows, other_hot, key_hash, other_spread, salts[-1])
-    return rows.join(other, keys + salts, how).drop(*salts)
+    hot = _HotKeys((rows if profile is None else profile).selectExpr(*keys))
+    other_hot = _HotKeys(other.selectExpr(*keys)) if other_spread else None
+    rows, other = hot.salt(rows, other, keys, spread, _SALT)
+    if other_hot is not None:
+        other, rows = other_hot.salt(other, rows, keys, other_spread, _OTHER_SALT)
+    return _join_on_salts(rows, other, keys, how)
 
 
 def attach_ends(
@@ -109,17 +117,22 @@ def attach_ends(
 ) -> DataFrame:
     """Give each edge the columns of its two vertices, as ``src_<column>`` and ``dst_<column>``.
 
-    ``ends`` are the edge columns that hold the ``key`` of a vertex. Hubs are salted at either end;
-    where edges have a ``row_key``, so are bundles of parallel edges.
+    ``ends`` are the edge columns that hold the ``key`` of a vertex. Both joins work like
+    ``salted_join``; where edges have a ``row_key``, even a bundle of parallel edges is spread.
     """
     spread = "row_key" if "row_key" in edges.columns else ", ".join(ends)
     attributes = [column for column in vertices.columns if column != key]
-    joined = edges
+    hubs = None
+    if not fits_broadcast(vertices):
+        hubs = _HotKeys(edges.selectExpr(f"explode(array({', '.join(ends)}))"), n_joins=2)
     for prefix, end in zip(("src", "dst"), ends):
         renamed = (f"`{column}` AS `{prefix}_{column}`" for column in attributes)
         side = vertices.selectExpr(f"{key} AS {end}", *renamed)
-        joined = salted_join(joined, side, end, how, spread=spread, profile=edges)
-    return joined
+        if hubs is None:
+            edges = edges.join(F.broadcast(side), end, how)
+        else:
+            edges = _join_on_salts(*hubs.salt(edges, side, [end], spread, _SALT), [end], how)
+    return edges
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str, *, size: str, spread: Sql) -> DataFrame:
