@@ -136,6 +136,7 @@ class RowReader:
             WHEN {is_public(label)} THEN true
             WHEN {label} RLIKE {quote(_ONE_TOKEN)}
                 THEN array_contains({self.tokens}, {label}) IS TRUE
+            WHEN {_is_shallow(label)} THEN {_satisfies_shallow(marked, ["#"])}
             ELSE {_collapse(label, marked)} <=> '#' END"""
 
 

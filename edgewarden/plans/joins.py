@@ -144,4 +144,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, *, size: str, spread:
     tiles = f"CAST(ceil({size} / {TILE_ROWS}) AS INT)"
     repeated = left.selectExpr("*", f"explode(sequence(0, {tiles} - 1)) AS _tile").drop(size)
     tiled = right.selectExpr("*", f"pmod(hash({spread}), {tiles}) AS _tile").drop(size)
+    # Left to itself, Spark would merge partitions by their input size, though the output is larger.
+    partitions = int(left.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    repeated, tiled = (side.repartition(partitions, on, "_tile") for side in (repeated, tiled))
     return repeated.join(tiled, [on, "_tile"]).drop("_tile")
