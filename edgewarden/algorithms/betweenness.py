@@ -5,9 +5,12 @@ instead of passing through it and touches only a small part of the graph (Borass
 "KADABRA is an Adaptive Algorithm for Betweenness via Random Approximation", 2016). All shortest
 paths of a pair count, each with its share (Riondato and Upfal, "ABRA", 2016).
 
-Here an ``id`` is a vertex on one side of a search: the struct ``(vertex, forward)``.
+Here an ``id`` is a vertex on one side of a search: the struct ``(vertex, forward)``. A *visit*
+tells that a ``pair`` has reached an id in ``hops`` over some shortest ``paths``, and how many
+of its links are still ``to_follow``.
 """
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,8 +25,10 @@ from edgewarden.plans.joins import salted_join
 
 # No more pairs than this are drawn, which bounds the broadcast of one short row per pair.
 MAX_PAIRS = 1_000_000
-# A side that has no more links to follow than this grows whatever the other side costs.
-CHEAP_LINKS = 32
+# The pairs still searching share this many links per step for growing their costlier side too.
+SPARE_LINKS = 100_000
+
+_IS_SOURCE = "hops = 0 AND id.forward"
 
 
 def _two_sided_links(edges: DataFrame) -> tuple[Checkpoint, Checkpoint]:
@@ -85,32 +90,36 @@ def _assess(visits: DataFrame) -> DataFrame:
     )
 
 
-def _search_until_met(adjacency: Adjacency, visits: DataFrame) -> tuple[DataFrame, int]:
-    """The visits of the pairs with a vertex between them, and the number of those pairs."""
-    cheaper = f"if(id.forward, ahead, behind) <= greatest(least(ahead, behind), {CHEAP_LINKS})"
-    grows = f"distance IS NULL AND to_follow > 0 AND {cheaper}"
+def _grow(adjacency: Adjacency, visits: DataFrame, n_searching: int) -> DataFrame:
+    """Take each search one hop further, or mark its visits with ``distance`` and ``cut``."""
+    affordable = f"greatest(least(ahead, behind), {SPARE_LINKS // max(n_searching, 1)})"
+    grows = f"distance IS NULL AND to_follow > 0 AND if(id.forward, ahead, behind) <= {affordable}"
     to_follow = f"if(link IS NULL, if({grows}, 0, to_follow), coalesce(link.degree, 0))"
-    arrival = "pair", F.expr(f"{RECEIVER} AS id")
-    merged = (
-        F.expr("min(hops + int(link IS NOT NULL)) AS hops"),
-        F.expr(f"coalesce(max({own('paths')}), sum(paths)) AS paths"),
-        F.expr(f"min({to_follow}) AS to_follow"),
-        F.expr("max(distance) AS distance"),
-        F.expr("max(if(id.forward, cut, distance - cut)) AS cut"),
-    )
-    met, n_met = [], 0
-    while True:
-        assessed = visits.join(F.broadcast(_assess(visits)), "pair")
-        grown = Checkpoint(
-            adjacency.scatter(assessed, grows).groupBy(*arrival).agg(*merged),
-            searching="count_if(distance IS NULL)",
-            met="count_if(distance > 1 AND hops = 0 AND id.forward)",
+    return (
+        adjacency.scatter(visits.join(F.broadcast(_assess(visits)), "pair"), grows)
+        .groupBy("pair", F.expr(f"{RECEIVER} AS id"))
+        .agg(
+            F.expr("min(hops + int(link IS NOT NULL)) AS hops"),
+            F.expr(f"coalesce(max({own('paths')}), sum(paths)) AS paths"),
+            F.expr(f"min({to_follow}) AS to_follow"),
+            F.expr("max(distance) AS distance"),
+            F.expr("max(if(id.forward, cut, distance - cut)) AS cut"),
         )
-        met.append(grown.rows.where("distance > 1 AND hops <= cut"))
-        n_met += grown.metrics["met"]
-        if not grown.metrics["searching"]:
-            return materialize(reduce(DataFrame.union, met)), n_met
-        visits = grown.rows.where("distance IS NULL").drop("distance", "cut")
+    )
+
+
+def _search_until_met(adjacency: Adjacency, ends: Checkpoint) -> Checkpoint:
+    """The visits, up to the cut, of the ``n_pairs`` pairs that have a vertex between them."""
+    visits, n_searching, met = ends.rows, ends.count // 2, []
+    with ExitStack() as cleanup:
+        while n_searching or not met:
+            searching = f"count_if(distance IS NULL AND {_IS_SOURCE})"
+            grown = Checkpoint(_grow(adjacency, visits, n_searching), searching=searching)
+            cleanup.enter_context(grown)
+            met.append(grown.rows.where("distance > 1 AND hops <= cut"))
+            visits = grown.rows.where("distance IS NULL").drop("distance", "cut")
+            n_searching = grown.metrics["searching"]
+        return Checkpoint(reduce(DataFrame.union, met), n_pairs=f"count_if({_IS_SOURCE})")
 
 
 def _meeting_shares(visits: DataFrame) -> DataFrame:
@@ -175,14 +184,17 @@ def betweenness(graph: PropertyGraph, n_pairs: int = 1600, seed: int = 0) -> Dat
     vertices = Checkpoint(graph.vertices.selectExpr("id"))
     links, degrees = _two_sided_links(graph.edges)
     possible, wanted = degrees.metrics["n_pairs"], n_pairs
-    with links, adjacency_of(links, load=8) as adjacency:
+    with links:
         while True:
             ends = Checkpoint(_draw_pairs(degrees, wanted, seed))
-            visits, n_met = _search_until_met(adjacency, ends.rows)
-            if n_met >= n_pairs / 4 or wanted >= min(possible, MAX_PAIRS):
-                break
-            wanted = min(wanted * n_pairs // max(n_met, 1), MAX_PAIRS)
-        shares = _path_shares(adjacency, visits)
+            load = 1 + (SPARE_LINKS + 10 * ends.count) / max(links.count, 1)
+            with ends, adjacency_of(links, load) as adjacency:
+                with _search_until_met(adjacency, ends) as visits:
+                    n_met = visits.metrics["n_pairs"]
+                    if n_met >= n_pairs / 4 or wanted >= min(possible, MAX_PAIRS):
+                        shares = _path_shares(adjacency, visits.rows)
+                        break
+            wanted = min(wanted * max(n_pairs // max(n_met, 1), 4), MAX_PAIRS)
     scale = possible / max(ends.count / 2, 1) / max(vertices.count * (vertices.count - 1), 1)
     return vertices.rows.join(shares, "id", "left").selectExpr(
         "id", f"coalesce(share, 0D) * {scale}D AS betweenness"

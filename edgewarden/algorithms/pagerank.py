@@ -1,29 +1,38 @@
 """PageRank, global and personalised. Parallel edges and loops each count."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewarden.graph import PropertyGraph
-from edgewarden.plans.adjacency import RECEIVER, adjacency_of, own
+from edgewarden.plans.adjacency import RECEIVER, Adjacency, adjacency_of, own
 from edgewarden.plans.checkpoints import Checkpoint
 from edgewarden.plans.iteration import converge, repeat
 
+# A change that reverses the one before is sent only in part. Rank would otherwise swing back and
+# forth in short cycles long after the rest of the graph has settled.
+REVERSAL_SHARE = 0.75
+
 
 def _check_reset(reset: float) -> None:
     if not 0 < reset <= 1:
         raise ValueError(f"the reset probability lies above 0 and at most at 1, not {reset}")
 
 
-def _prepare(graph: PropertyGraph) -> tuple[Checkpoint, Checkpoint]:
-    """The edges as ``(src, dst, copies)`` and the vertices as ``(id, out_degree)``."""
-    edges = Checkpoint(graph.group_edges(copies="count(*)").edges)
-    degrees = (
-        graph.vertices.selectExpr("id", "0L AS copies")
-        .union(edges.rows.selectExpr("stack(2, src, copies, dst, 0L)"))
-        .groupBy("id")
-        .agg(F.expr("sum(copies) AS out_degree"))
-    )
-    return edges, Checkpoint(degrees)
+@contextmanager
+def _laid_out(graph: PropertyGraph) -> Iterator[tuple[Adjacency, DataFrame]]:
+    """The links, each with its number of parallel ``copies``, and ``(id, out_degree)`` rows."""
+    with Checkpoint(graph.group_edges(copies="count(*)").edges) as edges:
+        vertices = Checkpoint(
+            graph.vertices.selectExpr("id", "0L AS copies")
+            .union(edges.rows.selectExpr("stack(2, src, copies, dst, 0L)"))
+            .groupBy("id")
+            .agg(F.expr("sum(copies) AS out_degree"))
+        )
+        with adjacency_of(edges, load=1 + vertices.count / max(edges.count, 1)) as adjacency:
+            yield adjacency, vertices.rows
 
 
 def pagerank(
@@ -39,27 +48,30 @@ def pagerank(
     _check_reset(reset)
     if not tolerance > 0:
         raise ValueError(f"the tolerance must be positive, not {tolerance}")
-    # ``told`` is the rank that a vertex's targets know of. The first thing it tells them is 1,
-    # which is far closer to the result than the ``reset`` it starts with.
-    unsettled = f"out_degree > 0 AND (told = 0 OR abs(rank - told) > {float(tolerance)}D * rank)"
-    news = "if(told = 0, 1D, rank)"
-    share = f"{1.0 - reset}D * ({news} - told) * link.copies / out_degree"
+    # ``told`` is the rank that a vertex's targets know of, and ``news`` what it sends them next.
+    share = f"{1.0 - reset}D * news * link.copies / out_degree"
     receiver = F.expr(f"{RECEIVER} AS id")
     merged = (
         F.expr(f"max({own('out_degree')}) AS out_degree"),
         F.expr(f"sum(if(link IS NULL, rank, {share})) AS rank"),
-        F.expr(f"max({own(f'if({unsettled}, {news}, told)')}) AS told"),
+        F.expr(f"max({own('told + news')}) AS told"),
+        F.expr(f"max({own('news')}) AS last_news"),
     )
-    edges, vertices = _prepare(graph)
-    with edges, adjacency_of(edges, load=1 + vertices.count / max(edges.count, 1)) as adjacency:
-        ranks = converge(
-            vertices.rows.selectExpr("*", f"{float(reset)}D AS rank", "0D AS told"),
-            lambda state: adjacency.scatter(state, unsettled).groupBy(receiver).agg(*merged),
-            active=unsettled,
-            max_steps=max_steps,
-            steps_per_checkpoint=8,
+    news = f"""CASE
+        WHEN out_degree = 0 OR abs(rank - told) <= {float(tolerance)}D * rank THEN 0D
+        WHEN (rank - told) * last_news < 0 THEN (rank - told) * {REVERSAL_SHARE}D
+        ELSE rank - told END AS news"""
+    with _laid_out(graph) as (adjacency, vertices):
+
+        def spread(state: DataFrame) -> DataFrame:
+            heard = adjacency.scatter(state, "news != 0").groupBy(receiver).agg(*merged)
+            return heard.selectExpr("id", "out_degree", "rank", "told", news)
+
+        # Announcing a rank of 1 starts far closer to the result than announcing ``reset`` would.
+        start = vertices.selectExpr(
+            "*", f"{float(reset)}D AS rank", "0D AS told", "double(out_degree > 0) AS news"
         )
-    vertices.discard()
+        ranks = converge(start, spread, "news != 0", max_steps, steps_per_checkpoint=8)
     mean = ranks.selectExpr("avg(rank)").scalar()
     return ranks.select("id", (F.col("rank") / mean).alias("rank"))
 
@@ -82,12 +94,11 @@ def personalized_pagerank(
               struct({home} AS id, 0L AS out_degree, {returning} AS score)),
         array(struct(link.dst AS id, 0L AS out_degree, {onward} AS score))))"""
     merged = F.expr("max(out_degree) AS out_degree"), F.expr("sum(score) AS score")
-    edges, vertices = _prepare(graph)
-    with edges, adjacency_of(edges, load=1 + vertices.count / max(edges.count, 1)) as adjacency:
+    with _laid_out(graph) as (adjacency, vertices):
 
         def walk(state: DataFrame) -> DataFrame:
             sent = adjacency.scatter(state, "score > 0").selectExpr(deliveries)
             return sent.groupBy("id").agg(*merged)
 
-        scores = repeat(vertices.rows.selectExpr("*", f"double(id = {home}) AS score"), walk, steps)
-    return scores.join(vertices.rows, "id", "left_semi").selectExpr("id", "score")
+        scores = repeat(vertices.selectExpr("*", f"double(id = {home}) AS score"), walk, steps)
+    return scores.join(vertices, "id", "left_semi").selectExpr("id", "score")

@@ -24,6 +24,8 @@ _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     # Lets all supersteps share one compiled copy of their generated code.
     "spark.sql.codegen.useIdInClassName": "false",
+    # A cached batch has to fit one buffer even if all of its rows are hubs' lists.
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
 }
 
 
@@ -102,8 +104,9 @@ def _link_lists(edges: Checkpoint, hubs: Checkpoint | None) -> DataFrame:
         links = links.selectExpr("*", "int(pmod(_place, coalesce(_lists, 1))) AS _list")
         keys.append("_list")
     link = ", ".join(f"`{column}`" for column in edges.rows.columns if column != "src")
-    lists = links.groupBy(*keys).agg(F.expr(f"collect_list(struct({link})) AS _links"))
-    return lists.sortWithinPartitions(*keys)
+    # Gathering lists before the shuffle would not shrink them, so the links travel as plain rows.
+    gathered = F.expr(f"collect_list(struct({link})) AS _links")
+    return links.repartition(*keys).groupBy(*keys).agg(gathered).sortWithinPartitions(*keys)
 
 
 @contextmanager

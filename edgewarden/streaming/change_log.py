@@ -31,7 +31,7 @@ class ChangeIntake:
         schema = f"{SCHEMAS['store_changes']}, status STRING, is_late BOOLEAN"
         self.accepted = AppendTable(spark, join_path(location, "accepted"), schema)
         self.quarantine = AppendTable(spark, join_path(location, "quarantine"), schema)
-        self._checkpoint = join_path(location, "checkpoint")
+        self._checkpoint = join_path(location, "checkpoints", "intake")
         self._is_late = _later_than(late_hours)
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -60,7 +60,7 @@ class HourlyTraffic:
         )
         key = ["window_start", "kind"]
         self.counts = KeyedTable(spark, join_path(location, "counts"), schema, key)
-        self._checkpoint = join_path(location, "checkpoint")
+        self._checkpoint = join_path(location, "checkpoints", "counts")
         self._is_late = _later_than(late_hours)
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -102,8 +102,8 @@ class EdgeEnrichment:
         )
         ends = "row_key STRING, type STRING, name STRING"
         self.triplets = AppendTable(spark, join_path(location, "triplets"), triplets)
-        self._ends = KeyedTable(spark, join_path(location, "ends"), ends, ["row_key"])
-        self._checkpoint = join_path(location, "checkpoint")
+        self._ends = KeyedTable(spark, join_path(location, "end_names"), ends, ["row_key"])
+        self._checkpoint = join_path(location, "checkpoints", "triplets")
         self._store = store
         self._reader = reader
 
@@ -141,7 +141,7 @@ class SearchAlerts:
             "changed_at TIMESTAMP_NTZ"
         )
         self.alerts = AppendTable(spark, join_path(location, "alerts"), schema)
-        self._checkpoint = join_path(location, "checkpoint")
+        self._checkpoint = join_path(location, "checkpoints", "alerts")
         self._searches = searches
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:

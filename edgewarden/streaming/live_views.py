@@ -26,7 +26,7 @@ class LiveIndex:
 
     def __init__(self, spark: SparkSession, location: str, store: Store, reader: Reader):
         self.index = open_index(spark, join_path(location, "index"))
-        self._checkpoint = join_path(location, "checkpoint")
+        self._checkpoint = join_path(location, "checkpoints", "index")
         self._store = store
         self._reader = reader
 
@@ -65,8 +65,8 @@ class LiveDegrees:
         degrees = "vertex_key STRING, out_degree BIGINT, in_degree BIGINT"
         ends = "row_key STRING, out_key STRING, in_key STRING"
         self.degrees = KeyedTable(spark, join_path(location, "degrees"), degrees, ["vertex_key"])
-        self._ends = KeyedTable(spark, join_path(location, "ends"), ends, ["row_key"])
-        self._checkpoint = join_path(location, "checkpoint")
+        self._ends = KeyedTable(spark, join_path(location, "edge_ends"), ends, ["row_key"])
+        self._checkpoint = join_path(location, "checkpoints", "degrees")
         self._store = store
         self._reader = reader
 
@@ -106,7 +106,7 @@ class LiveComponents:
     def __init__(self, spark: SparkSession, location: str):
         schema = "id BIGINT, component BIGINT"
         self.components = KeyedTable(spark, join_path(location, "components"), schema, ["id"])
-        self._checkpoint = join_path(location, "checkpoint")
+        self._checkpoint = join_path(location, "checkpoints", "components")
 
     def _locate(self, links: DataFrame) -> DataFrame:
         """The current component of each end of ``links``; a new id is one by itself."""
