@@ -173,6 +173,24 @@ def _path_shares(adjacency: Adjacency, visits: DataFrame) -> DataFrame:
     return flowed.groupBy(F.expr("id.id.vertex AS id")).agg(total)
 
 
+def _mean_shares(links: Checkpoint, degrees: Checkpoint, n_pairs: int, seed: int) -> DataFrame:
+    """``(id, share)`` per pair drawn, from the first draw in which enough pairs are joined."""
+    wanted, most = n_pairs, min(degrees.metrics["n_pairs"], MAX_PAIRS)
+    while True:
+        ends = Checkpoint(_draw_pairs(degrees, wanted, seed))
+        load = 1 + (SPARE_LINKS + 10 * ends.count) / max(links.count, 1)
+        with (
+            ends,
+            adjacency_of(links, load) as adjacency,
+            _search_until_met(adjacency, ends) as visits,
+        ):
+            n_met = visits.metrics["n_pairs"]
+            if n_met >= n_pairs / 4 or wanted >= most:
+                shares = _path_shares(adjacency, visits.rows)
+                return shares.selectExpr("id", f"share / {max(ends.count // 2, 1)} AS share")
+        wanted = min(wanted * max(n_pairs // max(n_met, 1), 4), MAX_PAIRS)
+
+
 def betweenness(graph: PropertyGraph, n_pairs: int = 1600, seed: int = 0) -> DataFrame:
     """``(id, betweenness)``: the share of shortest paths through each vertex, over all pairs.
 
@@ -183,19 +201,10 @@ def betweenness(graph: PropertyGraph, n_pairs: int = 1600, seed: int = 0) -> Dat
         raise ValueError(f"the number of pairs lies between 1 and {MAX_PAIRS}, not {n_pairs}")
     vertices = Checkpoint(graph.vertices.selectExpr("id"))
     links, degrees = _two_sided_links(graph.edges)
-    possible, wanted = degrees.metrics["n_pairs"], n_pairs
-    with links:
-        while True:
-            ends = Checkpoint(_draw_pairs(degrees, wanted, seed))
-            load = 1 + (SPARE_LINKS + 10 * ends.count) / max(links.count, 1)
-            with ends, adjacency_of(links, load) as adjacency:
-                with _search_until_met(adjacency, ends) as visits:
-                    n_met = visits.metrics["n_pairs"]
-                    if n_met >= n_pairs / 4 or wanted >= min(possible, MAX_PAIRS):
-                        shares = _path_shares(adjacency, visits.rows)
-                        break
-            wanted = min(wanted * max(n_pairs // max(n_met, 1), 4), MAX_PAIRS)
-    scale = possible / max(ends.count / 2, 1) / max(vertices.count * (vertices.count - 1), 1)
+    with links, degrees:
+        shares = _mean_shares(links, degrees, n_pairs, seed)
+    # Pairs are drawn only among those with a way out of the source and a way into the target.
+    drawable = degrees.metrics["n_pairs"] / max(vertices.count * (vertices.count - 1), 1)
     return vertices.rows.join(shares, "id", "left").selectExpr(
-        "id", f"coalesce(share, 0D) * {scale}D AS betweenness"
+        "id", f"coalesce(share, 0D) * {drawable}D AS betweenness"
     )

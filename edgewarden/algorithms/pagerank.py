@@ -14,6 +14,9 @@ from edgewarden.plans.iteration import converge, repeat
 # A change that reverses the one before is sent only in part. Rank would otherwise swing back and
 # forth in short cycles long after the rest of the graph has settled.
 REVERSAL_SHARE = 0.75
+# A change is held back only below this share of the tolerance. If vertices held back all that the
+# tolerance allows, each late message would tip more of them over it.
+HOLD_BACK_SHARE = 0.25
 
 
 def _check_reset(reset: float) -> None:
@@ -41,9 +44,9 @@ def pagerank(
     """``(id, rank)`` for every vertex and edge end, scaled to sum to their number.
 
     Solves ``r(v) = reset + (1 - reset) * sum(r(u) / out_degree(u))``; a vertex without outgoing
-    edges passes nothing on. Vertices send only the change in their rank, and hold it back while it
-    is within ``tolerance`` of the rank, so messages die out as regions settle. Raises
-    ``NotConverged`` if ``max_steps`` supersteps are too few.
+    edges passes nothing on. Vertices send only the change in their rank and hold back tiny ones, so
+    messages die out as regions settle. The ranks have converged when no unsent change exceeds
+    ``tolerance`` times its rank; ``NotConverged`` is raised if ``max_steps`` are too few for that.
     """
     _check_reset(reset)
     if not tolerance > 0:
@@ -58,7 +61,7 @@ def pagerank(
         F.expr(f"max({own('news')}) AS last_news"),
     )
     news = f"""CASE
-        WHEN out_degree = 0 OR abs(rank - told) <= {float(tolerance)}D * rank THEN 0D
+        WHEN out_degree = 0 OR abs(rank - told) <= {tolerance * HOLD_BACK_SHARE}D * rank THEN 0D
         WHEN (rank - told) * last_news < 0 THEN (rank - told) * {REVERSAL_SHARE}D
         ELSE rank - told END AS news"""
     with _laid_out(graph) as (adjacency, vertices):
@@ -71,7 +74,8 @@ def pagerank(
         start = vertices.selectExpr(
             "*", f"{float(reset)}D AS rank", "0D AS told", "double(out_degree > 0) AS news"
         )
-        ranks = converge(start, spread, "news != 0", max_steps, steps_per_checkpoint=8)
+        unsettled = f"out_degree > 0 AND abs(rank - told) > {float(tolerance)}D * rank"
+        ranks = converge(start, spread, unsettled, max_steps, steps_per_checkpoint=8)
     mean = ranks.selectExpr("avg(rank)").scalar()
     return ranks.select("id", (F.col("rank") / mean).alias("rank"))
 

@@ -27,9 +27,8 @@ def checkpoints(
     """Apply ``step`` until no row is ``active`` or ``max_steps`` times, yielding along the way.
 
     Yields each checkpoint, whose metric ``active`` counts such rows, and the steps that remain.
-    Several steps run as one Spark job between checkpoints, so ``step`` must leave a finished state
-    as it is. Each checkpoint replaces the one before; losing an executor repeats only the steps
-    since then.
+    Several steps run as one Spark job between checkpoints, so ``step`` must do a finished state no
+    harm. Each checkpoint replaces the one before; losing an executor repeats only the steps since.
     """
     if max_steps is not None and max_steps < 0:
         raise ValueError(f"the step limit cannot be negative: {max_steps}")
