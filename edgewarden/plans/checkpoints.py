@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgewarden.functions.sql import Sql
+from edgewarden.plans.sessions import in_session, private_session
 from edgewarden.sources.files import hadoop_path, join_path
 
 
@@ -67,6 +68,20 @@ class Checkpoint:
         self.discard()
 
 
+class LeanCheckpoint(Checkpoint):
+    """A checkpoint that has Spark free the shuffle files behind it as soon as it is written.
+
+    Otherwise they stay until a garbage collection, and a job of several large steps needs the disk
+    space of all of them at once.
+    """
+
+    def __init__(self, rows: DataFrame, **metrics: Sql):
+        spark = rows.sparkSession
+        cleaning = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+        super().__init__(in_session(private_session(spark, cleaning), rows), **metrics)
+        self.rows = self.read_with(spark)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """``rows`` as read back from a checkpoint, for results that several plans use."""
     return Checkpoint(rows).rows
