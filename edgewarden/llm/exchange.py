@@ -43,8 +43,8 @@ def _move_to_best_class(
     np.fill_diagonal(cells, _growth(between.diagonal(), after + before + repeats))
     gains = (
         cells.sum(axis=1)
-        - _growth(between.sum(axis=1), after.sum() + repeats)
-        - _growth(between.sum(axis=0), before.sum() + repeats)
+        - _growth(between.sum(axis=1) + before, after.sum() + repeats)
+        - _growth(between.sum(axis=0) + after, before.sum() + repeats)
     )
     best = 1 + gains[1:].argmax()
     classes[word] = best if gains[best] > gains[old] else old
