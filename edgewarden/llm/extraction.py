@@ -2,16 +2,15 @@
 
 import json
 from collections.abc import Callable
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewarden.llm.batches import Columns, with_computed
-from edgewarden.llm.html_terms import page_term
-from edgewarden.llm.main_text import THIS_PAGE, extract
-from edgewarden.llm.wrappers import Term, align
+from edgewarden.llm.main_text import extract, infer_wrapper
+from edgewarden.llm.wrappers import Term
 from edgewarden.plans.checkpoints import Checkpoint, LeanCheckpoint
 from edgewarden.plans.ranking import top_per_group
 
@@ -23,8 +22,7 @@ def _host() -> Column:
 
 def _infer(key: tuple[pa.Scalar], pages: pa.Table) -> pa.Table:
     sources = sorted(set(pages["html"].to_pylist()))
-    terms = (page_term(source, THIS_PAGE << number) for number, source in enumerate(sources, 1))
-    wrapper = json.dumps(reduce(align, terms).to_lists(), separators=(",", ":"))
+    wrapper = json.dumps(infer_wrapper(sources).to_lists(), separators=(",", ":"))
     return pa.table({"host": [key[0].as_py()], "n_pages": [len(sources)], "wrapper": [wrapper]})
 
 

@@ -9,6 +9,8 @@ from edgewarden.llm.wrappers import TEXT, Term
 
 # Marks the symbol of an element whose tag or attributes say that it is not the article.
 FURNITURE = "!"
+# The bit of the page being extracted; the pages behind a wrapper have the higher ones.
+THIS_PAGE = 1
 
 _TOKEN = re.compile(
     r"""
@@ -102,7 +104,7 @@ class _PageReader:
                 plain_chars=len(text) - linked,
                 link_chars=linked,
                 literal=zlib.crc32(text.encode()),
-                blocks=((self._n_blocks, text),),
+                blocks=((self._n_blocks, text),) if self._page_bit == THIS_PAGE else (),
             )
             self._open[-1][2].append(term)
             self._n_blocks += 1
@@ -153,7 +155,7 @@ class _PageReader:
         return Term("page", tuple(self._open[0][2]), self._page_bit)
 
 
-def page_term(source: str, page_bit: int) -> Term:
+def page_term(source: str, page_bit: int = THIS_PAGE) -> Term:
     """The term of one page, without scripts, styles and comments; its parts carry ``page_bit``."""
     reader = _PageReader(page_bit)
     # No character has a number of over seven digits, and Python refuses to convert huge ones.

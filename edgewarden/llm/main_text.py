@@ -1,13 +1,11 @@
 """Choosing the slots of a wrapper that hold the article."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
-from edgewarden.llm.html_terms import FURNITURE, page_term, tag_of
+from edgewarden.llm.html_terms import FURNITURE, THIS_PAGE, page_term, tag_of
 from edgewarden.llm.wrappers import GROUP, TEXT, Term, align
 
-# The bit of the page being extracted; the pages behind a wrapper have the higher ones.
-THIS_PAGE = 1
-
 # How much more, or less, text counts inside these elements when the article is sought.
 _LANDMARK_WEIGHTS = {"article": 20, "main": 4}
 _FURNITURE_WEIGHT, _LITERAL_WEIGHT = 0.002, 0.05
@@ -116,6 +114,12 @@ def _headline_before(path: _Path, position: int) -> list[tuple[int, str]]:
     return []
 
 
+def infer_wrapper(sources: Iterable[str]) -> Term:
+    """The wrapper of one or more pages of a site."""
+    pages = (page_term(source, THIS_PAGE << number) for number, source in enumerate(sources, 1))
+    return reduce(align, pages)
+
+
 def extract(source: str, wrapper: Term | None) -> str:
     """The article of a page, one block per line.
 
@@ -124,7 +128,7 @@ def extract(source: str, wrapper: Term | None) -> str:
     site. Within it, furniture is dropped, and so is text that the site's pages all have, unless it
     stands in the same kind of element as text that varies.
     """
-    page = page_term(source, THIS_PAGE)
+    page = page_term(source)
     path = _article_path(page if wrapper is None else align(wrapper, page))
     texts = list(_texts(path[-1], path[-1].symbol))
     varying = {symbol for symbol, text in texts if text.literal is None}
