@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from edgewarden.algorithms.simple_graphs import directed_links
 from edgewarden.graph import PropertyGraph
 from edgewarden.plans.adjacency import RECEIVER, Adjacency, adjacency_of, own
-from edgewarden.plans.checkpoints import Checkpoint, materialize
+from edgewarden.plans.checkpoints import Checkpoint, frees_scratch, materialize
 from edgewarden.plans.iteration import converge
 from edgewarden.plans.joins import salted_join
 
@@ -191,6 +191,7 @@ def _mean_shares(links: Checkpoint, degrees: Checkpoint, n_pairs: int, seed: int
         wanted = min(wanted * max(n_pairs // max(n_met, 1), 4), MAX_PAIRS)
 
 
+@frees_scratch
 def betweenness(graph: PropertyGraph, n_pairs: int = 1600, seed: int = 0) -> DataFrame:
     """``(id, betweenness)``: the share of shortest paths through each vertex, over all pairs.
 

@@ -10,7 +10,7 @@ from edgewarden.algorithms.components import name_groups
 from edgewarden.algorithms.simple_graphs import undirected_links
 from edgewarden.graph import PropertyGraph
 from edgewarden.plans.adjacency import RECEIVER, adjacency_of
-from edgewarden.plans.checkpoints import Checkpoint, materialize
+from edgewarden.plans.checkpoints import Checkpoint, frees_scratch, materialize
 from edgewarden.plans.iteration import repeat
 from edgewarden.plans.joins import attach_ends, salted_join
 
@@ -94,6 +94,7 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, sweeps: int) ->
     return moved.selectExpr("id", "community")
 
 
+@frees_scratch
 def maximize_modularity(
     graph: PropertyGraph, sweeps: int = 3, min_gain: float = 0.05
 ) -> Communities:

@@ -14,7 +14,7 @@ from edgewarden.algorithms.simple_graphs import directed_links, undirected_links
 from edgewarden.algorithms.spreading import offering_step, spread_minimum
 from edgewarden.graph import PropertyGraph
 from edgewarden.plans.adjacency import adjacency_of
-from edgewarden.plans.checkpoints import Checkpoint
+from edgewarden.plans.checkpoints import Checkpoint, frees_scratch
 from edgewarden.plans.iteration import repeat
 from edgewarden.plans.joins import attach_ends, salted_join
 from edgewarden.plans.sizes import measured
@@ -59,6 +59,7 @@ def _contraction_labels(links: Checkpoint, level: int = 0) -> DataFrame:
     return measured(labelled.selectExpr("id", f"coalesce(label, {final}) AS label"))
 
 
+@frees_scratch
 def linked_components(edges: DataFrame) -> DataFrame:
     """``(id, component, component_size)`` for the ids that ``edges`` join to another id."""
     with Checkpoint(undirected_links(edges)) as links:
@@ -94,6 +95,7 @@ def _least_labels_both_ways(links: Checkpoint, seed: int) -> DataFrame:
         return spread_minimum(adjacency, adjacency.senders().selectExpr("id", *own_labels), offers)
 
 
+@frees_scratch
 def strongly_connected_components(graph: PropertyGraph) -> DataFrame:
     """``(id, component, component_size)`` for the groups in which all reach each other.
 

@@ -7,7 +7,7 @@ from edgewarden.algorithms.supersteps import VertexProgram, run_supersteps
 from edgewarden.functions.sql import Sql
 from edgewarden.graph import PropertyGraph
 from edgewarden.plans.adjacency import adjacency_of
-from edgewarden.plans.checkpoints import Checkpoint
+from edgewarden.plans.checkpoints import Checkpoint, frees_scratch
 from edgewarden.plans.iteration import converge
 from edgewarden.plans.joins import salted_join
 
@@ -41,6 +41,7 @@ def _trace_routes(tree: DataFrame) -> DataFrame:
     return converge(routes, extend, active="parent IS NOT NULL", steps_per_checkpoint=1)
 
 
+@frees_scratch
 def shortest_paths(graph: PropertyGraph, source: int, max_steps: int | None = None) -> DataFrame:
     """``(id, dist, path)`` from ``source``; unreachable vertices have infinity and no ids.
 

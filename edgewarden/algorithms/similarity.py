@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from edgewarden.functions.sql import Sql
-from edgewarden.plans.checkpoints import Checkpoint, materialize
+from edgewarden.plans.checkpoints import Checkpoint, frees_scratch, materialize
 from edgewarden.plans.joins import TILE_ROWS, attach_ends, salted_join, tiled_join
 from edgewarden.plans.sizes import measured
 from edgewarden.plans.ranking import top_per_group
@@ -115,6 +115,7 @@ class _GiantGroups:
         return listed.union(_pairs(unlisted, self._members).selectExpr(*unscored))
 
 
+@frees_scratch
 def top_partners(
     memberships: DataFrame, limit: int, weight: Sql = "1", excluded: DataFrame | None = None
 ) -> DataFrame:
@@ -176,6 +177,7 @@ def _positions(members: DataFrame) -> DataFrame:
     return salted_join(members, bands, ["item", "band"], spread="grp")
 
 
+@frees_scratch
 def similar_items(memberships: DataFrame, min_jaccard: float, min_shared: int = 1) -> DataFrame:
     """``(low_id, high_id, n_shared, jaccard)`` for all pairs that reach both thresholds.
 

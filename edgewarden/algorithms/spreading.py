@@ -9,6 +9,7 @@ from edgewarden.functions.sql import Sql
 from edgewarden.plans.adjacency import RECEIVER, Adjacency, own
 from edgewarden.plans.checkpoints import materialize
 from edgewarden.plans.iteration import NotConverged, Step, checkpoints, converge
+from edgewarden.plans.sessions import in_session
 
 # A state of at least this many rows is frozen once no more than this share of it still changes.
 FREEZE_ROWS, FREEZE_SHARE = 500_000, 0.01
@@ -26,7 +27,9 @@ def offering_step(adjacency: Adjacency, offers: Mapping[str, Sql]) -> Step:
     return lambda state: adjacency.scatter(state, "changed").groupBy(receiver).agg(*merged)
 
 
-def _finish_on_frozen(state: DataFrame, step: Step, max_steps: int | None) -> DataFrame:
+def _finish_on_frozen(
+    adjacency: Adjacency, state: DataFrame, step: Step, max_steps: int | None
+) -> DataFrame:
     """Go on with only the rows that improve on ``state``, which stays cached where it is.
 
     The last supersteps of a deep graph touch few vertices; this way they shuffle few rows too.
@@ -35,6 +38,7 @@ def _finish_on_frozen(state: DataFrame, step: Step, max_steps: int | None) -> Da
     improves = " OR ".join(f"NOT least({name}, was.{name}) <=> was.{name}" for name in values)
     least = [f"least({name}, was.{name}) AS {name}" for name in values]
     frozen = state.selectExpr("id", f"struct({', '.join(values)}) AS was")
+    frozen = in_session(adjacency.lists.sparkSession, frozen)
     frozen = frozen.repartition("id").sortWithinPartitions("id").persist()
 
     def improve(delta: DataFrame) -> DataFrame:
@@ -60,5 +64,5 @@ def spread_minimum(
             return state.rows.drop("changed")
         if state.count >= FREEZE_ROWS and changing <= FREEZE_SHARE * state.count:
             with state:
-                return _finish_on_frozen(state.rows, step, remaining).drop("changed")
+                return _finish_on_frozen(adjacency, state.rows, step, remaining).drop("changed")
     raise NotConverged(f"{changing} vertices were still changing after {max_steps} supersteps")

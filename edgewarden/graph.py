@@ -117,7 +117,7 @@ class PropertyGraph:
         Edges match by their ends. Parallel edges here all stay; those of ``other`` add nothing.
         """
         pairs = other.edges.selectExpr("src", "dst").distinct()
-        spread = "row_key" if "row_key" in self.edges.columns else "src"
+        spread = "row_key" if "row_key" in self.edges.columns else None
         return PropertyGraph(
             self._vertices_in(other),
             salted_join(self.edges, pairs, ["src", "dst"], spread=spread),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edgewarden.functions.properties import property_value
 from edgewarden.functions.values import as_whole
-from edgewarden.plans.checkpoints import Checkpoint, materialize
+from edgewarden.plans.checkpoints import Checkpoint, frees_scratch, materialize
 from edgewarden.plans.joins import salted_join
 
 LOWEST, HIGHEST = 1, 5
@@ -38,6 +38,7 @@ class RatingModel(NamedTuple):
         )
 
 
+@frees_scratch
 def fit_ratings(ratings: DataFrame, shrinkage: float = 1.0, passes: int = 2) -> RatingModel:
     """Fit the offsets by alternating least squares (Koren's baseline predictor, 2009).
 

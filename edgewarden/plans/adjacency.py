@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from edgewarden.functions.sql import Sql
 from edgewarden.plans.checkpoints import Checkpoint
 from edgewarden.plans.joins import salted_join
-from edgewarden.plans.settings import SHUFFLE_PARTITIONS, scoped_settings
+from edgewarden.plans.sessions import home_session, in_session, private_session
+from edgewarden.plans.settings import SHUFFLE_PARTITIONS
 
 # A vertex with more links than this is a hub; its links are dealt into lists of about this size.
 LIST_LINKS = 10_000
@@ -34,7 +35,8 @@ class Adjacency(NamedTuple):
 
     A superstep is ``scatter`` followed by an aggregate on ``receiver``. The links never move
     again, messages combine before their shuffle, and the state appears once in the plan, so many
-    supersteps chain into one job.
+    supersteps chain into one job. They run in a private session, with settings that suit them;
+    a checkpoint of their result is back in the caller's.
     """
 
     lists: DataFrame
@@ -43,7 +45,8 @@ class Adjacency(NamedTuple):
     def senders(self) -> DataFrame:
         """``(id, degree)`` for every vertex that has a link."""
         degree = F.expr("sum(size(_links)) AS degree")
-        return self.lists.groupBy(F.expr("_sender AS id")).agg(degree)
+        degrees = self.lists.groupBy(F.expr("_sender AS id")).agg(degree)
+        return in_session(home_session(degrees.sparkSession), degrees)
 
     def scatter(self, state: DataFrame, sending: Sql = "true") -> DataFrame:
         """Copy each ``state`` row to its own vertex and, if ``sending``, along all of its links.
@@ -51,6 +54,7 @@ class Adjacency(NamedTuple):
         Adds ``link``, the edge's columns as a struct that is null on the vertex's own copy.
         ``RECEIVER`` is the id at which a copy arrives.
         """
+        state = in_session(self.lists.sparkSession, state)
         match, own_copy = "id = _sender", "array(NULL)"
         if self.hubs is not None:
             last_list = f"if({sending}, coalesce(_lists, 1) - 1, 0)"
@@ -95,7 +99,7 @@ def _partition_count(spark: SparkSession, rows: int) -> int:
     return max(2, for_cores, min(most, math.ceil(rows / MAX_TASK_ROWS)))
 
 
-def _link_lists(edges: Checkpoint, hubs: Checkpoint | None) -> DataFrame:
+def _link_lists(session: SparkSession, edges: Checkpoint, hubs: Checkpoint | None) -> DataFrame:
     place = "xxhash64(_metadata.file_name, _metadata.row_index) AS _place"
     links, keys = edges.rows.selectExpr("src AS _sender", "*", place), ["_sender"]
     if hubs is not None:
@@ -106,7 +110,8 @@ def _link_lists(edges: Checkpoint, hubs: Checkpoint | None) -> DataFrame:
     link = ", ".join(f"`{column}`" for column in edges.rows.columns if column != "src")
     # Gathering lists before the shuffle would not shrink them, so the links travel as plain rows.
     gathered = F.expr(f"collect_list(struct({link})) AS _links")
-    return links.repartition(*keys).groupBy(*keys).agg(gathered).sortWithinPartitions(*keys)
+    by_sender = in_session(session, links).repartition(*keys)
+    return by_sender.groupBy(*keys).agg(gathered).sortWithinPartitions(*keys)
 
 
 @contextmanager
@@ -114,7 +119,7 @@ def adjacency_of(edges: DataFrame | Checkpoint, load: float = 1) -> Iterator[Adj
     """Lay out ``edges`` (``src``, ``dst`` and any attributes) for a loop in the block.
 
     The cached lists are rebuilt from a checkpoint if an executor is lost; one is made, and freed
-    afterwards, unless ``edges`` is one. Inside the block, shuffles have as many partitions as the
+    afterwards, unless ``edges`` is one. What follows a ``scatter`` has as many partitions as the
     lists, so that the aggregate of one superstep lines up with the join of the next. That number
     follows the number of edges times ``load``, the weight of a superstep in messages per edge.
     """
@@ -126,8 +131,7 @@ def adjacency_of(edges: DataFrame | Checkpoint, load: float = 1) -> Iterator[Adj
             cleanup.enter_context(hubs)
         spark = edges.rows.sparkSession
         partitions = _partition_count(spark, math.ceil(edges.count * load))
-        settings = {SHUFFLE_PARTITIONS: partitions, **_LOOP_SETTINGS}
-        cleanup.enter_context(scoped_settings(spark, settings))
-        lists = _link_lists(edges, hubs).persist()
+        session = private_session(spark, {SHUFFLE_PARTITIONS: partitions, **_LOOP_SETTINGS})
+        lists = _link_lists(session, edges, hubs).persist()
         cleanup.callback(lists.unpersist)
         yield Adjacency(lists.hint("merge"), None if hubs is None else hubs.rows)

@@ -7,14 +7,20 @@ has a true size, which lets Spark decide safely whether to broadcast it.
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgewarden.functions.sql import Sql
-from edgewarden.plans.sessions import in_session, private_session
+from edgewarden.plans.sessions import home_session, in_session, private_session
 from edgewarden.sources.files import hadoop_path, join_path
 
+# The checkpoints written so far by the innermost running function that ``frees_scratch``.
+_written: ContextVar[set["Checkpoint"]] = ContextVar("written")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a single-machine session may leave it unset."""
@@ -46,11 +52,14 @@ class Checkpoint:
         observation = Observation()
         aggregates = {"_count": "count(*)", **metrics}
         columns = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+        self._spark = home_session(spark)
+        self._scope = _written.get(set())
+        self._scope.add(self)
         rows.observe(observation, *columns).write.parquet(self._own_folder)
         self.metrics = observation.get
         self.count: int = self.metrics.pop("_count")
         self._schema = rows.schema
-        self.rows = self.read_with(spark)
+        self.rows = self.read_with(self._spark)
 
     def read_with(self, spark: SparkSession) -> DataFrame:
         """The written rows in the session ``spark``."""
@@ -58,8 +67,9 @@ class Checkpoint:
 
     def discard(self) -> None:
         """Free the folder that this object wrote; ``rows`` cannot be read afterwards."""
-        file_system, path = hadoop_path(self.rows.sparkSession, self._own_folder)
+        file_system, path = hadoop_path(self._spark, self._own_folder)
         file_system.delete(path, True)
+        self._scope.discard(self)
 
     def __enter__(self) -> "Checkpoint":
         return self
@@ -76,12 +86,49 @@ class LeanCheckpoint(Checkpoint):
     """
 
     def __init__(self, rows: DataFrame, **metrics: Sql):
-        spark = rows.sparkSession
         cleaning = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-        super().__init__(in_session(private_session(spark, cleaning), rows), **metrics)
-        self.rows = self.read_with(spark)
+        super().__init__(in_session(private_session(rows.sparkSession, cleaning), rows), **metrics)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """``rows`` as read back from a checkpoint, for results that several plans use."""
     return Checkpoint(rows).rows
+
+
+def _names_read(result: object) -> Iterator[str]:
+    """The last part of every path that is read by a frame, or by the frames in a tuple or object."""
+    if isinstance(result, DataFrame):
+        tables = result._jdf.queryExecution().analyzed().collectLeaves()
+        for table in map(tables.apply, range(tables.size())):
+            if table.nodeName() == "LogicalRelation" and table.relation().toString() == "parquet":
+                paths = table.relation().location().rootPaths().mkString("\n")
+                yield from (path.rpartition("/")[2] for path in paths.split("\n"))
+    elif result is not None:
+        for part in result if isinstance(result, tuple) else vars(result).values():
+            if isinstance(part, DataFrame):
+                yield from _names_read(part)
+
+
+def frees_scratch[**Arguments, Result](
+    function: Callable[Arguments, Result],
+) -> Callable[Arguments, Result]:
+    """Make ``function`` free every checkpoint that it writes and that its result does not read."""
+
+    @wraps(function)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> Result:
+        outer, own, result = _written.get(set()), set(), None
+        scope = _written.set(own)
+        try:
+            result = function(*arguments, **options)
+            return result
+        finally:
+            _written.reset(scope)
+            needed = set(_names_read(result))
+            for checkpoint in list(own):
+                if checkpoint._own_folder.rpartition("/")[2] in needed:
+                    checkpoint._scope = outer
+                    outer.add(checkpoint)
+                else:
+                    checkpoint.discard()
+
+    return run

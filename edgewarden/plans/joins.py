@@ -1,4 +1,9 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A side is broadcast only if its size is known to be small. Otherwise hot keys are salted where a
+sample of a stored table can find them, and left to Spark's adaptive skew join where finding them
+would mean computing a join or an aggregate twice.
+"""
 
 import math
 from collections.abc import Sequence
@@ -8,7 +13,7 @@ from pyspark.sql import functions as F
 
 from edgewarden.functions.sql import Sql
 from edgewarden.plans.settings import SHUFFLE_PARTITIONS
-from edgewarden.plans.sizes import fits_broadcast, input_bytes
+from edgewarden.plans.sizes import fits_broadcast, has_small_inputs, has_step, input_bytes, measured
 
 # At most this many keys are salted; any further key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -19,9 +24,10 @@ PROFILE_BYTES, PROFILE_SHARE = 256 * 1024 * 1024, 0.0001
 TILE_ROWS = 256
 
 _SALT, _OTHER_SALT = "_salt", "_other_salt"
+_SHUFFLING_STEPS = ("JOIN", "AGGREGATE", "DISTINCT_LIKE", "WINDOW")
 
 
-class _HotKeys:
+class HotKeys:
     """The keys that would fill over a quarter of a partition, and the pieces to cut each into.
 
     ``keys`` has the columns of a join key and nothing else. If it lists the keys of ``n_joins``
@@ -66,45 +72,68 @@ class _HotKeys:
         )
 
 
+def _hot_keys(keys: DataFrame, n_joins: int = 1) -> HotKeys | None:
+    """The hot keys, if a scan alone finds them."""
+    return None if has_step(keys, *_SHUFFLING_STEPS) else HotKeys(keys, n_joins)
+
+
+def _with_sound_size(rows: DataFrame) -> DataFrame:
+    """``rows``, written first if Spark might take them for much smaller than they are."""
+    return measured(rows) if has_small_inputs(rows) else rows
+
+
 def _join_on_salts(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     salts = [salt for salt in (_SALT, _OTHER_SALT) if salt in rows.columns]
     return rows.join(other, [*keys, *salts], how).drop(*salts)
 
 
+def _adaptive_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join whose large partitions Spark can split once it has seen their sizes."""
+    if fits_broadcast(other):
+        return rows.join(F.broadcast(other), keys, how)
+    if has_step(other, *_SHUFFLING_STEPS):
+        # Spark splits only sides that it shuffles for the join itself, so hide any earlier layout.
+        other = other.withColumns({key: F.greatest(key, key) for key in keys})
+    return _join_on_salts(rows, other, keys, how)
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    spread: Sql,
+    spread: Sql | None,
     other_spread: Sql | None = None,
-    profile: DataFrame | None = None,
+    profile: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Inner or left equi-join of ``rows``, in which a key may be very frequent, with ``other``.
 
-    ``other`` is broadcast while the tables behind it are within the session's broadcast threshold,
-    so it must not multiply their rows. Beyond that, the rows of each hot key are dealt over
-    several tasks, and only that key's rows of ``other`` are repeated. The salt depends on the data
-    alone, so a retried task deals its rows the same way.
+    The rows of each hot key are dealt over several tasks, and only that key's rows of ``other``
+    are repeated. The salt depends on the data alone, so a retried task deals its rows the same way.
 
     Args:
-        spread: columns that vary among the ``rows`` of one key; their hash is the salt.
+        spread: columns that vary among the ``rows`` of one key; their hash is the salt. If there
+            are none, the adaptive skew join splits even rows that are all alike.
         other_spread: the same for ``other``, if its keys may be hot too. Inner joins only.
-        profile: a cheaper frame with about the key frequencies of ``rows``, if there is one.
+        profile: a stored table with about the key frequencies of ``rows``, or its hot keys.
     """
     if how not in ("inner", "left") or (other_spread and how != "inner"):
         raise ValueError(f"this {how!r} join cannot be salted")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(other):
-        return rows.join(F.broadcast(other), keys, how)
-
-    hot = _HotKeys((rows if profile is None else profile).selectExpr(*keys))
-    other_hot = _HotKeys(other.selectExpr(*keys)) if other_spread else None
-    rows, other = hot.salt(rows, other, keys, spread, _SALT)
+    other = _with_sound_size(other)
+    if spread is None or has_small_inputs(other):
+        return _adaptive_join(rows, other, keys, how)
+
+    hot = rows if profile is None else profile
+    hot = hot if isinstance(hot, HotKeys) else _hot_keys(hot.selectExpr(*keys))
+    other_hot = _hot_keys(other.selectExpr(*keys)) if other_spread else None
+    if hot is not None:
+        rows, other = hot.salt(rows, other, keys, spread, _SALT)
     if other_hot is not None:
         other, rows = other_hot.salt(other, rows, keys, other_spread, _OTHER_SALT)
-    return _join_on_salts(rows, other, keys, how)
+    is_profiled = hot is not None and (other_hot is not None or not other_spread)
+    return (_join_on_salts if is_profiled else _adaptive_join)(rows, other, keys, how)
 
 
 def attach_ends(
@@ -118,18 +147,19 @@ def attach_ends(
     """Give each edge the columns of its two vertices, as ``src_<column>`` and ``dst_<column>``.
 
     ``ends`` are the edge columns that hold the ``key`` of a vertex. Both joins work like
-    ``salted_join``; where edges have a ``row_key``, even a bundle of parallel edges is spread.
+    ``salted_join``. Where edges have a ``row_key``, the salt spreads even a bundle of parallel
+    edges; without one, the adaptive skew join does.
     """
     spread = "row_key" if "row_key" in edges.columns else ", ".join(ends)
     attributes = [column for column in vertices.columns if column != key]
-    hubs = None
-    if not fits_broadcast(vertices):
-        hubs = _HotKeys(edges.selectExpr(f"explode(array({', '.join(ends)}))"), n_joins=2)
+    vertices, hubs = _with_sound_size(vertices), None
+    if not has_small_inputs(vertices):
+        hubs = _hot_keys(edges.selectExpr(f"explode(array({', '.join(ends)}))"), n_joins=2)
     for prefix, end in zip(("src", "dst"), ends):
         renamed = (f"`{column}` AS `{prefix}_{column}`" for column in attributes)
         side = vertices.selectExpr(f"{key} AS {end}", *renamed)
         if hubs is None:
-            edges = edges.join(F.broadcast(side), end, how)
+            edges = _adaptive_join(edges, side, [end], how)
         else:
             edges = _join_on_salts(*hubs.salt(edges, side, [end], spread, _SALT), [end], how)
     return edges

@@ -1,18 +1,27 @@
 """Running work under settings of its own, without changing the caller's session."""
 
 from collections.abc import Mapping
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+_homes: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
+
 
 def private_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
     """A copy of ``spark`` with other SQL ``settings``. It shares the executors and the cache."""
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for key, value in settings.items():
         session.conf.set(key, value)
+    _homes[session] = home_session(spark)
     return session
 
 
+def home_session(spark: SparkSession) -> SparkSession:
+    """The caller's own session, whether ``spark`` is that or a private copy of it."""
+    return _homes.get(spark, spark)
+
+
 def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """``rows`` as a frame of ``spark``, whose settings then apply when it is computed."""
     if rows.sparkSession is spark:

@@ -23,18 +23,32 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def has_step(rows: DataFrame, *kinds: str) -> bool:
+    """Whether the plan of ``rows`` has a step of one of these kinds, such as ``JOIN``."""
+    plan = rows._jdf.queryExecution().analyzed()
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return any(plan.containsPattern(patterns.withName(kind)) for kind in kinds)
+
+
+def has_small_inputs(rows: DataFrame) -> bool:
     """Whether the tables behind ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
     return input_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` has small inputs, and no join or generator that could multiply them."""
+    return has_small_inputs(rows) and not has_step(rows, "JOIN", "GENERATE")
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """``rows`` with a known size, for a join side that is often far smaller than its inputs.
 
-    Unless those inputs are small already, the rows are written first. If they turn out to fit a
-    broadcast, the other side of the join is then never shuffled.
+    The rows are written first unless those inputs are small already and no generator, whose output
+    Spark does not estimate, multiplies them. If they turn out to fit a broadcast, the other side of
+    the join is then never shuffled.
     """
-    return rows if fits_broadcast(rows) else materialize(rows)
+    is_small = has_small_inputs(rows) and not has_step(rows, "GENERATE")
+    return rows if is_small else materialize(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from edgewarden.plans.checkpoints import Checkpoint
+from edgewarden.plans.checkpoints import Checkpoint, frees_scratch
 from edgewarden.plans.settings import scoped_settings
 from edgewarden.sources.versions import KeyedTable, Versions
 
@@ -40,6 +40,7 @@ def start_batches(
     """
     spark = stream.sparkSession
 
+    @frees_scratch
     def write_tables(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers restart with a new checkpoint, and so does the query's id.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from edgewarden import NotConverged
+from edgewarden import NotConverged, PropertyGraph
 from edgewarden.algorithms.spreading import offering_step
 from edgewarden.plans import adjacency as layout
-from edgewarden.plans.checkpoints import Checkpoint, shared_folder
+from edgewarden.plans import checkpoints
+from edgewarden.plans.checkpoints import Checkpoint, frees_scratch, materialize, shared_folder
 from edgewarden.plans.iteration import converge
 from edgewarden.plans.joins import salted_join, tiled_join
 from edgewarden.plans.ranking import top_per_group
@@ -102,12 +103,61 @@ def test_broadcasts_follow_the_threshold_of_the_session(spark, threshold, fits):
         assert ("Broadcast" in plan_of(joined)) == fits
 
 
-def test_a_loop_leaves_the_session_as_it_found_it(spark):
+def test_rows_that_a_generator_multiplies_are_measured_before_any_broadcast(spark):
+    exploded = spark.range(10).selectExpr("explode(sequence(id * 9000, id * 9000 + 8999)) AS id")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        large = salted_join(spark.range(10**6), exploded, "id", spread="id")
+        small = salted_join(spark.range(10**6), exploded.where("id < 5"), "id", spread="id")
+        assert "Broadcast" not in plan_of(large) and "Broadcast" in plan_of(small)
+
+
+def test_finding_hot_keys_never_reruns_a_join(spark, as_if_large):
+    joined = spark.range(100).join(spark.range(50), "id").selectExpr("id", "id % 2 AS key")
+    spark.sparkContext.setJobGroup("planning", "planning")
+    result = salted_join(joined, spark.range(2).toDF("key"), "key", spread="id")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    assert result.count() == 50
+
+
+def test_a_mask_splits_a_hot_pair_of_edges_without_keys(spark, as_if_large):
+    edges = spark.range(0, 90_000, 1, 16).selectExpr(
+        "if(id % 3 = 0, 1, id) AS src", "if(id % 3 = 0, 2, -id) AS dst", "xxhash64(id) AS weight"
+    )
+    graph = PropertyGraph(spark.range(3), edges)
+    small_partitions = {
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    with scoped_settings(spark, small_partitions):
+        assert largest_share(graph.mask(graph).edges.where("weight != spark_partition_id()")) < 0.1
+
+
+def test_a_loop_leaves_the_callers_session_alone(spark):
     before = spark.conf.getAll
+    with layout.adjacency_of(spark.range(3).selectExpr("id AS src", "id AS dst")) as adjacency:
+        copies = adjacency.scatter(adjacency.senders())
+        assert spark.conf.getAll == before != copies.sparkSession.conf.getAll
+        assert Checkpoint(copies).rows.sparkSession is spark
+
+
+def test_a_function_frees_the_checkpoints_that_its_result_does_not_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(checkpoints, "shared_folder", lambda spark: str(tmp_path))
+
+    @frees_scratch
+    def copy_twice(rows):
+        return materialize(materialize(rows))
+
+    @frees_scratch
+    def fail_late():
+        raise KeyError(copy_twice(spark.range(3)))
+
     with pytest.raises(KeyError):
-        with layout.adjacency_of(Checkpoint(spark.range(3).selectExpr("id AS src", "id AS dst"))):
-            raise KeyError
-    assert spark.conf.getAll == before
+        fail_late()
+    assert not list(tmp_path.iterdir())
+    assert frees_scratch(lambda: copy_twice(copy_twice(spark.range(3))))().count() == 3
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_settings_return_when_blocks_end_out_of_order(spark):
