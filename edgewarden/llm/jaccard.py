@@ -30,9 +30,10 @@ from edgewarden.llm.arrays import Ragged, offsets_of
 from edgewarden.llm.batches import Columns, with_computed
 from edgewarden.llm.count_tree import connect_similar
 from edgewarden.llm.ordering import IDENTITY, identity, packed
+from edgewarden.llm.sieve import sieve
 from edgewarden.llm.words import run_hashes, split_words
 from edgewarden.plans.checkpoints import Checkpoint, LeanCheckpoint
-from edgewarden.plans.ranking import top_per_group
+from edgewarden.plans.ranking import least_per_key
 
 # Beyond the least hashes that a set must show, it shows one more for every so many shingles.
 _SHINGLES_PER_EXTRA = 25
@@ -91,7 +92,8 @@ def _suspects(sketches: DataFrame, similarity: _Similarity) -> Checkpoint:
 
 def _shingle_sets(texts: DataFrame, suspects: DataFrame, similarity: _Similarity) -> DataFrame:
     """``(node, shingles)`` for the suspects."""
-    chosen = texts.join(suspects, list(IDENTITY)).dropDuplicates(["node"])
+    candidates = sieve(texts, suspects, IDENTITY).candidates
+    chosen = candidates.join(suspects, IDENTITY).dropDuplicates(IDENTITY)
 
     def start() -> Callable:
         return lambda column: [_as_lists(similarity.sets(column))]
@@ -147,7 +149,8 @@ def _search(tasks: DataFrame, sets: DataFrame, threshold: Fraction) -> Checkpoin
         merged = connect_similar(own_sets, labels, table["is_query"].to_numpy(), threshold)
         return pa.table({"src": labels[labels != merged], "dst": merged[labels != merged]})
 
-    by_tree = tasks.join(sets, "node").groupBy("block", "tile", "query_tile")
+    needed = sieve(sets, tasks, ["node"]).candidates
+    by_tree = tasks.join(needed, "node").groupBy("block", "tile", "query_tile")
     return LeanCheckpoint(by_tree.applyInArrow(search, "src BIGINT, dst BIGINT"))
 
 
@@ -232,20 +235,16 @@ def near_duplicate_groups(
     texts = docs.select("doc_id", *identity(), "text")
     schema = "n_shingles BIGINT, digest BINARY, least_hashes ARRAY<BIGINT>"
     sketched = with_computed(texts, lambda: similarity.sketch, schema, "text").drop("text")
-    with (
-        Checkpoint(sketched.withColumn("node", F.monotonically_increasing_id())) as sketches,
-        Checkpoint(_representatives(sketches.rows)) as distinct,
-    ):
-        with _suspects(sketches.rows.join(distinct.rows, "node", "semi"), similarity) as suspects:
+    with Checkpoint(sketched.withColumn("node", F.monotonically_increasing_id())) as sketches:
+        rows = Checkpoint(sketches.rows.drop("least_hashes"))
+        with_words = sketches.rows.where("n_shingles > 0")
+        distinct = LeanCheckpoint(least_per_key(with_words, ["digest"], "node"))
+    with rows, distinct:
+        with _suspects(distinct.rows, similarity) as suspects:
             sets = LeanCheckpoint(_shingle_sets(texts, suspects.rows, similarity))
         with sets, _connect(sets.rows, similarity, tile_sets) as labels:
             labelled = _with_labels(distinct.rows, labels.rows).select("digest", "label")
-            rows = sketches.rows.drop("least_hashes").join(labelled, "digest", "left")
-            return _name_components(rows)
-
-
-def _representatives(sketches: DataFrame) -> DataFrame:
-    return sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"))
+            return _name_components(rows.rows.join(labelled, "digest", "left"))
 
 
 def _name_components(rows: DataFrame) -> DataFrame:
@@ -266,6 +265,13 @@ def _name_components(rows: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     """One row of ``docs``, the first, from each component of ``near_duplicate_groups``."""
-    firsts = near_duplicate_groups(docs, **options).where("is_first")
-    kept = packed(docs).join(firsts, list(IDENTITY), "semi")
-    return top_per_group(kept, ", ".join(IDENTITY), "doc", 1).select("row.*")
+    grouped = near_duplicate_groups(docs, **options).where("component_size > 1")
+    candidates, others = sieve(packed(docs), grouped, IDENTITY)
+    verdicts = grouped.select(*IDENTITY, "is_first").distinct()
+    kept = (
+        candidates.join(verdicts, IDENTITY, "left")
+        .where("is_first IS NOT FALSE")
+        .selectExpr("*", "row_number() OVER (PARTITION BY doc, twin ORDER BY doc) AS copy")
+        .where("is_first IS NULL OR copy = 1")
+    )
+    return others.select("row.*").union(kept.select("row.*"))

@@ -8,7 +8,7 @@ from edgewarden.functions.sql import Sql
 _LARGEST_ID = 2**63 - 1
 
 # The columns that ``identity`` makes.
-IDENTITY = ("doc", "twin")
+IDENTITY = ["doc", "twin"]
 
 
 def identity() -> tuple[Column, Column]:
