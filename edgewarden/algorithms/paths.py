@@ -76,13 +76,19 @@ def nearest_sources(
 
 
 def cheapest_within(graph: PropertyGraph, source: int, max_edges: int, direction: str) -> DataFrame:
-    """``(id, dist, hops)`` of each vertex's cheapest route of at most ``max_edges`` edges."""
+    """``(id, dist, hops)`` of each vertex's cheapest route of at most ``max_edges`` edges.
+
+    Routes follow edges forwards (``'out'``), backwards (``'in'``) or ``'either'`` way.
+    """
+    if direction not in ("out", "in", "either"):
+        raise ValueError(f"the direction is 'out', 'in' or 'either', not {direction!r}")
+    onward = "nvl2({0}, struct({0}.dist + length AS dist, {0}.hops + 1 AS hops), NULL)"
     program = VertexProgram(
         start=f"if(id = {int(source)}, struct(0D AS dist, 0 AS hops), NULL)",
-        first_message="NULL",
-        update="least(value, message)",
-        send="nvl2(value, struct(value.dist + link.length AS dist, value.hops + 1 AS hops), NULL)",
+        to_dst=None if direction == "in" else onward.format("src_value"),
+        to_src=None if direction == "out" else onward.format("dst_value"),
         merge="min(message)",
+        update="least(value, message)",
     )
-    reached = run_supersteps(graph.group_edges(length="min(length)"), program, direction, max_edges)
+    reached = run_supersteps(graph.group_edges(length="min(length)"), program, "changed", max_edges)
     return reached.vertices.where("value IS NOT NULL").selectExpr("id", "value.dist", "value.hops")

@@ -2,19 +2,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewarden.graph import Expression, PropertyGraph, as_column
-from edgewarden.plans.adjacency import RECEIVER, adjacency_of, own
+from edgewarden.plans.adjacency import RECEIVER, adjacency_of
+from edgewarden.plans.checkpoints import Checkpoint, frees_scratch
 from edgewarden.plans.iteration import STEPS_PER_CHECKPOINT, repeat
-from edgewarden.plans.joins import salted_join
-
-_ORIENTATIONS = {
-    "out": "1, src, dst, true",
-    "in": "1, dst, src, false",
-    "either": "2, src, dst, true, dst, src, false",
-    "both": "2, src, dst, true, dst, src, false",
+from edgewarden.plans.joins import HotKeys, salted_join
+
+# An edge is looked at from an active end. Per direction: what else must hold for it to be active.
+_IS_ACTIVE = {
+    "out": "true",
+    "in": "true",
+    "either": "link.forward OR NOT far_active",
+    "both": "far_active",
+    "changed": "true",
 }
 
 
@@ -24,83 +27,123 @@ class VertexProgram:
 
     Attributes:
         start: a vertex's first ``value``, from its attributes.
-        first_message: delivered to every vertex before the first superstep.
-        update: the new value, from ``id``, ``value`` and the merged ``message``.
-        send: the message along one edge, or null for none, from the sender's ``id`` and ``value``
-            and from ``link``: the edge's attributes, ``link.dst`` (the receiver) and
-            ``link.forward`` (false when the edge is followed backwards).
+        update: the new value of a vertex that has mail, from ``id``, ``value`` and ``message``.
         merge: an aggregate that combines each vertex's ``message`` rows and skips nulls.
-        reads_receiver: lets ``send`` use ``receiver_value`` too, for one more join per superstep.
+        to_dst: an edge's message to its target, or null for none, from ``src``, ``dst``,
+            ``src_value``, ``dst_value`` and the edge's attributes.
+        to_src: likewise, its message to its source.
+        first_message: if given, delivered to every vertex before the first superstep.
     """
 
     start: Expression
-    first_message: Expression
     update: Expression
-    send: Expression
     merge: Expression
-    reads_receiver: bool = False
+    to_dst: Expression | None = None
+    to_src: Expression | None = None
+    first_message: Expression | None = None
+
+
+def _oriented(edges: DataFrame, program: VertexProgram, direction: str) -> DataFrame:
+    """Each edge as seen from those of its ends that can make it active."""
+    if direction == "changed":
+        forward, backward = program.to_dst is not None, program.to_src is not None
+    else:
+        forward, backward = direction != "in", direction in ("in", "either")
+    views = ["src, dst, true"] * forward + ["dst, src, false"] * backward
+    ends = f"stack({len(views)}, {', '.join(views)}) AS (_from, _to, forward)"
+    oriented = edges.selectExpr(ends, "* EXCEPT (src, dst)")
+    return oriented.withColumnsRenamed({"_from": "src", "_to": "dst"})
+
+
+def _first_state(vertices: DataFrame, program: VertexProgram) -> DataFrame:
+    state = vertices.withColumn("value", as_column(program.start))
+    if program.first_message is not None:
+        state = state.withColumn("message", as_column(program.first_message))
+        state = state.withColumn("value", as_column(program.update))
+    return state.selectExpr("id", "value", "true AS active")
+
+
+def _mail(copies: DataFrame, program: VertexProgram, to_far_end_only: bool) -> DataFrame:
+    """``(id, value, message)``: every message, and one more row with each vertex's own value."""
+    attributes = [n for n in copies.schema["link"].dataType.names if n not in ("dst", "forward")]
+    triplets = copies.selectExpr(
+        "link.forward AS _forward",
+        "if(link.forward, id, far) AS src",
+        "if(link.forward, far, id) AS dst",
+        "if(link.forward, value, far_value) AS src_value",
+        "if(link.forward, far_value, value) AS dst_value",
+        *(f"link.`{name}`" for name in attributes),
+    )
 
+    def letter(end: str, rule: Expression | None, is_far: str) -> Column:
+        is_sent = F.expr(is_far if to_far_end_only else "_forward IS NOT NULL")
+        is_own = F.isnull("_forward") & F.lit(end == "dst")
+        return F.struct(
+            F.col(end).alias("id"),
+            is_own.alias("is_own"),
+            F.when(is_own, F.col("dst_value")).alias("value"),
+            F.when(is_sent, None if rule is None else as_column(rule)).alias("message"),
+        )
 
-def _with_receivers(copies: DataFrame, state: DataFrame) -> DataFrame:
-    receivers = state.selectExpr(
-        "id AS _receiver", "value AS receiver_value", "changed AS receiver_changed"
-    )
-    addressed = copies.selectExpr("*", f"{RECEIVER} AS _receiver")
-    return salted_join(addressed, receivers, "_receiver", spread="id")
+    letters = letter("dst", program.to_dst, "_forward"), letter("src", program.to_src, "NOT _forward")
+    return triplets.select(F.inline(F.array(*letters))).where("is_own OR message IS NOT NULL")
 
 
+@frees_scratch
 def run_supersteps(
     graph: PropertyGraph,
     program: VertexProgram,
-    direction: str = "out",
+    direction: str = "either",
     max_supersteps: int | None = None,
 ) -> PropertyGraph:
     """Run ``program`` and return the graph with each vertex's final ``value``.
 
-    In the first superstep every vertex sends; later only those whose value has just changed. The
-    run ends when none has, or after ``max_supersteps``. Messages follow edges in ``direction``:
-    ``'out'``, ``'in'``, ``'either'`` way, or ``'both'`` ways but only between two changed vertices.
-    Every edge attribute travels with the links, so select only those that ``send`` needs.
+    In a superstep, every active edge sends its messages and their receivers update at once. At
+    first all edges are active. Later ``direction`` says which end must have received a message in
+    the superstep before, whether or not that changed its value: the source (``'out'``), the target
+    (``'in'``), ``'either'`` or ``'both'``. The run ends without messages or at ``max_supersteps``.
+
+    With ``'changed'``, a message is sent only if the value at the opposite end has just changed, and
+    the rule sees null for the receiver's value. That suits a minimum, which gains nothing from
+    hearing a message again, and saves a join and most checkpoints.
+
+    Every edge attribute travels with the links, so select only those that the rules need.
     """
-    if direction not in _ORIENTATIONS:
-        raise ValueError(f"the direction is one of {list(_ORIENTATIONS)}, not {direction!r}")
-    oriented = graph.edges.selectExpr(
-        f"stack({_ORIENTATIONS[direction]}) AS (_from, _to, forward)", "* EXCEPT (src, dst)"
-    ).withColumnsRenamed({"_from": "src", "_to": "dst"})
-    needs_receiver = program.reads_receiver or direction == "both"
-
-    sent = F.when(F.expr("link IS NOT NULL"), as_column(program.send))
-    receiver = F.expr(f"{RECEIVER} AS id")
+    if direction not in _IS_ACTIVE:
+        raise ValueError(f"the direction is one of {list(_IS_ACTIVE)}, not {direction!r}")
+    if program.to_dst is None and program.to_src is None:
+        raise ValueError("a program sends to at least one end")
+    by_change = direction == "changed"
     gathered = (
-        F.expr(f"first({own('value')}, true) AS value"),
+        F.expr("first(value, true) AS value"),
         F.expr("count(message) > 0 AS has_mail"),
         as_column(program.merge).alias("message"),
     )
     updated = F.when(F.expr("has_mail"), as_column(program.update)).otherwise(F.expr("value"))
-    first = (
-        graph.vertices.withColumn("value", as_column(program.start))
-        .withColumn("message", as_column(program.first_message))
-        .select("id", as_column(program.update).alias("value"), F.expr("true AS changed"))
-    )
+    is_active = "NOT updated <=> value" if by_change else "has_mail"
 
-    with adjacency_of(oriented) as adjacency:
+    links = Checkpoint(_oriented(graph.edges, program, direction))
+    hubs = None if by_change else HotKeys(links.rows.select("dst"))
+    with adjacency_of(links) as adjacency:
 
         def superstep(state: DataFrame) -> DataFrame:
-            rows = adjacency.scatter(state, "changed")
-            if needs_receiver:
-                rows = _with_receivers(rows, state)
-            if direction == "both":
-                rows = rows.where("link IS NULL OR receiver_changed")
+            copies = adjacency.scatter(state, "active")
+            copies = copies.selectExpr("id", "value", "link", f"{RECEIVER} AS far")
+            if by_change:
+                copies = copies.selectExpr("*", "NULL AS far_value")
+            else:
+                far = state.selectExpr("id AS far", "value AS far_value", "active AS far_active")
+                copies = salted_join(copies, far, "far", spread="id", profile=hubs)
             return (
-                rows.withColumn("message", sent)
-                .where("link IS NULL OR message IS NOT NULL")
-                .groupBy(receiver)
+                _mail(copies.where(f"link IS NULL OR {_IS_ACTIVE[direction]}"), program, by_change)
+                .groupBy("id")
                 .agg(*gathered)
                 .withColumn("updated", updated)
-                .selectExpr("id", "NOT updated <=> value AS changed", "updated AS value")
+                .selectExpr("id", f"{is_active} AS active", "updated AS value")
             )
 
-        stride = 1 if needs_receiver else STEPS_PER_CHECKPOINT
-        final = repeat(first, superstep, max_supersteps, "changed", steps_per_checkpoint=stride)
+        first = Checkpoint(_first_state(graph.vertices, program)).rows
+        stride = STEPS_PER_CHECKPOINT if by_change else 1
+        final = repeat(first, superstep, max_supersteps, "active", steps_per_checkpoint=stride)
     bare = PropertyGraph(graph.vertices.drop("value"), graph.edges)
     return bare.join_vertices(final.selectExpr("id", "value"))

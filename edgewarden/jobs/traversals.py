@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewarden.algorithms import hops, paths
+from edgewarden.algorithms import diffusion, hops, paths
 from edgewarden.algorithms.hierarchy import ancestors
 from edgewarden.functions.sql import quote
 from edgewarden.graph import PropertyGraph
@@ -125,6 +125,27 @@ def superstep_limited_distances(
     return reduce(DataFrame.union, runs)
 
 
+def superstep_load_diffusion(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    load_per_link: int = 10,
+    max_supersteps: int = 5,
+    directions: Sequence[str] = ("out", "in", "either", "both"),
+) -> DataFrame:
+    """Even out the members' loads along their links, once for each rule of which links are active."""
+    members = diffusion.with_degrees(open_members(spark, data_dir))
+    loaded = members.map_vertices(load=f"{int(load_per_link)} * degree")
+    loaded = PropertyGraph(materialize(loaded.vertices), loaded.edges)
+    runs = (
+        diffusion.diffuse_loads(loaded, direction, max_supersteps).selectExpr(
+            f"{quote(direction)} AS direction", "*"
+        )
+        for direction in directions
+    )
+    return reduce(DataFrame.union, runs)
+
+
 def org_ancestors(
     spark: SparkSession, data_dir: str, *, graph: str = MAIN_GRAPH, user: str = JOB_USER
 ) -> DataFrame:
