@@ -10,12 +10,14 @@ tells that a ``pair`` has reached an id in ``hops`` over some shortest ``paths``
 of its links are still ``to_follow``.
 """
 
+import math
 from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewarden.algorithms.components import linked_components
 from edgewarden.algorithms.simple_graphs import directed_links
 from edgewarden.graph import PropertyGraph
 from edgewarden.plans.adjacency import RECEIVER, Adjacency, adjacency_of, own
@@ -23,8 +25,6 @@ from edgewarden.plans.checkpoints import Checkpoint, frees_scratch, materialize
 from edgewarden.plans.iteration import converge
 from edgewarden.plans.joins import salted_join
 
-# No more pairs than this are drawn, which bounds the broadcast of one short row per pair.
-MAX_PAIRS = 1_000_000
 # The pairs still searching share this many links per step for growing their costlier side too.
 SPARE_LINKS = 100_000
 
@@ -39,23 +39,33 @@ def _two_sided_links(edges: DataFrame) -> tuple[Checkpoint, Checkpoint]:
 
     ends = side("src", True), side("dst", True), side("dst", False), side("src", False)
     links = directed_links(edges).selectExpr(f"stack(2, {', '.join(ends)}) AS (src, dst)")
-    degrees = Checkpoint(
-        links.groupBy(F.expr("src AS dst")).agg(F.expr("count(*) AS degree")),
-        n_pairs="double(count_if(dst.forward)) * count_if(NOT dst.forward)",
-    )
+    degrees = Checkpoint(links.groupBy(F.expr("src AS dst")).agg(F.expr("count(*) AS degree")))
     return Checkpoint(salted_join(links, degrees.rows, "dst", "left", spread="src")), degrees
 
 
-def _draw_pairs(degrees: Checkpoint, wanted: int, seed: int) -> DataFrame:
-    """The two first visits of about ``wanted`` pairs: a source and a target that hash alike."""
-    n_buckets = min(max(int(degrees.metrics["n_pairs"] / wanted), 1), 2**62)
-    ends = degrees.rows.selectExpr(
-        f"pmod(xxhash64({int(seed)}, dst), {n_buckets}L) AS bucket", "struct(dst, degree) AS source"
+def _possible_ends(edges: DataFrame, links: DataFrame, degrees: DataFrame) -> tuple[DataFrame, float]:
+    """The ids that can end a path through some vertex, and the number of pairs that they form.
+
+    Such an id can follow two links in a row, and its partner lies in the same ``component``.
+    """
+    far_reaching = links.where("degree > 0").selectExpr("src AS dst").distinct()
+    components = linked_components(edges).select("id", "component")
+    ends = materialize(degrees.join(far_reaching, "dst").join(components, F.expr("dst.vertex = id")))
+    pairs = F.expr("double(count_if(dst.forward)) * count_if(NOT dst.forward) AS pairs")
+    return ends, ends.groupBy("component").agg(pairs).agg(F.sum("pairs")).first()[0] or 0.0
+
+
+def _draw_pairs(ends: DataFrame, n_buckets: int, seed: int) -> DataFrame:
+    """The first two visits of one in ``n_buckets`` pairs: a source and a target that hash alike."""
+    ends = ends.selectExpr(
+        "component",
+        f"pmod(xxhash64({int(seed)}, dst), {n_buckets}L) AS bucket",
+        "struct(dst, degree) AS source",
     )
     targets = ends.where("NOT source.dst.forward").withColumnRenamed("source", "target")
     return (
         ends.where("source.dst.forward")
-        .join(targets, "bucket")
+        .join(targets, ["component", "bucket"])
         .selectExpr("monotonically_increasing_id() AS pair", "source", "target")
         .selectExpr(
             "pair",
@@ -96,7 +106,7 @@ def _grow(adjacency: Adjacency, visits: DataFrame, n_searching: int) -> DataFram
     grows = f"distance IS NULL AND to_follow > 0 AND if(id.forward, ahead, behind) <= {affordable}"
     to_follow = f"if(link IS NULL, if({grows}, 0, to_follow), coalesce(link.degree, 0))"
     return (
-        adjacency.scatter(visits.join(F.broadcast(_assess(visits)), "pair"), grows)
+        adjacency.scatter(visits.join(_assess(visits), "pair"), grows)
         .groupBy("pair", F.expr(f"{RECEIVER} AS id"))
         .agg(
             F.expr("min(hops + int(link IS NOT NULL)) AS hops"),
@@ -109,7 +119,10 @@ def _grow(adjacency: Adjacency, visits: DataFrame, n_searching: int) -> DataFram
 
 
 def _search_until_met(adjacency: Adjacency, ends: Checkpoint) -> Checkpoint:
-    """The visits, up to the cut, of the ``n_pairs`` pairs that have a vertex between them."""
+    """The visits, up to the cut, of the ``n_pairs`` pairs that have a vertex between them.
+
+    ``inner`` and ``squares`` sum the numbers of those vertices per path, and their squares.
+    """
     visits, n_searching, met = ends.rows, ends.count // 2, []
     with ExitStack() as cleanup:
         while n_searching or not met:
@@ -119,7 +132,12 @@ def _search_until_met(adjacency: Adjacency, ends: Checkpoint) -> Checkpoint:
             met.append(grown.rows.where("distance > 1 AND hops <= cut"))
             visits = grown.rows.where("distance IS NULL").drop("distance", "cut")
             n_searching = grown.metrics["searching"]
-        return Checkpoint(reduce(DataFrame.union, met), n_pairs=f"count_if({_IS_SOURCE})")
+        return Checkpoint(
+            reduce(DataFrame.union, met),
+            n_pairs=f"count_if({_IS_SOURCE})",
+            inner=f"sum(if({_IS_SOURCE}, distance - 1, 0))",
+            squares=f"sum(if({_IS_SOURCE}, pow(distance - 1, 2), 0))",
+        )
 
 
 def _meeting_shares(visits: DataFrame) -> DataFrame:
@@ -131,7 +149,7 @@ def _meeting_shares(visits: DataFrame) -> DataFrame:
         .where("sides = 2")
     )
     totals = meetings.groupBy("pair").agg(F.expr("sum(through) AS total"))
-    return meetings.join(F.broadcast(totals), "pair").selectExpr(
+    return meetings.join(totals, "pair").selectExpr(
         "pair", "vertex", "through / total AS share", "explode(array(true, false)) AS forward"
     )
 
@@ -173,39 +191,45 @@ def _path_shares(adjacency: Adjacency, visits: DataFrame) -> DataFrame:
     return flowed.groupBy(F.expr("id.id.vertex AS id")).agg(total)
 
 
-def _mean_shares(links: Checkpoint, degrees: Checkpoint, n_pairs: int, seed: int) -> DataFrame:
-    """``(id, share)`` per pair drawn, from the first draw in which enough pairs are joined."""
-    wanted, most = n_pairs, min(degrees.metrics["n_pairs"], MAX_PAIRS)
-    while True:
-        ends = Checkpoint(_draw_pairs(degrees, wanted, seed))
-        load = 1 + (SPARE_LINKS + 10 * ends.count) / max(links.count, 1)
-        with (
-            ends,
-            adjacency_of(links, load) as adjacency,
-            _search_until_met(adjacency, ends) as visits,
-        ):
-            n_met = visits.metrics["n_pairs"]
-            if n_met >= n_pairs / 4 or wanted >= most:
-                shares = _path_shares(adjacency, visits.rows)
-                return shares.selectExpr("id", f"share / {max(ends.count // 2, 1)} AS share")
-        wanted = min(wanted * max(n_pairs // max(n_met, 1), 4), MAX_PAIRS)
+def _shortfall(visits: Checkpoint, n_pairs: int, tolerance: float) -> float:
+    """By what factor the draw is too small to give the sum of all values within ``tolerance``."""
+    if not visits.metrics["n_pairs"]:
+        return math.inf
+    relative_variance = visits.metrics["squares"] / visits.metrics["inner"] ** 2
+    return max(n_pairs / 4 / visits.metrics["n_pairs"], 3**2 * relative_variance / tolerance**2)
 
 
 @frees_scratch
-def betweenness(graph: PropertyGraph, n_pairs: int = 1600, seed: int = 0) -> DataFrame:
+def betweenness(
+    graph: PropertyGraph, n_pairs: int = 1600, seed: int = 0, tolerance: float = 0.2
+) -> DataFrame:
     """``(id, betweenness)``: the share of shortest paths through each vertex, over all pairs.
 
-    The standard error is below ``0.5 / sqrt(n_pairs)``. Where few of the drawn pairs are joined by
-    a path, more are drawn; a graph with no more than ``n_pairs`` pairs gets exact values.
+    About ``n_pairs`` pairs are drawn, which keeps each value's standard error below
+    ``0.5 / sqrt(n_pairs)``. More are drawn, if need be all of them, until three standard errors of
+    the values' sum are within ``tolerance`` of it. A graph with few pairs thus gets exact values.
     """
-    if not 1 <= n_pairs <= MAX_PAIRS:
-        raise ValueError(f"the number of pairs lies between 1 and {MAX_PAIRS}, not {n_pairs}")
+    if n_pairs < 1 or not tolerance > 0:
+        raise ValueError("the number of pairs and the tolerance must be positive")
     vertices = Checkpoint(graph.vertices.selectExpr("id"))
     links, degrees = _two_sided_links(graph.edges)
-    with links, degrees:
-        shares = _mean_shares(links, degrees, n_pairs, seed)
-    # Pairs are drawn only among those with a way out of the source and a way into the target.
-    drawable = degrees.metrics["n_pairs"] / max(vertices.count * (vertices.count - 1), 1)
+    ends, n_possible = _possible_ends(graph.edges, links.rows, degrees.rows)
+    wanted, shares = n_pairs, None
+    while shares is None:
+        n_buckets = min(max(int(n_possible / wanted), 1), 2**62)
+        drawn = Checkpoint(_draw_pairs(ends, n_buckets, seed))
+        load = 1 + (SPARE_LINKS + 10 * drawn.count) / max(links.count, 1)
+        with (
+            drawn,
+            adjacency_of(links, load) as adjacency,
+            _search_until_met(adjacency, drawn) as visits,
+        ):
+            shortfall = _shortfall(visits, n_pairs, tolerance)
+            if shortfall <= 1 or n_buckets == 1:
+                shares = _path_shares(adjacency, visits.rows)
+        wanted *= min(2 * shortfall, 32)
+    all_pairs = max(vertices.count * (vertices.count - 1), 1)
+    weight = n_possible / max(drawn.count // 2, 1) / all_pairs
     return vertices.rows.join(shares, "id", "left").selectExpr(
-        "id", f"coalesce(share, 0D) * {drawable}D AS betweenness"
+        "id", f"coalesce(share, 0D) * {weight}D AS betweenness"
     )

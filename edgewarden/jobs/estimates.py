@@ -29,7 +29,12 @@ def approx_reach_sizes(spark: SparkSession, data_dir: str, *, max_radius: int =
 
 
 def approx_betweenness(
-    spark: SparkSession, data_dir: str, *, n_pairs: int = 1600, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_pairs: int = 1600,
+    seed: int = 0,
+    tolerance: float = 0.2,
 ) -> DataFrame:
     """Estimate which members broker the most shortest paths between others."""
-    return betweenness(open_members(spark, data_dir), n_pairs, seed)
+    return betweenness(open_members(spark, data_dir), n_pairs, seed, tolerance)
