@@ -14,6 +14,9 @@ from edgewarden.plans.checkpoints import Checkpoint, frees_scratch, materialize
 from edgewarden.plans.iteration import repeat
 from edgewarden.plans.joins import attach_ends, salted_join
 
+# The gain in modularity below which moving nodes, or merging communities, is not worth going on with.
+TOLERANCE = 0.001
+
 
 class Communities(NamedTuple):
     """``members`` is ``(id, degree, community)``; a community is named by its least id."""
@@ -53,11 +56,12 @@ def _volumes(edges: DataFrame, total: int) -> Checkpoint:
     return Checkpoint(nodes, modularity=f"coalesce(sum(inside) / {total}D - {expected}, 0D)")
 
 
-def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, sweeps: int) -> DataFrame:
+def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, tolerance: float) -> DataFrame:
     """``(id, community)`` after each node has repeatedly joined the community that gains most.
 
     All nodes move at once. To keep two of them from swapping places forever, every other sweep
-    allows only moves to a smaller community id.
+    allows only moves to a smaller community id. Each sweep also measures the modularity that it
+    starts from; the best state is returned once two sweeps together gain less than ``tolerance``.
     """
     targets = nodes.selectExpr("id AS dst", "volume")
     links = salted_join(edges.where("src != dst"), targets, "dst", spread="src")
@@ -72,47 +76,46 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, sweeps: int) ->
     choice = (
         F.expr("max(volume) AS volume"),
         F.expr("max(if(is_home, community, NULL)) AS home"),
+        F.expr(f"max(if(is_home, {gain}, NULL)) AS fit"),
         F.expr(f"max_by(community, struct({gain}, is_home, ~community)) AS best"),
     )
-    sweep_numbers = count()
+    # Decimals keep the sum exact, so that the decision to go on cannot depend on row order.
+    fit = f"coalesce(double(sum(CAST(fit AS DECIMAL(28, 9)))) / {total}D, 0D)"
+    state = nodes.selectExpr("id", "volume", "xxhash64(id) AS community")
+    sweeps: list[Checkpoint] = []
     with adjacency_of(links) as adjacency:
-
-        def sweep(state: DataFrame) -> DataFrame:
-            destination = "best" if next(sweep_numbers) % 2 else "least(home, best)"
+        for number in count():
+            destination = "best" if number % 2 else "least(home, best)"
             volumes = state.groupBy("community").agg(F.expr("sum(volume) AS community_volume"))
-            return (
-                adjacency.scatter(salted_join(state, volumes, "community", spread="id"))
-                .groupBy(*option)
-                .agg(*measures)
-                .groupBy("id")
-                .agg(*choice)
-                .selectExpr("id", "volume", f"{destination} AS community")
-            )
-
-        alone = nodes.selectExpr("id", "volume", "xxhash64(id) AS community")
-        moved = repeat(alone, sweep, sweeps, steps_per_checkpoint=1)
-    return moved.selectExpr("id", "community")
+            options = adjacency.scatter(salted_join(state, volumes, "community", spread="id"))
+            moved = options.groupBy(*option).agg(*measures).groupBy("id").agg(*choice)
+            sweeps.append(Checkpoint(moved, fit=fit))
+            state = sweeps[-1].rows.selectExpr("id", "volume", f"{destination} AS community")
+            if len(sweeps) == 3:
+                if sweeps[-1].metrics["fit"] - sweeps[0].metrics["fit"] < tolerance:
+                    break
+                sweeps.pop(0).discard()
+    best = max(sweeps, key=lambda sweep: sweep.metrics["fit"])
+    return best.rows.selectExpr("id", "home AS community")
 
 
 @frees_scratch
-def maximize_modularity(
-    graph: PropertyGraph, sweeps: int = 3, min_gain: float = 0.05
-) -> Communities:
+def maximize_modularity(graph: PropertyGraph, tolerance: float = TOLERANCE) -> Communities:
     """Louvain clustering (Blondel et al., 2008) with simultaneous, deterministic moves.
 
-    Each level makes ``sweeps`` sweeps and then merges every community into one node. It ends with
-    the first level that raises modularity by less than ``min_gain``.
+    Each level moves nodes until that no longer raises modularity by ``tolerance``, and then merges
+    every community into one node. It ends with the first level that gains less than that in all.
     """
-    if not min_gain > 0:
-        raise ValueError(f"the least gain per level must be positive, not {min_gain}")
+    if not tolerance > 0:
+        raise ValueError(f"the tolerance must be positive, not {tolerance}")
     edges = Checkpoint(undirected_links(graph.edges).selectExpr("*", "1L AS weight"))
     total = max(edges.count, 1)
     nodes = _volumes(edges.rows, total)
     degrees = nodes.rows.selectExpr("id", "volume AS degree")
     labels = nodes.rows.selectExpr("id", "id AS label")
-    gain = min_gain
-    while gain >= min_gain:
-        moves = _move_nodes(edges.rows, nodes.rows, total, sweeps)
+    gain = tolerance
+    while gain >= tolerance:
+        moves = _move_nodes(edges.rows, nodes.rows, total, tolerance)
         merged = Checkpoint(
             attach_ends(edges.rows, moves)
             .groupBy(F.expr("src_community AS src"), F.expr("dst_community AS dst"))

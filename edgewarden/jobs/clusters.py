@@ -5,7 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewarden.algorithms import cohesion, communities, components
+from edgewarden.algorithms.spanning_forest import spanning_forest
 from edgewarden.jobs.inputs import open_members
+from edgewarden.operators.members import with_link_lengths
 from edgewarden.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -31,8 +33,16 @@ def label_propagation(spark: SparkSession, data_dir: str, *, steps: int = 5) ->
     return communities.propagate_labels(open_members(spark, data_dir), steps)
 
 
-def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def modularity_communities(
+    spark: SparkSession, data_dir: str, *, tolerance: float = communities.TOLERANCE
+) -> DataFrame:
     """Cluster members so that many links fall inside clusters, and log the modularity reached."""
-    found = communities.maximize_modularity(open_members(spark, data_dir))
+    found = communities.maximize_modularity(open_members(spark, data_dir), tolerance)
     log.info("the clustering has modularity %.4f", found.modularity)
     return found.members
+
+
+def minimum_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the links of least total length that leave every connected group connected."""
+    usable = with_link_lengths(open_members(spark, data_dir)).edges
+    return spanning_forest(usable.selectExpr("src", "dst", "bigint(length) AS length"))

@@ -62,11 +62,13 @@ def predict_ratings(
     graph: str = MAIN_GRAPH,
     user: str = JOB_USER,
     cutoff: str = CUTOFF,
+    shrinkage: float = 1.0,
+    passes: int = 2,
 ) -> DataFrame:
     """Predict the ratings written from ``cutoff`` on from those written before."""
     rated = load_edges(*open_store(spark, data_dir, graph, user), ["rating"], label="rated")
     ratings = materialize(valid_ratings(rated))
-    model = fit_ratings(ratings.where(f"written_at < {_moment(cutoff)}"))
+    model = fit_ratings(ratings.where(f"written_at < {_moment(cutoff)}"), shrinkage, passes)
     later = ratings.where(f"written_at >= {_moment(cutoff)}").drop("written_at")
     predictions = Checkpoint(model.predict(later), error="sqrt(avg(pow(predicted - actual, 2)))")
     log.info("root mean squared error on the later ratings: %s", predictions.metrics["error"])

@@ -4,7 +4,7 @@ import pytest
 
 from edgewarden.algorithms.communities import maximize_modularity
 from edgewarden.algorithms.components import connected_components, strongly_connected_components
-from edgewarden.jobs.clusters import modularity_communities
+from edgewarden.jobs.clusters import minimum_spanning_forest, modularity_communities
 from edgewarden.jobs.inputs import open_members
 from edgewarden.plans.adjacency import Adjacency
 from tests.support import brute_force
@@ -36,7 +36,7 @@ def test_clusters_have_the_reported_modularity(spark, medium_dir):
     assert_same_rows([(row.id, row.degree) for row in rows], [(id, degrees[id]) for id in ids])
     assert all(community[name] == name <= id for id, name in community.items())
     assert found.modularity == pytest.approx(brute_force.modularity(edges, community))
-    assert found.modularity > 0.68
+    assert found.modularity > 0.765
 
 
 def test_clusters_of_odd_links_stay_within_components(spark, odd_dir):
@@ -52,3 +52,19 @@ def test_cliques_joined_by_single_links_are_told_apart(spark, as_if_large):
         maximize_modularity(graph).members.select("id", "community"),
         [(n, n - n % 6) for n in range(18)] + [(30, 30), (31, 30), (40, 40), (50, 50)],
     )
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_the_spanning_forest_is_the_one_that_kruskal_finds(spark, request, tables):
+    folder, tree, chosen = request.getfixturevalue(tables), {}, []
+    pairs = "SELECT length::BIGINT, least(src, dst), greatest(src, dst) FROM routable_links"
+    for length, low, high in sorted(query(folder, pairs)):
+        kept, merged = sorted([tree.setdefault(low, low), tree.setdefault(high, high)])
+        if kept != merged:
+            chosen.append((low, high, length))
+            tree = {id: kept if name == merged else name for id, name in tree.items()}
+    totals = Counter()
+    for low, _, length in chosen:
+        totals[tree[low]] += length
+    expected = [(*pair, tree[pair[0]], totals[tree[pair[0]]]) for pair in chosen]
+    assert_same_rows(minimum_spanning_forest(spark, folder), expected)
