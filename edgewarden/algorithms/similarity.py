@@ -6,6 +6,7 @@ the largest groups.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from edgewarden.functions.sql import Sql
 from edgewarden.plans.checkpoints import Checkpoint, frees_scratch, materialize
 from edgewarden.plans.joins import TILE_ROWS, attach_ends, salted_join, tiled_join
+from edgewarden.plans.ranking import MAX_PER_GROUP, top_per_group
 from edgewarden.plans.sizes import measured
-from edgewarden.plans.ranking import top_per_group
 
 # Membership in the giant groups is a bit mask in one bigint.
 MAX_GIANTS = 63
@@ -115,6 +116,47 @@ class _GiantGroups:
         return listed.union(_pairs(unlisted, self._members).selectExpr(*unscored))
 
 
+def _summed(*parts: DataFrame) -> DataFrame:
+    """One row for each pair of different items. A null score, which excludes a pair, stays null."""
+    score = F.expr("if(count(score) = count(*), sum(score), NULL) AS score")
+    pairs = reduce(DataFrame.union, (part.select(*_PAIR, "score", "shared") for part in parts))
+    return pairs.where("item != partner").groupBy(*_PAIR).agg(score, F.expr("max(shared) AS shared"))
+
+
+def _probed(pairs: DataFrame, own: DataFrame, members: DataFrame) -> DataFrame:
+    """What ``pairs`` score in their items' ``own`` groups, found by asking for the partner there."""
+    groups = own.select("item", "grp", "weight")
+    asked = salted_join(pairs.select(*_PAIR), groups, "item", spread="partner", other_spread="grp")
+    held = members.selectExpr("item AS partner", "grp")
+    found = salted_join(asked, held, ["partner", "grp"], spread="item")
+    return found.selectExpr(*_PAIR, "weight AS score", "0L AS shared")
+
+
+def _with_large_groups(known: DataFrame, large: DataFrame, limit: int, giant_score: Sql) -> DataFrame:
+    """Add the ``large`` groups to the ``known`` pairs, as far as they can change a list.
+
+    The exact scores of an item's best known partners set a bar. Its largest groups are skipped as
+    long as they, with its giants, could not lift an unknown partner to that bar. Only the others
+    are paired up, and skipped groups are probed for the partners that may still reach the bar.
+    """
+    total = f"score + {giant_score}"
+    allowed = known.where("score IS NOT NULL")
+    leaders = materialize(top_per_group(allowed, "item", f"{total} DESC, partner", limit))
+    bar = F.expr(f"if(count(*) = {limit}, min({total}), 0) AS bar")
+    bars = materialize(_summed(leaders, _probed(leaders, large, large)).groupBy("item").agg(bar))
+    lift = "sum(weight) OVER (PARTITION BY item ORDER BY size DESC, grp) AS lift"
+    own = materialize(
+        salted_join(large, bars, "item", "left", spread="grp")
+        .selectExpr("*", lift, "class AS shared")
+        .selectExpr("*", f"(lift + {giant_score} < bar) IS TRUE AS is_skipped")
+    )
+    skipped = own.where("is_skipped")
+    found = materialize(_summed(known, _pairs(own.where("NOT is_skipped"), large)))
+    needed = materialize(skipped.groupBy("item").agg(F.expr("min(bar - lift) AS needed")))
+    hopeful = salted_join(found, needed, "item", spread="partner").where(f"{total} >= needed")
+    return _summed(found, _probed(materialize(hopeful), skipped, large))
+
+
 @frees_scratch
 def top_partners(
     memberships: DataFrame, limit: int, weight: Sql = "1", excluded: DataFrame | None = None
@@ -126,34 +168,31 @@ def top_partners(
 
     The result is exact, yet giant groups are not paired up. A partner that shares only giants with
     an item can make the list only if it is among the best by giant score alone, and those are the
-    same for all items that are in the same giants.
+    same for all items that are in the same giants. Other large groups are paired up only for those
+    items whose list a partner that they have not met in a small group could still enter.
     """
+    most = MAX_PER_GROUP - 1 - (0 if excluded is None else SHORTLIST_SPARES)
+    if not 1 <= limit <= most:
+        raise ValueError(f"the limit must lie between 1 and {most}, not {limit}")
     members = materialize(
         _with_group_sizes(memberships)
         .where("size > 1")
         .selectExpr("*", f"bigint({weight}) AS weight")
     )
-    chosen = _choose_giants(members)
-    if chosen:
+    parts = []
+    if chosen := _choose_giants(members):
         giants = _GiantGroups(members, chosen)
         members, giant_score = giants.other_members, giants.score
-        pairs = _pairs(members, members).union(giants.candidates(limit, excluded))
+        parts.append(giants.candidates(limit, excluded))
     else:
         members, giant_score = members.selectExpr("*", "0L AS class"), "0"
-        pairs = _pairs(members, members)
     if excluded is not None:
-        pairs = pairs.union(excluded.selectExpr(*_PAIR, "NULL AS score", "0L AS shared"))
-    scored = (
-        pairs.where("item != partner")
-        .groupBy(*_PAIR)
-        .agg(
-            F.expr("sum(score) AS score"),
-            F.expr("max(shared) AS shared"),
-            F.expr("bool_or(score IS NULL) AS is_excluded"),
-        )
-        .where("NOT is_excluded")
-        .selectExpr(*_PAIR, f"score + {giant_score} AS score")
-    )
+        parts.append(excluded.selectExpr(*_PAIR, "NULL AS score", "0L AS shared"))
+    small, large = members.where(f"size <= {TILE_ROWS}"), members.where(f"size > {TILE_ROWS}")
+    pairs = _summed(_pairs(small, small), *parts)
+    if not large.isEmpty():
+        pairs = _with_large_groups(materialize(pairs), large, limit, giant_score)
+    scored = pairs.where("score IS NOT NULL").selectExpr(*_PAIR, f"score + {giant_score} AS score")
     return top_per_group(scored, "item", "score DESC, partner", limit)
 
 

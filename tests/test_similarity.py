@@ -59,3 +59,21 @@ def test_no_similar_pair_is_missed(spark, min_jaccard, min_shared):
         similar_items(frame(spark, memberships, MEMBERSHIPS), min_jaccard, min_shared),
         [pair for pair in pairs if pair[2] >= min_shared and pair[3] >= min_jaccard],
     )
+
+
+def test_many_overlapping_hubs_are_mostly_not_paired_up(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "TILE_ROWS", 20)
+    rng, circles = random.Random(7), [range(start, start + 6) for start in range(0, 3000, 6)]
+    hubs = [[item for circle in rng.sample(circles, 15) for item in circle] for _ in range(200)]
+    hubs = [[*hub, 3000 + at % 40] for at, hub in enumerate(hubs)]
+    memberships = [(item, group) for group, items in enumerate(circles + hubs) for item in items]
+    n_pairs = []
+
+    def counting(*sides, pair_up=similarity._pairs):
+        n_pairs.append(pair_up(*sides).count())
+        return pair_up(*sides)
+
+    monkeypatch.setattr(similarity, "_pairs", counting)
+    best = top_partners(frame(spark, memberships, MEMBERSHIPS), 5)
+    assert_same_rows(best, brute_force.top_partners(memberships, 5))
+    assert sum(n_pairs) < sum(len(hub) ** 2 for hub in hubs) / 20
