@@ -16,15 +16,20 @@ from pyspark.sql.types import StructType
 from edgewarden.functions.sql import Sql
 from edgewarden.plans.ranking import latest_per_key
 from edgewarden.plans.sizes import input_bytes
+from edgewarden.sources import buckets
 from edgewarden.sources.files import create_marker, join_path, list_names
 
 FULL, DELTA, ROLLUP = "full", "delta", "rollup"
 UNNAMED = "job"
-_MARKERS = "_committed"
+# Markers lie in folders of this many, so that the newest are found without listing the rest.
+PAGE_MARKERS = 256
 
 
 class Version(NamedTuple):
-    """One write: the ``FULL`` content, a ``DELTA`` on top, or a ``ROLLUP`` of all deltas so far."""
+    """One write: the ``FULL`` content, a ``DELTA`` on top, or a ``ROLLUP`` of all deltas so far.
+
+    A rollup's ``transaction`` is the number of the full version below it.
+    """
 
     number: int
     kind: str
@@ -41,36 +46,56 @@ class Versions:
         self.spark = spark
         self.location = location
 
-    def history(self) -> list[Version]:
-        """All committed versions, oldest first."""
+    def _page_folder(self, page: int) -> str:
+        return join_path(self.location, f"_committed-{page}" if page else "_committed")
+
+    def _page(self, page: int) -> list[Version]:
         versions = []
-        for name in list_names(self.spark, join_path(self.location, _MARKERS)):
+        for name in list_names(self.spark, self._page_folder(page)):
             number, kind, transaction, _ = name.split(".")
             versions.append(Version(int(number), kind, transaction, join_path(self.location, name)))
         return versions
 
+    def _newest_first(self) -> Iterator[Version]:
+        last, step = 0, 1
+        while step:
+            last, step = (last + step, 2 * step) if self._page(last + step) else (last, step // 2)
+        for page in range(last, -1, -1):
+            yield from reversed(self._page(page))
+
+    def history(self) -> list[Version]:
+        """All committed versions, oldest first."""
+        return list(self._newest_first())[::-1]
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self._page(0))
+
     def current(self) -> list[Version]:
         """The versions that make up the content now. Other folders are safe to expire."""
         needed: list[Version] = []
-        for version in self.history():
-            if version.kind == FULL:
-                needed.clear()
-            elif version.kind == ROLLUP:
-                needed = [earlier for earlier in needed if earlier.kind == FULL]
+        for version in self._newest_first():
             needed.append(version)
-        return needed
+            if version.kind == ROLLUP:
+                base = int(version.transaction)
+                needed += [full for full in self._page(base // PAGE_MARKERS) if full.number == base]
+            if version.kind != DELTA:
+                break
+        return needed[::-1]
 
     def has_applied(self, transaction: str) -> bool:
-        """Whether a write was committed under this name, as when a stream replays a batch."""
-        return any(version.transaction == transaction for version in self.history())
+        """Whether ``<writer>_<batch>`` is that writer's last commit, as when a batch is replayed."""
+        writer = transaction.partition("_")[0]
+        names = (version.transaction for version in self._newest_first())
+        return transaction == next((n for n in names if n.partition("_")[0] == writer), None)
 
     @contextmanager
     def commit(self, kind: str = FULL, transaction: str = UNNAMED) -> Iterator[Version]:
         """Yield a version whose folder the block fills; publish it if the block succeeds."""
-        number = max((version.number for version in self.history()), default=0) + 1
+        number = next((version.number for version in self._newest_first()), 0) + 1
         name = f"{number:010d}.{kind}.{transaction}.{uuid.uuid4().hex[:12]}"
         yield Version(number, kind, transaction, join_path(self.location, name))
-        create_marker(self.spark, join_path(self.location, _MARKERS, name))
+        create_marker(self.spark, join_path(self._page_folder(number // PAGE_MARKERS), name))
 
 
 class _Table(Versions):
@@ -79,10 +104,19 @@ class _Table(Versions):
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
 
-    def _scan(self, versions: Sequence[Version], schema: str) -> DataFrame:
-        if not versions:
+    def _scan(
+        self, versions: Sequence[Version], schema: str, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of ``versions``, or only those with ``keys``, from the buckets that hold them."""
+        folders = [version.folder for version in versions]
+        if keys is not None:
+            listed = {folder: buckets.list_buckets(self.spark, folder) for folder in folders}
+            hashes = buckets.key_hashes(keys) if any(listed.values()) else []
+            folders = [f for table in listed.items() for f in buckets.folders_holding(*table, hashes)]
+        if not folders:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
-        return self.spark.read.schema(schema).parquet(*(version.folder for version in versions))
+        rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        return rows if keys is None else rows.join(keys, keys.columns, "semi").select(rows.columns)
 
 
 class AppendTable(_Table):
@@ -99,17 +133,34 @@ class AppendTable(_Table):
 
 
 class KeyedTable(_Table):
-    """A table with one row per key, where an update writes only the rows that change."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]):
+    """A table with one row per key, where an update writes only the rows that change.
+
+    A large table ``for_lookups`` is kept in buckets, so that a lookup reads about one per key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        key: Sequence[str],
+        for_lookups: bool = False,
+    ):
         super().__init__(spark, location, schema)
         self.key = list(key)
+        self._for_lookups = for_lookups
+
+    def _write(self, rows: DataFrame, folder: str, rows_per_file: int = 0) -> None:
+        n_buckets = buckets.bucket_count(input_bytes(rows)) if self._for_lookups else 1
+        if n_buckets > 1:
+            buckets.write_buckets(rows, folder, self.key, n_buckets)
+        else:
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
 
     def replace(self, rows: DataFrame, rows_per_file: int = 0) -> None:
-        """Make ``rows`` the whole content. ``rows_per_file`` bounds the files unless it is 0."""
+        """Make ``rows`` the whole content. ``rows_per_file`` bounds plain files unless it is 0."""
         with self.commit(FULL) as version:
-            writer = rows.selectExpr(*self.columns).write
-            writer.option("maxRecordsPerFile", rows_per_file).parquet(version.folder)
+            self._write(rows.selectExpr(*self.columns), version.folder, rows_per_file)
 
     def merge(
         self, rows: DataFrame, delete: Sql = "false", transaction: str = UNNAMED
@@ -125,25 +176,27 @@ class KeyedTable(_Table):
             rows.selectExpr(*marks, *self.key, *values).write.parquet(version.folder)
         return self._live(self._scan_deltas([version]))
 
-    def _scan_deltas(self, deltas: Sequence[Version]) -> DataFrame:
-        return self._scan(deltas, f"{self.schema}, _deleted BOOLEAN, _version BIGINT")
+    def _scan_deltas(self, deltas: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
+        return self._scan(deltas, f"{self.schema}, _deleted BOOLEAN, _version BIGINT", keys)
 
     def _live(self, changed: DataFrame) -> DataFrame:
-        return changed.where("NOT _deleted").selectExpr(*self.columns)
+        return changed.where("_deleted IS NOT TRUE").selectExpr(*self.columns)
 
-    def _layers(self) -> tuple[DataFrame, list[Version]]:
-        """The rows of the full version, and the versions on top of it."""
+    def _layers(self) -> tuple[list[Version], list[Version]]:
+        """The full version, if there is one, and the versions on top of it."""
         current = self.current()
-        base = self._scan([version for version in current if version.kind == FULL], self.schema)
-        return base, [version for version in current if version.kind != FULL]
+        return [v for v in current if v.kind == FULL], [v for v in current if v.kind != FULL]
 
-    def _last_changes(self, deltas: Sequence[Version]) -> DataFrame:
-        changes = self._scan_deltas(deltas)
-        return changes if len(deltas) == 1 else latest_per_key(changes, self.key, "_version")
+    def _last_changes(self, deltas: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
+        changes = self._scan_deltas(deltas, keys)
+        if len(deltas) <= 1:
+            return changes
+        return latest_per_key(changes, self.key, "coalesce(_version, 0)")
 
     def read(self) -> DataFrame:
         """The current rows. Only the deltas are grouped; the full version is merely filtered."""
-        base, deltas = self._layers()
+        full, deltas = self._layers()
+        base = self._scan(full, self.schema)
         if not deltas:
             return base
         untouched = base.join(self._scan_deltas(deltas), self.key, "left_anti")
@@ -151,22 +204,24 @@ class KeyedTable(_Table):
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``, which lists each at most a few times."""
-        return self.read().join(keys.selectExpr(*self.key), self.key, "left_semi")
+        types = StructType.fromDDL(self.schema)
+        typed = keys.select(*(keys[name].cast(types[name].dataType) for name in self.key))
+        return self._live(self._last_changes(self.current(), typed))
 
     def compact(self, min_deltas: int = 2) -> None:
         """Fold the deltas together once there are at least ``min_deltas``.
 
         The full version is rewritten only when they have grown to a quarter of its size.
         """
-        base, deltas = self._layers()
+        full, deltas = self._layers()
         if len(deltas) < min_deltas:
             return
         changes = self._last_changes(deltas)
-        if 4 * input_bytes(changes) >= input_bytes(base):
+        if 4 * input_bytes(changes) >= input_bytes(self._scan(full, self.schema)):
             self.replace(self.read())
         else:
-            with self.commit(ROLLUP) as version:
-                changes.write.parquet(version.folder)
+            with self.commit(ROLLUP, str(full[0].number)) as version:
+                self._write(changes, version.folder)
 
 
 def publish(rows: DataFrame, location: str) -> DataFrame:
