@@ -1,26 +1,23 @@
 """Jobs that build search indexes and keep them current.
 
-The document index lies at ``<output>/index`` and the term index at ``<output>/terms``.
+The index lies at ``<output>/index`` and belongs to one graph and user. Once it has been searched,
+or built by ``inverted_index``, every sync keeps its terms in step with its documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewarden.jobs.inputs import JOB_USER, MAIN_GRAPH, open_store, output_location
+from edgewarden.jobs.inputs import JOB_USER, MAIN_GRAPH, open_index, open_store, output_location
 from edgewarden.operators.changes import deciding_changes
 from edgewarden.plans.checkpoints import materialize
 from edgewarden.search import documents
 from edgewarden.search.delivery import Outbox
 from edgewarden.search.documents import BATCH_DOCUMENTS, CONTENT, N_FIELDS
-from edgewarden.search.postings import TermIndex, term_statistics
+from edgewarden.search.drift import find_drift
+from edgewarden.search.postings import term_statistics
 from edgewarden.search.services import BulkHttpService, DropFolderService
 from edgewarden.sources.files import join_path, qualified
 from edgewarden.sources.store import ELEMENT_KEY, check_graph_name
 from edgewarden.sources.tables import read_table
-from edgewarden.sources.versions import KeyedTable
-
-
-def _document_index(spark: SparkSession, output: str | None) -> KeyedTable:
-    return documents.open_index(spark, join_path(output_location(spark, output), "index"))
 
 
 def _check_arguments(graph: str, parallelism: int | None) -> None:
@@ -42,7 +39,7 @@ def index_sync_full(
     """Rebuild the document index from all that the user sees, and list it as written."""
     _check_arguments(graph, parallelism)
     documents.check_count("batch_size", batch_size)
-    index = _document_index(spark, output)
+    index = open_index(spark, output, graph, user)
     store, reader = open_store(spark, data_dir, graph, user)
     documents.rebuild_index(index, store, reader, parallelism, batch_size)
     return index.read().selectExpr(
@@ -69,7 +66,7 @@ def index_sync_by_ids(
         requests = read_table(spark, data_dir, "element_requests")
     wanted = materialize(documents.requested_elements(requests))
     store, reader = open_store(spark, data_dir, graph, user)
-    index = _document_index(spark, output)
+    index = open_index(spark, output, graph, user)
     indexed = documents.reindex_elements(index, store, reader, wanted, parallelism)
     return wanted.join(indexed, ELEMENT_KEY, "left").selectExpr(
         *ELEMENT_KEY,
@@ -93,8 +90,8 @@ def index_sync_incremental(
     An index that does not exist yet is first built from the store.
     """
     store, reader = open_store(spark, data_dir, graph, user)
-    index = _document_index(spark, output)
-    if not index.history():
+    index = open_index(spark, output, graph, user)
+    if not index.exists():
         documents.rebuild_index(index, store, reader)
     deciding = materialize(deciding_changes(read_table(spark, data_dir, "store_changes")))
     return documents.sync_changes(index, deciding, reader).selectExpr(
@@ -109,14 +106,18 @@ def index_push_external(
     graph: str = MAIN_GRAPH,
     user: str = JOB_USER,
     url: str | None = None,
+    elements: DataFrame | None = None,
     batch_size: int = BATCH_DOCUMENTS,
     output: str | None = None,
 ) -> DataFrame:
     """Deliver all visible elements to a search service, and list the batch that carried each.
 
     With ``url`` the batches go to that server's bulk endpoint, into an index named like the graph.
-    Without, they are dropped as bulk files in ``<output>/drop`` for the service to pick up. After a
-    failure, run again with the same ``output`` to send only what is missing.
+    Without, they are dropped as bulk files in ``<output>/drop`` for the service to pick up.
+    ``elements`` (``kind``, ``row_key``) limits the delivery to those.
+
+    Run again with the same ``output``, the job finishes an interrupted delivery. If there is none it
+    starts a new one, which also deletes what was delivered before and is now gone or hidden.
     """
     location = output_location(spark, output)
     if url is None:
@@ -124,7 +125,7 @@ def index_push_external(
     else:
         service = BulkHttpService(url, graph)
     outbox = Outbox(spark, join_path(location, "outbox"))
-    outbox.stage(documents.store_documents(*open_store(spark, data_dir, graph, user)))
+    outbox.stage(documents.store_documents(*open_store(spark, data_dir, graph, user)), elements)
     return outbox.drain(service, batch_size)
 
 
@@ -137,6 +138,23 @@ def inverted_index(
     output: str | None = None,
 ) -> DataFrame:
     """Build the term index over all visible values, and list each term's count per element."""
-    index = TermIndex(spark, join_path(output_location(spark, output), "terms"))
-    index.rebuild(*open_store(spark, data_dir, graph, user))
+    index = open_index(spark, output, graph, user)
+    documents.rebuild_index(index, *open_store(spark, data_dir, graph, user))
+    index.make_searchable()
     return term_statistics(index.postings())
+
+
+def index_drift_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    graph: str = MAIN_GRAPH,
+    user: str = JOB_USER,
+    index: DataFrame | None = None,
+) -> DataFrame:
+    """List the documents of an existing index that are missing, stale, orphaned or duplicated.
+
+    ``index`` holds the documents to audit; by default it is the table ``index_snapshot``.
+    """
+    indexed = read_table(spark, data_dir, "index_snapshot") if index is None else index
+    return find_drift(documents.store_documents(*open_store(spark, data_dir, graph, user)), indexed)

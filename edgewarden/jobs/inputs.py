@@ -9,9 +9,10 @@ from edgewarden.graph import PropertyGraph
 from edgewarden.operators.loading import with_ids_from_keys
 from edgewarden.operators.members import member_graph
 from edgewarden.plans.checkpoints import scratch_location
+from edgewarden.search.index import SearchIndex
 from edgewarden.search.queries import prepare_searches
-from edgewarden.sources.files import qualified
-from edgewarden.sources.store import Store, read_store
+from edgewarden.sources.files import join_path, qualified
+from edgewarden.sources.store import Store, check_graph_name, read_store
 from edgewarden.sources.tables import read_table, read_users, resolve_reader
 
 # The main graph and the user that jobs run as; the graph with numeric row keys and its tokens.
@@ -51,6 +52,12 @@ def output_location(spark: SparkSession, output: str | None) -> str:
     return scratch_location(spark, "output") if output is None else output
 
 
+def open_index(spark: SparkSession, output: str | None, graph: str, user: str) -> SearchIndex:
+    """The search index at ``<output>/index``, which must be new or that of ``graph`` and ``user``."""
+    check_graph_name(graph)
+    return SearchIndex(spark, join_path(output_location(spark, output), "index")).claim(graph, user)
+
+
 def separate_output(spark: SparkSession, output: str | None, data_dir: str) -> str:
     """Like ``output_location``, for a partial graph that must not take its source's place."""
     location = output_location(spark, output)

@@ -13,7 +13,8 @@ from edgewarden.jobs.inputs import (
     separate_output,
 )
 from edgewarden.operators.loading import load_graph, scan_vertices, to_store
-from edgewarden.search.documents import open_index, store_documents
+from edgewarden.search.documents import store_documents
+from edgewarden.search.index import SearchIndex
 from edgewarden.sources.files import join_path
 from edgewarden.sources.store import write_store
 
@@ -57,7 +58,7 @@ def pagerank_write_back(
     stamp = with_property("pagerank", "CAST(rank AS DECIMAL(28, 9))", value_type="double")
     ranked = loaded.join_vertices(ranks.pagerank(loaded, tolerance)).map_vertices(properties=stamp)
     saved = write_store(to_store(ranked), location, graph)
-    index = open_index(spark, join_path(location, "index"))
+    index = SearchIndex(spark, join_path(location, "index")).claim(graph, user)
     index.merge(store_documents(saved, reader).where("kind = 'vertex'"))
     return scan_vertices(saved, reader).selectExpr(
         "row_key", "id", f"double({property_value('pagerank')}) AS rank", N_PROPERTIES

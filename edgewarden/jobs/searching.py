@@ -2,11 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewarden.jobs.inputs import JOB_USER, MAIN_GRAPH, open_searches, open_store, output_location
-from edgewarden.search import queries
-from edgewarden.search.postings import TermIndex, term_occurrences
-from edgewarden.sources.files import join_path
-from edgewarden.sources.store import read_store
+from edgewarden.jobs.inputs import JOB_USER, MAIN_GRAPH, open_index, open_searches, open_store
+from edgewarden.operators.changes import deciding_changes
+from edgewarden.plans.checkpoints import Checkpoint
+from edgewarden.search import documents, queries
+from edgewarden.search.index import SearchIndex
+from edgewarden.search.postings import term_occurrences
+from edgewarden.sources.store import ELEMENT_KEY, read_store
+from edgewarden.sources.tables import read_table, resolve_reader
+
+
+def _searchable_index(
+    spark: SparkSession, data_dir: str, graph: str, user: str, output: str | None
+) -> SearchIndex:
+    """The index at ``output``; the store is read only if there is none yet."""
+    index = open_index(spark, output, graph, user)
+    if not index.exists():
+        documents.rebuild_index(index, *open_store(spark, data_dir, graph, user))
+    index.make_searchable()
+    return index
 
 
 def search_all_terms(spark: SparkSession, data_dir: str, *, graph: str = MAIN_GRAPH) -> DataFrame:
@@ -25,16 +39,35 @@ def search_term_index(
 ) -> DataFrame:
     """Find the elements with every term of a search in the term index, without reading the store.
 
-    The index at ``<output>/terms`` is built as ``user`` if it is missing. A searcher finds what
-    both they and that user may see.
+    The index at ``<output>/index`` is built as ``user`` if it is missing, and refused if it is of
+    another user or graph. A searcher finds what both they and that user may see.
     """
-    index = TermIndex(spark, join_path(output_location(spark, output), "terms"))
-    if not index.exists():
-        index.rebuild(*open_store(spark, data_dir, graph, user))
+    index = _searchable_index(spark, data_dir, graph, user, output)
     searches = open_searches(spark, data_dir)
     return queries.match_all_terms(index.occurrences(searches), searches)
 
 
+def search_after_sync(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    graph: str = MAIN_GRAPH,
+    user: str = JOB_USER,
+    output: str | None = None,
+) -> DataFrame:
+    """Apply the change log to the searchable index, then answer the searches from that index.
+
+    Each hit names the change that last wrote its element, if any did.
+    """
+    index = _searchable_index(spark, data_dir, graph, user, output)
+    reader = resolve_reader(spark, data_dir, user)
+    with Checkpoint(deciding_changes(read_table(spark, data_dir, "store_changes"))) as deciding:
+        documents.sync_changes(index, deciding.rows, reader, keep_origins=True)
+    searches, hit = open_searches(spark, data_dir), [*ELEMENT_KEY, "change_id"]
+    hits = queries.match_all_terms(index.occurrences(searches), searches, hit)
+    return hits.select("search_id", *ELEMENT_KEY, "n_hits", "change_id")
+
+
 def search_phrase(spark: SparkSession, data_dir: str, *, graph: str = MAIN_GRAPH) -> DataFrame:
     """Find the properties in which a search occurs as an exact phrase."""
     return queries.match_phrases(read_store(spark, data_dir, graph), open_searches(spark, data_dir))

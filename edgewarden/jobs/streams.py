@@ -75,6 +75,7 @@ def stream_index_sync(
     """Keep the document index in step with the store by applying its changes as they arrive."""
     store, reader = open_store(spark, data_dir, graph, user)
     live = LiveIndex(spark, output_location(spark, output), store, reader)
+    live.index.claim(graph, user)
     live.start(stream_table(spark, data_dir, "store_changes"), interval).awaitTermination()
     return live.index.read().selectExpr(*ELEMENT_KEY, "visibility", "change_id", N_FIELDS, CONTENT)
 

@@ -10,41 +10,61 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewarden.functions.sql import Sql
 from edgewarden.search import services
 from edgewarden.search.documents import BATCH_DOCUMENTS, check_count
 from edgewarden.sources.files import join_path
 from edgewarden.sources.store import ELEMENT_KEY
-from edgewarden.sources.versions import AppendTable, Versions, latest_folder, publish
+from edgewarden.sources.versions import AppendTable, KeyedTable, Versions, publish
 from edgewarden.streaming.runner import start_batches
 
 cloudpickle.register_pickle_by_value(services)
 
 BATCH_BYTES = 32 * 1024 * 1024
-_REQUEST_SCHEMA = "kind STRING, row_key STRING, request BINARY"
-_RECEIPT_SCHEMA = "kind STRING, row_key STRING, batch_id STRING"
+_KEY_SCHEMA = "kind STRING, row_key STRING"
+_RECEIPT_SCHEMA = f"{_KEY_SCHEMA}, batch_id STRING"
 
 
-def bulk_requests(documents: DataFrame) -> DataFrame:
-    """Each document as the two JSON lines of a bulk request that indexes it."""
-    action = "named_struct('index', named_struct('_id', concat(kind, ':', sha2(row_key, 256))))"
+def _action_line(action: str) -> Sql:
+    target = "named_struct('_id', concat(kind, ':', sha2(row_key, 256)))"
+    return rf"concat(to_json(named_struct('{action}', {target})), '\n')"
+
+
+def bulk_requests(documents: DataFrame, removed: DataFrame) -> DataFrame:
+    """The JSON lines of a bulk request that index each document or delete each ``removed`` key."""
     body = "struct(kind, row_key, label, out_key, in_key, visibility, fields)"
-    request = rf"binary(concat(to_json({action}), '\n', to_json({body}), '\n')) AS request"
-    return documents.selectExpr(*ELEMENT_KEY, request)
+    request = rf"binary(concat({_action_line('index')}, to_json({body}), '\n')) AS request"
+    deletes = removed.selectExpr(*ELEMENT_KEY, f"binary({_action_line('delete')})", "true")
+    return documents.selectExpr(*ELEMENT_KEY, request, "false AS is_delete").union(deletes)
 
 
 class Outbox:
-    """One delivery at ``location``: the same location resumes it, and a new one starts over."""
+    """The deliveries to one service, one after another, and the keys that it holds after them."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._requests = join_path(location, "requests")
-        self._progress = join_path(location, "progress")
-        self._receipts = AppendTable(spark, join_path(location, "receipts"), _RECEIPT_SCHEMA)
+        self._location = location
+        self._requests = Versions(spark, join_path(location, "requests"))
+        self._held = KeyedTable(spark, join_path(location, "held"), _KEY_SCHEMA, ELEMENT_KEY)
 
-    def stage(self, documents: DataFrame) -> None:
-        """Fix ``documents`` as what is to be delivered, unless an earlier run has done so."""
-        if not Versions(self.spark, self._requests).history():
-            publish(bulk_requests(documents), self._requests)
+    def _is_pending(self) -> bool:
+        last = self._requests.current()
+        return bool(last) and not self._held.has_applied(f"delivery_{last[0].number}")
+
+    def stage(self, documents: DataFrame, keys: DataFrame | None = None) -> None:
+        """Fix what the next delivery sends, unless the last one is still unfinished.
+
+        It sends ``documents`` and deletes all others that the service holds; with ``keys``, only
+        the elements named there.
+        """
+        if self._is_pending():
+            return
+        held = self._held.read()
+        if keys is not None:
+            keys = keys.select(*ELEMENT_KEY).distinct()
+            documents, held = (rows.join(keys, ELEMENT_KEY, "semi") for rows in (documents, held))
+        removed = held.join(documents, ELEMENT_KEY, "anti")
+        publish(bulk_requests(documents, removed), self._requests.location)
 
     def drain(
         self,
@@ -53,7 +73,7 @@ class Outbox:
         batch_bytes: int = BATCH_BYTES,
         files_per_wave: int = 256,
     ) -> DataFrame:
-        """Send whatever has not arrived yet; return ``(kind, row_key, batch_id)`` for all that has.
+        """Finish the staged delivery, and return ``(kind, row_key, batch_id)`` for all of it.
 
         ``files_per_wave`` bounds both the load on the service and the work that a failure repeats.
         """
@@ -64,15 +84,22 @@ class Outbox:
             max_documents=batch_size,
             max_bytes=batch_bytes,
         )
+        [delivery] = self._requests.current()
+        records = join_path(self._location, f"delivery-{delivery.number}")
+        receipts = AppendTable(self.spark, join_path(records, "receipts"), _RECEIPT_SCHEMA)
 
         def deliver_wave(requests: DataFrame, transaction: str) -> None:
-            self._receipts.append(requests.mapInArrow(send, _RECEIPT_SCHEMA), transaction)
-
-        waves = (
-            self.spark.readStream.schema(_REQUEST_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_wave)
-            .parquet(latest_folder(self.spark, self._requests))
-        )
-        writers = {self._receipts: deliver_wave}
-        start_batches(waves, writers, self._progress, buffered=False).awaitTermination()
-        return self._receipts.read()
+            receipts.append(requests.mapInArrow(send, _RECEIPT_SCHEMA), transaction)
+
+        if self._is_pending():
+            waves = (
+                self.spark.readStream.schema(f"{_KEY_SCHEMA}, request BINARY")
+                .option("maxFilesPerTrigger", files_per_wave)
+                .parquet(delivery.folder)
+            )
+            writers, progress = {receipts: deliver_wave}, join_path(records, "progress")
+            start_batches(waves, writers, progress, buffered=False).awaitTermination()
+            sent = self.spark.read.parquet(delivery.folder)
+            self._held.merge(sent, "is_delete", f"delivery_{delivery.number}")
+            self._held.compact()
+        return receipts.read()

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from edgewarden.functions.properties import visible_entries
@@ -16,22 +16,12 @@ from edgewarden.sources.versions import KeyedTable
 log = logging.getLogger(__name__)
 
 BATCH_DOCUMENTS = 100_000
-DOCUMENT_SCHEMA = (
-    "kind STRING, row_key STRING, label STRING, out_key STRING, in_key STRING, visibility STRING, "
-    "fields ARRAY<STRUCT<name: STRING, value_text: STRING, visibility: STRING>>, "
-    "change_id BIGINT, batch_id STRING"
-)
 # What a searcher can tell of a document; ``change_id`` and ``batch_id`` only record its origin.
 DOCUMENT_BODY = "struct(label, out_key, in_key, visibility, fields)"
 N_FIELDS = "array_size(fields) AS n_fields"
 CONTENT = r"array_join(transform(fields, f -> concat(f.name, '=', f.value_text)), '\n') AS content"
 
 
-def open_index(spark: SparkSession, location: str) -> KeyedTable:
-    """The document index at ``location``; it is empty until something is written."""
-    return KeyedTable(spark, location, DOCUMENT_SCHEMA, ELEMENT_KEY)
-
-
 def check_count(name: str, value: object) -> None:
     """Refuse an argument that is not a positive whole number."""
     if isinstance(value, bool) or not isinstance(value, int) or value < 1:
@@ -104,9 +94,13 @@ def rebuild_index(
 def reindex_elements(
     index: KeyedTable, store: Store, reader: Reader, keys: DataFrame, parallelism: int | None = None
 ) -> DataFrame:
-    """Upsert the documents of the visible elements among ``keys``, and return those documents."""
+    """Upsert the documents of the visible elements among ``keys``, and return those documents.
+
+    The other keys name elements that are gone or hidden, so they are taken out of the index.
+    """
     fetched = store.elements().join(keys, ELEMENT_KEY, "left_semi")
-    return index.merge(_documents(fetched, reader, parallelism))
+    answered = keys.join(_documents(fetched, reader, parallelism), ELEMENT_KEY, "left")
+    return index.merge(answered, delete="fields IS NULL")
 
 
 def requested_elements(requests: DataFrame) -> DataFrame:
@@ -118,16 +112,20 @@ def requested_elements(requests: DataFrame) -> DataFrame:
     )
 
 
-def sync_changes(index: KeyedTable, deciding: DataFrame, reader: Reader) -> DataFrame:
+def sync_changes(
+    index: KeyedTable, deciding: DataFrame, reader: Reader, keep_origins: bool = False
+) -> DataFrame:
     """Write only the documents that ``deciding`` changes really alter, and return them.
 
-    Each has an ``action``: ``add``, ``update`` or ``delete``. A repeat finds nothing to write.
+    Each has an ``action``: ``add``, ``update`` or ``delete``. A repeat finds nothing to write. With
+    ``keep_origins``, a put that leaves a document as it is still updates its ``change_id``.
     """
-    indexed = index.lookup(deciding).selectExpr(*ELEMENT_KEY, f"{DOCUMENT_BODY} AS indexed")
+    compared = f"struct({DOCUMENT_BODY}, change_id)" if keep_origins else DOCUMENT_BODY
+    indexed = index.lookup(deciding).selectExpr(*ELEMENT_KEY, f"{compared} AS indexed")
     action = f"""CASE
         WHEN removed THEN if(indexed IS NULL, NULL, 'delete')
         WHEN indexed IS NULL THEN 'add'
-        WHEN NOT indexed <=> {DOCUMENT_BODY} THEN 'update' END"""
+        WHEN NOT indexed <=> {compared} THEN 'update' END"""
     actions = Checkpoint(
         change_documents(deciding, reader)
         .join(indexed, ELEMENT_KEY, "left")

@@ -2,24 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewarden.functions.properties import visible_entries
-from edgewarden.functions.sql import Sql, let, quote
+from edgewarden.functions.sql import Sql, let
 from edgewarden.functions.values import words
-from edgewarden.functions.visibility import Reader
 from edgewarden.plans.joins import salted_join
 from edgewarden.plans.sizes import measured, on_all_cores
-from edgewarden.sources.store import ELEMENT_KEY, Store
-from edgewarden.sources.versions import Versions, latest_folder
-
-TERM_BUCKETS = 32
-MAX_LOOKUP_TERMS = 1000
-POSTING_SCHEMA = (
-    "term STRING, kind STRING, row_key STRING, visibility STRING, "
-    "entry_visibilities ARRAY<STRING>, tf BIGINT, bucket INT"
-)
+from edgewarden.sources.store import ELEMENT_KEY
 
 
 def term_occurrences(elements: DataFrame, key: Sequence[str] = ELEMENT_KEY) -> DataFrame:
@@ -60,52 +50,11 @@ def _element_postings(listed: Sql) -> Sql:
     return let("found", found, let("borders", borders, postings))
 
 
-def _bucket(term: Sql) -> Sql:
-    return f"pmod(hash({term}), {TERM_BUCKETS})"
-
-
-class TermIndex:
-    """Postings on disk, in folders by hash of the term and sorted by term within each file."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.location = location
-
-    def exists(self) -> bool:
-        """Whether the index has been built."""
-        return bool(Versions(self.spark, self.location).history())
-
-    def rebuild(self, store: Store, reader: Reader) -> None:
-        """Index all that ``reader`` sees. Labels are kept, so searchers can be held to less."""
-        listed = _element_postings(visible_entries(reader))
-        postings = (
-            on_all_cores(store.visible_to(reader).elements(), *ELEMENT_KEY)
-            .selectExpr(*ELEMENT_KEY, "coalesce(visibility, '') AS visibility", f"inline({listed})")
-            .selectExpr("*", "bigint(size(entry_visibilities)) AS tf")
-            .selectExpr("*", f"{_bucket('term')} AS bucket")
-        )
-        # Unlike a plain repartition, rebalancing splits the bucket of a very common term.
-        laid_out = postings.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term")
-        with Versions(self.spark, self.location).commit() as version:
-            laid_out.write.partitionBy("bucket").parquet(version.folder)
-
-    def postings(self) -> DataFrame:
-        """All postings, one per term and element."""
-        folder = latest_folder(self.spark, self.location)
-        return self.spark.read.schema(POSTING_SCHEMA).parquet(folder)
-
-    def lookup(self, *wanted: str) -> DataFrame:
-        """The postings of some lower-case terms, read from their buckets only."""
-        literals = [quote(term) for term in wanted or [None]]
-        buckets = ", ".join(map(_bucket, literals))
-        return self.postings().where(f"bucket IN ({buckets}) AND term IN ({', '.join(literals)})")
-
-    def occurrences(self, searches: DataFrame) -> DataFrame:
-        """Occurrences that cover ``searches``: few terms are looked up, many are scanned for."""
-        asked = searches.selectExpr("explode(phrase)").distinct().take(MAX_LOOKUP_TERMS + 1)
-        few = len(asked) <= MAX_LOOKUP_TERMS
-        postings = self.lookup(*(term for (term,) in asked)) if few else self.postings()
-        return postings.selectExpr("*", "explode(entry_visibilities) AS entry_visibility")
+def document_postings(documents: DataFrame, *kept: str) -> DataFrame:
+    """One posting per document and term. Labels are kept, so searchers can be held to less."""
+    postings = f"inline({_element_postings('fields')})"
+    listed = documents.selectExpr(*ELEMENT_KEY, "visibility", *kept, postings)
+    return listed.selectExpr("*", "bigint(size(entry_visibilities)) AS tf")
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ class DeliveryError(RuntimeError):
 
 
 class SearchService(Protocol):
-    """A receiver of bulk requests: JSON lines that alternate between action and document."""
+    """A receiver of bulk requests: JSON lines of actions, each with its document if any."""
 
     def deliver(self, batch_id: str, payload: bytes) -> None:
         """Send one batch and return once it is durable. Receiving it again must be harmless."""
@@ -52,7 +52,8 @@ class BulkHttpService:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
             try:
                 items = self._post("_bulk", payload)["items"]
-                failed = {item["index"]["status"] for item in items} - {200, 201}
+                answers = {(verb, one["status"]) for item in items for verb, one in item.items()}
+                failed = {status for _, status in answers - {("delete", 404)}} - {200, 201}
                 if not failed:
                     self._post("_flush", b"")
                     return

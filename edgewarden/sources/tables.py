@@ -26,6 +26,11 @@ SCHEMAS = {
     "members": "member_id BIGINT, name STRING, pos STRING",
     "member_links": "src BIGINT, dst BIGINT, relation STRING, weight INT, linked_at TIMESTAMP_NTZ",
     "kv_pairs": "pair_key INT, pair_value STRING",
+    "index_snapshot": (
+        "document_id BIGINT, kind STRING, row_key STRING, label STRING, out_key STRING, "
+        "in_key STRING, visibility STRING, "
+        "fields ARRAY<STRUCT<name: STRING, value_text: STRING, visibility: STRING>>"
+    ),
 }
 
 

@@ -161,7 +161,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     vertices = [vertex(key) for key in keys]
     unchanged = {**vertices[20], "kind": "vertex", "op": "put", "change_id": 900}
     values = ["", None, "\\N", "NULL", "a\r\nb", "\x00\x01'\"", " ü "]
-    return {
+    tables = {
         "store_vertices": vertices,
         "store_edges": [edge(f"e{n}") for n in range(420)],
         "numeric_vertices": [vertex(key) for key in numbers],
@@ -187,3 +187,13 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             [{"pair_key": pick([1, None, -(2**31)]), "pair_value": value} for value in values]
         ),
     }
+
+    def document(stored):
+        fields = [e for e in stored["properties"] or [] if not e or e["visibility"] in PLAIN_LABELS]
+        fault = pick([{}] * 9 + [{"kind": "Edge"}, {"fields": fields[::-1]}, {"label": None}])
+        kind = "edge" if "label" in stored else "vertex"
+        return {**stored, "kind": kind, "fields": fields or None, **fault}
+
+    indexed = with_repeats([document(row) for row in vertices[3:] + tables["store_edges"][9:]])
+    tables["index_snapshot"] = [{**row, "document_id": n} for n, row in enumerate(indexed)]
+    return tables

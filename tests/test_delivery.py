@@ -13,7 +13,8 @@ from edgewarden.jobs.indexing import index_push_external
 from edgewarden.search.delivery import Outbox
 from edgewarden.search.documents import store_documents
 from edgewarden.search.services import BulkHttpService, DeliveryError, deliver_partition
-from tests.support.compare import assert_same_rows, query
+from tests.support.compare import assert_same_rows, frame, query
+from tests.support.odd_tables import write_tables
 
 
 def test_every_visible_element_arrives_once(spark, odd_dir, tmp_path):
@@ -31,6 +32,28 @@ def test_every_visible_element_arrives_once(spark, odd_dir, tmp_path):
     assert max(Counter(row.batch_id for row in receipts).values()) == 32
 
 
+def test_later_deliveries_send_changes_and_deletes_for_all_or_chosen_elements(spark, tmp_path):
+    output = tmp_path / "output"
+
+    def deliver(state, vertices, chosen=None):
+        rows = [{"row_key": key, "visibility": label} for key, label in vertices.items()]
+        tables = {"store_vertices": rows, "store_edges": [], "user_auths": []}
+        keys = chosen and frame(spark, [("vertex", k) for k in chosen], "kind STRING, row_key STRING")
+        folder = write_tables(tmp_path / state, tables)
+        receipts = index_push_external(spark, folder, elements=keys, output=str(output)).collect()
+        files = {output / "drop" / f"{row.batch_id}.ndjson" for row in receipts}
+        lines = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+        indexed = {line["row_key"] for line in lines if "row_key" in line}
+        deleted = {row.row_key for row in receipts} - indexed
+        assert len(deleted) == sum("delete" in line for line in lines)
+        return indexed, deleted
+
+    assert deliver("first", {"a": "", "b": "", "c": ""}) == ({"a", "b", "c"}, set())
+    later = {"a": "", "c": "sealed", "d": ""}
+    assert deliver("second", later, ["b", "d", "x"]) == ({"d"}, {"b"})
+    assert deliver("third", later) == ({"a", "d"}, {"c"})
+
+
 def test_a_delivery_resumes_after_a_failure(spark, odd_dir, tmp_path):
     received = tmp_path / "received.log"
     received.touch()

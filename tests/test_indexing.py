@@ -4,11 +4,14 @@ from collections import Counter
 import pytest
 
 from edgewarden import read_store, resolve_reader
-from edgewarden.jobs import indexing, maintenance
+from edgewarden.jobs import indexing, maintenance, searching, streams
 from edgewarden.jobs.sql import QUERIES
-from edgewarden.search.documents import open_index, store_documents
-from edgewarden.search.postings import TermIndex, term_statistics
-from tests.support.compare import assert_same_rows, frame, plan_of, query
+from edgewarden.search.documents import rebuild_index, store_documents
+from edgewarden.search.index import ForeignIndex, SearchIndex
+from edgewarden.search.postings import term_statistics
+from edgewarden.sources.tables import read_table
+from tests.support.compare import assert_same_rows, frame, query
+from tests.support.odd_tables import odd_tables, write_tables
 
 
 def bodies(documents):
@@ -40,8 +43,8 @@ def test_bad_arguments_are_refused_before_anything_is_read(options):
 
 
 def test_reindexing_by_ids_leaves_other_documents_alone(spark, odd_dir, tmp_path):
-    index = open_index(spark, str(tmp_path / "index"))
-    indexing.index_sync_full(spark, odd_dir, user="guest", output=str(tmp_path))
+    index = SearchIndex(spark, str(tmp_path / "index"))
+    rebuild_index(index, read_store(spark, odd_dir), resolve_reader(spark, odd_dir, "guest"))
     expected = {row[:2]: row for row in bodies(index.read()).collect()}
     keys = [("edge", f"e{n}") for n in range(30)]
     requests = frame(spark, keys, "kind STRING, row_key STRING").selectExpr("*", "1 AS request_id")
@@ -54,7 +57,7 @@ def test_reindexing_by_ids_leaves_other_documents_alone(spark, odd_dir, tmp_path
 
 
 def test_an_incremental_sync_equals_a_rebuild_and_is_idempotent(spark, odd_dir, tmp_path):
-    output, index = str(tmp_path), open_index(spark, str(tmp_path / "index"))
+    output, index = str(tmp_path), SearchIndex(spark, str(tmp_path / "index"))
     indexing.index_sync_incremental(spark, odd_dir, output=output)
     assert indexing.index_sync_incremental(spark, odd_dir, output=output).isEmpty()
     assert len(index.history()) == 2
@@ -63,10 +66,56 @@ def test_an_incremental_sync_equals_a_rebuild_and_is_idempotent(spark, odd_dir,
     assert_same_rows(bodies(index.read()), bodies(rebuilt))
 
 
-def test_a_term_lookup_reads_one_bucket_and_keeps_labels(spark, odd_dir, tmp_path):
+def test_a_term_lookup_reads_only_the_buckets_of_its_terms(spark, odd_dir, tmp_path):
     indexing.inverted_index(spark, odd_dir, output=str(tmp_path))
-    found = TermIndex(spark, str(tmp_path / "terms")).lookup("ärger")
+    index = SearchIndex(spark, str(tmp_path / "index"))
+    one = spark.sql("SELECT 'ärger' AS term")
+    unknown = spark.range(20_000).selectExpr("concat('unknown', id) AS term")
+    many = one.union(unknown.where("pmod(xxhash64(term), 8) = pmod(xxhash64('ärger'), 8)"))
+    assert many.count() > 1000
     expected = [row for row in query(odd_dir, QUERIES["inverted_index"]) if row[0] == "ärger"]
-    assert_same_rows(term_statistics(found), expected)
-    assert "PartitionFilters: [isnotnull(bucket" in plan_of(found)
-    assert not found.where("visibility != '' AND array_max(entry_visibilities) != ''").isEmpty()
+    for found in map(index.postings, (one, many)):
+        assert_same_rows(term_statistics(found), expected)
+        assert len(found.inputFiles()) == 1 < len(index.postings().inputFiles())
+        assert not found.where("visibility != '' AND array_max(entry_visibilities) != ''").isEmpty()
+
+
+@pytest.mark.parametrize("way", ["incremental", "by ids", "streamed"])
+def test_a_search_after_any_sync_equals_one_on_a_fresh_index(spark, odd_dir, tmp_path, way):
+    tables, output = odd_tables(), str(tmp_path / "output")
+    searches_only = {name: tables[name] for name in ("saved_searches", "user_auths")}
+    no_store, changed = (write_tables(tmp_path / name, searches_only) for name in ("a", "b"))
+    before = searching.search_term_index(spark, odd_dir, output=output).collect()
+    if way == "by ids":
+        maintenance.store_apply_changes(spark, odd_dir, output=changed)
+        log = read_table(spark, odd_dir, "store_changes").withColumnRenamed("change_id", "request_id")
+        indexing.index_sync_by_ids(spark, changed, requests=log, output=output)
+    else:
+        sync = indexing.index_sync_incremental if way == "incremental" else streams.stream_index_sync
+        sync(spark, odd_dir, output=output)
+    fresh = [row[:4] for row in query(odd_dir, QUERIES["search_after_sync"])]
+    assert {row[:3] for row in before} - {row[:3] for row in fresh}
+    assert_same_rows(searching.search_term_index(spark, no_store, output=output), fresh)
+    SearchIndex(spark, f"{output}/index").compact(min_deltas=1)
+    assert_same_rows(searching.search_term_index(spark, no_store, output=output), fresh)
+
+
+def test_applying_the_same_changes_again_writes_nothing(spark, odd_dir, tmp_path):
+    first, second = (searching.search_after_sync(spark, odd_dir, output=str(tmp_path)) for _ in "12")
+    assert_same_rows(first, second)
+    assert len(SearchIndex(spark, str(tmp_path / "index")).history()) == 2
+
+
+def test_the_index_of_another_user_or_graph_is_refused(spark, odd_dir, tmp_path):
+    indexing.index_sync_full(spark, odd_dir, output=str(tmp_path))
+    for job in (searching.search_term_index, indexing.index_sync_incremental):
+        for other in ({"user": "nobody"}, {"graph": "numeric"}):
+            with pytest.raises(ForeignIndex):
+                job(spark, odd_dir, output=str(tmp_path), **other)
+
+
+def test_a_fresh_index_has_no_drift_and_an_old_one_has_every_kind(spark, odd_dir):
+    fresh = store_documents(read_store(spark, odd_dir), resolve_reader(spark, odd_dir, "root"))
+    assert indexing.index_drift_audit(spark, odd_dir, index=fresh).isEmpty()
+    found = {row.drift for row in indexing.index_drift_audit(spark, odd_dir).collect()}
+    assert found == {"missing", "orphaned", "stale", "duplicate"}

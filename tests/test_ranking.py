@@ -4,7 +4,7 @@ from edgewarden import NotConverged, read_store
 from edgewarden.algorithms.betweenness import betweenness
 from edgewarden.algorithms.pagerank import pagerank, personalized_pagerank
 from edgewarden.jobs import estimates, ranking
-from edgewarden.search.documents import open_index
+from edgewarden.search.index import SearchIndex
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, graph_of, query
 
@@ -45,7 +45,7 @@ def test_ranks_are_written_back_indexed_and_replaced_by_a_rerun(spark, odd_dir,
     assert_same_rows([(r.row_key, r.id, r.n_properties) for r in rows], stored)
     assert all(row.rank == pytest.approx(expected[row.id], rel=0.002) for row in rows)
 
-    fields = open_index(spark, f"{output}/index").read().selectExpr("row_key", "inline(fields)")
+    fields = SearchIndex(spark, f"{output}/index").read().selectExpr("row_key", "inline(fields)")
     assert_same_rows(
         fields.where("name = 'pagerank'").selectExpr("row_key", "double(value_text)", "visibility"),
         [(row.row_key, row.rank, "") for row in rows],
@@ -81,3 +81,11 @@ def test_more_pairs_are_drawn_where_few_are_connected(spark):
     edges = [(n, n + 1) for n in range(900) if n % 3 < 2]
     exact = brute_force.betweenness(range(900), edges)
     assert_close_betweenness(dict(betweenness(graph_of(spark, edges)).collect()), exact)
+
+
+@pytest.mark.parametrize("both_ways", [False, True])
+def test_a_few_chains_among_many_disjoint_links_are_not_missed(spark, both_ways):
+    edges = [(3 * n, 3 * n + 1) for n in range(20_000)] + [(3 * n + 1, 3 * n + 2) for n in range(20)]
+    edges += [(b, a) for a, b in edges if both_ways]
+    total = betweenness(graph_of(spark, edges)).groupBy().sum("betweenness").first()[0]
+    assert total == pytest.approx(20 * (1 + both_ways) / (40_020 * 40_019), rel=0.25)
