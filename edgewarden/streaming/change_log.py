@@ -102,7 +102,9 @@ class EdgeEnrichment:
         )
         ends = "row_key STRING, type STRING, name STRING"
         self.triplets = AppendTable(spark, join_path(location, "triplets"), triplets)
-        self._ends = KeyedTable(spark, join_path(location, "end_names"), ends, ["row_key"])
+        self._ends = KeyedTable(
+            spark, join_path(location, "end_names"), ends, ["row_key"], for_lookups=True
+        )
         self._checkpoint = join_path(location, "checkpoints", "triplets")
         self._store = store
         self._reader = reader
@@ -123,7 +125,7 @@ class EdgeEnrichment:
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume enriching the edges in the stream ``changes``."""
-        if not self._ends.history():
+        if not self._ends.exists():
             self._ends.replace(self._describe_ends())
         puts = changes.where(
             f"kind = 'edge' AND op = 'put' AND {WELL_FORMED} AND {self._reader.sees()}"

@@ -1,22 +1,13 @@
 """Dropping repeated rows from a stream, however many copies there are."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
 def first_of_each(stream: DataFrame, *keys: str) -> DataFrame:
     """One row per value of ``keys`` over the stream's whole life. Only the keys are remembered.
 
-    On a stream, ``dropDuplicates`` shuffles every copy to the task that owns its key. Each task
-    therefore thins out its own rows first, so a flood of copies arrives there as a trickle.
+    On a stream, ``dropDuplicates`` shuffles every copy to the task that owns its key. Copies are
+    therefore first dropped per reading task, so a flood of them arrives there as a trickle.
     """
-
-    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            numbered = pa.table([*chunk.select(keys).columns, range(len(chunk))], [*keys, "at"])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("at", "min")])
-            yield chunk.take(firsts["at_min"].combine_chunks())
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+    by_reader = stream.selectExpr("*", "spark_partition_id() AS _reader")
+    return by_reader.dropDuplicates([*keys, "_reader"]).drop("_reader").dropDuplicates(list(keys))

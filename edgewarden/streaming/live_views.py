@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgewarden.algorithms.components import linked_components
+from edgewarden.algorithms.components import linked_components, name_groups
 from edgewarden.functions.visibility import Reader
 from edgewarden.graph import edge_ends
 from edgewarden.operators.changes import deciding_changes
-from edgewarden.plans.checkpoints import Checkpoint
+from edgewarden.plans.checkpoints import Checkpoint, frees_scratch, materialize
+from edgewarden.plans.iteration import converge
 from edgewarden.plans.joins import attach_ends, salted_join
-from edgewarden.search.documents import change_documents, open_index, rebuild_index
+from edgewarden.search.documents import change_documents, rebuild_index
+from edgewarden.search.index import SearchIndex
 from edgewarden.sources.files import join_path
 from edgewarden.sources.store import Store
 from edgewarden.sources.versions import KeyedTable
@@ -25,7 +27,7 @@ class LiveIndex:
     """
 
     def __init__(self, spark: SparkSession, location: str, store: Store, reader: Reader):
-        self.index = open_index(spark, join_path(location, "index"))
+        self.index = SearchIndex(spark, join_path(location, "index"))
         self._checkpoint = join_path(location, "checkpoints", "index")
         self._store = store
         self._reader = reader
@@ -35,7 +37,7 @@ class LiveIndex:
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume applying the stream ``changes``."""
-        if not self.index.history():
+        if not self.index.exists():
             rebuild_index(self.index, self._store, self._reader)
         writers = {self.index: self._apply}
         return start_batches(deciding_changes(changes), writers, self._checkpoint, interval)
@@ -64,8 +66,12 @@ class LiveDegrees:
     def __init__(self, spark: SparkSession, location: str, store: Store, reader: Reader):
         degrees = "vertex_key STRING, out_degree BIGINT, in_degree BIGINT"
         ends = "row_key STRING, out_key STRING, in_key STRING"
-        self.degrees = KeyedTable(spark, join_path(location, "degrees"), degrees, ["vertex_key"])
-        self._ends = KeyedTable(spark, join_path(location, "edge_ends"), ends, ["row_key"])
+        self.degrees = KeyedTable(
+            spark, join_path(location, "degrees"), degrees, ["vertex_key"], for_lookups=True
+        )
+        self._ends = KeyedTable(
+            spark, join_path(location, "edge_ends"), ends, ["row_key"], for_lookups=True
+        )
         self._checkpoint = join_path(location, "checkpoints", "degrees")
         self._store = store
         self._reader = reader
@@ -82,7 +88,7 @@ class LiveDegrees:
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume applying the stream ``changes``."""
-        if not self.degrees.history():
+        if not self.degrees.exists():
             self._ends.replace(self._store.visible_to(self._reader).edges)
             self.degrees.replace(_sum_degrees(_degree_terms(self._ends.read(), 1)))
         edges = deciding_changes(changes.where("kind = 'edge'").drop("properties")).selectExpr(
@@ -93,51 +99,54 @@ class LiveDegrees:
         return start_batches(edges, writers, self._checkpoint, interval)
 
 
-def _merges(links: DataFrame, ends: DataFrame) -> DataFrame:
-    """``(component, merged)`` for each component that ``links`` join to one with a smaller name."""
-    bridges = attach_ends(links, ends).selectExpr("src_component AS src", "dst_component AS dst")
-    joined = linked_components(bridges).where("id != component")
-    return joined.selectExpr("component AS merged", "id AS component")
-
-
 class LiveComponents:
-    """The connected ``components`` of all links so far, as ``(id, component)``."""
+    """The connected components of all links so far.
+
+    They are kept as a forest of ``(id, parent, size)`` with one tree per component. Joining
+    components hangs the roots of the smaller under that of the largest, so a batch writes one row
+    per merge instead of relabelling members, and trees stay logarithmically shallow.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        schema = "id BIGINT, component BIGINT"
-        self.components = KeyedTable(spark, join_path(location, "components"), schema, ["id"])
+        schema, folder = "id BIGINT, parent BIGINT, size BIGINT", join_path(location, "components")
+        self.forest = KeyedTable(spark, folder, schema, ["id"], for_lookups=True)
         self._checkpoint = join_path(location, "checkpoints", "components")
 
-    def _locate(self, links: DataFrame) -> DataFrame:
-        """The current component of each end of ``links``; a new id is one by itself."""
-        ids = edge_ends(links)
-        return ids.join(self.components.lookup(ids), "id", "left").selectExpr(
-            "id", "component IS NULL AS is_new", "coalesce(component, id) AS component"
-        )
+    def _roots(self, ids: DataFrame) -> DataFrame:
+        """``(id, root, size)``; an id that is not in the forest is its own root, of size 0."""
 
-    def _absorb(self, links: DataFrame, transaction: str) -> None:
-        """Join the components that the batch touches, and relabel those that lose their name."""
-        with (
-            Checkpoint(self._locate(links)) as ends,
-            Checkpoint(_merges(links.distinct(), ends.rows)) as merges,
-        ):
-            known = self.components.read().selectExpr("*", "false AS is_new")
-            everyone = known.unionByName(ends.rows.where("is_new"))
-            relabelled = (
-                salted_join(everyone, merges.rows, "component", "left", spread="id")
-                .where("is_new OR merged IS NOT NULL")
-                .selectExpr("id", "coalesce(merged, component) AS component")
+        def climb(state: DataFrame) -> DataFrame:
+            climbing = state.where("size IS NULL").selectExpr("root AS id").distinct()
+            above = self.forest.lookup(climbing).selectExpr("id AS root", "parent", "size AS stored")
+            arrived = "CASE WHEN parent IS NULL THEN 0 WHEN parent = root THEN stored END"
+            return salted_join(state, above, "root", "left", spread="id").selectExpr(
+                "id", f"coalesce(size, {arrived}) AS size", "coalesce(parent, root) AS root"
             )
-            self.components.merge(relabelled, transaction=transaction)
+
+        start = ids.selectExpr("id", "bigint(NULL) AS size", "id AS root")
+        return converge(start, climb, "size IS NULL", steps_per_checkpoint=1)
+
+    def _absorb(self, links: DataFrame, transaction: str) -> None:
+        ends = self._roots(materialize(edge_ends(links)))
+        bridges = attach_ends(links, ends).selectExpr("src_root AS src", "dst_root AS dst")
+        roots = materialize(
+            ends.selectExpr("root AS id", "size")
+            .distinct()
+            .join(linked_components(bridges), "id", "left")
+            .selectExpr("id", "size", "coalesce(component, id) AS component")
+        )
+        heads = roots.groupBy("component").agg(
+            F.expr("max(struct(size, id)).id AS parent"), F.expr("sum(greatest(size, 1)) AS total")
+        )
+        joined = salted_join(roots, heads, "component", spread="id").where("total != size")
+        self.forest.merge(joined.selectExpr("id", "parent", "total AS size"), "false", transaction)
 
     def start(self, links: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume absorbing the stream ``links``."""
-        writers = {self.components: self._absorb}
+        writers = {self.forest: self._absorb}
         return start_batches(links.selectExpr("src", "dst"), writers, self._checkpoint, interval)
 
+    @frees_scratch
     def with_sizes(self) -> DataFrame:
-        """``(id, component, component_size)`` as of the last batch."""
-        members = self.components.read()
-        sizes = members.groupBy("component").agg(F.expr("count(*) AS component_size"))
-        sized = salted_join(members, sizes, "component", spread="id")
-        return sized.selectExpr("id", "component", "component_size")
+        """``(id, component, component_size)`` as of the last batch, named by the least id."""
+        return name_groups(self._roots(self.forest.read()).selectExpr("id", "root AS label"))

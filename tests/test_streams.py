@@ -6,10 +6,12 @@ from pyspark.errors import StreamingQueryException
 from edgewarden.jobs import all_jobs
 from edgewarden.jobs.sql import QUERIES
 from edgewarden.operators.changes import WELL_FORMED
-from edgewarden.sources import versions
+from edgewarden.plans import checkpoints
+from edgewarden.sources import buckets, versions
 from edgewarden.sources.tables import read_table, stream_table
 from edgewarden.streaming import runner
 from edgewarden.streaming.change_log import ChangeIntake, HourlyTraffic
+from edgewarden.streaming.live_views import LiveComponents
 from tests.support.compare import assert_same_rows, query
 from tests.support.odd_tables import odd_tables, write_rows, write_tables
 
@@ -23,6 +25,7 @@ def test_a_stream_survives_a_stop_in_the_middle_of_a_batch(spark, tmp_path, monk
     rows = tables.pop(log)
     folder = write_tables(tmp_path, tables)
     monkeypatch.setattr(runner, "COMPACT_AFTER_BATCHES", 2)
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 2000)
 
     def arrive(number, part):
         write_rows(tmp_path / f"{log}.parquet" / f"{number}.parquet", log, part)
@@ -49,7 +52,7 @@ def test_a_flood_of_copies_is_thinned_out_before_it_is_shuffled(spark, tmp_path)
     intake = ChangeIntake(spark, str(tmp_path / "output"))
     finished = intake.start(stream_table(spark, folder, "store_changes"))
     finished.awaitTermination()
-    [state] = finished.lastProgress.stateOperators
+    state, _ = finished.lastProgress.stateOperators
     assert state.numRowsTotal == len({row["change_id"] for row in rows})
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
     whole = read_table(spark, folder, "store_changes").where(WELL_FORMED).distinct()
@@ -69,3 +72,15 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     finally:
         running.stop()
     assert_same_rows(traffic.counts.read(), query(tmp_path, QUERIES["stream_change_windows"]))
+
+
+def test_joining_components_writes_only_roots_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(checkpoints, "shared_folder", lambda spark: str(tmp_path / "scratch"))
+    live = LiveComponents(spark, str(tmp_path / "output"))
+    for number, pairs in enumerate([[(n % 2, n) for n in range(200)], [(198, 199)]]):
+        rows = [{"src": src, "dst": dst} for src, dst in pairs]
+        write_rows(tmp_path / "member_links.parquet" / f"{number}.parquet", "member_links", rows)
+        live.start(stream_table(spark, str(tmp_path), "member_links")).awaitTermination()
+        assert not list((tmp_path / "scratch").iterdir())
+    assert spark.read.parquet(live.forest.current()[-1].folder).count() == 2
+    assert_same_rows(live.with_sizes(), [(n, 0, 200) for n in range(200)])
