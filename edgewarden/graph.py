@@ -129,9 +129,16 @@ class PropertyGraph:
         vertex_predicate: Expression | None = None,
         edge_predicate: Expression | None = None,
     ) -> "PropertyGraph":
-        """Filter on what ``preprocess`` computes; the survivors keep their original attributes."""
+        """Filter on what ``preprocess`` computes; the survivors keep their original attributes.
+
+        The ids of the surviving vertices are computed once, here.
+        """
         prepared = preprocess(self)
-        survivors = prepared.subgraph(vertex_predicate, edge_predicate)
+        passing = prepared.vertices.where("true" if vertex_predicate is None else vertex_predicate)
+        passing = materialize(passing.select("id") if edge_predicate is None else passing)
+        survivors = PropertyGraph(passing, prepared.edges)
+        if vertex_predicate is not None or edge_predicate is not None:
+            survivors = survivors.subgraph("true", edge_predicate)
         if prepared.edges is self.edges and edge_predicate is None:
             # These are the original edges already; matching them up again would shuffle them all.
             return PropertyGraph(self._vertices_in(survivors), survivors.edges)

@@ -14,10 +14,11 @@ from edgewarden.functions.properties import (
 from edgewarden.functions.sql import Sql, quote
 from edgewarden.functions.values import as_long_id
 from edgewarden.functions.visibility import Reader
-from edgewarden.graph import PropertyGraph, open_ends
+from edgewarden.graph import PropertyGraph, edge_ends, open_ends
+from edgewarden.plans.checkpoints import materialize
 from edgewarden.plans.joins import salted_join
-from edgewarden.plans.sizes import measured
 from edgewarden.plans.ranking import least_per_key
+from edgewarden.plans.sizes import measured
 from edgewarden.sources.store import Store, stack_elements
 
 Names = Sequence[str] | None
@@ -41,9 +42,26 @@ def scan_vertices(store: Store, reader: Reader, properties: Names = None) -> Dat
     return visible.selectExpr("long_id AS id", "row_key", *_loaded_attributes(reader, properties))
 
 
+def _irregular_ids(scanned: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+    """``(id, kept_key)`` for ids that vertices share and, with a null key, that only ``edges`` name.
+
+    It is found once, from the key columns alone, so no property has to be shuffled to settle them.
+    """
+    ids = scanned.groupBy("id").agg(F.expr("min(row_key) AS kept_key"), F.expr("count(*) AS n"))
+    if edges is not None:
+        ids = ids.join(edge_ends(edges), "id", "full")
+    return materialize(ids.where("NOT n <=> 1").drop("n"))
+
+
+def _without_duplicates(scanned: DataFrame, irregular: DataFrame) -> DataFrame:
+    loses = F.expr("id = shared_id AND row_key != kept_key")
+    return scanned.join(irregular.withColumnRenamed("id", "shared_id"), loses, "left_anti")
+
+
 def load_vertices(store: Store, reader: Reader, properties: Names = None) -> DataFrame:
     """One visible vertex per long id: the one with the smallest row key."""
-    return least_per_key(scan_vertices(store, reader, properties), ["id"], "row_key")
+    scanned = scan_vertices(store, reader, properties)
+    return _without_duplicates(scanned, _irregular_ids(scanned))
 
 
 def load_edges(
@@ -77,10 +95,12 @@ def load_graph(
     """
     if dangling not in ("phantom", "drop", "keep"):
         raise ValueError(f"dangling is 'phantom', 'drop' or 'keep', not {dangling!r}")
-    vertices = load_vertices(store, reader, properties)
-    edges = load_edges(store, reader, properties)
+    scanned, edges = scan_vertices(store, reader, properties), load_edges(store, reader, properties)
+    irregular = _irregular_ids(scanned, edges if dangling == "phantom" else None)
+    vertices = _without_duplicates(scanned, irregular)
     if dangling == "phantom":
-        return PropertyGraph.build(vertices, edges)
+        phantoms = irregular.where("kept_key IS NULL").select("id")
+        vertices = vertices.unionByName(phantoms, allowMissingColumns=True)
     graph = PropertyGraph(vertices, edges)
     return graph.subgraph("true") if dangling == "drop" else graph
 

@@ -12,6 +12,7 @@ from edgewarden.operators.labels import label_normal_forms
 from edgewarden.operators.loading import InvalidKeys, load_edges
 from edgewarden.operators.neighbourhoods import focus
 from edgewarden.operators.preview import preview
+from edgewarden.plans.checkpoints import Checkpoint
 from edgewarden.plans.settings import scoped_settings
 from edgewarden.sources.versions import read_published
 from tests.support.compare import assert_same_rows, frame, graph_of, plan_of, query
@@ -138,3 +139,33 @@ def test_label_audits_read_no_property_values(spark, small_dir, audit):
     with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         read = re.findall("ReadSchema: (.*)", plan_of(audit(read_store(spark, small_dir))))
     assert read and not any("value_text" in schema for schema in read)
+
+
+@pytest.fixture
+def all_plans(monkeypatch):
+    """Gives the plan of a result together with those of all checkpoints written on the way."""
+    plans, write = [], Checkpoint.__init__
+
+    def recording(self, rows, **metrics):
+        plans.append(plan_of(rows))
+        write(self, rows, **metrics)
+
+    monkeypatch.setattr(Checkpoint, "__init__", recording)
+    return lambda result: "\n".join([*plans, plan_of(result)])
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        (transforms.graph_filter_by_degree, {}),
+        (transforms.graph_focus_mask_merge, {"target": 2**60, "extra_vertex": 5}),
+    ],
+)
+def test_filters_scan_the_store_at_most_six_times(spark, odd_dir, all_plans, job, options):
+    plans = all_plans(job(spark, odd_dir, **options))
+    assert 0 < len(re.findall(r"FileScan parquet \[[^]]*long_id", plans)) <= 6
+
+
+def test_a_load_never_aggregates_properties(spark, odd_dir, all_plans):
+    plans = all_plans(load_graph(read_store(spark, odd_dir), Reader("vis1")).vertices)
+    assert "Aggregate" in plans and not re.search("Aggregate.*properties", plans)
