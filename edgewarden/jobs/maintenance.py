@@ -22,6 +22,7 @@ from edgewarden.jobs.inputs import (
     separate_output,
 )
 from edgewarden.operators import changes, integrity, merging
+from edgewarden.operators.importing import EdgeTable, Property, VertexTable, import_tables
 from edgewarden.operators.loading import load_edges, load_graph, to_bare_store, to_store
 from edgewarden.operators.profiles import property_schema
 from edgewarden.plans.checkpoints import materialize
@@ -79,6 +80,40 @@ def graph_save_snapshot(
     )
 
 
+def graph_import_tables(
+    spark: SparkSession, data_dir: str, *, graph: str = "sales", output: str | None = None
+) -> DataFrame:
+    """Load customers, orders and parts into a new stored graph, and list it as written.
+
+    Rows whose edge has a null or unknown end are published at ``<output>/<graph>.quarantine``.
+    """
+    customers, orders, lines, parts = (
+        spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
+        for name in ("customer", "orders", "lineitem", "part")
+    )
+    vertices = [
+        VertexTable(customers, "'customer:' || c_custkey", [Property("name", "c_name", "'pii'")]),
+        VertexTable(orders, "'order:' || o_orderkey", [Property("status", "o_orderstatus")]),
+        VertexTable(parts, "'part:' || p_partkey", [Property("name", "p_name")]),
+    ]
+    n_lines = Property("lines", "count(*)", value_type="int")
+    edges = [
+        EdgeTable(orders, "placed", "'customer:' || o_custkey", "'order:' || o_orderkey"),
+        EdgeTable(lines, "contains", "'order:' || l_orderkey", "'part:' || l_partkey", [n_lines]),
+    ]
+    saved = import_tables(vertices, edges, output_location(spark, output), graph)
+    listed = saved.elements().selectExpr("*", "explode_outer(properties) AS entry")
+    return listed.selectExpr(
+        *ELEMENT_KEY,
+        "label",
+        "entry.name",
+        "entry.value_text",
+        "entry.visibility AS property_visibility",
+        "coalesce(long_id, out_long_id) AS id",
+        "in_long_id AS dst",
+    )
+
+
 def store_export_import(
     spark: SparkSession, data_dir: str, *, graph: str = MAIN_GRAPH, output: str | None = None
 ) -> DataFrame:

@@ -37,11 +37,16 @@ def graph_sql_views(
 
 
 def sql_table_roundtrip(
-    spark: SparkSession, data_dir: str, *, table: str = "key_values", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "key_values",
+    replace_managed: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
     """Recreate a key-value table through SQL, fill it, and read it back with its row count."""
     pairs = SqlTable(spark, table)
-    pairs.drop()
+    pairs.drop(replace_managed)
     pairs.create(KEY_VALUE_COLUMNS, output_location(spark, output))
     if not pairs.is_listed() or pairs.describe() != KEY_VALUE_COLUMNS:
         raise RuntimeError(f"the catalog does not show {table} as it was created")

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewarden.functions.properties import overlay_properties
+from edgewarden.functions.sql import Sql
 from edgewarden.graph import PropertyGraph
+from edgewarden.plans.checkpoints import materialize
 from edgewarden.plans.joins import attach_ends
 
 
-def _merge_newest(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
+def _merge_newest(first: DataFrame, second: DataFrame, key: str, *more: Sql) -> DataFrame:
     attributes = [column for column in first.columns if column != key]
     packed = f"struct({', '.join(attributes)})"
     first_leads = "b IS NULL OR (a IS NOT NULL AND a.written_at >= b.written_at)"
@@ -24,6 +26,7 @@ def _merge_newest(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
             f"{overlay_properties('b.properties', 'a.properties')}) AS properties",
             "first_leads",
             "a IS NOT NULL AND b IS NOT NULL AS in_both",
+            *more,
         )
     )
 
@@ -32,12 +35,25 @@ def union_newest(first: PropertyGraph, second: PropertyGraph) -> PropertyGraph:
     """Two loaded graphs without phantoms as one: vertices match by id and edges by row key.
 
     Of a matched pair the later ``written_at`` leads, ``first`` on ties, and the other adds the
-    properties that the leader lacks. Elements gain the flags ``first_leads`` and ``in_both``.
+    properties that the leader lacks. Elements gain the flags ``first_leads`` and ``in_both``. Where
+    a vertex loses its row key to the leader's, the edges of its graph follow.
     """
-    return PropertyGraph(
-        _merge_newest(first.vertices, second.vertices, "id"),
-        _merge_newest(first.edges, second.edges, "row_key"),
+    lost_key = "if(first_leads, b.row_key, a.row_key) AS lost_key"
+    vertices = _merge_newest(first.vertices, second.vertices, "id", lost_key)
+    # The two graphs may use one row key for different vertices, so a name includes its graph.
+    name = "named_struct('in_first', {}, 'key', {})"
+    renames = vertices.where("lost_key != row_key").selectExpr(
+        f"{name.format('NOT first_leads', 'lost_key')} AS name", "row_key AS new_key"
     )
+    edges = _merge_newest(first.edges, second.edges, "row_key")
+    ends = (f"{name.format('first_leads', f'{end}_key')} AS {end}_name" for end in ("out", "in"))
+    named = edges.selectExpr("*", *ends)
+    named = attach_ends(named, materialize(renames), "left", key="name", ends=("out_name", "in_name"))
+    new_keys = {
+        "out_key": F.coalesce("src_new_key", "out_key"),
+        "in_key": F.coalesce("dst_new_key", "in_key"),
+    }
+    return PropertyGraph(vertices.drop("lost_key"), named.withColumns(new_keys).select(edges.columns))
 
 
 def rewire_to_entities(edges: DataFrame, entities: DataFrame) -> DataFrame:

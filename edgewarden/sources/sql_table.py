@@ -1,5 +1,6 @@
 """A catalog table that is created, filled and inspected through SQL statements."""
 
+import logging
 import re
 import uuid
 from collections.abc import Mapping
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewarden.functions.sql import quote
 from edgewarden.sources.files import create_folder, join_path, qualified
 
+log = logging.getLogger(__name__)
+
 
 class SqlTable:
     """The table ``name`` in the session's current database."""
@@ -19,14 +22,19 @@ class SqlTable:
         self.spark = spark
         self.name = name
 
-    def drop(self) -> None:
+    def drop(self, replace_managed: bool = False) -> None:
         """Take the table out of the catalog if it is there. Its files stay.
 
-        A managed table is refused, because dropping one would erase somebody's data.
+        Dropping a managed table would erase somebody's data. It is refused or, with
+        ``replace_managed``, kept as ``<name>_replaced_<suffix>``, which frees the name as well.
         """
         catalog = self.spark.catalog
         if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType == "MANAGED":
-            raise ValueError(f"{self.name} is a managed table; drop it or pick another name")
+            if not replace_managed:
+                raise ValueError(f"{self.name} is a managed table; replace it or pick another name")
+            kept_as = f"{self.name}_replaced_{uuid.uuid4().hex[:12]}"
+            self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {kept_as}")
+            log.info("the managed table %s is kept as %s", self.name, kept_as)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
     def create(self, columns: Mapping[str, str], location: str) -> None:

@@ -1,17 +1,20 @@
 """What jobs write: complete, safe against stops, and the same when run again."""
 
+import json
+import logging
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from edgewarden import Store, read_store, write_store
+from edgewarden import Reader, Store, load_graph, read_store, resolve_reader, write_store
 from edgewarden.jobs import access, maintenance, sql_surface
 from edgewarden.operators.integrity import assign_unique_ids
+from edgewarden.sources import buckets, versions
 from edgewarden.sources.json_lines import export_store, import_store
 from edgewarden.sources.versions import KeyedTable, latest_folder, read_published
 from tests.support.compare import assert_same_rows, assert_same_store, frame, query
-from tests.support.odd_tables import write_tables
+from tests.support.odd_tables import START, write_tables
 
 
 def test_a_failed_write_leaves_the_previous_version_readable(spark, odd_dir, tmp_path):
@@ -149,3 +152,116 @@ def test_recreating_a_sql_table_does_not_double_it(spark, odd_dir, tmp_path):
     assert_same_rows(sql_surface.sql_table_roundtrip(spark, odd_dir, output=str(tmp_path)), first)
     with pytest.raises(ValueError):
         sql_surface.sql_table_roundtrip(spark, odd_dir, table="a; b")
+
+
+def test_a_lookup_opens_one_bucket_per_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 5000)
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, value BIGINT", ["id"], for_lookups=True)
+    table.replace(spark.range(10_000).selectExpr("id", "-id AS value"))
+    found = table.lookup(spark.sql("SELECT 77 AS id"))
+    assert_same_rows(found, [(77, -77)])
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 16)
+
+
+def test_a_long_history_is_not_listed_to_find_the_current_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "PAGE_MARKERS", 2)
+    log, listed = versions.Versions(spark, str(tmp_path)), set()
+    commits = [("full", "job"), *(("delta", f"w_{n}") for n in range(120)), ("rollup", "1")]
+    for kind, transaction in [*commits, ("delta", "w_120")]:
+        with log.commit(kind, transaction):
+            pass
+
+    def listing(spark, folder, list_names=versions.list_names):
+        listed.update(names := list_names(spark, folder))
+        return names
+
+    monkeypatch.setattr(versions, "list_names", listing)
+    assert [version.number for version in log.current()] == [1, 122, 123]
+    assert log.has_applied("w_120") and not log.has_applied("w_121")
+    assert len(listed) < 30 < len(log.history()) == 123
+
+
+def test_a_managed_table_is_replaced_only_on_request_and_keeps_its_rows(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    session.sql(f"CREATE DATABASE shelf LOCATION '{tmp_path}/shelf'")
+    session.sql("USE shelf")
+    session.range(3).write.saveAsTable("key_values")
+    with pytest.raises(ValueError, match="managed"):
+        sql_surface.sql_table_roundtrip(session, odd_dir)
+    pairs = sql_surface.sql_table_roundtrip(session, odd_dir, replace_managed=True)
+    assert_same_rows(pairs.drop("total_rows"), query(odd_dir, "SELECT * FROM kv_pairs"))
+    [kept] = session.catalog.listTables(pattern="key_values_replaced_*")
+    assert session.table(kept.name).count() == 3
+
+
+def test_a_union_keeps_edges_on_their_vertices_and_labels_on_their_properties(spark, tmp_path):
+    def vertex(key, day, name, label, **more):
+        properties = [{"name": name, "value_text": key, "visibility": label}]
+        return {"row_key": key, "written_at": START.replace(day=day), "properties": properties, **more}
+
+    stored_edge = {"row_key": "x", "out_key": "a", "in_key": "b", "out_long_id": 1, "in_long_id": 2}
+    tables = {
+        "store_vertices": [vertex("a", 1, "age", "pii", long_id=1), vertex("b", 3, "n", "", long_id=2)],
+        "store_edges": [stored_edge],
+        "numeric_vertices": [vertex("1", 2, "name", "vis1"), vertex("2", 2, "n", "vis22")],
+        "numeric_edges": [{"row_key": "y", "out_key": "2", "in_key": "1"}],
+        "user_auths": [{"user_name": "root", "auths": "pii"}],
+    }
+    output = str(tmp_path / "output")
+    maintenance.graph_union_upsert(spark, write_tables(tmp_path, tables), output=output)
+    merged = read_store(spark, output)
+    ends = merged.edges.select("row_key", "out_key", "in_key")
+    assert_same_rows(ends, [("x", "1", "b"), ("y", "b", "1")])
+    entries = merged.vertices.selectExpr("row_key", "inline(properties)")
+    assert_same_rows(
+        entries.select("row_key", "name", "value_text", "visibility"),
+        [("1", "age", "a", "pii"), ("1", "name", "1", "vis1"), ("b", "n", "b", "")],
+    )
+
+
+def test_a_snapshot_loads_as_the_graph_that_was_saved(spark, odd_dir, tmp_path):
+    maintenance.graph_save_snapshot(spark, odd_dir, output=str(tmp_path))
+    root = resolve_reader(spark, odd_dir, "root")
+    loads = (load_graph(read_store(spark, folder), root) for folder in (odd_dir, str(tmp_path)))
+    listed = F.sort_array(F.map_entries("properties"))
+    assert_same_rows(*(graph.elements().withColumn("properties", listed) for graph in loads))
+
+
+def test_the_integrity_audit_reports_each_fault_with_its_count(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "edgewarden")
+    vertices = [{"row_key": key, "long_id": 1} for key in "ab"]
+    tables = {"store_vertices": vertices, "store_edges": []}
+    maintenance.store_integrity_audit(spark, write_tables(tmp_path, tables))
+    assert caplog.messages == ["2 elements have the fault shared_id"]
+
+
+def test_an_import_maps_rows_sets_broken_ones_aside_and_can_be_repeated(spark, tmp_path):
+    tables = {
+        "customer": ([(1, "Ada"), (2, None)], "c_custkey BIGINT, c_name STRING"),
+        "orders": ([(1, 1, "O"), (5, 9, "F")], "o_orderkey INT, o_custkey INT, o_orderstatus STRING"),
+        "lineitem": ([(1, 7), (1, 7), (1, None), (1, None)], "l_orderkey BIGINT, l_partkey BIGINT"),
+        "part": ([(7, "")], "p_partkey BIGINT, p_name STRING"),
+    }
+    for name, (rows, schema) in tables.items():
+        frame(spark, rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    folder, output = str(tmp_path), str(tmp_path / "output")
+    first, second = (maintenance.graph_import_tables(spark, folder, output=output) for _ in "12")
+    assert_same_rows(first, second)
+    assert_same_rows(
+        first.drop("id", "dst"),
+        [
+            ("vertex", "customer:1", None, "name", "Ada", "pii"),
+            ("vertex", "customer:2", None, None, None, None),
+            ("vertex", "order:1", None, "status", "O", ""),
+            ("vertex", "order:5", None, "status", "F", ""),
+            ("vertex", "part:7", None, "name", "", ""),
+            ("edge", "customer:1>order:1", "placed", None, None, None),
+            ("edge", "order:1>part:7", "contains", "lines", "2", ""),
+        ],
+    )
+    loaded = load_graph(read_store(spark, output, "sales"), Reader())
+    assert loaded.summary().first() == (5, 2)
+    assert loaded.triplets().where("row_key = src_row_key || '>' || dst_row_key").count() == 2
+    set_aside = sorted(read_published(spark, f"{output}/sales.quarantine").collect())
+    assert [row.reason for row in set_aside] == ["null_end", "null_end", "unknown_end"]
+    assert json.loads(set_aside[-1].source_row)["o_custkey"] == 9
