@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from edgewarden.llm.batches import Columns, with_computed
@@ -16,17 +16,17 @@ UNDETERMINED = "und"
 # With this many labels at most, all dictionaries together have a size that can be broadcast.
 MAX_LANGUAGES = 500
 # A text is compressed in blocks, or its own earlier parts would drown out the dictionary.
-_BLOCK_BYTES = 4096
-_LEVEL = 3
+_BLOCK_BYTES = 512
+# A block that hardly shrinks is stored as it is, hiding its matches; with this tail, none is.
+_TAIL = bytes(64)
+_LEVEL = 5
+_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 # Scripts written without spaces are cut into pieces of the length of a long word.
 _PIECE_PATTERN = r"\p{L}[\p{L}\p{M}]{0,23}"
 
 
-def _sample(labelled: DataFrame, sample_docs: int) -> DataFrame:
+def _sample(labelled: DataFrame, counts: list[Row], sample_docs: int) -> DataFrame:
     """Up to ``sample_docs`` rows of each language, chosen by the hash of their ids."""
-    counts = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} language labels")
     sizes = labelled.sparkSession.createDataFrame(counts, "lang STRING, n_docs BIGINT")
     # Thinning first keeps all but about twice the sample out of the sort and the shuffle.
     drawn = F.pmod(F.xxhash64("doc_id"), F.col("n_docs")) < 2 * sample_docs
@@ -40,30 +40,32 @@ def fit_dictionaries(
     """A raw-content dictionary for each ``lang``, from at most ``sample_docs`` of its whole texts.
 
     A dictionary holds the words that most sampled texts use, up to ``dictionary_bytes``, with the
-    commonest last, where references are cheapest. Copies of a text count once. Rows without a
-    language or without letters teach nothing, so an empty table gives no dictionaries.
+    commonest last, where references are cheapest. The language with most rows comes first.
+
+    Copies of a text count once. Rows without a language or without letters teach nothing, so an
+    empty table gives no dictionaries.
     """
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
-    texts = _sample(labelled, sample_docs).select("lang", "text").distinct()
+    counts = labelled.groupBy("lang").count().sort(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"there are more than {MAX_LANGUAGES} language labels")
+    texts = _sample(labelled, counts, sample_docs).select("lang", "text").distinct()
     pieces = F.regexp_extract_all(F.lower("text"), F.lit(_PIECE_PATTERN), 0)
     words = texts.select("lang", F.explode(F.array_distinct(pieces)).alias("word"))
     by_use = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
     filled = F.sum(F.octet_length("word") + 1).over(by_use)
     chosen = words.groupBy("lang", "word").count().withColumn("filled", filled)
     in_order = F.sort_array(F.collect_list(F.struct("filled", "word")), asc=False)["word"]
-    contents = (
-        chosen.where(F.col("filled") <= dictionary_bytes)
-        .groupBy("lang")
-        .agg(F.array_join(in_order, " "))
-    )
-    return {lang: f"{content} ".encode() for lang, content in sorted(contents.collect())}
+    fitting = chosen.where(F.col("filled") <= dictionary_bytes)
+    contents = dict(fitting.groupBy("lang").agg(F.array_join(in_order, " ")).collect())
+    return {lang: f"{contents[lang]} ".encode() for lang, _ in counts if lang in contents}
 
 
 class _Compressors:
     """Measures how small a text gets with each dictionary."""
 
     def __init__(self, dictionaries: Mapping[str, bytes]):
-        self.languages = sorted(dictionaries)
+        self.languages = list(dictionaries)
         self._compressors = [self._primed(dictionaries[lang]) for lang in self.languages]
 
     @staticmethod
@@ -84,11 +86,11 @@ class _Compressors:
         """The language that compresses ``text`` best, and the share it saves over the next."""
         if text is None or not self.languages:
             return UNDETERMINED, 0.0
-        data = f" {text.lower()} ".encode()
-        blocks = [data[at : at + _BLOCK_BYTES] for at in range(0, len(data), _BLOCK_BYTES)]
+        data = b" %b " % b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split())
+        blocks = [data[at : at + _BLOCK_BYTES] + _TAIL for at in range(0, len(data), _BLOCK_BYTES)]
         sizes = [sum(len(one.compress(block)) for block in blocks) for one in self._compressors]
-        (least, language), *others = sorted(zip(sizes, self.languages))
-        return language, 1 - least / others[0][0] if others else 1.0
+        least, *others = sorted(sizes)
+        return self.languages[sizes.index(least)], 1 - least / others[0] if others else 1.0
 
 
 def identify_languages(
@@ -96,9 +98,10 @@ def identify_languages(
 ) -> DataFrame:
     """``docs`` with ``closest_lang``, ``margin`` and ``lang_pred``, judged by the whole text alone.
 
-    ``closest_lang`` has the dictionary that gives the fewest bytes, the first by name if several
-    tie. ``margin``, from 0 to 1, is the share of bytes that it saves over the runner-up, or 1 if
-    there is none. ``lang_pred`` is that language, or ``und`` below ``min_margin``.
+    ``closest_lang`` has the dictionary that compresses the text's lower-cased words most, the
+    earlier one in a tie. ``margin``, from 0 to 1, is the share of bytes that it saves over the
+    runner-up, or 1 if there is none. ``lang_pred`` is that language, or ``und`` below
+    ``min_margin``.
 
     A text that is null or has no letter, or any text if there are no dictionaries, gets ``und``
     twice and the margin 0. Every row is judged on its own, whatever its id and length. Columns
