@@ -16,7 +16,8 @@ _TOKEN = re.compile(
     r"""
     (?P<text> [^<]++ | <(?![a-z/!?]) )
     | <!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|title|textarea|noscript|template|iframe)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<raw>script|style|title|textarea|noscript|template|iframe)(?=[\s>])
+      .*?(?:</(?P=raw)\s*>|\Z)
     | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)
       (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
     | <[^>]*+>?
@@ -25,6 +26,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes that tell what an element has or is about, rather than what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|no|category|tag)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements that begin a block of text, and those that have no content.
@@ -66,7 +69,7 @@ def _symbol(tag: str, attributes: str) -> str:
     if not attributes:
         return FURNITURE + tag if tag in _FURNITURE_TAGS else tag
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     is_furniture = (
         tag in _FURNITURE_TAGS
         or "hidden" in values
