@@ -72,7 +72,7 @@ def with_computed(
 ) -> DataFrame:
     """``rows`` with the columns of ``schema``, computed in Python from ``inputs`` alone.
 
-    Each task calls ``start`` once, and the function it returns with the input columns of each slice.
+    Each task calls ``start`` once, and the function it returns with the inputs of each slice.
     """
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)

@@ -31,7 +31,7 @@ def bits_for(vocabulary_size: int) -> int:
 
 
 def _overlaps(bits: int) -> Iterator[tuple[int, int, int]]:
-    """Eight ids fill ``bits`` bytes: each id and byte that share bits, and how far apart they begin."""
+    """Eight ids fill ``bits`` bytes: each id and byte that share bits, and their distance."""
     for lane in range(8):
         for byte in range(lane * bits // 8, ((lane + 1) * bits + 7) // 8):
             yield lane, byte, 8 * byte - lane * bits
@@ -118,7 +118,7 @@ class TokenFile:
         return np.concatenate(parts)
 
     def blocks(self) -> Iterator[tuple[pa.Array, np.ndarray, Ragged]]:
-        """For each block: its documents' ids, their first tokens' places in the file, their tokens."""
+        """For each block: its documents' ids, their starts in the file, and their tokens."""
         for first, last in pairwise(np.searchsorted(self._starts, self._blocks["first_token"])):
             documents, starts = self._documents[first:last], self._starts[first : last + 1]
             doc_ids = pa.array(documents["doc_id"].copy(), mask=~documents["has_id"])

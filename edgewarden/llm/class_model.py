@@ -30,7 +30,7 @@ _SCORES = ("n_tokens", "n_known", "base_score", "score", "perplexity")
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, Ragged]:
-    """The distinct tokens of a batch, and each text as numbers of them. The end is the empty word."""
+    """A batch's distinct tokens, and each text as numbers of them. The end is the empty word."""
     words = split_words(texts, lower=True)
     coded = words.spellings.to_bytes().dictionary_encode()
     numbers = np.insert(coded.indices.to_numpy(), words.offsets[1:], len(coded.dictionary))
@@ -44,7 +44,7 @@ def _previous(values: np.ndarray) -> np.ndarray:
 
 
 class _Units:
-    """What is clustered: the end, each common word, and the rarer words grouped by their endings."""
+    """What is clustered: the end, each common word, and rarer words grouped by their endings."""
 
     def __init__(self, common_words: list[bytes]):
         self._words = pa.array([b"", *common_words], pa.large_binary())
@@ -88,7 +88,9 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _histogram(rows: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
+def _histogram(
+    rows: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], size: int
+) -> np.ndarray:
     """How often each cell below ``size`` comes up for the values of the one column of ``rows``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -172,7 +174,8 @@ def _score_frequent(rows: DataFrame, model: ClassModel, frequent: DataFrame) ->
                     steps[_previous(classes), classes],
                 )
             )
-            rare = pa.ListArray.from_arrays(offsets_of(n_rare), distinct.take(tokens.values[is_rare]))
+            rare_words = distinct.take(tokens.values[is_rare])
+            rare = pa.ListArray.from_arrays(offsets_of(n_rare), rare_words)
             return tokens.lengths, tokens.lengths - n_rare, count_part, class_part, rare
 
         return score
@@ -188,7 +191,7 @@ def score_documents(
     keep: tuple[str, ...] = ("doc_id",),
     broadcast_words: int = 200_000,
 ) -> DataFrame:
-    """The columns ``keep`` with ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
+    """``keep`` with ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
 
     ``score`` is the model's log10 probability of the whole text, ``base_score`` that of an add-one
     unigram model, and ``n_known`` counts the tokens seen in training. Up to ``broadcast_words``

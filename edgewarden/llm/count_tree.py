@@ -60,11 +60,12 @@ class CountTree:
             if height == 0:
                 nodes = nodes[wanted[self._order[nodes]]]
             bound = np.minimum(corners[nodes], point).sum(axis=1)
-            nodes = nodes[is_similar(bound, len(query) + np.maximum(sizes[nodes], bound), threshold)]
+            least_sizes = np.maximum(sizes[nodes], bound)
+            nodes = nodes[is_similar(bound, len(query) + least_sizes, threshold)]
         return self._order[nodes]
 
     def similar(self, query: np.ndarray, threshold: Fraction, wanted: np.ndarray) -> np.ndarray:
-        """The ``wanted`` sets that are similar to ``query``: the candidates that pass an exact count."""
+        """The ``wanted`` sets similar to ``query``: the candidates that pass an exact count."""
         candidates = self.candidates(query, threshold, wanted)
         others = self._sets.take(candidates)
         nearest = query[np.minimum(np.searchsorted(query, others.values), len(query) - 1)]

@@ -55,7 +55,7 @@ class _WindowIndex:
             yield starts[in_one_text], starts[in_one_text] + search.length, np.unique(pairs, axis=0)
 
     def search(self, texts: pa.Array, known_spans: pa.Array, known_items: pa.Array) -> Columns:
-        """The findings in ``texts``, together with those known from other parts of the benchmark."""
+        """The findings in ``texts``, together with those from other parts of the benchmark."""
         words = split_words(texts, PUNCTUATION, lower=True)
         spans = [flat_spans(known_spans, words.offsets)]
         found = defaultdict(set)
@@ -95,7 +95,7 @@ def find_contamination(
     """``docs`` with ``n_words``, ``n_hit``, ``hit_spans``, ``item_ids`` and ``contaminated``.
 
     A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. Any
-    ``window`` consecutive words of a benchmark item are searched for, and a shorter item as a whole.
+    ``window`` consecutive words of a benchmark item are sought, and a shorter item as a whole.
     ``hit_spans`` are the maximal half-open ranges of word numbers inside occurrences, ``n_hit``
     counts their words, and ``item_ids`` are the items that occur, as sorted strings.
 

@@ -65,7 +65,7 @@ def tag_of(symbol: str) -> str:
 
 
 def _symbol(tag: str, attributes: str) -> str:
-    """What identifies an element across pages: its name, and its first class or id without digits."""
+    """What identifies an element across pages: its name and first class or id, without digits."""
     if not attributes:
         return FURNITURE + tag if tag in _FURNITURE_TAGS else tag
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

@@ -54,11 +54,11 @@ class _Similarity(NamedTuple):
         """The sorted, distinct shingle hashes of each text."""
         words = split_words(texts, lower=True)
         hashes = words.hashes()
-        shingles = run_hashes(hashes, self.shingle_words)
+        shingles = run_hashes(hashes, self.shingle_words).view(np.int64)
         sets = []
         for start, count in zip(words.offsets.tolist(), words.counts.tolist()):
             if count >= self.shingle_words:
-                own = np.sort(shingles[start : start + count - self.shingle_words + 1].view(np.int64))
+                own = np.sort(shingles[start : start + count - self.shingle_words + 1])
                 sets.append(own[np.append(True, own[1:] != own[:-1])])
             else:
                 sets.append(run_hashes(hashes[start : start + count], max(count, 1)).view(np.int64))
@@ -83,7 +83,8 @@ def _suspects(sketches: DataFrame, similarity: _Similarity) -> Checkpoint:
     share are among that many plus ``k`` of its least hashes, and likewise for the partner.
     """
     hashes = sketches.selectExpr("node", "explode(least_hashes) AS shingle")
-    with LeanCheckpoint(hashes.groupBy("shingle").count().where("count > 1").drop("count")) as shared:
+    repeated = hashes.groupBy("shingle").count().where("count > 1").drop("count")
+    with LeanCheckpoint(repeated) as shared:
         n_shared = hashes.join(shared.rows, "shingle").groupBy("node").count()
         needed = f"1 + {similarity.least_overlap('n_shingles')} DIV {_SHINGLES_PER_EXTRA}"
         suspects = sketches.join(n_shared, "node").where(f"count >= {needed}")
@@ -161,7 +162,7 @@ def _within_tiles(tiled: DataFrame) -> DataFrame:
 
 
 def _across_tiles(labelled: DataFrame, largest: DataFrame) -> DataFrame:
-    """Send the sets outside their block's largest group, in tiles of their own, to all its tiles."""
+    """Send the sets outside their block's largest group, in tiles of their own, to every tile."""
     members = labelled.join(largest, "block")
     indexed = members.selectExpr(
         "block", "node", "tile", "explode(sequence(0, n_query_tiles - 1)) AS query_tile", "label"
@@ -179,10 +180,11 @@ def _across_tiles(labelled: DataFrame, largest: DataFrame) -> DataFrame:
 def _largest_groups(labelled: DataFrame) -> DataFrame:
     """For each block of several groups: the largest, and how many tiles the other sets fill."""
     groups = labelled.groupBy("block", "n_tiles", "label").count().groupBy("block", "n_tiles")
-    return groups.agg(
+    blocks = groups.agg(
         F.expr("max(struct(count, label)).label AS largest_label"),
         F.expr("int(ceil(n_tiles * (1 - max(count) / sum(count)))) AS n_query_tiles"),
-    ).where("n_query_tiles > 0").drop("n_tiles")
+    )
+    return blocks.where("n_query_tiles > 0").drop("n_tiles")
 
 
 def _labels(links: DataFrame) -> Checkpoint:
@@ -219,7 +221,7 @@ def near_duplicate_groups(
     """``(doc_id, n_shingles, component_id, component_size, is_first)`` for every row of ``docs``.
 
     Words end at ASCII white space, with A-Z in lower case. A text's set holds its runs of
-    ``shingle_words`` words, or all its words as one if it has fewer. Two texts link if their Jaccard
+    ``shingle_words`` words, or all its words as one if it has fewer. Texts link if their Jaccard
     similarity is ``threshold`` or more, and a component is all that links connect. It is named by
     its least ``doc_id``, and ``is_first`` marks that document. No link is missed, however large a
     group is; ``tile_sets`` only sets how many sets one tree holds. ``docs`` is read twice.

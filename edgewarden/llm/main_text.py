@@ -68,15 +68,17 @@ def _elements(container: Term) -> Iterator[Term]:
             yield part
 
 
+def _is_section(term: Term) -> bool:
+    return term.count > term.pages.bit_count() or tag_of(term.symbol) in (*_PROSE, "section")
+
+
 def _article_path(page: Term) -> _Path:
-    """The way to the best container, or to the article or the list of sections that it is part of."""
+    """The way to the best container, or to the article or run of sections it is part of."""
     _, path = max(_containers((page,), 1), key=lambda scored: scored[0])
     articles = [at for at, term in enumerate(path) if tag_of(term.symbol) == "article"]
     if articles:
         return path[: articles[-1] + 1]
-    while len(path) > 2 and (
-        path[-1].count > path[-1].pages.bit_count() or tag_of(path[-1].symbol) in (*_PROSE, "section")
-    ):
+    while len(path) > 2 and _is_section(path[-1]):
         path = path[:-1]
     return path
 

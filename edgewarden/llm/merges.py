@@ -47,7 +47,7 @@ class MergeTable:
         self._build_trie({text: token for text, token in vocabulary.items() if reachable[token]})
 
     def _build_trie(self, tokens: Mapping[bytes, int]) -> None:
-        """Node ``n`` is reached by edge ``n - 1``, whose key is its parent times 256 plus a byte."""
+        """Node ``n`` is reached by edge ``n - 1``, keyed by its parent times 256 plus a byte."""
         prefixes = sorted({text[:end] for text in tokens for end in range(len(text) + 1)})
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
         self._edges = pd.Index([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes[1:]])
@@ -111,7 +111,7 @@ class MergeTable:
         return np.bincount(rows[pairs[~apart]], minlength=len(proposed)) == 0
 
     def merge(self, words: Ragged) -> Ragged:
-        """Merge exactly: in each step, every word applies its most urgent merge at its first place."""
+        """Merge exactly: in each step, every word applies the first of its most urgent merges."""
         tokens, rows = self._byte_tokens[words.values], words.row_numbers()
         finished: list[_Tokens] = [(rows[:0], rows[:0])]
         while len(tokens):
@@ -156,7 +156,8 @@ class MergeTable:
         short = np.flatnonzero(words.lengths <= _LONG_WORD_BYTES)
         proposed = self.propose(words.take(short))
         holds = self.verify(proposed)
-        accepted, merged = proposed.take(np.flatnonzero(holds)), self.merge(words.take(short[~holds]))
+        accepted = proposed.take(np.flatnonzero(holds))
+        merged = self.merge(words.take(short[~holds]))
         parts: list[_Tokens] = [
             (accepted.values, np.repeat(short[holds], accepted.lengths)),
             (merged.values, np.repeat(short[~holds], merged.lengths)),

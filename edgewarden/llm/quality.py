@@ -124,7 +124,7 @@ def _failure(rule: Rule) -> Sql:
 
 
 def compile_rules(rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS) -> Sql:
-    """One expression on the column ``text``: a struct of its counts, ``failed_rules`` and ``kept``."""
+    """One expression on ``text``: a struct of its counts, ``failed_rules`` and ``kept``."""
     counts = _counts(stop_words)
     counted = ", ".join(f"bigint({count}) AS {name}" for name, count in counts.items())
     listed = ", ".join(f"n.{name} AS {name}" for name in counts)
@@ -144,7 +144,7 @@ def compile_rules(rules: Sequence[Rule] = RULES, stop_words: Collection[str] = S
 def apply_quality_rules(
     docs: DataFrame, rules: Sequence[Rule] = RULES, *, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
-    """``docs`` with the counts of each whole ``text``, its ``failed_rules`` and whether it is ``kept``.
+    """``docs`` with the counts of each whole ``text``, its ``failed_rules`` and ``kept``.
 
     Words end at ASCII white space and lines at a line feed; a line without a word does not count.
     ``n_dup_lines`` are equal to an earlier line, ``n_stutters`` are words equal to the one before,

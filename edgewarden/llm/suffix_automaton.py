@@ -74,7 +74,7 @@ class SuffixAutomaton:
         return last
 
     def matching_statistics(self, words: Sequence[bytes], limit: int) -> Iterator[tuple[int, int]]:
-        """For each word: the longest match that ends with it, up to ``limit``, and its first end."""
+        """Per word: the longest match that ends with it, up to ``limit``, and its first end."""
         moves, link, depth, first_end = self._moves, self._link, self._depth, self._first_end
         state = length = 0
         for word in words:
@@ -92,7 +92,7 @@ class SuffixAutomaton:
         """Stream ``passage`` through the automaton and sort its runs of ``window`` words.
 
         Returns the maximal spans covered by runs that the reference has at an earlier place, and
-        the starts of the runs that it does not have at all, both in words of the passage's document.
+        the starts of the runs that it does not have at all, both in words of the document.
         """
         rank = bisect_left(self._passages, passage)
         border = self._offsets[rank]

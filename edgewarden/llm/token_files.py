@@ -84,7 +84,7 @@ def write_token_files(
     by_word: bool = False,
     file_tokens: int = 64 * 1024 * 1024,
 ) -> None:
-    """Encode each whole ``text``, append ``end_id``, and write all ids in ascending ``doc_id`` order.
+    """Encode each whole ``text``, append ``end_id``, and write all ids in ``doc_id`` order.
 
     ``location`` must be new or empty. A file is closed once it has ``file_tokens`` ids. ``by_word``
     encodes each distinct word only once, which is several times faster; it gives the same ids if

@@ -40,7 +40,7 @@ class Words(NamedTuple):
         return Ragged(scramble(own_bytes ^ (remaining * GOLDEN)), offsets_of(n_octets)).sums()
 
     def run_starts(self, length: int) -> Ragged:
-        """For each text, the numbers of the words at which a run of ``length`` of its words begins."""
+        """For each text, the word numbers at which a run of ``length`` of its words begins."""
         n_runs = np.maximum(self.counts - length + 1, 0)
         return Ragged(ranges(self.offsets[:-1], n_runs), offsets_of(n_runs))
 

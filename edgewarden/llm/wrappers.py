@@ -113,7 +113,7 @@ def _align_runs(symbol: str, first: list[Term], second: list[Term]) -> list[Term
 
 
 def _fold_squares(terms: list[Term]) -> list[Term]:
-    """Where an optional stretch repeats the stretch beside it, make all such stretches one group."""
+    """Where an optional stretch repeats the one beside it, make all such stretches one group."""
     symbols = [term.symbol for term in terms]
     for period in range(1, 5):
         for start in range(len(terms) - 2 * period + 1):
@@ -123,8 +123,8 @@ def _fold_squares(terms: list[Term]) -> list[Term]:
                 while end < len(terms) and symbols[end] in unit:
                     end += 1
                 square = terms[start:end]
-                folded = _align_all(square)._replace(repeated=True) if period == 1 else _group(square)
-                return _fold_squares([*terms[:start], folded, *terms[end:]])
+                folded = _align_all(square) if period == 1 else _group(square)
+                return _fold_squares([*terms[:start], folded._replace(repeated=True), *terms[end:]])
     return terms
 
 

@@ -40,7 +40,7 @@ class WuManber:
         return _hashes(blocks) >> (64 - self._table_bits)
 
     def _bucket_keys(self, rows: np.ndarray) -> np.ndarray:
-        """The suffix's slot, then a hash of the prefix that orders a crowded bucket for bisection."""
+        """The suffix's slot, then a prefix hash that orders a crowded bucket for bisection."""
         suffix, prefix = rows[:, -self._block :], rows[:, : -self._block]
         return (self._slots(suffix) << 32) | (_hashes(prefix) >> 32)
 

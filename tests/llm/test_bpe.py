@@ -1,6 +1,6 @@
 import hashlib
 import random
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose
 
 def merged(word, merges):
     parts = [bytes([byte]) for byte in word]
-    while found := [(merges.index(p), at) for at, p in enumerate(zip(parts, parts[1:])) if p in merges]:
+    while found := [(merges.index(p), at) for at, p in enumerate(pairwise(parts)) if p in merges]:
         _, at = min(found)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return parts
@@ -62,18 +62,22 @@ def test_broken_ids_decode_like_the_library(spark, byte_tokenizer):
     encoded = spark.createDataFrame([(ids,) for ids in lists], "token_ids ARRAY<INT>")
     decode = Tokenizer.from_file(byte_tokenizer).decode
     expected = [*(decode(ids, skip_special_tokens=False) for ids in lists[:2]), "a", ""]
-    assert [row.decoded_text for row in decode_documents(encoded, byte_tokenizer).collect()] == expected
+    decoded = decode_documents(encoded, byte_tokenizer).collect()
+    assert [row.decoded_text for row in decoded] == expected
 
 
 def test_empty_tables_and_other_tokenizers(spark, byte_tokenizer, word_tokenizer):
     assert encode_documents(frame(spark, []), byte_tokenizer).count() == 0
     assert encode_documents(frame(spark, [(1, None)]), byte_tokenizer).first().token_ids == []
+    packed = encode_documents(frame(spark, [(1, "a é")]), byte_tokenizer, binary=True)
+    assert decode_documents(packed, byte_tokenizer).first().decoded_text == "a é"
     with pytest.raises(ValueError):
         encode_documents(frame(spark, []), word_tokenizer)
 
 
 def test_the_job_matches_the_library(spark, small_dir, sample_texts, byte_tokenizer):
-    rows, library = by_id(jobs.bpe_round_trip(spark, small_dir)), Tokenizer.from_file(byte_tokenizer)
+    rows = by_id(jobs.bpe_round_trip(spark, small_dir))
+    library = Tokenizer.from_file(byte_tokenizer)
     for doc_id, text in sample_texts.items():
         ids = np.array(library.encode(text, add_special_tokens=False).ids, "<u4")
         digests = [hashlib.sha256(data).hexdigest() for data in (ids, text.encode())]

@@ -53,7 +53,8 @@ def test_scores_match_brute_force_whatever_is_broadcast(spark):
             own = [counts[token] for token in tokens(row.text)]
             base = sum(log10((n + 1) / (counts.total() + len(counts) + 1)) for n in own)
             score = sum(
-                log10((pairs[a, b] + 1) / (size[a] + 5) * (counts[word] + 1) / (size[b] + kinds[b] + 1))
+                log10((pairs[a, b] + 1) / (size[a] + 5))
+                + log10((counts[word] + 1) / (size[b] + kinds[b] + 1))
                 for a, b, word in steps(row.text)
             )
             assert row[2:6] == pytest.approx((len(own), sum(map(bool, own)), base, score))

@@ -20,9 +20,11 @@ LAYOUTS = {
         </article></aside><footer>{advert}</footer>""",
     "classes": """<form><div class="page with-sidebar"><div id="topMenu">{menu}</div><div>
         <h1>{title}</h1><div class="entry entry-{number}">{body}<div>Thanks for reading!</div></div>
-        </div><div class="sidebar">{advert}</div><div class="comments">{comments}</div></div></form>""",
-    "plain": """<div class=a>{menu}</div><div class=b><p>{notice}</p></div><div class=c>{advert}</div>
-        <div class=d><h1>{title}</h1>{body}{menu}</div><div class=e>{comments}</div>""",
+        </div><div class="sidebar">{advert}</div>
+        <div class="comments">{comments}</div></div></form>""",
+    "plain": """<div class=a>{menu}</div><div class=b><p>{notice}</p></div>
+        <div class=c>{advert}</div><div class=d><h1>{title}</h1>{body}{menu}</div>
+        <div class=e>{comments}</div>""",
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td><p>{advert}</table>{notice}",
 }
 TOKENS = ["<p>", "<h2>", "<div>", "</div>", "</h2>", "a", "b", "<br>"]
@@ -30,11 +32,12 @@ TOKENS = ["<p>", "<h2>", "<div>", "</div>", "</h2>", "a", "b", "<br>"]
 
 def page(layout, number):
     lines = [prose(5 + (number * at) % 40, 100 * number + at) for at in range(3 + number % 5)]
+    tags = ["h2", "p", "p"] * 2
     comment = f"<div class=f><b>someone</b><p>{prose(25, -number)}</p></div>"
     source = LAYOUTS[layout].format(
         number=number,
         title=lines[0],
-        body="".join(f"<{tag}>{line}</{tag}>" for tag, line in zip(["h2", "p", "p"] * 2, lines[1:])),
+        body="".join(f"<{tag}>{line}</{tag}>" for tag, line in zip(tags, lines[1:])),
         menu="<ul>" + f'<li><a href="/">{prose(2, number)}</a>' * (2 + number % 3) + "</ul>",
         advert=prose(12, number + 0.5),
         notice=prose(200, 0.25),
@@ -44,7 +47,8 @@ def page(layout, number):
 
 
 def test_mismatches_become_slots_options_and_repetitions():
-    first, second = "<h1>a</h1><p>b</p><div>same</div>", "<h1>c</h1><h2>d</h2><p>e<p>f<div>same</div>"
+    first = "<h1>a</h1><p>b</p><div>same</div>"
+    second = "<h1>c</h1><h2>d</h2><p>e<p>f<div>same</div>"
     assert str(infer_wrapper([first, second])) == (
         "<page><h1>#slot</>(<h2>#literal</>)?(<p>#slot</>)+<div>#literal</></>"
     )
@@ -77,8 +81,9 @@ def test_articles_survive_on_a_site_of_copies():
         ("<p>a<span hidden>no<span>no</span>no</span>b<!-- open", "ab"),
         ("<p>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "�A"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<div>other text</div><article class='post has-comments tag-ads'>a</article>", "a"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup_is_read_tolerantly(source, expected):
     assert extract(source, None) == extract(source, infer_wrapper([source])) == expected

@@ -30,11 +30,12 @@ def brute_force(texts, percent=80):
 def test_the_tree_prunes_but_loses_nothing():
     draw = np.random.default_rng(0)
     pools = draw.integers(-(2**62), 2**62, (30, 100))
-    sets = [np.sort(draw.choice(pools[at % 30], draw.integers(80, 100), False)) for at in range(600)]
+    sets = [np.sort(draw.choice(pool, draw.integers(80, 100), False)) for pool in [*pools] * 20]
     tree, everything = CountTree(Ragged.of_lists(pa.array(sets))), np.ones(600, bool)
     for query in sets[:40]:
         overlaps = [len(np.intersect1d(query, other)) for other in sets]
-        expected = [at for at, n in enumerate(overlaps) if 9 * n >= 4 * (len(query) + len(sets[at]))]
+        sizes = [len(query) + len(other) for other in sets]
+        expected = [at for at in range(600) if 9 * overlaps[at] >= 4 * sizes[at]]
         assert sorted(tree.similar(query, Fraction(4, 5), everything)) == expected
         assert len(tree.candidates(query, Fraction(4, 5), everything)) <= 20
 

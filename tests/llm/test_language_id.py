@@ -8,10 +8,12 @@ FIRST, SECOND = "kalamar tovinek suromal pelitan ", "zhugdro brwexq ychtufs gnor
 
 def test_held_out_documents_get_their_language(spark, medium_dir):
     docs = jobs.read_corpus_table(spark, medium_dir, "documents")
-    rows = jobs.document_languages(spark, medium_dir).join(docs, "doc_id").where("held_out").collect()
+    held_out = jobs.document_languages(spark, medium_dir).where("held_out")
+    rows = held_out.join(docs, "doc_id").collect()
     accepted = [row for row in rows if not row.rejected]
-    assert sum(row.lang_pred == row.lang for row in rows) > 0.9 * len(rows)
-    assert sum(row.lang_pred == row.lang for row in accepted) > 0.93 * len(accepted) > 0.8 * len(rows)
+    assert sum(row.lang_pred == row.lang for row in rows) > 0.98 * len(rows)
+    assert sum(row.lang_pred == row.lang for row in accepted) > 0.99 * len(accepted)
+    assert len(accepted) > 0.9 * len(rows)
     assert all(0 <= row.score <= 1 for row in rows)
 
 
@@ -26,7 +28,8 @@ def test_dictionaries_are_bounded_and_independent_of_partitioning(spark, small_d
 
 
 def test_odd_rows_are_learned_from_and_classified(spark):
-    rows = [(1, FIRST, "aa"), (1, FIRST, "aa"), (None, SECOND, "bb"), (2, None, "cc"), (3, "x", None)]
+    rows = [(1, FIRST, "aa"), (1, FIRST, "aa"), (None, SECOND, "bb"), (2, None, "cc")]
+    rows.append((3, "no label", None))
     training = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")
     dictionaries = fit_dictionaries(training)
     assert list(dictionaries) == ["aa", "bb"]

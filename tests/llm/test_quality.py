@@ -42,8 +42,9 @@ def test_the_job_matches_brute_force(spark, small_dir, sample_texts):
 
 def test_verdicts_agree_with_quality_labels(spark, medium_dir):
     labels = jobs.read_corpus_table(spark, medium_dir, "labels")
-    judged = jobs.quality_verdicts(spark, medium_dir).join(labels, "doc_id").where("NOT base_failed")
-    kept = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    judged = jobs.quality_verdicts(spark, medium_dir).join(labels, "doc_id")
+    verdicts = judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS kept")
+    kept = dict(verdicts.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.95 and kept[0] < 0.3
 
 

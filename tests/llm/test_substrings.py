@@ -29,7 +29,8 @@ def test_matching_statistics_match_brute_force(reference, probe, limit):
     automaton = SuffixAutomaton.from_bytes(automaton.to_bytes())
     statistics = automaton.matching_statistics(split(" ".join(probe)), limit)
     for end, (length, first_end) in enumerate(statistics, 1):
-        assert length == max(n for n in range(min(limit, end) + 1) if probe[end - n : end] in reference)
+        lengths = range(min(limit, end) + 1)
+        assert length == max(n for n in lengths if probe[end - n : end] in reference)
         assert first_end == reference.index(probe[end - length : end]) + length - 1
 
 
@@ -42,7 +43,7 @@ def test_every_route_matches_brute_force(spark, as_if_large, window, shard_bytes
     texts = [
         *ODD_TEXTS,
         edited(passage, 1, 0),
-        *(f"{prose(seed % 30, seed + 5)}\n{passage}  {prose(seed % 7, seed)}" for seed in range(40)),
+        *(f"{prose(n % 30, n + 5)}\n{passage}  {prose(n % 7, n)}" for n in range(40)),
         *(edited(passage, 2, seed) for seed in range(20)),
         *(prose(150, seed, vocabulary=2) for seed in range(12)),
         *(" ".join(passage.split()[:count]) for count in (19, 20, 21)),
