@@ -43,14 +43,17 @@ def _two_sided_links(edges: DataFrame) -> tuple[Checkpoint, Checkpoint]:
     return Checkpoint(salted_join(links, degrees.rows, "dst", "left", spread="src")), degrees
 
 
-def _possible_ends(edges: DataFrame, links: DataFrame, degrees: DataFrame) -> tuple[DataFrame, float]:
+def _possible_ends(
+    edges: DataFrame, links: DataFrame, degrees: DataFrame
+) -> tuple[DataFrame, float]:
     """The ids that can end a path through some vertex, and the number of pairs that they form.
 
     Such an id can follow two links in a row, and its partner lies in the same ``component``.
     """
     far_reaching = links.where("degree > 0").selectExpr("src AS dst").distinct()
     components = linked_components(edges).select("id", "component")
-    ends = materialize(degrees.join(far_reaching, "dst").join(components, F.expr("dst.vertex = id")))
+    ends = degrees.join(far_reaching, "dst")
+    ends = materialize(ends.join(components, F.expr("dst.vertex = id")))
     pairs = F.expr("double(count_if(dst.forward)) * count_if(NOT dst.forward) AS pairs")
     return ends, ends.groupBy("component").agg(pairs).agg(F.sum("pairs")).first()[0] or 0.0
 

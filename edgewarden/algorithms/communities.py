@@ -14,7 +14,7 @@ from edgewarden.plans.checkpoints import Checkpoint, frees_scratch, materialize
 from edgewarden.plans.iteration import repeat
 from edgewarden.plans.joins import attach_ends, salted_join
 
-# The gain in modularity below which moving nodes, or merging communities, is not worth going on with.
+# The gain in modularity below which further moves or merges are not worth their time.
 TOLERANCE = 0.001
 
 

@@ -120,11 +120,12 @@ def _summed(*parts: DataFrame) -> DataFrame:
     """One row for each pair of different items. A null score, which excludes a pair, stays null."""
     score = F.expr("if(count(score) = count(*), sum(score), NULL) AS score")
     pairs = reduce(DataFrame.union, (part.select(*_PAIR, "score", "shared") for part in parts))
-    return pairs.where("item != partner").groupBy(*_PAIR).agg(score, F.expr("max(shared) AS shared"))
+    by_pair = pairs.where("item != partner").groupBy(*_PAIR)
+    return by_pair.agg(score, F.expr("max(shared) AS shared"))
 
 
 def _probed(pairs: DataFrame, own: DataFrame, members: DataFrame) -> DataFrame:
-    """What ``pairs`` score in their items' ``own`` groups, found by asking for the partner there."""
+    """What ``pairs`` score in their items' ``own`` groups, asked for partner by partner."""
     groups = own.select("item", "grp", "weight")
     asked = salted_join(pairs.select(*_PAIR), groups, "item", spread="partner", other_spread="grp")
     held = members.selectExpr("item AS partner", "grp")
@@ -132,7 +133,9 @@ def _probed(pairs: DataFrame, own: DataFrame, members: DataFrame) -> DataFrame:
     return found.selectExpr(*_PAIR, "weight AS score", "0L AS shared")
 
 
-def _with_large_groups(known: DataFrame, large: DataFrame, limit: int, giant_score: Sql) -> DataFrame:
+def _with_large_groups(
+    known: DataFrame, large: DataFrame, limit: int, giant_score: Sql
+) -> DataFrame:
     """Add the ``large`` groups to the ``known`` pairs, as far as they can change a list.
 
     The exact scores of an item's best known partners set a bar. Its largest groups are skipped as

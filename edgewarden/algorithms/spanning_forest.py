@@ -19,15 +19,15 @@ def _shortest_between(edges: DataFrame, first: str, second: str) -> Checkpoint:
 
 def _picks(edges: DataFrame) -> DataFrame:
     """The least edge of every group, once each."""
-    at_both_ends = edges.selectExpr("explode(array(src, dst)) AS id", "struct(pair, src, dst) AS edge")
-    return at_both_ends.groupBy("id").agg(F.min("edge").alias("edge")).select("edge.*").distinct()
+    ends = edges.selectExpr("explode(array(src, dst)) AS id", "struct(pair, src, dst) AS edge")
+    return ends.groupBy("id").agg(F.min("edge").alias("edge")).select("edge.*").distinct()
 
 
 @frees_scratch
 def spanning_forest(edges: DataFrame) -> DataFrame:
     """``(low_id, high_id, length, tree_id, tree_length)`` for the forest of least total ``length``.
 
-    Direction and loops are ignored, and ties go to the smaller ids. A tree is named by its least id.
+    Direction and loops are ignored, ties go to the smaller ids, and a tree has its least id.
     In each pass every group takes its shortest way out, which at least halves the number of groups.
     """
     pair = "struct(length, least(src, dst) AS low_id, greatest(src, dst) AS high_id) AS pair"

@@ -85,8 +85,9 @@ def _mail(copies: DataFrame, program: VertexProgram, to_far_end_only: bool) -> D
             F.when(is_sent, None if rule is None else as_column(rule)).alias("message"),
         )
 
-    letters = letter("dst", program.to_dst, "_forward"), letter("src", program.to_src, "NOT _forward")
-    return triplets.select(F.inline(F.array(*letters))).where("is_own OR message IS NOT NULL")
+    to_dst = letter("dst", program.to_dst, "_forward")
+    to_src = letter("src", program.to_src, "NOT _forward")
+    return triplets.select(F.inline(F.array(to_dst, to_src))).where("is_own OR message IS NOT NULL")
 
 
 @frees_scratch
@@ -103,7 +104,7 @@ def run_supersteps(
     the superstep before, whether or not that changed its value: the source (``'out'``), the target
     (``'in'``), ``'either'`` or ``'both'``. The run ends without messages or at ``max_supersteps``.
 
-    With ``'changed'``, a message is sent only if the value at the opposite end has just changed, and
+    With ``'changed'``, a message is sent only if the value at the other end has just changed, and
     the rule sees null for the receiver's value. That suits a minimum, which gains nothing from
     hearing a message again, and saves a join and most checkpoints.
 

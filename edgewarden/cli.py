@@ -35,7 +35,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 
 def _build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="edgewarden", description="Run a graph job on Spark.")
+    parser = argparse.ArgumentParser(prog="edgewarden", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         about = inspect.getdoc(job)
@@ -48,9 +48,11 @@ def _build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.Argumen
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the arguments, and only then start Spark and run the job."""
-    jobs = all_jobs()
+def main(
+    argv: Sequence[str] | None = None, jobs: dict[str, Callable[..., DataFrame]] | None = None
+) -> None:
+    """Parse the arguments, and only then start Spark and run one of the graph jobs or ``jobs``."""
+    jobs = jobs or all_jobs()
     options = vars(_build_parser(jobs).parse_args(argv))
     name, data_dir, save_to = (options.pop(key) for key in ("job", "data_dir", "save_to"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -116,7 +116,7 @@ def index_push_external(
     Without, they are dropped as bulk files in ``<output>/drop`` for the service to pick up.
     ``elements`` (``kind``, ``row_key``) limits the delivery to those.
 
-    Run again with the same ``output``, the job finishes an interrupted delivery. If there is none it
+    Run again with the same ``output``, the job finishes an interrupted delivery. Otherwise it
     starts a new one, which also deletes what was delivered before and is now gone or hidden.
     """
     location = output_location(spark, output)

@@ -53,7 +53,7 @@ def output_location(spark: SparkSession, output: str | None) -> str:
 
 
 def open_index(spark: SparkSession, output: str | None, graph: str, user: str) -> SearchIndex:
-    """The search index at ``<output>/index``, which must be new or that of ``graph`` and ``user``."""
+    """The index at ``<output>/index``, which must be new or that of ``graph`` and ``user``."""
     check_graph_name(graph)
     return SearchIndex(spark, join_path(output_location(spark, output), "index")).claim(graph, user)
 

@@ -133,7 +133,7 @@ def superstep_load_diffusion(
     max_supersteps: int = 5,
     directions: Sequence[str] = ("out", "in", "either", "both"),
 ) -> DataFrame:
-    """Even out the members' loads along their links, once for each rule of which links are active."""
+    """Even out the members' loads along their links, once per rule of which links are active."""
     members = diffusion.with_degrees(open_members(spark, data_dir))
     loaded = members.map_vertices(load=f"{int(load_per_link)} * degree")
     loaded = PropertyGraph(materialize(loaded.vertices), loaded.edges)

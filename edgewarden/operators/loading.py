@@ -43,7 +43,7 @@ def scan_vertices(store: Store, reader: Reader, properties: Names = None) -> Dat
 
 
 def _irregular_ids(scanned: DataFrame, edges: DataFrame | None = None) -> DataFrame:
-    """``(id, kept_key)`` for ids that vertices share and, with a null key, that only ``edges`` name.
+    """``(id, kept_key)`` for shared ids and, with a null key, for ids that only ``edges`` name.
 
     It is found once, from the key columns alone, so no property has to be shuffled to settle them.
     """

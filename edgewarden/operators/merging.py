@@ -48,12 +48,15 @@ def union_newest(first: PropertyGraph, second: PropertyGraph) -> PropertyGraph:
     edges = _merge_newest(first.edges, second.edges, "row_key")
     ends = (f"{name.format('first_leads', f'{end}_key')} AS {end}_name" for end in ("out", "in"))
     named = edges.selectExpr("*", *ends)
-    named = attach_ends(named, materialize(renames), "left", key="name", ends=("out_name", "in_name"))
+    named = attach_ends(
+        named, materialize(renames), "left", key="name", ends=("out_name", "in_name")
+    )
     new_keys = {
         "out_key": F.coalesce("src_new_key", "out_key"),
         "in_key": F.coalesce("dst_new_key", "in_key"),
     }
-    return PropertyGraph(vertices.drop("lost_key"), named.withColumns(new_keys).select(edges.columns))
+    rekeyed = named.withColumns(new_keys).select(edges.columns)
+    return PropertyGraph(vertices.drop("lost_key"), rekeyed)
 
 
 def rewire_to_entities(edges: DataFrame, entities: DataFrame) -> DataFrame:

@@ -72,12 +72,8 @@ def follower_ages(vertices: DataFrame, follows: DataFrame) -> DataFrame:
 def focus(graph: PropertyGraph, target: int | None, extra_vertex: int | None) -> PropertyGraph:
     """The edges into ``target`` with their ends, and ``extra_vertex``, all attributes kept."""
     entering = materialize(graph.edges.where(F.col("dst") == F.lit(target)).select("src", "dst"))
-
-    def cut(whole: PropertyGraph) -> PropertyGraph:
-        extra = whole.edges.sparkSession.range(1).select(F.lit(extra_vertex).cast("long").alias("id"))
-        return PropertyGraph.build(extra, entering)
-
-    return graph.filter(cut)
+    extra = entering.sparkSession.range(1).select(F.lit(extra_vertex).cast("long").alias("id"))
+    return graph.filter(lambda _: PropertyGraph.build(extra, entering))
 
 
 def coarsen_by_membership(edges: DataFrame, memberships: DataFrame) -> DataFrame:

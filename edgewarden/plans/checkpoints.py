@@ -96,7 +96,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _names_read(result: object) -> Iterator[str]:
-    """The last part of every path that is read by a frame, or by the frames in a tuple or object."""
+    """The last part of every path read by a frame, or by the frames in a tuple or object."""
     if isinstance(result, DataFrame):
         tables = result._jdf.queryExecution().analyzed().collectLeaves()
         for table in map(tables.apply, range(tables.size())):

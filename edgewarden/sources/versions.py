@@ -8,6 +8,7 @@ nothing under a caller's location is ever deleted. A location has one writer at
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +85,7 @@ class Versions:
         return needed[::-1]
 
     def has_applied(self, transaction: str) -> bool:
-        """Whether ``<writer>_<batch>`` is that writer's last commit, as when a batch is replayed."""
+        """Whether ``<writer>_<batch>`` is that writer's last commit, as in a replayed batch."""
         writer = transaction.partition("_")[0]
         names = (version.transaction for version in self._newest_first())
         return transaction == next((n for n in names if n.partition("_")[0] == writer), None)
@@ -107,12 +108,13 @@ class _Table(Versions):
     def _scan(
         self, versions: Sequence[Version], schema: str, keys: DataFrame | None = None
     ) -> DataFrame:
-        """The rows of ``versions``, or only those with ``keys``, from the buckets that hold them."""
+        """The rows of ``versions``, or only those with ``keys``, from their buckets alone."""
         folders = [version.folder for version in versions]
         if keys is not None:
             listed = {folder: buckets.list_buckets(self.spark, folder) for folder in folders}
             hashes = buckets.key_hashes(keys) if any(listed.values()) else []
-            folders = [f for table in listed.items() for f in buckets.folders_holding(*table, hashes)]
+            holding = (buckets.folders_holding(*table, hashes) for table in listed.items())
+            folders = list(chain.from_iterable(holding))
         if not folders:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
         rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)

@@ -117,7 +117,7 @@ class LiveComponents:
 
         def climb(state: DataFrame) -> DataFrame:
             climbing = state.where("size IS NULL").selectExpr("root AS id").distinct()
-            above = self.forest.lookup(climbing).selectExpr("id AS root", "parent", "size AS stored")
+            above = self.forest.lookup(climbing).toDF("root", "parent", "stored")
             arrived = "CASE WHEN parent IS NULL THEN 0 WHEN parent = root THEN stored END"
             return salted_join(state, above, "root", "left", spread="id").selectExpr(
                 "id", f"coalesce(size, {arrived}) AS size", "coalesce(parent, root) AS root"

@@ -3,6 +3,7 @@ import json
 import urllib.error
 import urllib.request
 from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -38,7 +39,7 @@ def test_later_deliveries_send_changes_and_deletes_for_all_or_chosen_elements(sp
     def deliver(state, vertices, chosen=None):
         rows = [{"row_key": key, "visibility": label} for key, label in vertices.items()]
         tables = {"store_vertices": rows, "store_edges": [], "user_auths": []}
-        keys = chosen and frame(spark, [("vertex", k) for k in chosen], "kind STRING, row_key STRING")
+        keys = chosen and frame(spark, product(["vertex"], chosen), "kind STRING, row_key STRING")
         folder = write_tables(tmp_path / state, tables)
         receipts = index_push_external(spark, folder, elements=keys, output=str(output)).collect()
         files = {output / "drop" / f"{row.batch_id}.ndjson" for row in receipts}

@@ -88,11 +88,12 @@ def test_a_search_after_any_sync_equals_one_on_a_fresh_index(spark, odd_dir, tmp
     before = searching.search_term_index(spark, odd_dir, output=output).collect()
     if way == "by ids":
         maintenance.store_apply_changes(spark, odd_dir, output=changed)
-        log = read_table(spark, odd_dir, "store_changes").withColumnRenamed("change_id", "request_id")
+        log = read_table(spark, odd_dir, "store_changes").selectExpr("*", "change_id AS request_id")
         indexing.index_sync_by_ids(spark, changed, requests=log, output=output)
+    elif way == "incremental":
+        indexing.index_sync_incremental(spark, odd_dir, output=output)
     else:
-        sync = indexing.index_sync_incremental if way == "incremental" else streams.stream_index_sync
-        sync(spark, odd_dir, output=output)
+        streams.stream_index_sync(spark, odd_dir, output=output)
     fresh = [row[:4] for row in query(odd_dir, QUERIES["search_after_sync"])]
     assert {row[:3] for row in before} - {row[:3] for row in fresh}
     assert_same_rows(searching.search_term_index(spark, no_store, output=output), fresh)
@@ -101,8 +102,8 @@ def test_a_search_after_any_sync_equals_one_on_a_fresh_index(spark, odd_dir, tmp
 
 
 def test_applying_the_same_changes_again_writes_nothing(spark, odd_dir, tmp_path):
-    first, second = (searching.search_after_sync(spark, odd_dir, output=str(tmp_path)) for _ in "12")
-    assert_same_rows(first, second)
+    runs = (searching.search_after_sync(spark, odd_dir, output=str(tmp_path)) for _ in range(2))
+    assert_same_rows(*runs)
     assert len(SearchIndex(spark, str(tmp_path / "index")).history()) == 2
 
 

@@ -142,7 +142,7 @@ def test_a_loop_leaves_the_callers_session_alone(spark):
         assert Checkpoint(copies).rows.sparkSession is spark
 
 
-def test_a_function_frees_the_checkpoints_that_its_result_does_not_read(spark, tmp_path, monkeypatch):
+def test_a_function_frees_what_its_result_does_not_read(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(checkpoints, "shared_folder", lambda spark: str(tmp_path))
 
     @frees_scratch

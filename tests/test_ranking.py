@@ -85,7 +85,8 @@ def test_more_pairs_are_drawn_where_few_are_connected(spark):
 
 @pytest.mark.parametrize("both_ways", [False, True])
 def test_a_few_chains_among_many_disjoint_links_are_not_missed(spark, both_ways):
-    edges = [(3 * n, 3 * n + 1) for n in range(20_000)] + [(3 * n + 1, 3 * n + 2) for n in range(20)]
+    edges = [(3 * n, 3 * n + 1) for n in range(20_000)]
+    edges += [(3 * n + 1, 3 * n + 2) for n in range(20)]
     edges += [(b, a) for a, b in edges if both_ways]
     total = betweenness(graph_of(spark, edges)).groupBy().sum("betweenness").first()[0]
     assert total == pytest.approx(20 * (1 + both_ways) / (40_020 * 40_019), rel=0.25)

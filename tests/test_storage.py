@@ -197,11 +197,14 @@ def test_a_managed_table_is_replaced_only_on_request_and_keeps_its_rows(spark, o
 def test_a_union_keeps_edges_on_their_vertices_and_labels_on_their_properties(spark, tmp_path):
     def vertex(key, day, name, label, **more):
         properties = [{"name": name, "value_text": key, "visibility": label}]
-        return {"row_key": key, "written_at": START.replace(day=day), "properties": properties, **more}
+        return dict(row_key=key, written_at=START.replace(day=day), properties=properties, **more)
 
     stored_edge = {"row_key": "x", "out_key": "a", "in_key": "b", "out_long_id": 1, "in_long_id": 2}
     tables = {
-        "store_vertices": [vertex("a", 1, "age", "pii", long_id=1), vertex("b", 3, "n", "", long_id=2)],
+        "store_vertices": [
+            vertex("a", 1, "age", "pii", long_id=1),
+            vertex("b", 3, "n", "", long_id=2),
+        ],
         "store_edges": [stored_edge],
         "numeric_vertices": [vertex("1", 2, "name", "vis1"), vertex("2", 2, "n", "vis22")],
         "numeric_edges": [{"row_key": "y", "out_key": "2", "in_key": "1"}],
@@ -238,15 +241,18 @@ def test_the_integrity_audit_reports_each_fault_with_its_count(spark, tmp_path,
 def test_an_import_maps_rows_sets_broken_ones_aside_and_can_be_repeated(spark, tmp_path):
     tables = {
         "customer": ([(1, "Ada"), (2, None)], "c_custkey BIGINT, c_name STRING"),
-        "orders": ([(1, 1, "O"), (5, 9, "F")], "o_orderkey INT, o_custkey INT, o_orderstatus STRING"),
+        "orders": (
+            [(1, 1, "O"), (5, 9, "F")],
+            "o_orderkey INT, o_custkey INT, o_orderstatus STRING",
+        ),
         "lineitem": ([(1, 7), (1, 7), (1, None), (1, None)], "l_orderkey BIGINT, l_partkey BIGINT"),
         "part": ([(7, "")], "p_partkey BIGINT, p_name STRING"),
     }
     for name, (rows, schema) in tables.items():
         frame(spark, rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     folder, output = str(tmp_path), str(tmp_path / "output")
-    first, second = (maintenance.graph_import_tables(spark, folder, output=output) for _ in "12")
-    assert_same_rows(first, second)
+    first = maintenance.graph_import_tables(spark, folder, output=output)
+    assert_same_rows(first, maintenance.graph_import_tables(spark, folder, output=output))
     assert_same_rows(
         first.drop("id", "dst"),
         [
