@@ -103,14 +103,15 @@ def _texts(container: Term, symbol: str) -> Iterator[tuple[str, Term]]:
 
 def _is_headline(named: tuple[str, Term]) -> bool:
     symbol, text = named
-    return tag_of(symbol) == "h1" and text.literal is None and text.plain_chars > 0
+    return tag_of(symbol) == "h1" and not _is_template(text) and text.plain_chars > 0
 
 
 def _headline_before(path: _Path, position: int) -> list[tuple[int, str]]:
     """The nearest headline that varies between pages and stands before the article's container."""
     for outer in reversed(path[:-1]):
         headlines = filter(_is_headline, _texts(outer, outer.symbol))
-        before = [block for _, text in headlines for block in text.blocks if block[0] < position]
+        slots = (text for _, text in headlines if text.literal is None)
+        before = [block for text in slots for block in text.blocks if block[0] < position]
         if before:
             return [max(before)]
     return []
