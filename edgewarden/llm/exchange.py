@@ -55,14 +55,15 @@ def _move_to_best_class(
 def exchange_classes(bigrams: np.ndarray, n_classes: int, tolerance: float = 1e-4) -> np.ndarray:
     """A class for each word, given how often each word is followed by each other.
 
-    Word 0, the border between texts, has class 0 to itself. The others are dealt out in turn, and
-    then moved one at a time to the class that raises the likelihood most, until a sweep over all of
-    them gains no more than ``tolerance`` nats per token.
+    Word 0, the border between texts, has class 0 to itself. The next words, the commonest, start
+    in a class each and all others in the last (Martin et al., 1998). They then move one at a time
+    to the class that raises the likelihood most, until a sweep over all of them gains no more than
+    ``tolerance`` nats per token.
     """
     if n_classes < 2 or tolerance <= 0:
         raise ValueError("clustering needs at least two classes and a positive tolerance")
     bigrams = bigrams.astype(np.float64)
-    classes = np.concatenate([[0], 1 + np.arange(len(bigrams) - 1) % (n_classes - 1)])
+    classes = np.minimum(np.arange(len(bigrams)), n_classes - 1)
     between = class_counts(bigrams, classes, n_classes)
     seen = 1 + np.flatnonzero(bigrams[1:].any(axis=1))
     gain = np.inf
