@@ -32,7 +32,7 @@ from edgewarden.llm.count_tree import connect_similar
 from edgewarden.llm.ordering import IDENTITY, identity, packed
 from edgewarden.llm.sieve import sieve
 from edgewarden.llm.words import run_hashes, split_words
-from edgewarden.plans.checkpoints import Checkpoint, LeanCheckpoint
+from edgewarden.plans.checkpoints import Checkpoint, LeanCheckpoint, frees_scratch
 from edgewarden.plans.ranking import least_per_key
 
 # Beyond the least hashes that a set must show, it shows one more for every so many shingles.
@@ -215,6 +215,7 @@ def _connect(sets: DataFrame, similarity: _Similarity, tile_sets: int) -> Checkp
             return _labels(more.rows.union(labels.rows))
 
 
+@frees_scratch
 def near_duplicate_groups(
     docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, tile_sets: int = 200
 ) -> DataFrame:
