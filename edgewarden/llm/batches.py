@@ -5,7 +5,7 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +38,21 @@ def in_batches(rows: Iterable[tuple], size: int = 1000) -> Iterator[Columns]:
     return (list(zip(*some)) for some in batched(rows, size))
 
 
+def once_per_worker[Tool](spark: SparkSession, make: Callable[[], Tool]) -> Callable[[], Tool]:
+    """Gives tasks the result of ``make``, which consecutive tasks of a Python worker then share.
+
+    It lives in the worker's copy of a broadcast, and so is released with the first other work.
+    """
+    holder = spark.sparkContext.broadcast([])
+
+    def get() -> Tool:
+        if not holder.value:
+            holder.value.append(make())
+        return holder.value[0]
+
+    return get
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)

@@ -9,18 +9,17 @@ from edgewarden.llm.arrays import Ragged
 # Token ids in memory and in binary columns: little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
-_MAX_PIECES = 300_000
 _MAX_PIECE_BYTES = 32
 
 
 class PieceCache:
-    """Remembers the token ids of the first short pieces that it sees, a bounded number of them.
+    """Remembers the token ids of the first short pieces that it sees, ``capacity`` of them.
 
-    ``encode`` turns a list of pieces into a row of ids for each.
+    ``encode`` turns a list of pieces into a row of ids for each. A piece takes about 150 bytes.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], Ragged]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[bytes]], Ragged], capacity: int = 300_000):
+        self._encode, self._capacity = encode, capacity
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, pieces: Ragged) -> Ragged:
@@ -34,6 +33,6 @@ class PieceCache:
             fresh = Ragged(fresh.values.astype(ID_TYPE), fresh.offsets).to_bytes()
             for at, ids in zip(missing, fresh.to_numpy(zero_copy_only=False)):
                 encoded[at] = ids
-                if len(self._known) < _MAX_PIECES and len(distinct[at]) <= _MAX_PIECE_BYTES:
+                if len(self._known) < self._capacity and len(distinct[at]) <= _MAX_PIECE_BYTES:
                     self._known[distinct[at]] = ids
         return Ragged.of_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices), ID_TYPE)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from edgewarden.llm.arrays import Ragged, offsets_of
-from edgewarden.llm.batches import Columns, map_slices, tuples
+from edgewarden.llm.batches import Columns, map_slices, once_per_worker, tuples
 from edgewarden.llm.bit_packing import TokenFile, TokenFileWriter, bits_for
 from edgewarden.llm.ordering import partition_starts
 from edgewarden.llm.piece_cache import ID_TYPE, PieceCache
@@ -31,6 +31,7 @@ from edgewarden.plans.checkpoints import Checkpoint
 from edgewarden.sources.files import create_folder, join_path, list_names, qualified
 
 _WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 1_200_000
 
 
 def _open_folder(location: str) -> pyarrow.fs.FileSystem:
@@ -48,7 +49,7 @@ class _TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._cache = PieceCache(self._encode_words) if by_word else None
+        self._cache = PieceCache(self._encode_words, _REMEMBERED_WORDS) if by_word else None
 
     def _encode_words(self, words: list[bytes]) -> Ragged:
         ids, lengths = [], []
@@ -101,16 +102,16 @@ def write_token_files(
     bits = bits_for(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
     create_folder(spark, join_path(location, "tokens"))
     target = qualified(spark, location)
+    encoder = once_per_worker(spark, lambda: _TextEncoder(definition, end_id, by_word))
 
     def write(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        partition, written, encoder = TaskContext.get().partitionId(), 0, None
+        partition, written = TaskContext.get().partitionId(), 0
         for number, first in enumerate(blocks):
-            encoder = encoder or _TextEncoder(definition, end_id, by_word)
             name = f"{partition:06}-{number:04}-{uuid.uuid4().hex}.bin"
             with _open_folder(target).open_output_stream(name) as stream:
                 writer = TokenFileWriter(stream, bits)
                 for block in chain([first], blocks):
-                    writer.add_block(block["doc_id"], encoder.encode(block["text"]))
+                    writer.add_block(block["doc_id"], encoder().encode(block["text"]))
                     if writer.n_tokens >= file_tokens:
                         break
                 writer.finish()
