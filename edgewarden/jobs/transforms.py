@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgewarden.functions.properties import property_value, with_property
 from edgewarden.functions.sql import quote
+from edgewarden.graph import PropertyGraph
 from edgewarden.jobs.inputs import (
     JOB_USER,
     LOADER_TOKENS,
@@ -16,7 +17,7 @@ from edgewarden.jobs.inputs import (
     open_store,
 )
 from edgewarden.operators import neighbourhoods
-from edgewarden.operators.loading import load_edges, load_graph, load_vertices
+from edgewarden.operators.loading import load_edges, load_graph, load_vertices, scan_vertices
 from edgewarden.operators.members import distinct_members
 from edgewarden.operators.preview import log_overview
 from edgewarden.sources.tables import read_table
@@ -136,7 +137,9 @@ def group_parallel_edges(
     spark: SparkSession, data_dir: str, *, graph: str = MAIN_GRAPH, user: str = JOB_USER
 ) -> DataFrame:
     """Merge all edges between two vertices into one, with their number and total weight."""
-    loaded = load_graph(*open_store(spark, data_dir, graph, user), ["weight"], dangling="keep")
+    store, reader = open_store(spark, data_dir, graph, user)
+    # Only edges are returned, so there is no need to settle which vertices share an id.
+    loaded = PropertyGraph(scan_vertices(store, reader, ()), load_edges(store, reader, ["weight"]))
     total_weight = f"sum(coalesce({neighbourhoods.STATED_WEIGHT}, 1D))"
     return loaded.group_edges(n_edges="count(*)", **_GREATEST_EDGE, total_weight=total_weight).edges
 

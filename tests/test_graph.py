@@ -169,3 +169,10 @@ def test_filters_scan_the_store_at_most_six_times(spark, odd_dir, all_plans, job
 def test_a_load_never_aggregates_properties(spark, odd_dir, all_plans):
     plans = all_plans(load_graph(read_store(spark, odd_dir), Reader("vis1")).vertices)
     assert "Aggregate" in plans and not re.search("Aggregate.*properties", plans)
+
+
+def test_the_preview_of_a_stamped_graph_shows_the_new_properties(spark, odd_dir, caplog):
+    caplog.set_level(logging.INFO, "edgewarden")
+    transforms.graph_stamp_properties(spark, odd_dir, vertex_name="Stamp", edge_age=7)
+    assert sum("'name': 'Stamp'" in message for message in caplog.messages) == 20
+    assert sum("'age': '7'" in message for message in caplog.messages) == 20
