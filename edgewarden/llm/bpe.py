@@ -120,18 +120,29 @@ class _Encoder:
         return Ragged.of_rows(values, np.concatenate([rows[is_merged], replaced]), len(chunks))
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, *, binary: bool = False) -> DataFrame:
+def _spell_out(ids: Ragged, spellings: pa.Array) -> list[str]:
+    unknown = len(spellings) - 1
+    known = np.where((ids.values >= 0) & (ids.values < unknown), ids.values, unknown)
+    texts = Ragged.of_bytes(spellings.take(known)).regroup(ids.offsets)
+    return [text.tobytes().decode(errors="replace") for text in texts]
+
+
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str, *, binary: bool = False, decode: bool = False
+) -> DataFrame:
     """``docs`` with ``n_tokens`` and ``token_ids``, the encoding of each whole ``text``.
 
     ``tokenizer_file`` is a byte-level BPE ``tokenizer.json``, needed only where the job is
     submitted. Nothing is added, cut or padded, but an added token spelled out in a text becomes its
     id. With ``binary``, ids are little-endian unsigned 32-bit integers instead of an array.
+    ``decode`` adds the result of ``decode_documents`` without a second Python worker per task.
 
     A null or empty text has no tokens, and invalid UTF-8 counts as U+FFFD. Every row is encoded on
-    its own, whatever its id and length, without a shuffle. Columns named like the results are
-    replaced.
+    its own, whatever its id and length, without a shuffle, and an empty table stays empty. Columns
+    named like the results are replaced.
     """
-    encoder = _Encoder(_Vocabulary(tokenizer_file))
+    vocabulary = _Vocabulary(tokenizer_file)
+    encoder, spellings = _Encoder(vocabulary), vocabulary.spellings()
 
     def start() -> Callable:
         cache = PieceCache(encoder.encode_chunks)
@@ -141,11 +152,13 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, *, binary: bool = Fal
             bounds = encoder.chunk_bounds(texts)
             by_chunk = cache.encode(Ragged(texts.values, bounds))
             ids = by_chunk.regroup(np.searchsorted(bounds, texts.offsets))
-            return ids.lengths, ids.to_bytes() if binary else ids.to_lists()
+            encoded = ids.lengths, ids.to_bytes() if binary else ids.to_lists()
+            return (*encoded, _spell_out(ids, spellings)) if decode else encoded
 
         return encode
 
     schema = f"n_tokens BIGINT, token_ids {'BINARY' if binary else 'ARRAY<INT>'}"
+    schema += ", decoded_text STRING" if decode else ""
     return with_computed(docs, start, schema, F.make_valid_utf8("text"))
 
 
@@ -160,10 +173,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def decode(column: pa.Array) -> Columns:
         ids = Ragged.of_bytes(column, ID_TYPE) if binary else Ragged.of_lists(column)
-        unknown = len(spellings) - 1
-        known = np.where((ids.values >= 0) & (ids.values < unknown), ids.values, unknown)
-        texts = Ragged.of_bytes(spellings.take(known)).regroup(ids.offsets)
-        return [[text.tobytes().decode(errors="replace") for text in texts]]
+        return [_spell_out(ids, spellings)]
 
     ids = F.col("token_ids") if binary else F.array_compact("token_ids")
     return with_computed(encoded, lambda: decode, "decoded_text STRING", ids)

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewarden.llm.bpe import decode_documents, encode_documents
+from edgewarden.llm.bpe import encode_documents
 from edgewarden.llm.class_model import fit_class_model, score_documents
 from edgewarden.llm.decontamination import find_contamination
 from edgewarden.llm.extraction import extract_main_text, infer_wrappers
@@ -24,6 +24,10 @@ from edgewarden.plans.sizes import input_bytes
 from edgewarden.sources.files import join_path
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+ROUND_TRIP_DIGESTS = (
+    "sha2(token_ids, 256) AS ids_sha256",
+    "sha2(decoded_text, 256) AS decoded_sha256",
+)
 
 # A table of one file below this size is likely one row group, which one task would read alone.
 _ONE_TASK_BYTES = 64 * 1024 * 1024
@@ -70,12 +74,8 @@ def bpe_round_trip(
     """Encode and decode every document with byte-level BPE, and give digests of both results."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     docs = read_corpus_table(spark, data_dir, "documents")
-    return decode_documents(encode_documents(docs, tokenizer, binary=True), tokenizer).selectExpr(
-        "doc_id",
-        "n_tokens",
-        "sha2(token_ids, 256) AS ids_sha256",
-        "sha2(decoded_text, 256) AS decoded_sha256",
-    )
+    encoded = encode_documents(docs, tokenizer, binary=True, decode=True)
+    return encoded.selectExpr("doc_id", "n_tokens", *ROUND_TRIP_DIGESTS)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def packed_token_files(
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every run of twenty words that occurred before, and give a digest of the kept words."""
+    """Remove every run of twenty words that occurred before, and give a digest of the rest."""
     kept_words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return remove_repeated_spans(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
