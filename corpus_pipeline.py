@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from edgewarden.llm.bpe import encode_documents
 from edgewarden.llm.decontamination import find_contamination
 from edgewarden.llm.jaccard import drop_near_duplicates
-from edgewarden.llm.jobs import BYTE_TOKENIZER, read_corpus_table, tokenizer_file
+from edgewarden.llm.jobs import (
+    BYTE_TOKENIZER,
+    ROUND_TRIP_DIGESTS,
+    read_corpus_table,
+    tokenizer_file,
+)
 from edgewarden.llm.quality import apply_quality_rules
 from edgewarden.llm.substrings import remove_repeated_spans
 from edgewarden.plans.checkpoints import LeanCheckpoint
@@ -56,9 +61,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give ``doc_id``, ``n_tokens`` and ``token_ids`` for every row; a null text has no tokens."""
-    encoded = encode_documents(docs, tokenizer_file(BYTE_TOKENIZER))
-    return encoded.select("doc_id", "n_tokens", "token_ids")
+    """Give each row's ``token_ids`` as little-endian unsigned 32-bit integers; null text has none.
+
+    Digests of the ids and of the text decoded from them let a reader verify both.
+    """
+    encoded = encode_documents(docs, tokenizer_file(BYTE_TOKENIZER), binary=True, decode=True)
+    return encoded.selectExpr("doc_id", "n_tokens", *ROUND_TRIP_DIGESTS, "token_ids")
 
 
 STAGES = [
