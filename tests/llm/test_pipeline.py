@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -15,7 +16,11 @@ def clean(count, seed):
 
 def write_tables(spark, folder, rows, benchmark):
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").selectExpr(
-        "*", "string(NULL) AS lang", "bigint(length(text)) AS n_chars", "'clash' AS kept", "1 AS row"
+        "*",
+        "string(NULL) AS lang",
+        "bigint(length(text)) AS n_chars",
+        "'clash' AS kept",
+        "1 AS row",
     )
     docs.write.parquet(f"{folder}/documents.parquet")
     items = spark.createDataFrame(benchmark, "item_id BIGINT, text STRING")
@@ -47,7 +52,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, byte_toke
     assert all((row.n_chars, row.kept) == (len(row.text), "clash") for row in docs.collect())
     decode = Tokenizer.from_file(byte_tokenizer).decode
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert {row.doc_id: decode(row.token_ids) for row in encoded} == {
+    ids = {row.doc_id: np.frombuffer(row.token_ids, "<u4").tolist() for row in encoded}
+    assert {doc_id: decode(own) for doc_id, own in ids.items()} == {
         2: article,
         4: texts[4],
         5: clean(50, 4),
