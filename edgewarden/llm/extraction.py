@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from edgewarden.llm.batches import Columns, with_computed
 from edgewarden.llm.main_text import extract, infer_wrapper
+from edgewarden.llm.sieve import sieve
 from edgewarden.llm.wrappers import Term
 from edgewarden.plans.checkpoints import Checkpoint, LeanCheckpoint
-from edgewarden.plans.ranking import top_per_group
 
 
 def _host() -> Column:
@@ -29,14 +29,14 @@ def _infer(key: tuple[pa.Scalar], pages: pa.Table) -> pa.Table:
 def infer_wrappers(pages: DataFrame, *, sample_pages: int = 24) -> DataFrame:
     """``(host, n_pages, wrapper)``: each host's expression, as JSON that ``parse_wrapper`` reads.
 
-    It is inferred from at most ``sample_pages`` whole pages with different ``url``, chosen by hash,
+    A host's addresses are hashed into ``sample_pages`` lots and one whole page of each is aligned,
     so a host of any size is a small task. Pages without ``html`` or a host take no part.
     """
     known = pages.select(_host(), F.xxhash64("url").alias("draw"), "html").dropna()
-    draws = top_per_group(known.select("host", "draw").distinct(), "host", "draw", sample_pages)
+    lots = known.groupBy("host", F.pmod("draw", sample_pages).alias("lot"))
     # Choosing by address first means that only the chosen pages are sorted and shuffled.
-    with Checkpoint(draws.groupBy("host").agg(F.max("draw").alias("last_draw"))) as limits:
-        drawn = known.join(limits.rows, "host").where("draw <= last_draw")
+    with Checkpoint(lots.agg(F.min("draw").alias("draw")).select("draw")) as winners:
+        drawn = sieve(known, winners.rows, ["draw"]).candidates.join(winners.rows, "draw", "semi")
         one_each = drawn.groupBy("host", "draw").agg(F.make_valid_utf8(F.min("html")).alias("html"))
         schema = "host STRING, n_pages BIGINT, wrapper STRING"
         return LeanCheckpoint(one_each.groupBy("host").applyInArrow(_infer, schema)).rows
