@@ -7,10 +7,10 @@ words is first assigned to the one shard that can hold an earlier copy of it:
    anchors, so a window whose anchor occurs nowhere else is new.
 2. A shared anchor belongs to the shard of the first document that has it, its *owner*. Neighbouring
    windows of one shard form a passage.
-3. The owners' passages of the shards in most demand, up to a fixed size, are built into automata and
+3. The owners' passages of the shards in most demand, up to a fixed size, become automata that are
    broadcast. Passages of those shards, where the large groups of copies are, are matched in place.
-4. What this leaves open is shuffled to its shard, whose automaton is built in the task. A shard that
-   is too large for that is split window by window.
+4. What this leaves open is shuffled to its shard, whose automaton is built in the task. A shard
+   that is too large for that is split window by window.
 
 Hashes only route; the automata compare the words themselves, so the result is exact.
 """
@@ -29,13 +29,16 @@ from pyspark.sql import functions as F
 from edgewarden.llm.arrays import SPANS_TYPE, Ragged, flat_spans, spans_by_row
 from edgewarden.llm.batches import Columns, in_batches, map_slices, tuples, with_computed
 from edgewarden.llm.ordering import IDENTITY, identity, packed
+from edgewarden.llm.sieve import sieve
 from edgewarden.llm.suffix_automaton import Passage, SuffixAutomaton
 from edgewarden.llm.words import run_hashes, split_words
 from edgewarden.plans.checkpoints import Checkpoint, LeanCheckpoint
 
 # A long owner has one shard for each stretch of this many words.
 _OWNED_WORDS = 2048
-# A task remembers this many bytes of the windows that it has sent on, to settle their copies itself.
+# So many of the shards in most demand are considered for the broadcast.
+_BROADCAST_SHARDS = 2000
+# A task remembers this many bytes of the windows that it sent on, to settle their copies itself.
 _REMEMBERED_BYTES = 8 * 1024 * 1024
 _PLACE = "doc BIGINT, twin INT, start BIGINT"
 _RESULTS = ("n_words", "n_removed", "removed_spans", "kept_text")
@@ -97,17 +100,15 @@ def _passages(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
                     yield int(shard[begin]), bool(is_owner[begin]), *place, own_words
 
     schema = f"shard BIGINT, is_owner BOOLEAN, {_PLACE}, text BINARY"
-    routed = texts.join(routes, list(IDENTITY))
+    routed = sieve(texts, routes, IDENTITY).candidates.join(routes, IDENTITY)
     return map_slices(routed, lambda batches: in_batches(cut(batches)), schema)
 
 
-def _most_demanded(
-    passages: DataFrame, shards: DataFrame, window: int, budget: int
-) -> dict[int, bytes]:
+def _most_demanded(passages: DataFrame, shards: DataFrame, budget: int) -> dict[int, bytes]:
     """The automata of the owners' passages that serve most text, ``budget`` bytes of them."""
     by_use = shards.where(F.col("owned") <= budget).orderBy(F.expr("owned - demand"), "shard")
     chosen = []
-    for row in by_use.take(budget // (2 * window)):
+    for row in by_use.take(_BROADCAST_SHARDS):
         if row.owned <= budget:
             chosen.append((row.shard,))
             budget -= row.owned
@@ -196,9 +197,10 @@ def _repeated_spans(
         F.expr("sum(length(text)) FILTER (WHERE is_owner) AS owned"),
     )
     with passages, LeanCheckpoint(sizes) as shards:
-        automata = _most_demanded(passages.rows, shards.rows, window, broadcast_bytes)
+        automata = _most_demanded(passages.rows, shards.rows, broadcast_bytes)
         crowded = shards.rows.where(F.col("demand") > shard_bytes)
-        marked = passages.rows.join(crowded.selectExpr("shard", "true AS is_crowded"), "shard", "left")
+        marks = crowded.selectExpr("shard", "true AS is_crowded")
+        marked = passages.rows.join(marks, "shard", "left")
         spans = _match_by_shard(_match_in_place(marked, automata, window), window)
         gathered = spans.groupBy(*IDENTITY).agg(F.expr("collect_set(struct(start, end)) AS spans"))
         return LeanCheckpoint(gathered).rows
@@ -235,7 +237,8 @@ def remove_repeated_spans(
     ranges of such word numbers. ``kept_text`` lacks those words and the white space after each.
 
     At most ``broadcast_bytes`` of text become broadcast automata, and at most ``shard_bytes`` one
-    automaton in a task; the results depend on neither. ``docs`` is read three times.
+    automaton in a task; the results depend on neither. Only texts that repeat something, or are
+    repeated, are ever shuffled.
 
     A null text stays null, and one of fewer words than ``window`` stays whole. A null id counts as
     the largest. Rows equal in id and text are one document and get the same result; other rows
@@ -246,7 +249,8 @@ def remove_repeated_spans(
         raise ValueError(f"a window needs at least one word, not {window}")
     texts = docs.select(*identity(), "text").where("text IS NOT NULL")
     spans = _repeated_spans(texts, window, (window + 1) // 2, shard_bytes, broadcast_bytes)
-    joined = packed(docs.drop(*_RESULTS)).join(spans, list(IDENTITY), "left")
+    candidates, others = sieve(packed(docs.drop(*_RESULTS)), spans, IDENTITY)
+    joined = candidates.join(spans, IDENTITY, "left").unionByName(others, allowMissingColumns=True)
     schema = f"n_words BIGINT, n_removed BIGINT, removed_spans {SPANS_TYPE}, kept BINARY"
     return with_computed(joined, lambda: _cut_spans, schema, "row.text", "spans").selectExpr(
         "row.*", *_RESULTS[:-1], "if(row.text IS NULL, NULL, string(kept)) AS kept_text"
