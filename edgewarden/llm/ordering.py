@@ -15,10 +15,10 @@ def identity() -> tuple[Column, Column]:
     """``doc`` and ``twin``, which name and order documents even if a ``doc_id`` is null or repeats.
 
     A null id counts as the largest. Rows with one id and different texts are different documents,
-    ordered by a hash of the text; rows equal in both are the same document.
+    ordered by a 64-bit hash of the text; rows equal in both are the same document.
     """
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LARGEST_ID))
-    return doc.alias("doc"), F.hash("text").alias("twin")
+    return doc.alias("doc"), F.xxhash64("text").alias("twin")
 
 
 def packed(docs: DataFrame) -> DataFrame:

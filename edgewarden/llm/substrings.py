@@ -40,7 +40,7 @@ _OWNED_WORDS = 2048
 _BROADCAST_SHARDS = 2000
 # A task remembers this many bytes of the windows that it sent on, to settle their copies itself.
 _REMEMBERED_BYTES = 8 * 1024 * 1024
-_PLACE = "doc BIGINT, twin INT, start BIGINT"
+_PLACE = "doc BIGINT, twin BIGINT, start BIGINT"
 _RESULTS = ("n_words", "n_removed", "removed_spans", "kept_text")
 
 
@@ -67,7 +67,7 @@ def _anchors(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
             names = (batch[name].take(rows) for name in IDENTITY)
             yield runs[chosen[firsts]].view(np.int64), *names, firsts - origins, lasts - origins
 
-    return map_slices(texts, find, "anchor BIGINT, doc BIGINT, twin INT, first INT, last INT")
+    return map_slices(texts, find, "anchor BIGINT, doc BIGINT, twin BIGINT, first INT, last INT")
 
 
 def _routes(texts: DataFrame, window: int, anchor_words: int) -> Checkpoint:
