@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from edgewarden.llm.arrays import SPANS_TYPE, Ragged, flat_spans, spans_by_row
 from edgewarden.llm.batches import Columns, with_computed
+from edgewarden.llm.sieve import sieve
 from edgewarden.llm.words import PUNCTUATION, Words, split_words
 from edgewarden.llm.wu_manber import WuManber
-from edgewarden.plans.checkpoints import Checkpoint
+from edgewarden.plans.checkpoints import LeanCheckpoint
+from edgewarden.plans.joins import salted_join
 
 _FINDINGS = f"n_words BIGINT, n_hit BIGINT, hit_spans {SPANS_TYPE}, item_ids ARRAY<STRING>"
+_TEXT_KEY = "unhex(sha2(row.text, 256)) AS text_key"
 
 
 class _WindowIndex:
@@ -63,9 +66,10 @@ class _WindowIndex:
             spans.append((starts, ends))
             for text, item in pairs.tolist():
                 found[text].add(self._item_ids[item])
-        item_ids = known_items.to_pylist()
-        for text, new_ids in found.items():
-            item_ids[text] = sorted(new_ids.union(item_ids[text]) - {None})
+        item_ids = [
+            sorted({*(known or ()), *found.get(text, ())} - {None})
+            for text, known in enumerate(known_items.to_pylist())
+        ]
         hit_spans, n_hit = spans_by_row(*map(np.concatenate, zip(*spans)), words.offsets)
         return words.counts, n_hit, hit_spans, item_ids
 
@@ -80,15 +84,37 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
 
 
 def _search_part(state: DataFrame, items: pa.Table, window: int) -> DataFrame:
+    """Search the text in each ``row``, and merge the findings with those known of it."""
     shared = state.sparkSession.sparkContext.broadcast(items)
-    known = state.selectExpr("row", "hit_spans AS known_spans", "item_ids AS known_items")
     inputs = ("row.text", "known_spans", "known_items")
     searched = with_computed(
-        known, lambda: _WindowIndex(shared.value, window).search, _FINDINGS, *inputs
+        state, lambda: _WindowIndex(shared.value, window).search, _FINDINGS, *inputs
     )
     return searched.drop("known_spans", "known_items")
 
 
+def _with_known(rows: DataFrame, hits: DataFrame | None = None) -> DataFrame:
+    """Each ``row`` with what ``hits`` has on its text. Only rows that may be hit are shuffled."""
+    if hits is None:
+        unknown = F.lit(None).cast(SPANS_TYPE), F.lit(None).cast("ARRAY<STRING>")
+        return rows.select("row", *unknown).toDF("row", "known_spans", "known_items")
+    candidates, others = sieve(rows.selectExpr("row", _TEXT_KEY), hits, ["text_key"])
+    joined = salted_join(candidates, hits, "text_key", "left", spread=None)
+    return joined.drop("text_key").unionByName(_with_known(others))
+
+
+def _gather_hits(searched: DataFrame, earlier: LeanCheckpoint | None) -> LeanCheckpoint:
+    """One row for each text that is hit in ``searched`` or in ``earlier``, which it replaces."""
+    hits = searched.where("n_hit > 0").selectExpr(
+        _TEXT_KEY, "hit_spans AS known_spans", "item_ids AS known_items"
+    )
+    if earlier is None:
+        return LeanCheckpoint(hits.distinct())
+    merged = (F.flatten(F.collect_set(name)).alias(name) for name in hits.columns[1:])
+    with earlier:
+        return LeanCheckpoint(hits.unionByName(earlier.rows).groupBy("text_key").agg(*merged))
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, *, window: int = 10, part_bytes: int = 4 * 1024 * 1024
 ) -> DataFrame:
@@ -99,8 +125,9 @@ def find_contamination(
     ``hit_spans`` are the maximal half-open ranges of word numbers inside occurrences, ``n_hit``
     counts their words, and ``item_ids`` are the items that occur, as sorted strings.
 
-    The corpus is never shuffled. The benchmark (``item_id``, ``text``) is measured and broadcast
-    in parts of about ``part_bytes`` of text, with one pass over the corpus for each part.
+    The benchmark (``item_id``, ``text``) is measured and broadcast in parts of about ``part_bytes``
+    of text, with one scan of the corpus for each part. One part needs no shuffle. Between several,
+    only the hits are written, and the last scan joins them to the documents that they are about.
 
     A null or empty text has no words, in either table. Repeated items count once, and an item with
     a null id hits words but is not listed. Every row of ``docs`` is judged on its own, whatever its
@@ -109,16 +136,11 @@ def find_contamination(
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")
     own = docs.drop("n_words", "n_hit", "hit_spans", "item_ids", "contaminated")
-    state = own.select(
-        F.struct("*").alias("row"),
-        F.array().cast(SPANS_TYPE).alias("hit_spans"),
-        F.array().cast("ARRAY<STRING>").alias("item_ids"),
-    )
+    rows = own.select(F.struct("*").alias("row"))
+    texts = _with_known(own.select(F.struct("text").alias("row")))
     parts = _parts(benchmark, part_bytes)
-    state, previous = _search_part(state, next(parts), window), None
-    for items in parts:
-        written = Checkpoint(state)
-        if previous is not None:
-            previous.discard()
-        state, previous = _search_part(written.rows, items, window), written
-    return state.selectExpr("row.*", "* EXCEPT (row)", "n_hit > 0 AS contaminated")
+    items, hits = next(parts), None
+    for following in parts:
+        hits, items = _gather_hits(_search_part(texts, items, window), hits), following
+    found = _search_part(_with_known(rows, hits and hits.rows), items, window)
+    return found.selectExpr("row.*", "* EXCEPT (row)", "n_hit > 0 AS contaminated")

@@ -8,6 +8,7 @@ import pytest
 from edgewarden.llm import jobs
 from edgewarden.llm.decontamination import find_contamination
 from edgewarden.llm.wu_manber import WuManber
+from edgewarden.plans import checkpoints
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose
 
 
@@ -63,6 +64,18 @@ def test_odd_rows_match_brute_force_in_one_part_or_several(spark, part_bytes):
         assert row.contaminated == (row.n_hit > 0) and row.row == "clash"
 
 
+def test_only_hits_are_written_between_the_parts(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(checkpoints, "shared_folder", lambda spark: str(tmp_path))
+    items = [(seed, prose(12, seed)) for seed in range(9)]
+    leak = " ".join(item for _, item in items)
+    docs = frame(spark, enumerate([leak] * 50 + [prose(2000, seed) for seed in range(10, 60)]))
+    benchmark = spark.createDataFrame(items, "item_id BIGINT, text STRING")
+    found = find_contamination(docs, benchmark, part_bytes=250).groupBy("hit_spans", "item_ids")
+    assert sorted(found.count().collect()) == [([], [], 50), ([(0, 108)], list("012345678"), 50)]
+    (written,) = tmp_path.iterdir()
+    assert spark.read.parquet(str(written)).count() == 1
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id BIGINT, text STRING")
     assert find_contamination(frame(spark, [(1, "a b")]), benchmark).first()[2:4] == (2, 0)
