@@ -13,6 +13,7 @@ from edgewarden.llm.main_text import extract, infer_wrapper
 from edgewarden.llm.sieve import sieve
 from edgewarden.llm.wrappers import Term
 from edgewarden.plans.checkpoints import Checkpoint, LeanCheckpoint
+from edgewarden.plans.joins import salted_join
 
 
 def _host() -> Column:
@@ -52,7 +53,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
     are left out; the headline stays. Character references are decoded, white space within a block
-    becomes one space, and blocks are joined by line feeds. ``<br>`` ends a block.
+    becomes one space, and blocks are joined by line feeds. ``<br>`` ends a block. Where the
+    wrappers are too many for a broadcast, the pages of a large host are dealt over many tasks.
 
     A page whose ``url`` is null or whose host has no wrapper is its own wrapper. Null or empty
     ``html``, or furniture alone, gives the empty text. Unclosed and stray tags are tolerated. Every
@@ -71,7 +73,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
         return extract_all
 
     by_host = pages.drop("text", "n_chars").select(_host(), F.struct("*").alias("row"))
-    joined = by_host.join(wrappers.select("host", "wrapper"), "host", "left")
+    known = wrappers.select("host", "wrapper")
+    joined = salted_join(by_host, known, "host", "left", spread="row.url, row.html")
     inputs = (F.make_valid_utf8("row.html"), "wrapper")
     extracted = with_computed(joined, start, "text STRING, n_chars BIGINT", *inputs)
     return extracted.select("row.*", "text", "n_chars")
