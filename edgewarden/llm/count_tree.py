@@ -64,13 +64,28 @@ class CountTree:
             nodes = nodes[is_similar(bound, len(query) + least_sizes, threshold)]
         return self._order[nodes]
 
-    def similar(self, query: np.ndarray, threshold: Fraction, wanted: np.ndarray) -> np.ndarray:
-        """The ``wanted`` sets similar to ``query``: the candidates that pass an exact count."""
+    def similar(
+        self, query: np.ndarray, threshold: Fraction, wanted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The candidates that pass an exact count, and how much of ``query`` each of them has."""
         candidates = self.candidates(query, threshold, wanted)
         others = self._sets.take(candidates)
         nearest = query[np.minimum(np.searchsorted(query, others.values), len(query) - 1)]
         overlap = Ragged((nearest == others.values).astype(np.int64), others.offsets).sums()
-        return candidates[is_similar(overlap, len(query) + others.lengths, threshold)]
+        passes = is_similar(overlap, len(query) + others.lengths, threshold)
+        return candidates[passes], overlap[passes]
+
+
+def similar_pairs(
+    sets: Ragged, is_query: np.ndarray, is_target: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """A row ``(query, target, overlap)`` for each similar pair, in one of its two orders."""
+    tree, wanted, pairs = CountTree(sets), is_target.copy(), [np.empty((0, 3), np.int64)]
+    for query in np.flatnonzero(is_query):
+        wanted[query] = False
+        targets, overlaps = tree.similar(sets[query], threshold, wanted)
+        pairs.append(np.column_stack([np.full(len(targets), query), targets, overlaps]))
+    return np.concatenate(pairs)
 
 
 def connect_similar(
@@ -87,6 +102,7 @@ def connect_similar(
         is_open[query] = False
         wanted = is_open & (labels != labels[query])
         if wanted.any():
-            merged = np.append(labels[tree.similar(sets[query], threshold, wanted)], labels[query])
+            partners, _ = tree.similar(sets[query], threshold, wanted)
+            merged = np.append(labels[partners], labels[query])
             labels[(labels[:, None] == merged).any(axis=1)] = merged.min()
     return labels

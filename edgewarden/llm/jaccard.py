@@ -1,4 +1,4 @@
-"""Exact groups of near duplicates by the Jaccard similarity of word shingles.
+"""The exact join of texts on the Jaccard similarity of their shingles, and the groups it forms.
 
 Pairs are found by the count-vector R-trees of ``count_tree``. One tree over a whole corpus could be
 neither held by a task nor searched in linear time, so sets are first dealt into blocks that lose no
@@ -11,7 +11,8 @@ similar pair, and each block gets trees of its own:
 4. A large block is cut into tiles, each with a copy of its most typical set, and searched tile by
    tile. Sets that this leaves outside the block's largest group are then searched in all its tiles.
 
-Shingles are compared by their 64-bit hashes.
+Where the pairs themselves are wanted, every tile of a block meets every other instead. Shingles are
+compared by their 64-bit hashes.
 """
 
 from collections.abc import Callable
@@ -28,12 +29,12 @@ from edgewarden.algorithms.components import linked_components
 from edgewarden.functions.sql import Sql
 from edgewarden.llm.arrays import Ragged, offsets_of
 from edgewarden.llm.batches import Columns, with_computed
-from edgewarden.llm.count_tree import connect_similar
+from edgewarden.llm.count_tree import connect_similar, similar_pairs
 from edgewarden.llm.ordering import IDENTITY, identity, packed
 from edgewarden.llm.sieve import sieve
 from edgewarden.llm.words import run_hashes, split_words
 from edgewarden.plans.checkpoints import Checkpoint, LeanCheckpoint, frees_scratch
-from edgewarden.plans.ranking import least_per_key
+from edgewarden.plans.joins import attach_ends, salted_join
 
 # Beyond the least hashes that a set must show, it shows one more for every so many shingles.
 _SHINGLES_PER_EXTRA = 25
@@ -45,6 +46,13 @@ class _Similarity(NamedTuple):
     shingle_words: int
     threshold: Fraction
 
+    @staticmethod
+    def of(shingle_words: int, threshold: float) -> "_Similarity":
+        """The similarity for a caller's options, with the threshold as an exact fraction."""
+        if shingle_words < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingles cannot be empty, and the threshold lies in (0, 1]")
+        return _Similarity(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
+
     def least_overlap(self, size: Sql) -> Sql:
         """The fewest shingles that a set of ``size`` shares with any similar set."""
         top, bottom = self.threshold.as_integer_ratio()
@@ -102,6 +110,39 @@ def _shingle_sets(texts: DataFrame, suspects: DataFrame, similarity: _Similarity
     return with_computed(chosen, start, "shingles ARRAY<BIGINT>", "text").select("node", "shingles")
 
 
+class _Corpus(NamedTuple):
+    """Each document, each class of equal sets, and the sets that may have a partner.
+
+    A ``node`` numbers a document; a class has that of its first. Both carry the set's ``digest``.
+    """
+
+    documents: Checkpoint
+    classes: Checkpoint
+    sets: Checkpoint
+
+
+def _read_corpus(docs: DataFrame, similarity: _Similarity) -> _Corpus:
+    texts = docs.select("doc_id", *identity(), "text")
+    schema = "n_shingles BIGINT, digest BINARY, least_hashes ARRAY<BIGINT>"
+    sketched = with_computed(texts, lambda: similarity.sketch, schema, "text").drop("text")
+    with Checkpoint(sketched.withColumn("node", F.monotonically_increasing_id())) as sketches:
+        documents = Checkpoint(sketches.rows.drop("least_hashes"))
+        equal_sets = sketches.rows.where("n_shingles > 0").groupBy("digest", "n_shingles")
+        totals = equal_sets.agg(
+            F.expr("min(struct(doc, twin, node)) AS first"),
+            F.expr("min(doc_id) AS class_id"),
+            F.expr("count(*) AS class_size"),
+            F.expr("any_value(least_hashes) AS least_hashes"),
+        )
+        distinct = LeanCheckpoint(totals.selectExpr("first.*", "* EXCEPT (first)"))
+    with distinct:
+        classes = Checkpoint(distinct.rows.drop("least_hashes"))
+        suspects = _suspects(distinct.rows, similarity)
+    with suspects:
+        sets = LeanCheckpoint(_shingle_sets(texts, suspects.rows, similarity))
+    return _Corpus(documents, classes, sets)
+
+
 def _blocks(sets: DataFrame, similarity: _Similarity) -> Checkpoint:
     """``(block, node, size, typicality)``, such that any two similar sets meet in some block."""
     elements = sets.selectExpr("node", "size(shingles) AS size", "shingles").selectExpr(
@@ -123,6 +164,8 @@ def _blocks(sets: DataFrame, similarity: _Similarity) -> Checkpoint:
 
 def _tiled(members: DataFrame, tile_sets: int) -> Checkpoint:
     """``(block, node, n_tiles, tile, is_pivot)`` for the blocks of two or more sets."""
+    if tile_sets < 1:
+        raise ValueError(f"a tile holds at least one set, not {tile_sets}")
     n_tiles = f"ceil(greatest(count(*) / {tile_sets}, sum(size) / {_TILE_SHINGLES}))"
     blocks = members.groupBy("block").agg(
         F.expr("count(*) AS n_sets"),
@@ -131,7 +174,7 @@ def _tiled(members: DataFrame, tile_sets: int) -> Checkpoint:
     )
     with Checkpoint(blocks.where("n_sets > 1")) as written:
         return Checkpoint(
-            members.join(written.rows, "block").selectExpr(
+            salted_join(members, written.rows, "block", spread="node").selectExpr(
                 "block",
                 "node",
                 "n_tiles",
@@ -141,8 +184,15 @@ def _tiled(members: DataFrame, tile_sets: int) -> Checkpoint:
         )
 
 
+def _per_tree(tasks: DataFrame, sets: DataFrame, search: Callable, schema: str) -> DataFrame:
+    """Apply ``search`` to each ``(block, tile, query_tile)`` of ``tasks``, with the sets added."""
+    needed = sieve(sets, tasks, ["node"]).candidates
+    by_tree = tasks.join(needed, "node").groupBy("block", "tile", "query_tile")
+    return by_tree.applyInArrow(search, schema)
+
+
 def _search(tasks: DataFrame, sets: DataFrame, threshold: Fraction) -> Checkpoint:
-    """Links ``(src, dst)`` between labels, from one tree per ``(block, tile, query_tile)``."""
+    """Links ``(src, dst)`` between labels, enough of them to connect all similar sets."""
 
     def search(table: pa.Table) -> pa.Table:
         labels = table["label"].to_numpy()
@@ -150,9 +200,7 @@ def _search(tasks: DataFrame, sets: DataFrame, threshold: Fraction) -> Checkpoin
         merged = connect_similar(own_sets, labels, table["is_query"].to_numpy(), threshold)
         return pa.table({"src": labels[labels != merged], "dst": merged[labels != merged]})
 
-    needed = sieve(sets, tasks, ["node"]).candidates
-    by_tree = tasks.join(needed, "node").groupBy("block", "tile", "query_tile")
-    return LeanCheckpoint(by_tree.applyInArrow(search, "src BIGINT, dst BIGINT"))
+    return LeanCheckpoint(_per_tree(tasks, sets, search, "src BIGINT, dst BIGINT"))
 
 
 def _within_tiles(tiled: DataFrame) -> DataFrame:
@@ -215,6 +263,19 @@ def _connect(sets: DataFrame, similarity: _Similarity, tile_sets: int) -> Checkp
             return _labels(more.rows.union(labels.rows))
 
 
+def _components(classes: DataFrame, labels: DataFrame) -> Checkpoint:
+    """``(digest, least_id, size, first)``: the component of each class but the lone documents."""
+    grouped = classes.join(labels, "node", "left").where("label IS NOT NULL OR class_size > 1")
+    with Checkpoint(grouped.withColumn("label", F.coalesce("label", "node"))) as members:
+        totals = members.rows.groupBy("label").agg(
+            F.expr("min(class_id) AS least_id"),
+            F.expr("sum(class_size) AS size"),
+            F.expr("min(struct(doc, twin)) AS first"),
+        )
+        named = salted_join(members.rows, totals, "label", spread="node")
+        return Checkpoint(named.select("digest", "least_id", "size", "first"))
+
+
 @frees_scratch
 def near_duplicate_groups(
     docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, tile_sets: int = 200
@@ -232,38 +293,17 @@ def near_duplicate_groups(
     text. Rows equal in id and text get the same result. An empty table stays empty, and other
     columns are ignored. The columns of ``ordering.identity`` follow, for joining with ``docs``.
     """
-    if shingle_words < 1 or tile_sets < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles and tiles cannot be empty, and the threshold lies in (0, 1]")
-    similarity = _Similarity(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
-    texts = docs.select("doc_id", *identity(), "text")
-    schema = "n_shingles BIGINT, digest BINARY, least_hashes ARRAY<BIGINT>"
-    sketched = with_computed(texts, lambda: similarity.sketch, schema, "text").drop("text")
-    with Checkpoint(sketched.withColumn("node", F.monotonically_increasing_id())) as sketches:
-        rows = Checkpoint(sketches.rows.drop("least_hashes"))
-        with_words = sketches.rows.where("n_shingles > 0")
-        distinct = LeanCheckpoint(least_per_key(with_words, ["digest"], "node"))
-    with rows, distinct:
-        with _suspects(distinct.rows, similarity) as suspects:
-            sets = LeanCheckpoint(_shingle_sets(texts, suspects.rows, similarity))
-        with sets, _connect(sets.rows, similarity, tile_sets) as labels:
-            labelled = _with_labels(distinct.rows, labels.rows).select("digest", "label")
-            return _name_components(rows.rows.join(labelled, "digest", "left"))
-
-
-def _name_components(rows: DataFrame) -> DataFrame:
-    """Give each labelled row its component; one without a label stands alone."""
-    groups = rows.where("label IS NOT NULL").groupBy("label")
-    totals = ("min(doc_id) AS least_id", "count(*) AS size", "min(struct(doc, twin)) AS first")
-    with Checkpoint(groups.agg(*map(F.expr, totals))) as components:
-        named = rows.join(components.rows, "label", "left").selectExpr(
-            "doc_id",
-            "n_shingles",
-            "coalesce(least_id, doc_id) AS component_id",
-            "coalesce(size, 1) AS component_size",
-            "coalesce(struct(doc, twin) = first, true) AS is_first",
-            *IDENTITY,
-        )
-        return Checkpoint(named).rows
+    similarity = _Similarity.of(shingle_words, threshold)
+    documents, classes, sets = _read_corpus(docs, similarity)
+    with sets, _connect(sets.rows, similarity, tile_sets) as labels:
+        components = _components(classes.rows, labels.rows)
+    named = salted_join(documents.rows, components.rows, "digest", "left", spread="node")
+    columns = (
+        "coalesce(least_id, doc_id) AS component_id",
+        "coalesce(size, 1) AS component_size",
+        "coalesce(struct(doc, twin) = first, true) AS is_first",
+    )
+    return Checkpoint(named.selectExpr("doc_id", "n_shingles", *columns, *IDENTITY)).rows
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
@@ -278,3 +318,83 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
         .where("is_first IS NULL OR copy = 1")
     )
     return others.select("row.*").union(kept.select("row.*"))
+
+
+def _verified_pairs(sets: DataFrame, similarity: _Similarity, tile_sets: int) -> Checkpoint:
+    """``(src, dst, overlap)``, once for every two similar sets. A tree holds at most two tiles."""
+
+    def search(table: pa.Table) -> pa.Table:
+        own_sets = Ragged.of_lists(table["shingles"].combine_chunks())
+        roles = table["is_query"].to_numpy(), table["is_target"].to_numpy()
+        found = similar_pairs(own_sets, *roles, similarity.threshold)
+        src, dst = np.sort(table["node"].to_numpy()[found[:, :2]]).T
+        return pa.table({"src": src, "dst": dst, "overlap": found[:, 2]})
+
+    with _blocks(sets, similarity) as members, _tiled(members.rows, tile_sets) as tiled:
+        meetings = tiled.rows.selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS other")
+        tasks = meetings.selectExpr(
+            "block",
+            "node",
+            "tile <= other AS is_query",
+            "tile >= other AS is_target",
+            "least(tile, other) AS query_tile",
+            "greatest(tile, other) AS tile",
+        )
+        pairs = _per_tree(tasks, sets, search, "src BIGINT, dst BIGINT, overlap BIGINT")
+        return LeanCheckpoint(pairs.distinct())
+
+
+class JaccardJoin(NamedTuple):
+    """All links of a corpus, without spelling out those of each copy.
+
+    ``members`` has ``(doc_id, n_shingles, class_id, n_links)`` for every row. A class holds the
+    rows with one set and is named by its least ``doc_id``; ``n_links`` counts the other rows that
+    a row links with, its own copies included. ``pairs`` has ``(left_id, right_id, overlap,
+    similarity)`` once for every two classes that link, with the smaller id on the left.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def _class_links(classes: DataFrame, pairs: DataFrame) -> Checkpoint:
+    """``(digest, class_id, n_links)`` for the classes whose documents have any link."""
+    both_ways = "stack(2, src, dst_class_size, dst, src_class_size) AS (node, n)"
+    partners = pairs.selectExpr(both_ways).groupBy("node").agg(F.expr("sum(n) AS n"))
+    counted = classes.join(partners, "node", "left").selectExpr(
+        "digest", "class_id", "class_size - 1 + coalesce(n, 0) AS n_links"
+    )
+    return Checkpoint(counted.where("n_links > 0"))
+
+
+@frees_scratch
+def jaccard_join(
+    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, tile_sets: int = 200
+) -> JaccardJoin:
+    """Every link between the texts of ``docs``; sets and links are as in ``near_duplicate_groups``.
+
+    Copies cost nothing, but different texts that are all alike have quadratically many links. All
+    are listed, in tasks of bounded size; ``near_duplicate_groups`` connects them without that.
+
+    A text that is null or has no words is a class of its own and has no link. A null id counts as
+    the largest, so it names a class only if no member has another. Rows that share an id are
+    counted singly. An empty table gives two empty results, and other columns are ignored.
+    """
+    similarity = _Similarity.of(shingle_words, threshold)
+    documents, classes, sets = _read_corpus(docs, similarity)
+    with sets, _verified_pairs(sets.rows, similarity, tile_sets) as links:
+        ends = classes.rows.select("node", "class_id", "class_size", "n_shingles")
+        linked = Checkpoint(attach_ends(links.rows, ends, key="node")).rows
+    counts = _class_links(classes.rows, linked)
+    members = salted_join(documents.rows, counts.rows, "digest", "left", spread="node").selectExpr(
+        "doc_id",
+        "n_shingles",
+        "coalesce(class_id, doc_id) AS class_id",
+        "coalesce(n_links, 0) AS n_links",
+    )
+    pairs = linked.selectExpr(
+        "array_sort(array(src_class_id, dst_class_id)) AS ids",
+        "overlap",
+        "overlap / (src_n_shingles + dst_n_shingles - overlap) AS similarity",
+    ).selectExpr("ids[0] AS left_id", "ids[1] AS right_id", "overlap", "similarity")
+    return JaccardJoin(Checkpoint(members).rows, pairs)

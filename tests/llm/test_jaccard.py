@@ -1,3 +1,4 @@
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -8,7 +9,7 @@ import pytest
 from edgewarden.llm import jobs
 from edgewarden.llm.arrays import Ragged
 from edgewarden.llm.count_tree import CountTree
-from edgewarden.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from edgewarden.llm.jaccard import drop_near_duplicates, jaccard_join, near_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, edited, frame, prose, split, words
 
 
@@ -17,13 +18,18 @@ def shingles(text):
     return {tuple(parts[at : at + 5]) for at in range(max(len(parts) - 4, 1) if parts else 0)}
 
 
+def links(sets, percent=80):
+    for a, b in combinations(sets, 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            yield a, b
+
+
 def brute_force(texts, percent=80):
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
     component = {doc_id: doc_id for doc_id in texts}
-    for a, b in combinations(texts, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-            low, high = sorted([component[a], component[b]])
-            component = {key: low if value == high else value for key, value in component.items()}
+    for a, b in links(sets, percent):
+        low, high = sorted([component[a], component[b]])
+        component = {key: low if value == high else value for key, value in component.items()}
     return {(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in texts}
 
 
@@ -36,12 +42,12 @@ def test_the_tree_prunes_but_loses_nothing():
         overlaps = [len(np.intersect1d(query, other)) for other in sets]
         sizes = [len(query) + len(other) for other in sets]
         expected = [at for at in range(600) if 9 * overlaps[at] >= 4 * sizes[at]]
-        assert sorted(tree.similar(query, Fraction(4, 5), everything)) == expected
+        assert sorted(tree.similar(query, Fraction(4, 5), everything)[0]) == expected
         assert len(tree.candidates(query, Fraction(4, 5), everything)) <= 20
 
 
-@pytest.mark.parametrize("percent, tile_sets", [(80, 200), (80, 4), (50, 7)])
-def test_groups_match_brute_force(spark, as_if_large, percent, tile_sets):
+@pytest.fixture(scope="module")
+def texts():
     base, chain, long = prose(120, 0), words(400, 1), prose(30_000, 2)
     texts = [
         *ODD_TEXTS,
@@ -55,13 +61,41 @@ def test_groups_match_brute_force(spark, as_if_large, percent, tile_sets):
         long,
         edited(long, 300, 1),
     ]
-    texts = dict(enumerate(texts))
+    return dict(enumerate(texts))
+
+
+@pytest.mark.parametrize("percent, tile_sets", [(80, 200), (80, 4), (50, 7)])
+def test_groups_match_brute_force(spark, as_if_large, texts, percent, tile_sets):
     docs = frame(spark, texts.items(), "node", "doc", "digest", "component_id")
     groups = near_duplicate_groups(docs, threshold=percent / 100, tile_sets=tile_sets).collect()
     assert {row[:3] for row in groups} == brute_force(texts, percent)
     assert all(row.is_first == (row.doc_id == row.component_id) for row in groups)
 
 
+def test_the_join_lists_and_counts_every_link(spark, as_if_large, texts):
+    sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
+    first = {a: min(b for b in sets if a == b or own and own == sets[b]) for a, own in sets.items()}
+    linked = list(links(sets))
+    n_links = Counter(end for link in linked for end in link)
+    members, pairs = jaccard_join(frame(spark, texts.items(), "class_id", "src"), tile_sets=9)
+    assert sorted(members.collect()) == [(a, len(sets[a]), first[a], n_links[a]) for a in sets]
+    assert sorted(pairs.collect()) == [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in linked
+        if (first[a], first[b]) == (a, b)
+    ]
+
+
+def test_the_join_counts_rows_with_null_and_repeated_ids(spark):
+    text = prose(100, 0)
+    rows = [(4, text), (4, text), (4, "other"), (None, f"{text} more"), (None, None)]
+    members, pairs = jaccard_join(frame(spark, rows))
+    expected = [(4, 96, 4, 2), (4, 96, 4, 2), (4, 1, 4, 0), (None, 97, None, 2), (None, 0, None, 0)]
+    assert Counter(members.collect()) == Counter(expected)
+    assert pairs.collect() == [(4, None, 96, 96 / 97)]
+    assert all(part.isEmpty() for part in jaccard_join(frame(spark, [])))
+
+
 def test_one_row_of_each_group_stays_even_with_null_and_repeated_ids(spark):
     text = prose(100, 0)
     rows = [(None, text), (4, text), (4, text), (4, "other"), (7, edited(text, 1, 1)), (None, None)]
