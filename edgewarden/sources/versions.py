@@ -27,9 +27,9 @@ PAGE_MARKERS = 256
 
 
 class Version(NamedTuple):
-    """One write: the ``FULL`` content, a ``DELTA`` on top, or a ``ROLLUP`` of all deltas so far.
+    """One write: the ``FULL`` content, a ``DELTA`` on top, or a ``ROLLUP`` of several of those.
 
-    A rollup's ``transaction`` is the number of the full version below it.
+    A rollup's ``transaction`` is the number of the last version that it does not replace, or 0.
     """
 
     number: int
@@ -77,11 +77,10 @@ class Versions:
         needed: list[Version] = []
         for version in self._newest_first():
             needed.append(version)
-            if version.kind == ROLLUP:
-                base = int(version.transaction)
-                needed += [full for full in self._page(base // PAGE_MARKERS) if full.number == base]
             if version.kind != DELTA:
                 break
+        while needed and needed[-1].kind == ROLLUP and (base := int(needed[-1].transaction)):
+            needed.append(next(v for v in self._page(base // PAGE_MARKERS) if v.number == base))
         return needed[::-1]
 
     def has_applied(self, transaction: str) -> bool:
@@ -133,6 +132,22 @@ class AppendTable(_Table):
         """All rows appended so far."""
         return self._scan(self.current(), self.schema)
 
+    def compact(self, min_deltas: int = 2) -> None:
+        """Fold the appended batches into one folder once there are at least ``min_deltas``.
+
+        Earlier rollups join in while they span under twice as many writes, so the folders to read,
+        and the times that a row is rewritten, grow with the logarithm of the number of batches.
+        """
+        current = self.current()
+        n_kept = sum(version.kind != DELTA for version in current)
+        if len(current) - n_kept < min_deltas:
+            return
+        ends = [0, *(version.number for version in current)]
+        while n_kept and ends[n_kept] - ends[n_kept - 1] < 2 * (ends[-1] - ends[n_kept]):
+            n_kept -= 1
+        with self.commit(ROLLUP, str(ends[n_kept])) as version:
+            self._scan(current[n_kept:], self.schema).write.parquet(version.folder)
+
 
 class KeyedTable(_Table):
     """A table with one row per key, where an update writes only the rows that change.

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from edgewarden.plans.checkpoints import Checkpoint, frees_scratch
 from edgewarden.plans.settings import scoped_settings
-from edgewarden.sources.versions import KeyedTable, Versions
+from edgewarden.sources.versions import AppendTable, KeyedTable
 
 COMPACT_AFTER_BATCHES = 100
 
@@ -22,7 +22,7 @@ BatchWriter = Callable[[DataFrame, str], object]
 
 def start_batches(
     stream: DataFrame,
-    writers: Mapping[Versions, BatchWriter],
+    writers: Mapping[AppendTable | KeyedTable, BatchWriter],
     checkpoint: str,
     interval: str | None = None,
     *,
@@ -48,8 +48,7 @@ def start_batches(
         for table, write in writers.items():
             if not table.has_applied(transaction):
                 write(batch, transaction)
-                if isinstance(table, KeyedTable):
-                    table.compact(COMPACT_AFTER_BATCHES)
+                table.compact(COMPACT_AFTER_BATCHES)
 
     def buffer_and_write(rows: DataFrame, batch_id: int) -> None:
         with Checkpoint(rows) as batch:

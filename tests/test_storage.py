@@ -12,7 +12,7 @@ from edgewarden.jobs import access, maintenance, sql_surface
 from edgewarden.operators.integrity import assign_unique_ids
 from edgewarden.sources import buckets, versions
 from edgewarden.sources.json_lines import export_store, import_store
-from edgewarden.sources.versions import KeyedTable, latest_folder, read_published
+from edgewarden.sources.versions import AppendTable, KeyedTable, latest_folder, read_published
 from tests.support.compare import assert_same_rows, assert_same_store, frame, query
 from tests.support.odd_tables import START, write_tables
 
@@ -51,6 +51,17 @@ def test_small_deltas_are_folded_without_rewriting_a_large_table(spark, tmp_path
     assert table.read().count() == 49_999
 
 
+def test_many_appends_are_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "PAGE_MARKERS", 8)
+    table, n_folders = AppendTable(spark, str(tmp_path), "id BIGINT"), []
+    for batch in range(16):
+        table.append(spark.range(batch, batch + 2, numPartitions=1), f"writer_{batch}")
+        table.compact()
+        n_folders.append(len(table.current()))
+    assert max(n_folders) <= 4 and max(n_folders[1::2]) > 1 and table.has_applied("writer_15")
+    assert_same_rows(table.read(), [(batch + step,) for batch in range(16) for step in (0, 1)])
+
+
 def test_an_export_is_lossless_replaces_the_last_one_and_fails_on_damage(spark, odd_dir, tmp_path):
     store = read_store(spark, odd_dir)
     export_store(store.transform(lambda table: table.limit(3)), str(tmp_path))
