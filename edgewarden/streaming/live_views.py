@@ -14,7 +14,7 @@ from edgewarden.plans.joins import attach_ends, salted_join
 from edgewarden.search.documents import change_documents, rebuild_index
 from edgewarden.search.index import SearchIndex
 from edgewarden.sources.files import join_path
-from edgewarden.sources.store import Store
+from edgewarden.sources.store import ELEMENT_KEY, Store
 from edgewarden.sources.versions import KeyedTable
 from edgewarden.streaming.runner import start_batches
 
@@ -22,25 +22,44 @@ from edgewarden.streaming.runner import start_batches
 class LiveIndex:
     """The document ``index`` of a store, seeded once and then updated from its change log.
 
-    The stream remembers each element's deciding change, deletes included, so a put that arrives
-    late never undoes a newer delete.
+    A narrow second table holds the time and id of each element's deciding change, deletes included,
+    so a put that arrives late never undoes a newer delete. The stream itself has no state.
     """
 
     def __init__(self, spark: SparkSession, location: str, store: Store, reader: Reader):
+        clocks = "kind STRING, row_key STRING, changed_at TIMESTAMP_NTZ, change_id BIGINT"
         self.index = SearchIndex(spark, join_path(location, "index"))
-        self._checkpoint = join_path(location, "checkpoints", "index")
+        self._clocks = KeyedTable(
+            spark, join_path(location, "index_clocks"), clocks, ELEMENT_KEY, for_lookups=True
+        )
+        self._checkpoint = join_path(location, "checkpoints", "index_changes")
         self._store = store
         self._reader = reader
 
-    def _apply(self, deciding: DataFrame, transaction: str) -> None:
-        self.index.merge(change_documents(deciding, self._reader), "removed", transaction)
+    def _news(self, changes: DataFrame) -> DataFrame:
+        """The deciding changes of a batch, where they are later than all applied before."""
+        clock = "struct(changed_at, change_id)"
+        applied = self._clocks.lookup(changes.select(*ELEMENT_KEY).distinct())
+        return (
+            deciding_changes(changes)
+            .join(applied.selectExpr(*ELEMENT_KEY, f"{clock} AS applied"), ELEMENT_KEY, "left")
+            .where(f"applied IS NULL OR {clock} > applied")
+        )
+
+    def _apply(self, changes: DataFrame, transaction: str) -> None:
+        documents = change_documents(self._news(changes), self._reader)
+        self.index.merge(documents, "removed", transaction)
+
+    def _advance(self, changes: DataFrame, transaction: str) -> None:
+        self._clocks.merge(self._news(changes.drop("properties")), transaction=transaction)
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume applying the stream ``changes``."""
         if not self.index.exists():
             rebuild_index(self.index, self._store, self._reader)
-        writers = {self.index: self._apply}
-        return start_batches(deciding_changes(changes), writers, self._checkpoint, interval)
+        # Clocks go last: after a stop between the two, no change may pass for applied that is not.
+        writers = {self.index: self._apply, self._clocks: self._advance}
+        return start_batches(changes, writers, self._checkpoint, interval, buffered=False)
 
 
 def _degree_terms(edges: DataFrame, sign: int) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from edgewarden.jobs import all_jobs
+from edgewarden.jobs.inputs import open_store
 from edgewarden.jobs.sql import QUERIES
 from edgewarden.operators.changes import WELL_FORMED
 from edgewarden.plans import checkpoints
@@ -11,7 +12,7 @@ from edgewarden.sources import buckets, versions
 from edgewarden.sources.tables import read_table, stream_table
 from edgewarden.streaming import runner
 from edgewarden.streaming.change_log import ChangeIntake, HourlyTraffic
-from edgewarden.streaming.live_views import LiveComponents
+from edgewarden.streaming.live_views import LiveComponents, LiveIndex
 from tests.support.compare import assert_same_rows, query
 from tests.support.odd_tables import odd_tables, write_rows, write_tables
 
@@ -74,6 +75,18 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     assert_same_rows(traffic.counts.read(), query(tmp_path, QUERIES["stream_change_windows"]))
 
 
+def test_redelivered_changes_write_no_documents_though_no_state_is_kept(spark, odd_dir, tmp_path):
+    live = LiveIndex(spark, str(tmp_path / "output"), *open_store(spark, odd_dir, "store", "root"))
+    rows = odd_tables()["store_changes"]
+    for number, part in enumerate([rows, rows[::3]]):
+        write_rows(tmp_path / "store_changes.parquet" / f"{number}.parquet", "store_changes", part)
+        finished = live.start(stream_table(spark, str(tmp_path), "store_changes"))
+        finished.awaitTermination()
+        assert not finished.lastProgress.stateOperators
+    _, first, second = (spark.read.parquet(version.folder) for version in live.index.current())
+    assert not first.isEmpty() and second.isEmpty()
+
+
 def test_joining_components_writes_only_roots_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(checkpoints, "shared_folder", lambda spark: str(tmp_path / "scratch"))
     live = LiveComponents(spark, str(tmp_path / "output"))
