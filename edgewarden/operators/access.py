@@ -100,23 +100,18 @@ def leaking_edges(store: Store, users: DataFrame) -> DataFrame:
     for part in ("", "src_", "dst_"):
         edges = audience.attach(edges, f"{part}visibility", f"{part}readers", spread="row_key")
 
-    betrayed = (
-        edges.selectExpr(
-            "cohort",
-            "label",
-            "stack(2, out_key, readers & ~src_readers, in_key, readers & ~dst_readers) "
-            "AS (vertex_key, hidden)",
-        )
-        .where("hidden != 0")
-        .groupBy("cohort", "label", "vertex_key")
-        .agg(F.expr("bit_or(hidden) AS hidden"))
-    )
-    leaking = "readers & ~(src_readers & dst_readers) AS leaking"
+    # An edge and its two ends become rows of one table, so that the joins above run only once.
+    parts = """stack(3,
+        NULL, readers, readers & ~(src_readers & dst_readers), 0L,
+        out_key, 0L, 0L, readers & ~src_readers,
+        in_key, 0L, 0L, readers & ~dst_readers) AS (vertex_key, readers, leaking, hidden)"""
     masks = (
-        edges.selectExpr("cohort", "label", "readers", leaking, "0L AS hidden")
-        .union(betrayed.selectExpr("cohort", "label", "0L", "0L", "hidden"))
+        edges.selectExpr("cohort", "label", parts)
+        .where("readers != 0 OR hidden != 0")
+        .groupBy("cohort", "label", "vertex_key", "readers", "leaking")
+        .agg(F.expr("bit_or(hidden) AS hidden"), F.expr("count(*) AS n"))
         .groupBy("cohort", "label", "readers", "leaking", "hidden")
-        .count()
+        .agg(F.expr("sum(if(hidden = 0, n, 1)) AS count"))
     )
     counts = {"n_edges": "readers", "n_leaking": "leaking", "n_hidden_vertices": "hidden"}
     sums = (F.expr(f"sum(if({in_mask(mask)}, count, 0)) AS {n}") for n, mask in counts.items())
