@@ -12,12 +12,13 @@ from edgewarden.plans.checkpoints import materialize
 from edgewarden.search import documents
 from edgewarden.search.delivery import Outbox
 from edgewarden.search.documents import BATCH_DOCUMENTS, CONTENT, N_FIELDS
-from edgewarden.search.drift import find_drift
+from edgewarden.search.drift import find_drift, plan_repairs
 from edgewarden.search.postings import term_statistics
 from edgewarden.search.services import BulkHttpService, DropFolderService
 from edgewarden.sources.files import join_path, qualified
 from edgewarden.sources.store import ELEMENT_KEY, check_graph_name
 from edgewarden.sources.tables import read_table
+from edgewarden.sources.versions import publish
 
 
 def _check_arguments(graph: str, parallelism: int | None) -> None:
@@ -158,3 +159,24 @@ def index_drift_audit(
     """
     indexed = read_table(spark, data_dir, "index_snapshot") if index is None else index
     return find_drift(documents.store_documents(*open_store(spark, data_dir, graph, user)), indexed)
+
+
+def index_drift_repair(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    graph: str = MAIN_GRAPH,
+    user: str = JOB_USER,
+    index: DataFrame | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """List the fewest deletes and puts that bring an existing index back in step with the store.
+
+    ``index`` holds the documents, each with a ``document_id``; by default it is the table
+    ``index_snapshot``. The writes are published with their whole documents at ``<output>/repairs``.
+    """
+    indexed = read_table(spark, data_dir, "index_snapshot") if index is None else index
+    expected = documents.store_documents(*open_store(spark, data_dir, graph, user))
+    location = join_path(output_location(spark, output), "repairs")
+    repairs = publish(plan_repairs(expected, indexed), location)
+    return repairs.selectExpr("action", *ELEMENT_KEY, "document_id", N_FIELDS, CONTENT)

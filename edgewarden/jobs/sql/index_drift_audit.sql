@@ -1,17 +1,8 @@
-WITH expected AS (
-    SELECT kind, row_key, n_fields, (label, out_key, in_key, visibility, coalesce(fields, [])) AS body
-    FROM index_documents WHERE moment = 'before'
-), indexed AS (
-    SELECT kind, row_key, document_id, (label, out_key, in_key, coalesce(visibility, ''), coalesce(
-        [(f.name, f.value_text, coalesce(f.visibility, '')) FOR f IN fields IF f.name || f.value_text IS NOT NULL],
-        [])) AS body
-    FROM index_snapshot
-)
 SELECT kind, row_key,
        CASE WHEN count(document_id) = 0 THEN 'missing'
             WHEN n_fields IS NULL THEN 'orphaned'
             WHEN bool_or(expected.body IS DISTINCT FROM indexed.body) THEN 'stale'
             WHEN count(document_id) > 1 THEN 'duplicate' END AS drift,
        count(document_id) AS n_documents, n_fields
-FROM expected FULL JOIN indexed USING (kind, row_key)
+FROM expected_bodies expected FULL JOIN indexed_bodies indexed USING (kind, row_key)
 GROUP BY kind, row_key, n_fields HAVING drift IS NOT NULL

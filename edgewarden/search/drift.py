@@ -1,8 +1,10 @@
-"""Comparing an existing index with the documents that it should hold."""
+"""Comparing an existing index with the documents that it should hold, and mending it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewarden.plans.checkpoints import materialize
+from edgewarden.plans.joins import salted_join
 from edgewarden.sources.store import ELEMENT_KEY
 
 _FIELDS = """transform(
@@ -37,3 +39,31 @@ def find_drift(expected: DataFrame, indexed: DataFrame) -> DataFrame:
         .selectExpr(*ELEMENT_KEY, f"{_DRIFT} AS drift", "n_documents", "n_fields")
         .where("drift IS NOT NULL")
     )
+
+
+def plan_repairs(expected: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The fewest writes after which ``find_drift`` finds nothing, each with its ``action``.
+
+    Of an element's correct documents, the one with the least ``document_id`` stays. Every other
+    document gets a ``delete`` with its id, and an element left without any gets a ``put`` with the
+    columns of ``expected``. Only digests are compared, and only the puts' texts are fetched.
+    """
+    wanted = expected.selectExpr(*ELEMENT_KEY, f"{_DIGEST} AS digest")
+    held = materialize(indexed.selectExpr(*ELEMENT_KEY, f"{_DIGEST} AS digest", "document_id"))
+    faults = materialize(
+        held.selectExpr("*", "false AS is_wanted")
+        .union(wanted.selectExpr("*", "NULL", "true"))
+        .groupBy(*ELEMENT_KEY, "digest")
+        .agg(
+            F.expr("count_if(NOT is_wanted) AS n_documents"),
+            F.expr("if(bool_or(is_wanted), min(document_id), NULL) AS kept_id"),
+        )
+        .where("n_documents != 1 OR kept_id IS NULL")
+    )
+    deletes = (
+        salted_join(held, faults, [*ELEMENT_KEY, "digest"], spread="document_id")
+        .where("NOT document_id <=> kept_id")
+        .selectExpr("'delete' AS action", *ELEMENT_KEY, "document_id")
+    )
+    puts = expected.join(faults.where("n_documents = 0"), ELEMENT_KEY, "semi")
+    return deletes.unionByName(puts.selectExpr("'put' AS action", "*"), allowMissingColumns=True)

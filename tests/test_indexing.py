@@ -10,6 +10,7 @@ from edgewarden.search.documents import rebuild_index, store_documents
 from edgewarden.search.index import ForeignIndex, SearchIndex
 from edgewarden.search.postings import term_statistics
 from edgewarden.sources.tables import read_table
+from edgewarden.sources.versions import read_published
 from tests.support.compare import assert_same_rows, frame, query
 from tests.support.odd_tables import odd_tables, write_tables
 
@@ -120,3 +121,14 @@ def test_a_fresh_index_has_no_drift_and_an_old_one_has_every_kind(spark, odd_dir
     assert indexing.index_drift_audit(spark, odd_dir, index=fresh).isEmpty()
     found = {row.drift for row in indexing.index_drift_audit(spark, odd_dir).collect()}
     assert found == {"missing", "orphaned", "stale", "duplicate"}
+
+
+def test_the_published_repairs_touch_only_what_drifted_and_mend_it_all(spark, odd_dir, tmp_path):
+    indexing.index_drift_repair(spark, odd_dir, output=str(tmp_path))
+    repairs = read_published(spark, str(tmp_path / "repairs"))
+    drifted = indexing.index_drift_audit(spark, odd_dir).select("kind", "row_key")
+    assert_same_rows(repairs.select("kind", "row_key").distinct(), drifted)
+    old = read_table(spark, odd_dir, "index_snapshot")
+    kept = old.join(repairs.where("action = 'delete'"), "document_id", "anti")
+    mended = kept.unionByName(repairs.where("action = 'put'").select(old.columns))
+    assert indexing.index_drift_audit(spark, odd_dir, index=mended).isEmpty()
