@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewarden.functions.properties import (
@@ -114,6 +114,25 @@ def with_ids_from_keys(store: Store) -> Store:
     )
 
 
+def with_ids_from_properties(
+    store: Store, reader: Reader, vertex_id: str, out_id: str, in_id: str
+) -> Store:
+    """A store that keeps its long ids in properties of these names, with those as its long ids.
+
+    Vertices have ``vertex_id`` and edges the other two. The entry that wins for ``reader`` counts;
+    without one, or if it is no 64-bit number, the id is null and a load leaves the element out.
+    """
+
+    def id_in(name: str) -> Column:
+        winner = f"try_element_at({visible_entries(reader, names=[name])}, -1)"
+        return F.expr(as_long_id(f"{winner}.value_text"))
+
+    return Store(
+        store.vertices.withColumn("long_id", id_in(vertex_id)),
+        store.edges.withColumns({"out_long_id": id_in(out_id), "in_long_id": id_in(in_id)}),
+    )
+
+
 def unloadable_elements(store: Store, reader: Reader) -> DataFrame:
     """The visible elements that a load leaves out for lack of a long id, as they are stored."""
     lacking = Store(

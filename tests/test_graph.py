@@ -9,13 +9,14 @@ from edgewarden.jobs import loading, sql_surface, transforms
 from edgewarden.jobs.sql import QUERIES
 from edgewarden.operators.integrity import find_faults
 from edgewarden.operators.labels import label_normal_forms
-from edgewarden.operators.loading import InvalidKeys, load_edges
+from edgewarden.operators.loading import InvalidKeys, load_edges, with_ids_from_properties
 from edgewarden.operators.neighbourhoods import focus
 from edgewarden.operators.preview import preview
 from edgewarden.plans.checkpoints import Checkpoint
 from edgewarden.plans.settings import scoped_settings
 from edgewarden.sources.versions import read_published
 from tests.support.compare import assert_same_rows, frame, graph_of, plan_of, query
+from tests.support.odd_tables import write_tables
 
 
 @pytest.fixture(scope="module")
@@ -176,3 +177,25 @@ def test_the_preview_of_a_stamped_graph_shows_the_new_properties(spark, odd_dir,
     transforms.graph_stamp_properties(spark, odd_dir, vertex_name="Stamp", edge_age=7)
     assert sum("'name': 'Stamp'" in message for message in caplog.messages) == 20
     assert sum("'age': '7'" in message for message in caplog.messages) == 20
+
+
+def test_long_ids_can_come_from_named_properties(spark, tmp_path):
+    def element(key, *entries):
+        fields = ("name", "value_text", "visibility")
+        return {"row_key": key, "properties": [dict(zip(fields, entry)) for entry in entries]}
+
+    large = 2**62 + 1
+    tables = {
+        "store_vertices": [
+            element("a", ("id", "7"), ("id", str(large)), ("id", "8", "secret")),
+            element("b", ("id", "2")),
+            element("hidden id", ("id", "3", "secret")),
+            element("no number", ("id", "4.0")),
+            {"row_key": "no properties", "long_id": 5},
+        ],
+        "store_edges": [element("x", ("out", str(large)), ("in", "2")), element("y", ("in", "2"))],
+    }
+    store = read_store(spark, write_tables(tmp_path, tables))
+    graph = load_graph(with_ids_from_properties(store, Reader(), "id", "out", "in"), Reader())
+    assert_same_rows(graph.vertices.select("id", "row_key"), [(large, "a"), (2, "b")])
+    assert_same_rows(graph.edges.select("src", "dst"), [(large, 2)])
