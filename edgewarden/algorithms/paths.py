@@ -8,7 +8,6 @@ from edgewarden.functions.sql import Sql
 from edgewarden.graph import PropertyGraph
 from edgewarden.plans.adjacency import adjacency_of
 from edgewarden.plans.checkpoints import Checkpoint, frees_scratch
-from edgewarden.plans.iteration import converge
 from edgewarden.plans.joins import salted_join
 
 _INFINITY = "double('Infinity')"
@@ -28,17 +27,16 @@ def _least_cost(
 
 
 def _trace_routes(tree: DataFrame) -> DataFrame:
-    """Turn ``(id, dist, parent)`` into whole routes, doubling their length with every join."""
-
-    def extend(routes: DataFrame) -> DataFrame:
+    """Turn ``(id, dist, parent)`` into whole routes. Each join doubles the unfinished ones."""
+    routes = latest = tree.selectExpr("id", "dist", "parent", "array(id) AS path")
+    while True:
         starts = routes.selectExpr("id AS parent", "parent AS further", "path AS start")
-        longer = salted_join(routes.where("parent IS NOT NULL"), starts, "parent", spread="id")
-        return routes.where("parent IS NULL").union(
-            longer.selectExpr("id", "dist", "further", "concat(start, path)")
-        )
-
-    routes = tree.selectExpr("id", "dist", "parent", "array(id) AS path")
-    return converge(routes, extend, active="parent IS NOT NULL", steps_per_checkpoint=1)
+        joined = salted_join(latest.where("parent IS NOT NULL"), starts, "parent", spread="id")
+        longer = joined.selectExpr("id", "dist", "further AS parent", "concat(start, path) AS path")
+        written = Checkpoint(longer, unfinished="count(parent)")
+        routes, latest = routes.where("parent IS NULL").union(written.rows), written.rows
+        if not written.metrics["unfinished"]:
+            return routes
 
 
 @frees_scratch
