@@ -9,8 +9,8 @@ words is first assigned to the one shard that can hold an earlier copy of it:
    windows of one shard form a passage.
 3. The owners' passages of the shards in most demand, up to a fixed size, become automata that are
    broadcast. Passages of those shards, where the large groups of copies are, are matched in place.
-4. What this leaves open is shuffled to its shard, whose automaton is built in the task. A shard
-   that is too large for that is split window by window.
+4. What this leaves open is shuffled to its shard, whose automaton grows in the task as passages
+   stream through it. A shard that is too large for that is split window by window.
 
 Hashes only route; the automata compare the words themselves, so the result is exact.
 """
@@ -30,7 +30,7 @@ from edgewarden.llm.arrays import SPANS_TYPE, Ragged, flat_spans, spans_by_row
 from edgewarden.llm.batches import Columns, in_batches, map_slices, tuples, with_computed
 from edgewarden.llm.ordering import IDENTITY, identity, packed
 from edgewarden.llm.sieve import sieve
-from edgewarden.llm.suffix_automaton import Passage, SuffixAutomaton
+from edgewarden.llm.suffix_automaton import Passage, SuffixAutomaton, repeats_among
 from edgewarden.llm.words import run_hashes, split_words
 from edgewarden.plans.checkpoints import Checkpoint, LeanCheckpoint
 
@@ -177,10 +177,7 @@ def _match_by_shard(addressed: DataFrame, window: int) -> DataFrame:
                 else:
                     passages.add(Passage(doc, twin, start, text))
             if sum(passage.text.count(b" ") + 1 for passage in passages) > window:
-                automaton = SuffixAutomaton(passages)
-                for passage in passages:
-                    spans, _ = automaton.match(passage, window)
-                    yield from ((passage.doc, passage.twin, *span) for span in spans)
+                yield from repeats_among(passages, window)
 
     by_shard = addressed.repartition("shard").sortWithinPartitions("shard")
     return map_slices(by_shard, lambda batches: in_batches(match(batches)), f"{_PLACE}, end BIGINT")

@@ -1,6 +1,7 @@
 """The suffix automaton of some passages, and matching statistics of others against it."""
 
 import pickle
+import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -26,13 +27,13 @@ class SuffixAutomaton:
         self._link, self._depth, self._first_end = [-1], [0], [-1]
         self._passages: list[tuple] = []
         self._offsets = [0]
-        last, seen = 0, set()
+        self._last, seen = 0, set()
         for passage in sorted(reference):
             if passage.text not in seen:
                 seen.add(passage.text)
-                last = self._extend(last, [*passage.text.split(), _BORDER])
+                self.append(passage.text.split())
                 self._passages.append(tuple(passage))
-                self._offsets.append(self._depth[last])
+                self._offsets.append(self._depth[self._last])
 
     def to_bytes(self) -> bytes:
         """The automaton in a compact form, which a task unpacks only if it needs it."""
@@ -45,9 +46,11 @@ class SuffixAutomaton:
         vars(automaton).update(pickle.loads(packed))
         return automaton
 
-    def _extend(self, last: int, words: Sequence[bytes]) -> int:
+    def append(self, words: Sequence[bytes]) -> list[int]:
+        """Add ``words``. Gives, for each, the longest run ending with it that also ends earlier."""
         moves, link, depth, first_end = self._moves, self._link, self._depth, self._first_end
-        for word in words:
+        last, lengths = self._last, [0] * (len(words) + 1)
+        for at, word in enumerate([*words, _BORDER]):
             state, last = last, len(moves)
             moves.append({})
             link.append(0)
@@ -58,6 +61,7 @@ class SuffixAutomaton:
                 state = link[state]
             if state < 0:
                 continue
+            lengths[at] = depth[state] + 1 if depth[state] < at else at + 1
             target = moves[state][word]
             if depth[target] == depth[state] + 1:
                 link[last] = target
@@ -71,7 +75,8 @@ class SuffixAutomaton:
             while state >= 0 and moves[state][word] == target:
                 moves[state][word] = clone
                 state = link[state]
-        return last
+        self._last = last
+        return lengths[:-1]
 
     def matching_statistics(self, words: Sequence[bytes], limit: int) -> Iterator[tuple[int, int]]:
         """Per word: the longest match that ends with it, up to ``limit``, and its first end."""
@@ -110,3 +115,34 @@ class SuffixAutomaton:
                 joins = spans and spans[-1][1] >= end - window
                 spans.append((spans.pop()[0] if joins else end - window, end))
         return spans, absent
+
+
+def repeats_among(passages: Iterable[Passage], window: int) -> Iterator[tuple[int, int, int, int]]:
+    """``(doc, twin, start, end)`` of spans that cover every repeated run of ``window`` words.
+
+    Each passage is streamed through the automaton of those before it, which then takes only the
+    runs that it lacks. So it grows with the distinct text, not with the number of near copies.
+    """
+    automaton, seen = SuffixAutomaton(()), set()
+    for doc, twin, start, text in sorted(set(passages)):
+        words = text.split()
+        if len(words) < window:
+            continue
+        if text in seen:
+            yield doc, twin, start, start + len(words)
+            continue
+        is_repeat = bytearray(len(words) - window + 1)
+        if seen:
+            statistics = automaton.matching_statistics(words, window)
+            is_repeat[:] = [length == window for length, _ in statistics][window - 1 :]
+        seen.add(text)
+        for first, end in _stretches(is_repeat, False):
+            lengths = automaton.append(words[first : end + window - 1])
+            is_repeat[first:end] = [length >= window for length in lengths[window - 1 :]]
+        for first, end in _stretches(is_repeat, True):
+            yield doc, twin, start + first, start + end + window - 1
+
+
+def _stretches(flags: bytearray, value: bool) -> list[tuple[int, int]]:
+    """The longest half-open ranges in which all ``flags`` have ``value``."""
+    return [found.span() for found in re.finditer(b"\x01+" if value else b"\x00+", flags)]

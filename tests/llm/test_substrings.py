@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from edgewarden.llm import jobs
 from edgewarden.llm.substrings import remove_repeated_spans
-from edgewarden.llm.suffix_automaton import Passage, SuffixAutomaton
+from edgewarden.llm.suffix_automaton import Passage, SuffixAutomaton, repeats_among
 from tests.llm.corpora import ODD_TEXTS, by_id, edited, frame, prose, split
 
 
@@ -34,6 +34,18 @@ def test_matching_statistics_match_brute_force(reference, probe, limit):
         assert first_end == reference.index(probe[end - length : end]) + length - 1
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("ab", max_size=30), max_size=6), st.integers(1, 6))
+def test_a_growing_automaton_finds_the_repeats_of_brute_force(letters, window):
+    texts = dict(enumerate(map(" ".join, letters)))
+    passages = [Passage(doc, 0, 7, text.encode()) for doc, text in texts.items()]
+    spans = repeats_among(passages[::-1] * 2, window)
+    removed = {(doc, at) for doc, _, start, end in spans for at in range(start, end)}
+    for doc, kept in kept_words(texts, window).items():
+        words = enumerate(split(texts[doc]), 7)
+        assert [word for at, word in words if (doc, at) not in removed] == kept
+
+
 @pytest.mark.parametrize(
     "window, shard_bytes, broadcast_bytes",
     [(20, 1 << 20, 1 << 20), (20, 1 << 20, 0), (20, 1000, 1500), (5, 0, 0)],
