@@ -31,6 +31,8 @@ ROUND_TRIP_DIGESTS = (
 
 # A table of one file below this size is likely one row group, which one task would read alone.
 _ONE_TASK_BYTES = 64 * 1024 * 1024
+# ASCII white space other than a single space. Starting with one class keeps the search cheap.
+_NOT_ONE_SPACE = r"\s(?:\s+|(?<! ))"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -109,7 +111,7 @@ def packed_token_files(
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of twenty words that occurred before, and give a digest of the rest."""
-    kept_words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    kept_words = F.trim(F.regexp_replace("kept_text", _NOT_ONE_SPACE, " "))
     return remove_repeated_spans(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
