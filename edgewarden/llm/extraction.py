@@ -1,46 +1,72 @@
 """The main text of web pages, extracted with a wrapper that is inferred for each host."""
 
 import json
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewarden.llm.batches import Columns, with_computed
+from edgewarden.llm.batches import Columns, in_batches, map_slices, tuples, with_computed
 from edgewarden.llm.main_text import extract, infer_wrapper
-from edgewarden.llm.sieve import sieve
-from edgewarden.llm.wrappers import Term
+from edgewarden.llm.wrappers import Term, align
 from edgewarden.plans.checkpoints import Checkpoint, LeanCheckpoint
 from edgewarden.plans.joins import salted_join
 
+# About so many pages, or partial wrappers, are aligned into one at a time.
+_LOT_SIZE = 64
+_PARTIAL = "host STRING, place BIGINT, n_pages BIGINT, wrapper STRING"
+
 
 def _host() -> Column:
     host = F.regexp_extract("url", r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)", 1)
     return F.nullif(F.lower(host), F.lit("")).alias("host")
 
 
-def _infer(key: tuple[pa.Scalar], pages: pa.Table) -> pa.Table:
-    sources = sorted(set(pages["html"].to_pylist()))
-    wrapper = json.dumps(infer_wrapper(sources).to_lists(), separators=(",", ":"))
-    return pa.table({"host": [key[0].as_py()], "n_pages": [len(sources)], "wrapper": [wrapper]})
+def _stored(wrapper: Term) -> tuple[int, str]:
+    return wrapper.n_pages, json.dumps(wrapper.to_lists(), separators=(",", ":"))
+
+
+def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    rows = tuples(batches)
+    return in_batches((host, place, *_stored(infer_wrapper([html]))) for host, place, html in rows)
+
+
+def _align_lots(partial: DataFrame, lot: Column) -> DataFrame:
+    """One wrapper for each host and ``lot``, which becomes its place. Each place counts once."""
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for key, rows in groupby(tuples(batches), lambda row: row[:2]):
+            distinct = (next(copies)[3] for _, copies in groupby(rows, lambda row: row[2]))
+            terms = (Term.from_lists(json.loads(one), at) for at, one in enumerate(distinct, 1))
+            yield *key, *_stored(reduce(align, terms))
+
+    dealt = partial.select("host", lot.alias("lot"), "place", "wrapper").repartition("host", "lot")
+    ordered = dealt.sortWithinPartitions("host", "lot", "place")
+    return map_slices(ordered, lambda batches: in_batches(aligned(batches), _LOT_SIZE), _PARTIAL)
 
 
-def infer_wrappers(pages: DataFrame, *, sample_pages: int = 24) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``(host, n_pages, wrapper)``: each host's expression, as JSON that ``parse_wrapper`` reads.
 
-    A host's addresses are hashed into ``sample_pages`` lots and one whole page of each is aligned,
-    so a host of any size is a small task. Pages without ``html`` or a host take no part.
+    Every page is aligned, exact copies once. A host's pages are hashed into small lots, whose
+    wrappers are aligned in lots again until one is left, so a large host is many small tasks and
+    the order of rows does not matter. Only the structure of a page is shuffled, not its text.
+    Pages without ``html`` or a host take no part.
     """
-    known = pages.select(_host(), F.xxhash64("url").alias("draw"), "html").dropna()
-    lots = known.groupBy("host", F.pmod("draw", sample_pages).alias("lot"))
-    # Choosing by address first means that only the chosen pages are sorted and shuffled.
-    with Checkpoint(lots.agg(F.min("draw").alias("draw")).select("draw")) as winners:
-        drawn = sieve(known, winners.rows, ["draw"]).candidates.join(winners.rows, "draw", "semi")
-        one_each = drawn.groupBy("host", "draw").agg(F.make_valid_utf8(F.min("html")).alias("html"))
-        schema = "host STRING, n_pages BIGINT, wrapper STRING"
-        return LeanCheckpoint(one_each.groupBy("host").applyInArrow(_infer, schema)).rows
+    known = pages.select(_host(), F.xxhash64("html"), F.make_valid_utf8("html").alias("html"))
+    partial = map_slices(known.dropna(subset=["host", "html"]), _read_pages, _PARTIAL)
+    hosts = pages.select(_host()).dropna().groupBy("host")
+    sized = hosts.agg(F.ceil(F.count("*") / _LOT_SIZE).alias("n_lots"))
+    with Checkpoint(sized, most="coalesce(max(n_lots), 1)") as sizes:
+        partial = salted_join(partial, sizes.rows, "host", spread=None)
+        partial, n_lots = _align_lots(partial, F.pmod("place", "n_lots")), sizes.metrics["most"]
+        while n_lots > 1:
+            partial = _align_lots(partial, F.expr(f"place DIV {_LOT_SIZE}"))
+            n_lots = -(-n_lots // _LOT_SIZE)
+        return LeanCheckpoint(partial.drop("place")).rows
 
 
 def parse_wrapper(wrapper: str | None) -> Term | None:

@@ -9,8 +9,8 @@ from edgewarden.llm.wrappers import TEXT, Term
 
 # Marks the symbol of an element whose tag or attributes say that it is not the article.
 FURNITURE = "!"
-# The bit of the page being extracted; the pages behind a wrapper have the higher ones.
-THIS_PAGE = 1
+# The origin of the page being extracted; the pages behind a wrapper have the higher ones.
+THIS_PAGE = 0
 
 _TOKEN = re.compile(
     r"""
@@ -84,8 +84,8 @@ def _symbol(tag: str, attributes: str) -> str:
 class _PageReader:
     """Nests tokens into elements. Inline markup is part of the text around it."""
 
-    def __init__(self, page_bit: int):
-        self._page_bit = page_bit
+    def __init__(self, origin: int):
+        self._pages, self._here = {origin: 1}, int(origin == THIS_PAGE)
         self._open: list[tuple[str, str, list[Term]]] = [("", "page", [])]
         self._too_deep: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -103,11 +103,14 @@ class _PageReader:
             linked = min(self._link_chars, len(text))
             term = Term(
                 TEXT,
-                pages=self._page_bit,
+                (),
+                self._pages,
                 plain_chars=len(text) - linked,
                 link_chars=linked,
-                literal=zlib.crc32(text.encode()),
-                blocks=((self._n_blocks, text),) if self._page_bit == THIS_PAGE else (),
+                checksum=zlib.crc32(text.encode()),
+                lead=1,
+                count_here=self._here,
+                blocks=((self._n_blocks, text),) if self._here else (),
             )
             self._open[-1][2].append(term)
             self._n_blocks += 1
@@ -115,7 +118,7 @@ class _PageReader:
 
     def _close(self) -> str:
         tag, symbol, parts = self._open.pop()
-        self._open[-1][2].append(Term(symbol, tuple(parts), self._page_bit))
+        self._open[-1][2].append(Term(symbol, tuple(parts), self._pages, count_here=self._here))
         self._in_link, self._n_muting = False, 0
         return tag
 
@@ -155,12 +158,12 @@ class _PageReader:
         self._end_block()
         while len(self._open) > 1:
             self._close()
-        return Term("page", tuple(self._open[0][2]), self._page_bit)
+        return Term("page", tuple(self._open[0][2]), self._pages, count_here=self._here)
 
 
-def page_term(source: str, page_bit: int = THIS_PAGE) -> Term:
-    """The term of one page, without scripts, styles and comments; its parts carry ``page_bit``."""
-    reader = _PageReader(page_bit)
+def page_term(source: str, origin: int = THIS_PAGE) -> Term:
+    """The term of one page, without scripts, styles and comments; its parts carry ``origin``."""
+    reader = _PageReader(origin)
     # No character has a number of over seven digits, and Python refuses to convert huge ones.
     source = re.sub(r"&#0*+[0-9]{8,}+;?|(&#)0+(?=[0-9])", lambda m: m[1] or "�", source)
     for text, _, closing, tag, attributes in _TOKEN.findall(source):

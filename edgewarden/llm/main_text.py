@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator
 from functools import reduce
 
 from edgewarden.llm.html_terms import FURNITURE, THIS_PAGE, page_term, tag_of
-from edgewarden.llm.wrappers import GROUP, TEXT, Term, align
+from edgewarden.llm.wrappers import GROUP, ODD_ONE_IN, TEXT, Term, align
 
 # How much more, or less, text counts inside these elements when the article is sought.
 _LANDMARK_WEIGHTS = {"article": 20, "main": 4}
@@ -22,7 +22,7 @@ def _is_furniture(term: Term) -> bool:
 
 
 def _is_template(text: Term) -> bool:
-    return text.literal is not None and text.pages.bit_count() >= _TEMPLATE_PAGES
+    return text.literal is not None and text.n_pages >= _TEMPLATE_PAGES
 
 
 def _prose_chars(container: Term) -> float:
@@ -52,7 +52,7 @@ def _containers(path: _Path, weight: float) -> Iterator[tuple[float, _Path]]:
     yield weight * _prose_chars(path[-1]) / path[-1].count, path
     for part in _elements(path[-1]):
         tag = tag_of(part.symbol)
-        if not part.pages & THIS_PAGE or tag in _PROSE and not any(_elements(part)):
+        if not part.count_here or tag in _PROSE and not any(_elements(part)):
             continue
         if not _is_furniture(part):
             yield from _containers((*path, part), weight * _LANDMARK_WEIGHTS.get(tag, 1))
@@ -69,7 +69,8 @@ def _elements(container: Term) -> Iterator[Term]:
 
 
 def _is_section(term: Term) -> bool:
-    return term.count > term.pages.bit_count() or tag_of(term.symbol) in (*_PROSE, "section")
+    recurs = term.count_here > 1 or ODD_ONE_IN * (term.count - term.n_pages) > term.count
+    return recurs or tag_of(term.symbol) in (*_PROSE, "section")
 
 
 def _article_path(page: Term) -> _Path:
@@ -119,7 +120,7 @@ def _headline_before(path: _Path, position: int) -> list[tuple[int, str]]:
 
 def infer_wrapper(sources: Iterable[str]) -> Term:
     """The wrapper of one or more pages of a site."""
-    pages = (page_term(source, THIS_PAGE << number) for number, source in enumerate(sources, 1))
+    pages = (page_term(source, origin) for origin, source in enumerate(sources, THIS_PAGE + 1))
     return reduce(align, pages)
 
 
@@ -135,10 +136,10 @@ def extract(source: str, wrapper: Term | None) -> str:
     path = _article_path(page if wrapper is None else align(wrapper, page))
     texts = list(_texts(path[-1], path[-1].symbol))
     varying = {symbol for symbol, text in texts if text.literal is None}
-    n_pages = path[-1].pages.bit_count()
+    n_pages = path[-1].n_pages
 
     def is_notice(symbol: str, text: Term) -> bool:
-        is_everywhere = _is_template(text) and 2 * text.pages.bit_count() > n_pages
+        is_everywhere = _is_template(text) and 2 * text.n_pages > n_pages
         return is_everywhere and bool(varying) and symbol not in varying and tag_of(symbol) != "h1"
 
     kept = [(symbol, text) for symbol, text in texts if text.blocks and not is_notice(symbol, text)]

@@ -6,8 +6,9 @@ optional, and runs of different lengths become a repetition (Crescenzi et al., 2
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -15,26 +16,42 @@ TEXT, GROUP = "#text", "#group"
 
 # Aligning takes quadratic time; a sequence of more runs than this is a repetition in any case.
 _MAX_RUNS = 200
+# One in so many occurrences may break a rule, so that an odd page does not undo it for its site.
+ODD_ONE_IN = 20
 
 
 class Term(NamedTuple):
     """An element with all that it encloses, a text, or a repeated group of terms."""
 
     symbol: str
-    parts: tuple["Term", ...] = ()
-    # One bit for each aligned page that has the term, and its occurrences in all of them.
-    pages: int = 0
+    parts: tuple["Term", ...]
+    # How many pages have the term, by origin: the number of an aligned page or stored wrapper.
+    pages: Mapping[int, int]
+    # Its occurrences in all of them.
     count: int = 1
     optional: bool = False
     repeated: bool = False
     # For a text: its characters outside and inside links, over all occurrences.
     plain_chars: int = 0
     link_chars: int = 0
-    # For a text that is the same wherever it occurs, its checksum. Any other text is a slot.
-    literal: int | None = None
+    # For a text: the checksum that leads a majority vote of its occurrences, and by how many votes.
+    checksum: int | None = None
+    lead: int = 0
+    # Its occurrences on the page being extracted.
+    count_here: int = 0
     # What the page being extracted has in this text, with the position of each block.
     blocks: tuple[tuple[int, str], ...] = ()
 
+    @property
+    def n_pages(self) -> int:
+        """The number of pages that have the term."""
+        return sum(self.pages.values())
+
+    @property
+    def literal(self) -> int | None:
+        """The checksum of a text that is the same nearly wherever it occurs; others are slots."""
+        return self.checksum if ODD_ONE_IN * (self.count - self.lead) <= 2 * self.count else None
+
     def walk(self) -> Iterator["Term"]:
         """This term and all within it."""
         yield self
@@ -42,13 +59,14 @@ class Term(NamedTuple):
             yield from part.walk()
 
     def to_lists(self) -> list:
-        """The term as nested lists, for JSON."""
-        return [self.symbol, [part.to_lists() for part in self.parts], *self[2:-1]]
+        """The term as nested lists, for JSON, with one count for the pages of all origins."""
+        return [self.symbol, [part.to_lists() for part in self.parts], self.n_pages, *self[3:-2]]
 
     @staticmethod
-    def from_lists(lists: list) -> "Term":
-        """Undo ``to_lists``."""
-        return Term(lists[0], tuple(map(Term.from_lists, lists[1])), *lists[2:])
+    def from_lists(lists: list, origin: int = 1) -> "Term":
+        """Undo ``to_lists``, with all pages under ``origin``."""
+        parts = tuple([Term.from_lists(part, origin) for part in lists[1]])
+        return Term(lists[0], parts, {origin: lists[2]}, *lists[3:])
 
     def __str__(self) -> str:
         inner = "".join(map(str, self.parts))
@@ -60,6 +78,20 @@ class Term(NamedTuple):
         return f"({inner}){suffix}" if suffix else inner
 
 
+def _pages_of_either(first: Mapping[int, int], second: Mapping[int, int]) -> Mapping[int, int]:
+    """Origins add up. Two terms of one origin may share their pages, so the larger count holds."""
+    return {**first, **{origin: n for origin, n in second.items() if n > first.get(origin, 0)}}
+
+
+def _vote(first: Term, second: Term) -> tuple[int | None, int]:
+    """The leading checksum and its lead. Where the page being extracted differs, there is none."""
+    if first.checksum == second.checksum:
+        return first.checksum, first.lead + second.lead
+    if first.blocks or second.blocks:
+        return None, 0
+    return (first if first.lead >= second.lead else second).checksum, abs(first.lead - second.lead)
+
+
 def align(first: Term, second: Term) -> Term:
     """The term that matches all that either of two terms with the same symbol matches."""
     if first.symbol == GROUP:
@@ -69,13 +101,14 @@ def align(first: Term, second: Term) -> Term:
     return Term(
         first.symbol,
         parts,
-        first.pages | second.pages,
+        _pages_of_either(first.pages, second.pages),
         first.count + second.count,
         first.optional or second.optional,
         first.repeated or second.repeated,
         first.plain_chars + second.plain_chars,
         first.link_chars + second.link_chars,
-        first.literal if first.literal == second.literal else None,
+        *_vote(first, second),
+        first.count_here + second.count_here,
         first.blocks + second.blocks,
     )
 
@@ -87,9 +120,8 @@ def _align_all(terms: Sequence[Term]) -> Term:
 
 def _group(terms: Sequence[Term]) -> Term:
     """A repeated group with one optional part for each symbol, which matches them in any order."""
-    by_symbol, pages = defaultdict(list), 0
+    by_symbol, pages = defaultdict(list), reduce(_pages_of_either, (term.pages for term in terms))
     for term in terms:
-        pages |= term.pages
         for member in term.parts if term.symbol == GROUP else [term]:
             by_symbol[member.symbol].append(member)
     parts = tuple(_align_all(same)._replace(optional=True) for same in by_symbol.values())

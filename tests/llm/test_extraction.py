@@ -113,9 +113,9 @@ def test_odd_rows_and_many_hosts(spark, as_if_large):
     ]
     pages = spark.createDataFrame(rows, "url STRING, html STRING, wrapper STRING")
     pages = pages.selectExpr("*", "'clash' AS host", "'clash' AS text")
-    wrappers = infer_wrappers(pages, sample_pages=8)
-    sampled = dict(wrappers.select("host", "n_pages").collect())
-    assert sampled.keys() == {f"{name}.test" for name in LAYOUTS} and max(sampled.values()) == 8
+    wrappers = infer_wrappers(pages)
+    aligned = dict(wrappers.select("host", "n_pages").collect())
+    assert aligned == {f"{name}.test": 40 + (name == "semantic") for name in LAYOUTS}
     assert "#slot" in str(parse_wrapper(wrappers.first().wrapper))
     extracted = extract_main_text(pages, wrappers).collect()
     assert len(extracted) == len(rows)
@@ -123,6 +123,29 @@ def test_odd_rows_and_many_hosts(spark, as_if_large):
     assert extract_main_text(pages.limit(0), infer_wrappers(pages.limit(0))).count() == 0
 
 
+def test_a_rare_layout_of_a_large_host_loses_its_notices(spark):
+    # Made-up pages of a second layout, whose fixed notice is longer than their articles.
+    rare = "<div class=u><p>{}</div><div class=v><p>{}</p><div>Printed on demand</div></div>"
+    sources = [page("plain", at) for at in range(4200)]
+    sources += [(rare.format(prose(90, 0.75), prose(30, at)), prose(30, at)) for at in range(12)]
+    rows = [(f"https://large.test/{at}", *source) for at, source in enumerate(sources)]
+    pages = spark.createDataFrame(rows, "url STRING, html STRING, expected STRING")
+    wrappers = infer_wrappers(pages)
+    assert extract_main_text(pages, wrappers).where("text = expected").count() == len(rows)
+    assert wrappers.first().n_pages == len(rows)
+    assert infer_wrappers(pages.repartition(3)).collect() == wrappers.collect()
+
+
+def test_odd_pages_do_not_undo_the_template_of_a_site():
+    usual = [page("classes", number) for number in range(60)]
+    source, article = page("classes", 60)
+    reworded = source.replace("Thanks for reading!", "A postscript")
+    doubled = source.replace("</h1>", "</h1><div class=entry></div>")
+    wrapper = infer_wrapper([reworded, doubled, *(source for source, _ in usual)])
+    assert all(extract(source, wrapper) == expected for source, expected in usual)
+    assert extract(reworded, wrapper) == f"{article}\nA postscript"
+
+
 def test_the_job_gives_the_article_element_of_the_sample_pages(spark, small_dir):
     pages = jobs.read_corpus_table(spark, small_dir, "pages")
     rows = jobs.page_texts(spark, small_dir).join(pages, "page_id").collect()
