@@ -83,9 +83,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     wrappers are too many for a broadcast, the pages of a large host are dealt over many tasks.
 
     A page whose ``url`` is null or whose host has no wrapper is its own wrapper. Null or empty
-    ``html``, or furniture alone, gives the empty text. Unclosed and stray tags are tolerated. Every
-    row is extracted on its own, whatever its length, and an empty table stays empty. Columns named
-    like the results are replaced.
+    ``html``, or furniture alone, gives the empty text. Unclosed and stray tags are tolerated, and
+    furniture is known at any depth. Every row is extracted on its own, whatever its length, and an
+    empty table stays empty. Columns named like the results are replaced.
     """
 
     def start() -> Callable:

@@ -57,6 +57,10 @@ _FURNITURE_WORDS = frozenset(
 )
 # Deeper elements still separate blocks, but are not nested, which keeps all recursion shallow.
 _MAX_DEPTH = 48
+# Deeper furniture is nested all the same, but directly within other furniture only to this depth.
+_MAX_FURNITURE_DEPTH = 64
+# So is one each of the elements that tell where an article is, even inside furniture.
+_LANDMARKS = ("main", "article", "h1")
 
 
 def tag_of(symbol: str) -> str:
@@ -86,8 +90,10 @@ class _PageReader:
 
     def __init__(self, origin: int):
         self._pages, self._here = {origin: 1}, int(origin == THIS_PAGE)
-        self._open: list[tuple[str, str, list[Term]]] = [("", "page", [])]
-        self._too_deep: Counter[str] = Counter()
+        # An element that is not nested has no symbol, and shares the parts of the one around it.
+        self._open: list[tuple[str, str | None, list[Term]]] = [("", "page", [])]
+        self._n_open: Counter[str] = Counter()
+        self._nested = ["page"]
         self._pieces: list[str] = []
         self._in_link, self._link_chars, self._n_blocks = False, 0, 0
         # Inline furniture, such as a button: its name, and how many such elements are open.
@@ -116,9 +122,28 @@ class _PageReader:
             self._n_blocks += 1
         self._pieces, self._link_chars = [], 0
 
+    def _nests(self, symbol: str) -> bool:
+        depth, tag = len(self._nested), tag_of(symbol)
+        if depth < _MAX_DEPTH:
+            return True
+        if symbol.startswith(FURNITURE):
+            return depth < _MAX_FURNITURE_DEPTH or not self._nested[-1].startswith(FURNITURE)
+        return tag in _LANDMARKS and tag not in map(tag_of, self._nested[_MAX_DEPTH:])
+
+    def _begin(self, tag: str, symbol: str) -> None:
+        self._n_open[tag] += 1
+        if self._nests(symbol):
+            self._open.append((tag, symbol, []))
+            self._nested.append(symbol)
+        else:
+            self._open.append((tag, None, self._open[-1][2]))
+
     def _close(self) -> str:
         tag, symbol, parts = self._open.pop()
-        self._open[-1][2].append(Term(symbol, tuple(parts), self._pages, count_here=self._here))
+        self._n_open[tag] -= 1
+        if symbol is not None:
+            self._nested.pop()
+            self._open[-1][2].append(Term(symbol, tuple(parts), self._pages, count_here=self._here))
         self._in_link, self._n_muting = False, 0
         return tag
 
@@ -127,10 +152,7 @@ class _PageReader:
             self._end_block()
             while self._open[-1][0] in ("p", *_ENDED_BY.get(tag, ())):
                 self._close()
-            if len(self._open) < _MAX_DEPTH:
-                self._open.append((tag, _symbol(tag, attributes), []))
-            else:
-                self._too_deep[tag] += 1
+            self._begin(tag, _symbol(tag, attributes))
         elif tag in ("br", "hr"):
             self._end_block()
         elif tag == "a":
@@ -144,9 +166,7 @@ class _PageReader:
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-            if self._too_deep[tag]:
-                self._too_deep[tag] -= 1
-            elif any(tag == open_tag for open_tag, _, _ in self._open):
+            if self._n_open[tag]:
                 while self._close() != tag:
                     pass
         elif tag == "a":

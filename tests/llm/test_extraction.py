@@ -89,6 +89,24 @@ def test_markup_is_read_tolerantly(source, expected):
     assert extract(source, None) == extract(source, infer_wrapper([source])) == expected
 
 
+@pytest.mark.parametrize("depth", [3, 46, 47, 5000])
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<nav><div>no</div>no</nav><p>a<div class=ad><div>no</div>no</div><p>b<footer>no",
+        "<p>a<p class=advert>no<p>b<form>no</form><section id=comments><p>no</section>",
+        "<p>a<section><aside>no</section><p>b",
+        "<form><article><header><h1>a</h1>no</header><nav>no</nav><p>b</article>no</form>",
+        "<div class=with-sidebar>" * 200 + "<main><p>a<nav>no</nav><p>b",
+    ],
+    ids=range(5),
+)
+def test_furniture_is_left_out_at_any_depth(depth, body):
+    # Made-up pages, broken on purpose by tags that are never closed.
+    source = "<div>" * depth + body
+    assert extract(source, None) == extract(source, infer_wrapper([source])) == "a\nb"
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(TOKENS), max_size=40), min_size=2))
 def test_aligning_loses_no_block_of_any_page(token_lists):
