@@ -3,8 +3,8 @@
     P(word | previous word) = P(class of word | class of previous word) * P(word | its class)
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. All
-counts cover the whole training corpus. The vocabulary stays a distributed table; only its most
-frequent words, a bounded number, are broadcast.
+counts cover the whole training corpus. The vocabulary stays a distributed table; tasks get a
+hash and a class for each word that is clustered singly, and a bounded number of word counts.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,13 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewarden.llm.arrays import Ragged, offsets_of, scramble
+from edgewarden.llm.arrays import Ragged, offsets_of, ranges, scramble
 from edgewarden.llm.batches import Columns, map_slices, with_computed
-from edgewarden.llm.exchange import class_counts, exchange_classes
+from edgewarden.llm.exchange import exchange_classes
+from edgewarden.llm.neighbours import Neighbours
 from edgewarden.llm.words import split_words
 from edgewarden.plans.checkpoints import Checkpoint, LeanCheckpoint
 
-# Only words up to this length are clustered singly or broadcast, so that both have a bounded size.
+# Only words up to this length seed the classes or are broadcast, so that both have a bounded size.
 _IS_SHORT = "octet_length(word) <= 48"
 _N_ENDINGS = 512
 _SCORES = ("n_tokens", "n_known", "base_score", "score", "perplexity")
@@ -43,21 +44,33 @@ def _previous(values: np.ndarray) -> np.ndarray:
     return np.roll(values, 1)
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    flat = Ragged.of_bytes(words)
+    placed = ranges(np.full(len(flat), 256), flat.lengths, 256) + flat.values
+    return np.diff(offsets_of(scramble(placed.view(np.uint64)).view(np.int64))[flat.offsets])
+
+
+def _endings(words: pa.Array) -> np.ndarray:
+    flat = Ragged.of_bytes(words)
+    padded = np.pad(flat.values, (2, 0)).astype(np.uint64)
+    last, second_last = padded[flat.offsets[1:] + 1], padded[flat.offsets[1:]]
+    endings = scramble(last + 256 * np.where(flat.lengths > 1, second_last, 0)) % _N_ENDINGS
+    return endings.astype(np.int64)
+
+
 class _Units:
-    """What is clustered: the end, each common word, and rarer words grouped by their endings."""
+    """What is clustered: the words with these ``hashes``, then all others grouped by ending."""
 
-    def __init__(self, common_words: list[bytes]):
-        self._words = pa.array([b"", *common_words], pa.large_binary())
-        self.size = len(self._words) + _N_ENDINGS
+    def __init__(self, hashes: np.ndarray):
+        self._hashes, self._units = np.unique(hashes, return_index=True)
+        self.size = len(hashes) + _N_ENDINGS
 
     def of(self, words: pa.Array) -> np.ndarray:
         """The unit of each word, known or not."""
-        flat = Ragged.of_bytes(words)
-        padded = np.pad(flat.values, (2, 0)).astype(np.uint64)
-        last, second_last = padded[flat.offsets[1:] + 1], padded[flat.offsets[1:]]
-        endings = scramble(last + 256 * np.where(flat.lengths > 1, second_last, 0)) % _N_ENDINGS
-        own = pc.index_in(words.cast(pa.large_binary()), self._words).fill_null(-1).to_numpy()
-        return np.where(own >= 0, own, len(self._words) + endings.astype(np.int64))
+        hashes = _hashes(words)
+        at = np.searchsorted(self._hashes[:-1], hashes)
+        by_ending = self.size - _N_ENDINGS + _endings(words)
+        return np.where(self._hashes[at] == hashes, self._units[at], by_ending)
 
 
 class ClassModel(NamedTuple):
@@ -105,33 +118,56 @@ def _histogram(
     return histogram
 
 
+def _choose_units(vocabulary: DataFrame, n_seeds: int, min_count: int) -> tuple[_Units, np.ndarray]:
+    """The units, and the group that each starts in: its own for a seed, else that of its ending."""
+    candidates = vocabulary.where(f"octet_length(word) > 0 AND {_IS_SHORT}")
+    commonest = candidates.orderBy(F.desc("n"), "word").take(n_seeds)
+    seeds = _hashes(pa.array([b"", *(bytes(row.word) for row in commonest)]))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ((_hashes(batch[0]), _endings(batch[0])) for batch in batches)
+
+    frequent = vocabulary.where(F.col("n") >= min_count).select("word")
+    described = map_slices(frequent, describe, "hash BIGINT, ending SMALLINT").toArrow()
+    hashes, endings = (column.to_numpy() for column in described.sort_by("hash"))
+    is_new = ~np.isin(hashes, seeds)
+    by_ending = len(seeds) + np.append(endings[is_new], np.arange(_N_ENDINGS))
+    return _Units(np.append(seeds, hashes[is_new])), np.append(np.arange(len(seeds)), by_ending)
+
+
 def fit_class_model(
-    docs: DataFrame, *, n_classes: int = 64, clustered_words: int = 1000, tolerance: float = 1e-4
+    docs: DataFrame,
+    *,
+    n_classes: int = 64,
+    clustered_words: int = 1000,
+    min_count: int = 20,
+    tolerance: float = 1e-4,
 ) -> ClassModel:
     """Count all tokens and bigrams of the ``text`` column, and find classes by exchange clustering.
 
-    The ``clustered_words`` commonest words, ties by spelling, move between classes singly. Rarer
-    words have too few counts for that and move together with those that end alike, which also
-    gives unseen words a class. So the matrix that is clustered has a fixed size for any corpus.
+    The first classes come from a small matrix of the ``clustered_words`` commonest words, ties by
+    spelling, and the endings of all others. From there those words and every word seen at least
+    ``min_count`` times, however many they are, move singly in distributed sweeps. Rarer words move
+    together with those that end alike, which also gives unseen words a class. For clustering, words
+    are told apart by 64-bit hashes.
     Both factors of the model add one to every count, and each class keeps one for an unseen word.
 
     A null text is empty, repeated rows count again, and no rows give the uniform model.
     """
     texts = docs.select("text")
     vocabulary = LeanCheckpoint(_count_words(texts), n_tokens="coalesce(sum(n), 0)")
-    candidates = vocabulary.rows.where(f"octet_length(word) > 0 AND {_IS_SHORT}")
-    commonest = candidates.orderBy(F.desc("n"), "word").take(clustered_words)
-    units = _Units([bytes(row.word) for row in commonest])
+    units, groups = _choose_units(vocabulary.rows, clustered_words, min_count)
 
-    def bigram_cells(column: pa.Array) -> np.ndarray:
+    def units_of(column: pa.Array) -> np.ndarray:
         distinct, tokens = _tokens(column)
-        sequence = units.of(distinct)[tokens.values]
-        return _previous(sequence) * units.size + sequence
-
-    bigrams = _histogram(texts, bigram_cells, units.size**2).reshape(units.size, units.size)
-    words_per_unit = _histogram(vocabulary.rows.select("word"), units.of, units.size)
-    classes = exchange_classes(bigrams, n_classes, tolerance)
-    between = class_counts(bigrams, classes, n_classes)
+        return units.of(distinct)[tokens.values]
+
+    with Neighbours(texts, units_of, units.size, vocabulary.metrics["n_tokens"]) as neighbours:
+        bigrams = neighbours.class_counts(groups, groups.max() + 1)
+        seeded = exchange_classes(bigrams, n_classes, tolerance)[groups]
+        classes, between = neighbours.exchange(seeded, n_classes, tolerance)
+    words = vocabulary.rows.select("word")
+    words_per_class = _histogram(words, lambda some: classes[units.of(some)], n_classes)
     return ClassModel(
         vocabulary.rows,
         vocabulary.metrics["n_tokens"],
@@ -139,7 +175,7 @@ def fit_class_model(
         units,
         classes,
         np.log10((between + 1) / (between + 1).sum(axis=1, keepdims=True)),
-        between.sum(axis=0) + np.bincount(classes, words_per_unit, n_classes) + 1,
+        between.sum(axis=0) + words_per_class + 1,
     )
 
 

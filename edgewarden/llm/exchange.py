@@ -2,6 +2,9 @@
 
 import numpy as np
 
+# Gains computed for a class are trusted until this share of its tokens has come or gone.
+_TRUSTED_CHANGE = 0.1
+
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
@@ -52,6 +55,60 @@ def _move_to_best_class(
     return gains[classes[word]] - gains[old]
 
 
+def _row_gains(
+    after: np.ndarray, before: np.ndarray, old: np.ndarray, between: np.ndarray
+) -> np.ndarray:
+    """By word and class, what that class's row gains off the diagonal if the word is put in it."""
+    own = np.arange(len(old)), old
+    gains = _growth(between.T[old] - before, after[own][:, None])
+    others = after.copy()
+    others[own] = 0
+    for neighbour, column in enumerate(others.T):
+        words = np.flatnonzero(column)
+        # Most words have one of a few small counts, for which the logarithms are taken once.
+        counts, which = np.unique(column[words], return_inverse=True)
+        cells = _growth(between[:, neighbour], counts[:, None])
+        cells[:, neighbour] = 0
+        gains[words] += cells[which]
+    gains[own] = _growth(between[old] - others, others).sum(axis=1)
+    return gains
+
+
+def best_moves(
+    after: np.ndarray, before: np.ndarray, repeats: np.ndarray, old: np.ndarray, between: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best class of each word if it alone left its ``old`` one, and the likelihood gained.
+
+    ``after`` and ``before`` count its neighbours by class, and ``repeats`` how often it follows
+    itself. No word moves to class 0.
+    """
+    is_old = old[:, None] == np.arange(len(between))
+    n, repeats = after.sum(axis=1, keepdims=True), repeats[:, None]
+    after, before = after - is_old * repeats, before - is_old * repeats
+    within = after + before + repeats
+    gains = (
+        _row_gains(after, before, old, between)
+        + _row_gains(before, after, old, between.T)
+        + _growth(between.diagonal() - is_old * within, within)
+        # Every token has one neighbour on each side, so both margins are the same.
+        - 2 * _growth(between.sum(axis=1) - is_old * n, n)
+    )
+    return 1 + gains[:, 1:].argmax(axis=1), gains[:, 1:].max(axis=1) - gains[is_old]
+
+
+def compatible_moves(
+    sources: np.ndarray, targets: np.ndarray, counts: np.ndarray, between: np.ndarray
+) -> list[int]:
+    """Those moves, of words with these ``counts``, whose classes earlier ones hardly change."""
+    room, chosen = (_TRUSTED_CHANGE * between.sum(axis=1)).tolist(), []
+    for move, (old, new, n) in enumerate(zip(sources.tolist(), targets.tolist(), counts.tolist())):
+        if room[old] >= 0 and room[new] >= 0:
+            room[old] -= n
+            room[new] -= n
+            chosen.append(move)
+    return chosen
+
+
 def exchange_classes(bigrams: np.ndarray, n_classes: int, tolerance: float = 1e-4) -> np.ndarray:
     """A class for each word, given how often each word is followed by each other.
 

@@ -4,9 +4,9 @@ from math import log10
 import numpy as np
 import pytest
 
-from edgewarden.llm import jobs
+from edgewarden.llm import jobs, neighbours
 from edgewarden.llm.class_model import fit_class_model, score_documents
-from edgewarden.llm.exchange import class_counts, exchange_classes, log_likelihood
+from edgewarden.llm.exchange import best_moves, class_counts, exchange_classes, log_likelihood
 from tests.llm.corpora import ODD_TEXTS, frame, prose, split
 
 
@@ -31,6 +31,28 @@ def test_words_that_behave_alike_share_a_class(spark):
     assert classes[:3] == classes[3:] and sorted(classes[:3]) == [1, 2, 3]
 
 
+def test_proposed_moves_gain_what_a_recount_shows():
+    random = np.random.default_rng(0)
+    sequence, classes = random.integers(14, size=200), random.integers(1, 4, 14)
+    bigrams = np.bincount(14 * np.roll(sequence, 1) + sequence, minlength=196).reshape(14, 14)
+    members, between = np.eye(4)[classes], class_counts(bigrams, classes, 4)
+    moves = best_moves(bigrams @ members, bigrams.T @ members, bigrams.diagonal(), classes, between)
+    for word, (target, gain) in enumerate(zip(*moves)):
+        tried = (np.where(np.arange(14) == word, other, classes) for other in (1, 2, 3))
+        reached = [log_likelihood(class_counts(bigrams, moved, 4)) for moved in tried]
+        assert reached[target - 1] == pytest.approx(log_likelihood(between) + gain) == max(reached)
+
+
+def test_words_beyond_the_commonest_get_a_class_by_their_own_contexts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_TOKENS", 20_000)
+    # Made-up words that all end alike, so that only their neighbours tell them apart.
+    nouns, verbs = ([f"{at}{kind}ing" for at in range(800)] for kind in "nv")
+    texts = [*(f"the {noun} fell" for noun in nouns), *(f"we {verb} it" for verb in verbs)] * 20
+    model = fit_class_model(frame(spark, enumerate(texts)), n_classes=7)
+    of_nouns, of_verbs = (model.classes_of([w.encode() for w in some]) for some in (nouns, verbs))
+    assert set(of_nouns).isdisjoint(of_verbs)
+
+
 def test_scores_match_brute_force_whatever_is_broadcast(spark):
     training = [*ODD_TEXTS, *ODD_TEXTS[:5], prose(100_000, 1, vocabulary=300), prose(300, 2)]
     model = fit_class_model(frame(spark, enumerate(training)), n_classes=5, clustered_words=20)
