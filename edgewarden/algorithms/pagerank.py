@@ -2,14 +2,18 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewarden.graph import PropertyGraph
-from edgewarden.plans.adjacency import RECEIVER, Adjacency, adjacency_of, own
-from edgewarden.plans.checkpoints import Checkpoint
-from edgewarden.plans.iteration import converge, repeat
+from edgewarden.plans.adjacency import Adjacency, adjacency_of, find_hubs
+from edgewarden.plans.blocks import OWN, Block, Blocks, Inbox, Letter, blocks_of
+from edgewarden.plans.checkpoints import Checkpoint, frees_scratch, materialize
+from edgewarden.plans.iteration import NotConverged, repeat
+from edgewarden.plans.joins import salted_join
 
 # A change that reverses the one before is sent only in part. Rank would otherwise swing back and
 # forth in short cycles long after the rest of the graph has settled.
@@ -17,6 +21,7 @@ REVERSAL_SHARE = 0.75
 # A change is held back only below this share of the tolerance. If vertices held back all that the
 # tolerance allows, each late message would tip more of them over it.
 HOLD_BACK_SHARE = 0.25
+STEPS_PER_CHECKPOINT = 8
 
 
 def _check_reset(reset: float) -> None:
@@ -24,20 +29,94 @@ def _check_reset(reset: float) -> None:
         raise ValueError(f"the reset probability lies above 0 and at most at 1, not {reset}")
 
 
+def _out_degrees(graph: PropertyGraph, edges: Checkpoint) -> Checkpoint:
+    return Checkpoint(
+        graph.vertices.selectExpr("id", "0L AS copies")
+        .union(edges.rows.selectExpr("stack(2, src, copies, dst, 0L)"))
+        .groupBy("id")
+        .agg(F.expr("sum(copies) AS out_degree"))
+    )
+
+
 @contextmanager
 def _laid_out(graph: PropertyGraph) -> Iterator[tuple[Adjacency, DataFrame]]:
     """The links, each with its number of parallel ``copies``, and ``(id, out_degree)`` rows."""
     with Checkpoint(graph.group_edges(copies="count(*)").edges) as edges:
-        vertices = Checkpoint(
-            graph.vertices.selectExpr("id", "0L AS copies")
-            .union(edges.rows.selectExpr("stack(2, src, copies, dst, 0L)"))
-            .groupBy("id")
-            .agg(F.expr("sum(copies) AS out_degree"))
-        )
+        vertices = _out_degrees(graph, edges)
         with adjacency_of(edges, load=1 + vertices.count / max(edges.count, 1)) as adjacency:
             yield adjacency, vertices.rows
 
 
+def _changes(values: np.ndarray, before: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """A bit per value that says whether it differs from ``before``, and the values that do."""
+    differs = values != before
+    return np.packbits(differs), values[differs]
+
+
+def _patch(values: np.ndarray, bits: np.ndarray, changed: np.ndarray) -> None:
+    values[np.unpackbits(bits, count=len(values)).view(bool)] = changed
+
+
+def _pass_rank_on(
+    block: Block, inbox: Inbox, tolerance: float, reset: float, pauses: bool = False
+) -> Iterator[Letter]:
+    """Add up the rank that a block has received and send its news, or save its state if it pauses.
+
+    ``unsent`` is the part of a rank that the vertex's targets do not know of, and ``trend`` the
+    sign of what they heard last. Between pauses the state travels only where it has changed.
+    """
+    degrees, incoming, outgoing = block.weights, block.incoming, block.outgoing
+    sends, is_start = degrees > 0, block.held is None and not inbox
+    saved = block.held or [np.full(len(sends), reset), reset * sends, np.zeros(len(sends), np.int8)]
+    rank, unsent, trend = state = [values.copy() for values in saved]
+    if inbox:
+        own, arrived = inbox.pop(OWN), np.zeros(incoming.bounds[-1])
+        for values, *changes in zip(state, own[::2], own[1::2]):
+            _patch(values, *changes)
+        by_sender = incoming.split(arrived)
+        for sender, changes in inbox.items():
+            _patch(by_sender[sender], *changes)
+        heard = np.bincount(incoming.places, arrived[incoming.slots] * incoming.weights, len(rank))
+        rank += heard
+        unsent += heard * sends
+    if pauses:
+        yield Letter(OWN, state, tally=int(np.sum(np.abs(unsent) > tolerance * rank)))
+        return
+    if is_start:
+        # Announcing a rank of 1 starts far closer to the result than announcing ``reset`` would.
+        news = sends.astype(float)
+    else:
+        news = np.where(unsent * trend < 0, unsent * REVERSAL_SHARE, unsent)
+        news[np.abs(unsent) <= tolerance * HOLD_BACK_SHARE * rank] = 0
+    state = rank, unsent - news, np.sign(news).astype(np.int8)
+    yield Letter(OWN, [part for changes in map(_changes, state, saved) for part in changes])
+    shares = ((1 - reset) * news / np.maximum(degrees, 1))[outgoing.places] * outgoing.weights
+    for to, sums in enumerate(outgoing.split(np.bincount(outgoing.slots, shares))):
+        if sums.any():
+            yield Letter(to, _changes(sums))
+
+
+def _settle(blocks: Blocks, tolerance: float, reset: float, max_steps: int | None) -> DataFrame:
+    """``(id, rank)``, unscaled, from the first checkpoint at which all ranks have converged."""
+    step = partial(_pass_rank_on, tolerance=float(tolerance), reset=float(reset))
+    remaining, saved = np.inf if max_steps is None else max_steps, None
+    while True:
+        n_steps, previous, mail = min(STEPS_PER_CHECKPOINT, remaining), saved, None
+        with blocks.holding(previous and previous.rows) as held:
+            for _ in range(n_steps):
+                mail = held.exchange(mail, step)
+            mail = held.exchange(mail, partial(step, pauses=True))
+            saved = Checkpoint(mail, active="bigint(sum(tally))")
+        if previous:
+            previous.discard()
+        remaining, active = remaining - n_steps, saved.metrics["active"]
+        if not active:
+            return blocks.vertex_values(saved.rows, "rank", "DOUBLE")
+        if not remaining:
+            raise NotConverged(f"{active} rows were still changing at the step limit")
+
+
+@frees_scratch
 def pagerank(
     graph: PropertyGraph, tolerance: float = 0.0001, reset: float = 0.15, max_steps: int = 1000
 ) -> DataFrame:
@@ -51,31 +130,23 @@ def pagerank(
     _check_reset(reset)
     if not tolerance > 0:
         raise ValueError(f"the tolerance must be positive, not {tolerance}")
-    # ``told`` is the rank that a vertex's targets know of, and ``news`` what it sends them next.
-    share = f"{1.0 - reset}D * news * link.copies / out_degree"
-    receiver = F.expr(f"{RECEIVER} AS id")
-    merged = (
-        F.expr(f"max({own('out_degree')}) AS out_degree"),
-        F.expr(f"sum(if(link IS NULL, rank, {share})) AS rank"),
-        F.expr(f"max({own('told + news')}) AS told"),
-        F.expr(f"max({own('news')}) AS last_news"),
+    if max_steps is not None and max_steps < 0:
+        raise ValueError(f"the step limit cannot be negative: {max_steps}")
+    edges = Checkpoint(graph.group_edges(copies="count(*)").edges)
+    degrees = _out_degrees(graph, edges)
+    vertices = degrees.rows.selectExpr("bigint(id) AS id", "out_degree AS weight")
+    links = edges.rows.where("src IS NOT NULL").selectExpr(
+        "bigint(src) AS src", "bigint(coalesce(dst, src)) AS dst", "copies AS weight"
     )
-    news = f"""CASE
-        WHEN out_degree = 0 OR abs(rank - told) <= {tolerance * HOLD_BACK_SHARE}D * rank THEN 0D
-        WHEN (rank - told) * last_news < 0 THEN (rank - told) * {REVERSAL_SHARE}D
-        ELSE rank - told END AS news"""
-    with _laid_out(graph) as (adjacency, vertices):
-
-        def spread(state: DataFrame) -> DataFrame:
-            heard = adjacency.scatter(state, "news != 0").groupBy(receiver).agg(*merged)
-            return heard.selectExpr("id", "out_degree", "rank", "told", news)
-
-        # Announcing a rank of 1 starts far closer to the result than announcing ``reset`` would.
-        start = vertices.selectExpr(
-            "*", f"{float(reset)}D AS rank", "0D AS told", "double(out_degree > 0) AS news"
-        )
-        unsettled = f"out_degree > 0 AND abs(rank - told) > {float(tolerance)}D * rank"
-        ranks = converge(start, spread, unsettled, max_steps, steps_per_checkpoint=8)
+    from_hubs = None
+    if hubs := find_hubs(edges):
+        # A hub's links would overfill its block, so they lie with their targets.
+        links = salted_join(links, hubs.rows.toDF("src", "hub"), "src", "left", spread="dst")
+        links, from_hubs = links.where("hub IS NULL"), links.where("hub IS NOT NULL")
+    named, n_rows = vertices.where("id IS NOT NULL"), edges.count + degrees.count
+    unnamed = vertices.where("id IS NULL").selectExpr("id", f"{float(reset)}D")
+    with blocks_of(named, n_rows, summed=links, copied=from_hubs) as blocks:
+        ranks = materialize(_settle(blocks, tolerance, reset, max_steps).union(unnamed))
     mean = ranks.selectExpr("avg(rank)").scalar()
     return ranks.select("id", (F.col("rank") / mean).alias("rank"))
 

@@ -16,6 +16,8 @@ from edgewarden.plans.settings import SHUFFLE_PARTITIONS
 
 # A vertex with more links than this is a hub; its links are dealt into lists of about this size.
 LIST_LINKS = 10_000
+# A lane repays its copy of a sender's state if the sender has about this many links in it.
+LANE_LINKS = 8
 # Messages per task and superstep: too few to be worth another core, and too many for one task.
 MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 4_000_000
@@ -30,6 +32,22 @@ _LOOP_SETTINGS = {
 }
 
 
+class Lanes(NamedTuple):
+    """Receivers are hashed into ``n_lanes``, each of which is served by ``n_tasks`` of its own.
+
+    A sender has one list per lane. So a receiver hears from ``n_tasks`` at most, not from all.
+    """
+
+    n_lanes: int
+    n_tasks: int
+
+    def deal(self, rows: DataFrame, sender: str, number: str, name: str) -> DataFrame:
+        """Send ``rows`` to the task, added as ``name``, that has this list of this sender."""
+        within = f"pmod(hash(bigint({sender}), {number} DIV {self.n_lanes}), {self.n_tasks})"
+        task = f"int({within} * {self.n_lanes} + {number} % {self.n_lanes}) AS {name}"
+        return rows.selectExpr("*", task).repartitionById(self.n_lanes * self.n_tasks, name)
+
+
 class Adjacency(NamedTuple):
     """Each vertex's outgoing links as lists of bounded length, partitioned by sender and cached.
 
@@ -41,6 +59,7 @@ class Adjacency(NamedTuple):
 
     lists: DataFrame
     hubs: DataFrame | None
+    lanes: Lanes | None = None
 
     def senders(self) -> DataFrame:
         """``(id, degree)`` for every vertex that has a link."""
@@ -56,12 +75,16 @@ class Adjacency(NamedTuple):
         """
         state = in_session(self.lists.sparkSession, state)
         match, own_copy = "id = _sender", "array(NULL)"
+        n_lists = f"{self.lanes.n_lanes if self.lanes else 1}"
         if self.hubs is not None:
-            last_list = f"if({sending}, coalesce(_lists, 1) - 1, 0)"
-            state = state.join(self.hubs, "id", "left").selectExpr(
-                "* EXCEPT (_lists)", f"explode(sequence(0, {last_list})) AS _copy"
-            )
+            state, n_lists = state.join(self.hubs, "id", "left"), f"{n_lists} * coalesce(_lists, 1)"
+        if self.hubs is not None or self.lanes:
+            numbers = f"explode(sequence(0, if({sending}, {n_lists} - 1, 0))) AS _copy"
+            state = state.selectExpr("*", numbers).drop("_lists")
             match, own_copy = f"{match} AND _copy = _list", "if(_copy = 0, array(NULL), array())"
+        if self.lanes:
+            state = self.lanes.deal(state, "id", "_copy", "_to_task")
+            match = f"{match} AND _to_task = _task"
         copies = f"if(({sending}) AND _links IS NOT NULL, concat(_links, {own_copy}), {own_copy})"
         joined = state.join(self.lists, F.expr(match), "left")
         return joined.selectExpr("*", f"explode({copies}) AS link")
@@ -80,7 +103,8 @@ def received(value: Sql) -> Sql:
     return f"if(link IS NULL, NULL, {value})"
 
 
-def _find_hubs(edges: Checkpoint) -> Checkpoint | None:
+def find_hubs(edges: Checkpoint) -> Checkpoint | None:
+    """``(id, _lists)`` for the senders whose links need several lists, if there are any."""
     if edges.count <= LIST_LINKS:
         return None
     n_lists = F.expr(f"CAST(ceil(count(*) / {LIST_LINKS}) AS INT) AS _lists")
@@ -91,7 +115,7 @@ def _find_hubs(edges: Checkpoint) -> Checkpoint | None:
     return None
 
 
-def _partition_count(spark: SparkSession, rows: int) -> int:
+def partition_count(spark: SparkSession, rows: int) -> int:
     """Enough tasks to use the cores and to keep each one small, but no flood of shuffle blocks."""
     cores = spark.sparkContext.defaultParallelism
     most = max(16 * cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
@@ -99,7 +123,29 @@ def _partition_count(spark: SparkSession, rows: int) -> int:
     return max(2, for_cores, min(most, math.ceil(rows / MAX_TASK_ROWS)))
 
 
-def _link_lists(session: SparkSession, edges: Checkpoint, hubs: Checkpoint | None) -> DataFrame:
+def loop_session(spark: SparkSession, partitions: int, by_number: bool = False) -> SparkSession:
+    """A private session for a loop whose shuffles have so many ``partitions``.
+
+    With ``by_number``, rows that were dealt by one of a join's keys are joined where they lie.
+    """
+    settings = {SHUFFLE_PARTITIONS: partitions, **_LOOP_SETTINGS}
+    if by_number:
+        settings["spark.sql.requireAllClusterKeysForCoPartition"] = "false"
+    return private_session(spark, settings)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, cached for the length of the block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def _link_lists(
+    session: SparkSession, edges: Checkpoint, hubs: Checkpoint | None, lanes: Lanes | None
+) -> DataFrame:
     place = "xxhash64(_metadata.file_name, _metadata.row_index) AS _place"
     links, keys = edges.rows.selectExpr("src AS _sender", "*", place), ["_sender"]
     if hubs is not None:
@@ -110,28 +156,39 @@ def _link_lists(session: SparkSession, edges: Checkpoint, hubs: Checkpoint | Non
     link = ", ".join(f"`{column}`" for column in edges.rows.columns if column != "src")
     # Gathering lists before the shuffle would not shrink them, so the links travel as plain rows.
     gathered = F.expr(f"collect_list(struct({link})) AS _links")
-    by_sender = in_session(session, links).repartition(*keys)
+    links = in_session(session, links)
+    if lanes:
+        first = "0" if hubs is None else f"_list * {lanes.n_lanes}"
+        number = F.expr(f"int({first} + pmod(xxhash64(dst), {lanes.n_lanes}))")
+        by_sender = lanes.deal(links.withColumn("_list", number), "_sender", "_list", "_task")
+        keys = ["_sender", "_list", "_task"]
+    else:
+        by_sender = links.repartition(*keys)
     return by_sender.groupBy(*keys).agg(gathered).sortWithinPartitions(*keys)
 
 
 @contextmanager
-def adjacency_of(edges: DataFrame | Checkpoint, load: float = 1) -> Iterator[Adjacency]:
+def adjacency_of(
+    edges: DataFrame | Checkpoint, load: float = 1, mean_degree: float = 0
+) -> Iterator[Adjacency]:
     """Lay out ``edges`` (``src``, ``dst`` and any attributes) for a loop in the block.
 
     The cached lists are rebuilt from a checkpoint if an executor is lost; one is made, and freed
     afterwards, unless ``edges`` is one. What follows a ``scatter`` has as many partitions as the
     lists, so that the aggregate of one superstep lines up with the join of the next. That number
     follows the number of edges times ``load``, the weight of a superstep in messages per edge.
+    A high ``mean_degree`` has the links laid out in ``Lanes``, where more messages combine.
     """
     with ExitStack() as cleanup:
         if not isinstance(edges, Checkpoint):
             edges = cleanup.enter_context(Checkpoint(edges))
-        hubs = _find_hubs(edges)
+        hubs = find_hubs(edges)
         if hubs is not None:
             cleanup.enter_context(hubs)
         spark = edges.rows.sparkSession
-        partitions = _partition_count(spark, math.ceil(edges.count * load))
-        session = private_session(spark, {SHUFFLE_PARTITIONS: partitions, **_LOOP_SETTINGS})
-        lists = _link_lists(session, edges, hubs).persist()
-        cleanup.callback(lists.unpersist)
-        yield Adjacency(lists.hint("merge"), None if hubs is None else hubs.rows)
+        partitions = partition_count(spark, math.ceil(edges.count * load))
+        n_lanes = min(math.isqrt(2 * partitions), int(mean_degree / LANE_LINKS))
+        lanes = Lanes(n_lanes, math.ceil(partitions / n_lanes)) if n_lanes > 2 else None
+        session = loop_session(spark, partitions, by_number=lanes is not None)
+        lists = cleanup.enter_context(cached(_link_lists(session, edges, hubs, lanes)))
+        yield Adjacency(lists.hint("merge"), None if hubs is None else hubs.rows, lanes)

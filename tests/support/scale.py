@@ -1,6 +1,8 @@
 """Making small inputs take the paths meant for large ones."""
 
+import random
 from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 
@@ -21,3 +23,20 @@ def tiny_thresholds():
         patch.setattr(spreading, "FREEZE_ROWS", 1)
         patch.setattr(spreading, "FREEZE_SHARE", 1)
         yield
+
+
+@contextmanager
+def shuffle_meter(spark):
+    """The ``rows`` and ``bytes`` that the jobs of the block shuffle, known once it has ended."""
+    metrics = spark.sparkContext._jsc.sc().env().metricsSystem()
+    counter = metrics.getSourcesByName("executor").head().metricRegistry().counter
+    counters = counter("shuffleRecordsWritten"), counter("shuffleBytesWritten")
+    shuffled, starts = SimpleNamespace(), [each.getCount() for each in counters]
+    yield shuffled
+    shuffled.rows, shuffled.bytes = (each.getCount() - n for each, n in zip(counters, starts))
+
+
+def random_edges(n_vertices, n_edges):
+    """The same made-up ``(src, dst)`` pairs on every call, with loops and repeats."""
+    draw = random.Random(0).randrange
+    return [(draw(n_vertices), draw(n_vertices)) for _ in range(n_edges)]

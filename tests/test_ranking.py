@@ -7,6 +7,7 @@ from edgewarden.jobs import estimates, ranking
 from edgewarden.search.index import SearchIndex
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, graph_of, query
+from tests.support.scale import random_edges, shuffle_meter
 
 
 def test_ranks_of_a_small_acyclic_graph(spark):
@@ -90,3 +91,11 @@ def test_a_few_chains_among_many_disjoint_links_are_not_missed(spark, both_ways)
     edges += [(b, a) for a, b in edges if both_ways]
     total = betweenness(graph_of(spark, edges)).groupBy().sum("betweenness").first()[0]
     assert total == pytest.approx(20 * (1 + both_ways) / (40_020 * 40_019), rel=0.25)
+
+
+def test_settled_ranks_are_not_shuffled_while_a_small_cycle_converges(spark):
+    edges = [(0, 1), (1, 2), (2, 3), (3, 1), *((n, n + 1) for n in range(4, 20_000, 2))]
+    with shuffle_meter(spark) as shuffled:
+        ranks = dict(pagerank(graph_of(spark, edges), tolerance=1e-5).collect())
+    assert ranks == pytest.approx(brute_force.pagerank(range(20_000), edges), rel=0.002)
+    assert shuffled.rows < 10 * len(ranks)
