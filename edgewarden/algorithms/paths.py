@@ -19,10 +19,12 @@ def _least_cost(
     """``(id, best)`` for the vertices that ``seeds`` reach over the shortest of parallel edges."""
     shortest = graph.group_edges(length="double(min(length))").edges.where("src != dst")
     invalid = "count_if(length IS NULL OR length < 0 OR isnan(length))"
-    with Checkpoint(shortest, invalid=invalid) as edges:
+    with Checkpoint(shortest, invalid=invalid, senders="approx_count_distinct(src)") as edges:
         if edges.metrics["invalid"]:
             raise ValueError("shortest paths need edge lengths of at least 0")
-        with adjacency_of(edges) as adjacency:
+        mean_degree = edges.count / max(edges.metrics["senders"], 1)
+        # Offers are structs, which Spark combines by sorting, so a task holds them all at once.
+        with adjacency_of(edges, load=2, mean_degree=mean_degree) as adjacency:
             return spread_minimum(adjacency, seeds, {"best": offer}, max_steps)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from edgewarden.functions.sql import Sql, let, uniform
 from edgewarden.graph import PropertyGraph
+from edgewarden.plans.settings import SHUFFLE_PARTITIONS
 
 VERTICES_PER_TASK = 20_000
 # A vertex redraws its degree until the chance that every draw was too large is below this.
@@ -41,11 +42,13 @@ def lognormal_graph(
     if n_vertices < 0:
         raise ValueError(f"the number of vertices cannot be negative: {n_vertices}")
     size = max(n_vertices, 1)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / VERTICES_PER_TASK))
+    fewest = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    tasks = max(fewest, math.ceil(size / VERTICES_PER_TASK))
     degree = _truncated_degree(size, seed, mu, sigma)
     target = f"pmod(xxhash64({seed}L, id, _at), {size}L)"
     targets = f"transform(array_repeat(0, out_degree), (_zero, _at) -> {target})"
-    ids = spark.range(0, n_vertices, numPartitions=tasks)
+    # Dealt by id while they are still bare, the vertices take no targets through a later join.
+    ids = spark.range(0, n_vertices).repartition(tasks, "id")
     drawn = ids.selectExpr("id", f"{degree} AS out_degree")
     return PropertyGraph(
         drawn.selectExpr("id", "out_degree", f"{targets} AS targets"),

@@ -8,9 +8,12 @@ import pytest
 from edgewarden import NotConverged
 from edgewarden.algorithms import hops, paths
 from edgewarden.jobs import traversals
+from edgewarden.plans import adjacency
+from edgewarden.plans.settings import scoped_settings
 from edgewarden.sources.generators import lognormal_graph
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, graph_of, query
+from tests.support.scale import NO_BROADCASTS, random_edges, shuffle_meter
 
 
 def ids_in(text):
@@ -100,3 +103,23 @@ def test_more_landmarks_than_fit_one_mask(spark):
     for id, found in mapped.vertices.collect():
         reached = brute_force.breadth_first(following, id)[0]
         assert found == {target: reached[target] for target in landmarks if target in reached}
+
+
+def test_generated_targets_stay_out_of_the_shuffle_of_a_join(spark):
+    with scoped_settings(spark, NO_BROADCASTS), shuffle_meter(spark) as shuffled:
+        marks = spark.range(2000).selectExpr("id", "-id AS mark")
+        rows = lognormal_graph(spark, 2000, 1).join_vertices(marks).vertices.collect()
+    assert 0 < shuffled.bytes < sum(len(row.targets) for row in rows)
+
+
+@pytest.mark.parametrize("list_links", [25, 10_000])
+def test_routes_are_the_same_when_links_lie_in_lanes(spark, monkeypatch, list_links):
+    edges = [(a, b, float(a * b % 17)) for a, b in random_edges(60, 3000)]
+    graph = graph_of(spark, edges, "length DOUBLE")
+    expected = paths.shortest_paths(graph, 1).collect()
+    dealt, deal = [], adjacency.Lanes.deal
+    monkeypatch.setattr(adjacency.Lanes, "deal", lambda *args: dealt.append(1) or deal(*args))
+    monkeypatch.setattr(adjacency, "MAX_TASK_ROWS", 500)
+    monkeypatch.setattr(adjacency, "LIST_LINKS", list_links)
+    assert sorted(paths.shortest_paths(graph, 1).collect()) == sorted(expected)
+    assert dealt
