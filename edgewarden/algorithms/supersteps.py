@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from edgewarden.graph import Expression, PropertyGraph, as_column
 from edgewarden.plans.adjacency import RECEIVER, adjacency_of
 from edgewarden.plans.checkpoints import Checkpoint, frees_scratch
+from edgewarden.plans.grid import grid_of
 from edgewarden.plans.iteration import STEPS_PER_CHECKPOINT, repeat
-from edgewarden.plans.joins import HotKeys, salted_join
 
-# An edge is looked at from an active end. Per direction: what else must hold for it to be active.
+# Per direction that shows the rules both ends of an edge: what makes the edge active.
 _IS_ACTIVE = {
-    "out": "true",
-    "in": "true",
-    "either": "link.forward OR NOT far_active",
-    "both": "far_active",
-    "changed": "true",
+    "out": "src__active",
+    "in": "dst__active",
+    "either": "src__active OR dst__active",
+    "both": "src__active AND dst__active",
 }
+_DIRECTIONS = [*_IS_ACTIVE, "changed"]
 
 
 @dataclass(frozen=True)
@@ -43,12 +43,9 @@ class VertexProgram:
     first_message: Expression | None = None
 
 
-def _oriented(edges: DataFrame, program: VertexProgram, direction: str) -> DataFrame:
-    """Each edge as seen from those of its ends that can make it active."""
-    if direction == "changed":
-        forward, backward = program.to_dst is not None, program.to_src is not None
-    else:
-        forward, backward = direction != "in", direction in ("in", "either")
+def _oriented(edges: DataFrame, program: VertexProgram) -> DataFrame:
+    """Each edge as seen from those of its ends that send to the other."""
+    forward, backward = program.to_dst is not None, program.to_src is not None
     views = ["src, dst, true"] * forward + ["dst, src, false"] * backward
     ends = f"stack({len(views)}, {', '.join(views)}) AS (_from, _to, forward)"
     oriented = edges.selectExpr(ends, "* EXCEPT (src, dst)")
@@ -63,7 +60,7 @@ def _first_state(vertices: DataFrame, program: VertexProgram) -> DataFrame:
     return state.selectExpr("id", "value", "true AS active")
 
 
-def _mail(copies: DataFrame, program: VertexProgram, to_far_end_only: bool) -> DataFrame:
+def _mail(copies: DataFrame, program: VertexProgram) -> DataFrame:
     """``(id, value, message)``: every message, and one more row with each vertex's own value."""
     attributes = [n for n in copies.schema["link"].dataType.names if n not in ("dst", "forward")]
     triplets = copies.selectExpr(
@@ -76,13 +73,12 @@ def _mail(copies: DataFrame, program: VertexProgram, to_far_end_only: bool) -> D
     )
 
     def letter(end: str, rule: Expression | None, is_far: str) -> Column:
-        is_sent = F.expr(is_far if to_far_end_only else "_forward IS NOT NULL")
         is_own = F.isnull("_forward") & F.lit(end == "dst")
         return F.struct(
             F.col(end).alias("id"),
             is_own.alias("is_own"),
             F.when(is_own, F.col("dst_value")).alias("value"),
-            F.when(is_sent, None if rule is None else as_column(rule)).alias("message"),
+            F.when(F.expr(is_far), None if rule is None else as_column(rule)).alias("message"),
         )
 
     to_dst = letter("dst", program.to_dst, "_forward")
@@ -90,6 +86,60 @@ def _mail(copies: DataFrame, program: VertexProgram, to_far_end_only: bool) -> D
     return triplets.select(F.inline(F.array(to_dst, to_src))).where("is_own OR message IS NOT NULL")
 
 
+def _updated(state: DataFrame, program: VertexProgram, is_active: str) -> DataFrame:
+    updated = F.when(F.expr("has_mail"), as_column(program.update)).otherwise(F.expr("value"))
+    state = state.withColumn("updated", updated)
+    return state.selectExpr("id", "updated AS value", f"{is_active} AS active")
+
+
+def _run_on_changes(
+    edges: DataFrame, first: DataFrame, program: VertexProgram, max_supersteps: int | None
+) -> DataFrame:
+    """The last state of a run in which a changed vertex sends along its own links."""
+    gathered = (
+        F.expr("first(value, true) AS value"),
+        F.expr("count(message) > 0 AS has_mail"),
+        as_column(program.merge).alias("message"),
+    )
+    with adjacency_of(_oriented(edges, program)) as adjacency:
+
+        def superstep(state: DataFrame) -> DataFrame:
+            copies = adjacency.scatter(state, "active").selectExpr(
+                "id", "value", "link", f"{RECEIVER} AS far", "NULL AS far_value"
+            )
+            heard = _mail(copies, program).groupBy("id").agg(*gathered)
+            return _updated(heard, program, "NOT updated <=> value")
+
+        return repeat(first, superstep, max_supersteps, "active", STEPS_PER_CHECKPOINT)
+
+
+def _run_on_triplets(
+    edges: DataFrame,
+    first: DataFrame,
+    program: VertexProgram,
+    max_supersteps: int | None,
+    direction: str,
+) -> DataFrame:
+    """The last state of a run in which an active edge sees the values at both of its ends."""
+    is_active = F.expr(_IS_ACTIVE[direction])
+    # A filter would be pushed to one end, and the ends could no longer share their shuffle.
+    letters = [
+        F.struct(F.col(end).alias("id"), F.when(is_active, as_column(rule)).alias("message"))
+        for end, rule in (("dst", program.to_dst), ("src", program.to_src))
+        if rule is not None
+    ]
+    merged = F.expr("count(*) > 0 AS has_mail"), as_column(program.merge).alias("message")
+    with grid_of(edges) as grid:
+
+        def superstep(state: DataFrame) -> DataFrame:
+            triplets = grid.triplets(state.withColumnRenamed("active", "_active"))
+            mail = triplets.select(F.inline(F.array(*letters))).where("message IS NOT NULL")
+            heard = mail.groupBy("id").agg(*merged).hint("merge").join(state, "id", "right")
+            return _updated(heard, program, "has_mail IS TRUE")
+
+        return repeat(first, superstep, max_supersteps, "active", steps_per_checkpoint=1)
+
+
 @frees_scratch
 def run_supersteps(
     graph: PropertyGraph,
@@ -110,41 +160,14 @@ def run_supersteps(
 
     Every edge attribute travels with the links, so select only those that the rules need.
     """
-    if direction not in _IS_ACTIVE:
-        raise ValueError(f"the direction is one of {list(_IS_ACTIVE)}, not {direction!r}")
+    if direction not in _DIRECTIONS:
+        raise ValueError(f"the direction is one of {_DIRECTIONS}, not {direction!r}")
     if program.to_dst is None and program.to_src is None:
         raise ValueError("a program sends to at least one end")
-    by_change = direction == "changed"
-    gathered = (
-        F.expr("first(value, true) AS value"),
-        F.expr("count(message) > 0 AS has_mail"),
-        as_column(program.merge).alias("message"),
-    )
-    updated = F.when(F.expr("has_mail"), as_column(program.update)).otherwise(F.expr("value"))
-    is_active = "NOT updated <=> value" if by_change else "has_mail"
-
-    links = Checkpoint(_oriented(graph.edges, program, direction))
-    hubs = None if by_change else HotKeys(links.rows.select("dst"))
-    with adjacency_of(links) as adjacency:
-
-        def superstep(state: DataFrame) -> DataFrame:
-            copies = adjacency.scatter(state, "active")
-            copies = copies.selectExpr("id", "value", "link", f"{RECEIVER} AS far")
-            if by_change:
-                copies = copies.selectExpr("*", "NULL AS far_value")
-            else:
-                far = state.selectExpr("id AS far", "value AS far_value", "active AS far_active")
-                copies = salted_join(copies, far, "far", spread="id", profile=hubs)
-            return (
-                _mail(copies.where(f"link IS NULL OR {_IS_ACTIVE[direction]}"), program, by_change)
-                .groupBy("id")
-                .agg(*gathered)
-                .withColumn("updated", updated)
-                .selectExpr("id", f"{is_active} AS active", "updated AS value")
-            )
-
-        first = Checkpoint(_first_state(graph.vertices, program)).rows
-        stride = STEPS_PER_CHECKPOINT if by_change else 1
-        final = repeat(first, superstep, max_supersteps, "active", steps_per_checkpoint=stride)
+    first = Checkpoint(_first_state(graph.vertices, program)).rows
+    if direction == "changed":
+        final = _run_on_changes(graph.edges, first, program, max_supersteps)
+    else:
+        final = _run_on_triplets(graph.edges, first, program, max_supersteps, direction)
     bare = PropertyGraph(graph.vertices.drop("value"), graph.edges)
     return bare.join_vertices(final.selectExpr("id", "value"))

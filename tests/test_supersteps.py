@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from edgewarden import VertexProgram, run_supersteps
 from edgewarden.jobs.traversals import superstep_load_diffusion
+from edgewarden.plans.settings import scoped_settings
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, graph_of
+from tests.support.scale import NO_BROADCASTS, random_edges, shuffle_meter
 
 
 def test_a_program_can_look_at_both_ends_and_stops_without_messages(spark, as_if_large):
@@ -80,3 +82,15 @@ def test_load_diffusion_follows_each_active_direction(spark, odd_dir, as_if_larg
     graph = brute_force.member_graph(odd_dir)
     expected = [(name, *row) for name, rule in rules.items() for row in diffused(*graph, rule)]
     assert_same_rows(superstep_load_diffusion(spark, odd_dir), expected)
+
+
+def test_edges_are_not_shuffled_again_in_every_superstep(spark):
+    edges = random_edges(100, 10_000)
+    graph = graph_of(spark, edges).checkpoint()
+    counting = VertexProgram(
+        start="0L", to_dst="src_value + dst_value", merge="count(message)", update="value + message"
+    )
+    with scoped_settings(spark, NO_BROADCASTS), shuffle_meter(spark) as shuffled:
+        final = run_supersteps(graph, counting, "either", 3).vertices.collect()
+    assert dict(final) == Counter(dst for _, dst in edges * 3)
+    assert 0 < shuffled.rows < 2 * len(edges)
