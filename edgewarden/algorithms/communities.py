@@ -1,15 +1,19 @@
 """Community detection. Direction, repeats and loops are ignored."""
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewarden.algorithms import block_moves
 from edgewarden.algorithms.components import name_groups
 from edgewarden.algorithms.simple_graphs import undirected_links
 from edgewarden.graph import PropertyGraph
-from edgewarden.plans.adjacency import RECEIVER, adjacency_of
+from edgewarden.plans.adjacency import RECEIVER, Adjacency, adjacency_of
+from edgewarden.plans.blocks import BLOCK_ROWS, Blocks, blocks_of
 from edgewarden.plans.checkpoints import Checkpoint, frees_scratch, materialize
 from edgewarden.plans.iteration import repeat
 from edgewarden.plans.joins import attach_ends, salted_join
@@ -49,22 +53,30 @@ def propagate_labels(graph: PropertyGraph, steps: int = 5) -> DataFrame:
 def _volumes(edges: DataFrame, total: int) -> Checkpoint:
     """Each node's summed weight, and the ``modularity`` of leaving every node by itself."""
     nodes = edges.groupBy(F.expr("src AS id")).agg(
-        F.expr("sum(weight) AS volume"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
+        F.expr("sum(weight) AS volume"),
+        F.expr("sum(if(src = dst, weight, 0)) AS inside"),
+        F.expr("count(*) AS n_links"),
     )
     # Decimals keep the sum exact, so that the decision to go on cannot depend on row order.
     expected = f"double(sum(CAST(volume AS DECIMAL(18)) * volume)) / {total}D / {total}D"
-    return Checkpoint(nodes, modularity=f"coalesce(sum(inside) / {total}D - {expected}, 0D)")
+    modularity = f"coalesce(sum(inside) / {total}D - {expected}, 0D)"
+    return Checkpoint(nodes, modularity=modularity, most_links="coalesce(max(n_links), 0)")
 
 
-def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, tolerance: float) -> DataFrame:
-    """``(id, community)`` after each node has repeatedly joined the community that gains most.
+def _sweeps_by_block(blocks: Blocks, total: int) -> Iterator[Checkpoint]:
+    """Sweeps in which a node's links stay with it, and only communities are shuffled."""
+    mail = blocks.exchange(None, block_moves.start_alone)
+    for number in count():
+        choose = partial(block_moves.choose, total=total, only_down=number % 2 == 0)
+        for answer in (block_moves.total_volumes, block_moves.announce, choose):
+            mail = blocks.exchange(mail, answer)
+        sweep = Checkpoint(mail, fit=f"coalesce(double(sum(tally)) / {total}D, 0D)")
+        yield sweep
+        mail = sweep.rows
 
-    All nodes move at once. To keep two of them from swapping places forever, every other sweep
-    allows only moves to a smaller community id. Each sweep also measures the modularity that it
-    starts from; the best state is returned once two sweeps together gain less than ``tolerance``.
-    """
-    targets = nodes.selectExpr("id AS dst", "volume")
-    links = salted_join(edges.where("src != dst"), targets, "dst", spread="src")
+
+def _sweeps_by_link(adjacency: Adjacency, nodes: DataFrame, total: int) -> Iterator[Checkpoint]:
+    """The same sweeps with a shuffled row per link, so that no task needs all links of a node."""
     option = F.expr(f"{RECEIVER} AS id"), "community"
     measures = (
         F.expr("max(coalesce(link.volume, volume)) AS volume"),
@@ -82,21 +94,42 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, tolerance: float
     # Decimals keep the sum exact, so that the decision to go on cannot depend on row order.
     fit = f"coalesce(double(sum(CAST(fit AS DECIMAL(28, 9)))) / {total}D, 0D)"
     state = nodes.selectExpr("id", "volume", "xxhash64(id) AS community")
-    sweeps: list[Checkpoint] = []
-    with adjacency_of(links) as adjacency:
-        for number in count():
-            destination = "best" if number % 2 else "least(home, best)"
-            volumes = state.groupBy("community").agg(F.expr("sum(volume) AS community_volume"))
-            options = adjacency.scatter(salted_join(state, volumes, "community", spread="id"))
-            moved = options.groupBy(*option).agg(*measures).groupBy("id").agg(*choice)
-            sweeps.append(Checkpoint(moved, fit=fit))
-            state = sweeps[-1].rows.selectExpr("id", "volume", f"{destination} AS community")
-            if len(sweeps) == 3:
-                if sweeps[-1].metrics["fit"] - sweeps[0].metrics["fit"] < tolerance:
-                    break
-                sweeps.pop(0).discard()
-    best = max(sweeps, key=lambda sweep: sweep.metrics["fit"])
-    return best.rows.selectExpr("id", "home AS community")
+    for number in count():
+        destination = "best" if number % 2 else "least(home, best)"
+        volumes = state.groupBy("community").agg(F.expr("sum(volume) AS community_volume"))
+        options = adjacency.scatter(salted_join(state, volumes, "community", spread="id"))
+        moved = options.groupBy(*option).agg(*measures).groupBy("id").agg(*choice)
+        sweep = Checkpoint(moved, fit=fit)
+        yield sweep
+        state = sweep.rows.selectExpr("id", "volume", f"{destination} AS community")
+
+
+def _best_sweep(sweeps: Iterator[Checkpoint], tolerance: float) -> DataFrame:
+    """The best of the last three ``sweeps``, once two together gain less than ``tolerance``."""
+    last = [next(sweeps) for _ in range(3)]
+    while last[-1].metrics["fit"] - last[0].metrics["fit"] >= tolerance:
+        last.pop(0).discard()
+        last.append(next(sweeps))
+    return max(last, key=lambda sweep: sweep.metrics["fit"]).rows
+
+
+def _move_nodes(edges: Checkpoint, nodes: Checkpoint, total: int, tolerance: float) -> DataFrame:
+    """``(id, community)`` after each node has repeatedly joined the community that gains most.
+
+    All nodes move at once. To keep two of them from swapping places forever, every other sweep
+    allows only moves to a smaller community id. Each sweep also measures the modularity that it
+    starts from; the best state is returned once two sweeps together gain less than ``tolerance``.
+    """
+    links = edges.rows.where("src != dst")
+    if nodes.metrics["most_links"] <= BLOCK_ROWS:
+        weighted = nodes.rows.selectExpr("id", "volume AS weight")
+        with blocks_of(weighted, edges.count + nodes.count, copied=links) as blocks:
+            best = _best_sweep(_sweeps_by_block(blocks, total), tolerance)
+            return materialize(blocks.vertex_values(best, "community", "BIGINT"))
+    targets = nodes.rows.selectExpr("id AS dst", "volume")
+    with adjacency_of(salted_join(links, targets, "dst", spread="src")) as adjacency:
+        best = _best_sweep(_sweeps_by_link(adjacency, nodes.rows, total), tolerance)
+    return best.selectExpr("id", "home AS community")
 
 
 @frees_scratch
@@ -115,7 +148,7 @@ def maximize_modularity(graph: PropertyGraph, tolerance: float = TOLERANCE) -> C
     labels = nodes.rows.selectExpr("id", "id AS label")
     gain = tolerance
     while gain >= tolerance:
-        moves = _move_nodes(edges.rows, nodes.rows, total, tolerance)
+        moves = _move_nodes(edges, nodes, total, tolerance)
         merged = Checkpoint(
             attach_ends(edges.rows, moves)
             .groupBy(F.expr("src_community AS src"), F.expr("dst_community AS dst"))

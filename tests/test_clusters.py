@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from edgewarden.algorithms import communities
 from edgewarden.algorithms.communities import maximize_modularity
 from edgewarden.algorithms.components import connected_components, strongly_connected_components
 from edgewarden.jobs.clusters import minimum_spanning_forest, modularity_communities
@@ -9,6 +10,7 @@ from edgewarden.jobs.inputs import open_members
 from edgewarden.plans.adjacency import Adjacency
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, graph_of, query
+from tests.support.scale import random_edges, shuffle_meter
 
 
 def test_a_long_chain_is_one_component_after_few_supersteps(spark, monkeypatch):
@@ -68,3 +70,16 @@ def test_the_spanning_forest_is_the_one_that_kruskal_finds(spark, request, table
         totals[tree[low]] += length
     expected = [(*pair, tree[pair[0]], totals[tree[pair[0]]]) for pair in chosen]
     assert_same_rows(minimum_spanning_forest(spark, folder), expected)
+
+
+def test_sweeps_by_block_find_the_clusters_of_sweeps_by_link_with_less_shuffle(spark, monkeypatch):
+    edges = [(a, b) for a, b in random_edges(200, 20_000) if a // 20 == b // 20 or a * b % 97 == 1]
+    graph = graph_of(spark, edges)
+    with shuffle_meter(spark) as by_block:
+        found = maximize_modularity(graph)
+    monkeypatch.setattr(communities, "BLOCK_ROWS", 0)
+    with shuffle_meter(spark) as by_link:
+        expected = maximize_modularity(graph)
+    assert_same_rows(found.members, expected.members)
+    assert found.modularity == expected.modularity
+    assert by_block.rows < by_link.rows
