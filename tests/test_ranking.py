@@ -99,3 +99,14 @@ def test_settled_ranks_are_not_shuffled_while_a_small_cycle_converges(spark):
         ranks = dict(pagerank(graph_of(spark, edges), tolerance=1e-5).collect())
     assert ranks == pytest.approx(brute_force.pagerank(range(20_000), edges), rel=0.002)
     assert shuffled.rows < 10 * len(ranks)
+
+
+def test_rank_travels_in_fewer_bytes_than_rows_would_take(spark):
+    edges = random_edges(5_000, 20_000)
+    graph, sizes = graph_of(spark, edges), []
+    for steps in (2, 8):
+        with shuffle_meter(spark) as shuffled, pytest.raises(NotConverged):
+            pagerank(graph, tolerance=1e-12, max_steps=steps)
+        sizes.append(shuffled)
+    assert sizes[1].rows - sizes[0].rows < 100
+    assert 0 < sizes[1].bytes - sizes[0].bytes < 6 * 8 * len(edges)
