@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from edgewarden.functions.properties import ENTRY_TYPE, entry
 from edgewarden.functions.sql import Sql, quote
-from edgewarden.operators.integrity import assign_unique_ids
+from edgewarden.operators.integrity import assign_unique_ids, drawn_id
 from edgewarden.plans.checkpoints import frees_scratch, materialize
 from edgewarden.plans.joins import attach_ends, salted_join
 from edgewarden.plans.ranking import least_per_key
+from edgewarden.plans.sizes import fits_broadcast
 from edgewarden.sources.files import join_path
 from edgewarden.sources.store import (
     EDGE_COLUMNS,
@@ -77,16 +78,36 @@ def _vertices(tables: Sequence[VertexTable]) -> DataFrame:
     vertices = materialize(least_per_key(keyed, ["row_key"], "struct(visibility, properties)"))
     unnumbered = vertices.selectExpr("row_key", "bigint(NULL) AS long_id")
     no_edges = unnumbered.selectExpr("long_id AS out_long_id", "long_id AS in_long_id").limit(0)
-    ids = assign_unique_ids(Store(unnumbered, no_edges)).selectExpr("row_key", "id AS long_id")
-    return materialize(vertices.join(ids, "row_key"))
+    ids = assign_unique_ids(Store(unnumbered, no_edges)).select("row_key", "id")
+    redrawn = materialize(ids.where(f"id != {drawn_id('row_key')}"))
+    long_id = f"coalesce(id, {drawn_id('row_key')}) AS long_id"
+    return vertices.join(redrawn, "row_key", "left").selectExpr(*vertices.columns, long_id)
+
+
+def _with_end_ids(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``pairs`` with ``src_long_id`` and ``dst_long_id``, which are null for an unknown end.
+
+    Nearly every end has the id that its key draws first. The others are found among the distinct
+    keys, so the pairs themselves are shuffled only if there are many of those.
+    """
+    keys = pairs.selectExpr("explode(array(out_key, in_key)) AS row_key").distinct()
+    found = keys.join(vertices, "row_key", "left").selectExpr("row_key", "long_id AS id")
+    odd = materialize(found.where(f"NOT id <=> {drawn_id('row_key')}"))
+    marked = odd.selectExpr("*", "true AS is_odd")
+    joined = attach_ends(pairs, marked, "left", key="row_key", ends=("out_key", "in_key"))
+    ids = (
+        f"if({end}_is_odd OR {key} IS NULL, {end}_id, {drawn_id(key)}) AS {end}_long_id"
+        for end, key in (("src", "out_key"), ("dst", "in_key"))
+    )
+    numbered = joined.selectExpr(*pairs.columns, *ids)
+    return numbered if fits_broadcast(odd) else materialize(numbered)
 
 
 def _edges(table: EdgeTable, vertices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The table's edges between known vertices, and the rows behind all others."""
     ends = F.expr(f"string({table.source}) AS out_key"), F.expr(f"string({table.target}) AS in_key")
     pairs = materialize(table.rows.groupBy(*ends).agg(*map(F.expr, _attributes(table))))
-    ids = vertices.select("row_key", "long_id")
-    pairs = materialize(attach_ends(pairs, ids, "left", key="row_key", ends=("out_key", "in_key")))
+    pairs = _with_end_ids(pairs, vertices)
     is_sound = "src_long_id IS NOT NULL AND dst_long_id IS NOT NULL"
     edges = pairs.where(is_sound).selectExpr(
         "*",

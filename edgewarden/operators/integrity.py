@@ -83,6 +83,11 @@ def with_edge_ids(store: Store, repairs: DataFrame) -> Store:
     return Store(store.vertices, edges.drop("mended"))
 
 
+def drawn_id(row_key: Sql, attempt: int = 0, id_bits: int = 63) -> Sql:
+    """The id that a vertex draws in this ``attempt`` of ``assign_unique_ids``."""
+    return f"shiftrightunsigned(xxhash64({attempt}, {row_key}), {64 - id_bits})"
+
+
 def assign_unique_ids(store: Store, id_bits: int = 63) -> DataFrame:
     """``(row_key, kept_id, is_new, id)`` with an id of its own for every vertex.
 
@@ -103,7 +108,7 @@ def assign_unique_ids(store: Store, id_bits: int = 63) -> DataFrame:
     edge_ids = store.edges.selectExpr("explode(array(out_long_id, in_long_id)) AS id")
 
     for attempt in range(MAX_ID_ATTEMPTS):
-        drawn = F.expr(f"shiftrightunsigned(xxhash64({attempt}, row_key), {64 - id_bits}) AS id")
+        drawn = F.expr(drawn_id("row_key", attempt, id_bits)).alias("id")
         claims = waiting.groupBy(drawn).agg(F.expr("min(row_key) AS row_key"))
         taken = assigned.selectExpr("id").union(edge_ids).distinct()
         granted = claims.join(taken, "id", "left_anti")

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from edgewarden import Reader, Store, load_graph, read_store, resolve_reader, write_store
 from edgewarden.jobs import access, maintenance, sql_surface
+from edgewarden.operators import importing, integrity
 from edgewarden.operators.integrity import assign_unique_ids
+from edgewarden.plans.settings import scoped_settings
 from edgewarden.sources import buckets, versions
 from edgewarden.sources.json_lines import export_store, import_store
 from edgewarden.sources.versions import AppendTable, KeyedTable, latest_folder, read_published
 from tests.support.compare import assert_same_rows, assert_same_store, frame, query
 from tests.support.odd_tables import START, write_tables
+from tests.support.scale import random_edges, shuffle_meter
 
 
 def test_a_failed_write_leaves_the_previous_version_readable(spark, odd_dir, tmp_path):
@@ -282,3 +286,32 @@ def test_an_import_maps_rows_sets_broken_ones_aside_and_can_be_repeated(spark, t
     set_aside = sorted(read_published(spark, f"{output}/sales.quarantine").collect())
     assert [row.reason for row in set_aside] == ["null_end", "null_end", "unknown_end"]
     assert json.loads(set_aside[-1].source_row)["o_custkey"] == 9
+
+
+def import_pairs(spark, n_vertices, pairs, folder):
+    vertices = importing.VertexTable(spark.range(n_vertices), "id")
+    edges = importing.EdgeTable(frame(spark, pairs, "a INT, b INT"), "knows", "a", "b")
+    return importing.import_tables([vertices], [edges], str(folder), "people")
+
+
+def test_an_import_does_not_shuffle_the_edges_for_the_ids_of_their_ends(spark, tmp_path):
+    pairs = random_edges(2_000, 100_000)
+    few_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
+    with scoped_settings(spark, few_broadcasts), shuffle_meter(spark) as shuffled:
+        store = import_pairs(spark, 2_000, pairs, tmp_path)
+    assert store.edges.count() == len(set(pairs))
+    assert 0 < shuffled.rows < 1.5 * len(pairs)
+
+
+def test_imported_edges_carry_ids_that_had_to_be_drawn_again(
+    spark, tmp_path, monkeypatch, as_if_large
+):
+    monkeypatch.setattr(importing, "assign_unique_ids", partial(assign_unique_ids, id_bits=7))
+    monkeypatch.setattr(importing, "drawn_id", partial(integrity.drawn_id, id_bits=7))
+    pairs = set(random_edges(45, 300))
+    store = import_pairs(spark, 40, [*pairs, (1, None)], tmp_path)
+    ids = {int(row.row_key): row.long_id for row in store.vertices.collect()}
+    assert len(set(ids.values())) == 40
+    assert store.vertices.where(f"long_id != {importing.drawn_id('row_key')}").count()
+    expected = [(ids[a], ids[b]) for a, b in pairs if a in ids and b in ids]
+    assert_same_rows(store.edges.select("out_long_id", "in_long_id"), expected)
