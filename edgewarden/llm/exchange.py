@@ -4,10 +4,13 @@ import numpy as np
 
 # Gains computed for a class are trusted until this share of its tokens has come or gone.
 _TRUSTED_CHANGE = 0.1
+# Per token of the corpus, far more than rounding can change a gain by.
+_ROUNDING = 1e-11
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    values = np.maximum(counts, 1.0)
+    return np.multiply(np.log(values, out=values), counts, out=values)
 
 
 def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
@@ -55,25 +58,81 @@ def _move_to_best_class(
     return gains[classes[word]] - gains[old]
 
 
+def _add_rows(totals: np.ndarray, words: np.ndarray, table: np.ndarray, rows: np.ndarray) -> None:
+    """Add ``table[rows[i]]`` to ``totals[words[i]]`` for every ``i``. The ``words`` ascend."""
+    lengths = np.bincount(words, minlength=len(totals))
+    # With the longest lists first, each pass adds to one unbroken stretch of the totals.
+    order = np.argsort(-lengths)
+    starts, ordered = (np.cumsum(lengths) - lengths)[order], totals[order]
+    for place in range(lengths.max(initial=0)):
+        n_words = np.count_nonzero(lengths > place)
+        ordered[:n_words] += table.take(rows[starts[:n_words] + place], axis=0)
+    totals[order] = ordered
+
+
 def _row_gains(
     after: np.ndarray, before: np.ndarray, old: np.ndarray, between: np.ndarray
 ) -> np.ndarray:
     """By word and class, what that class's row gains off the diagonal if the word is put in it."""
+    own, n_classes = (np.arange(len(old)), old), len(between)
+    gains, staying = np.zeros(after.shape), np.zeros(after.shape)
+    some = np.flatnonzero(after[own])
+    gains[some] = _growth(between.T[old[some]] - before[some], after[own][some, None])
+    is_other = after > 0
+    is_other[own] = False
+    words, neighbours = np.divmod(np.flatnonzero(is_other), n_classes)
+    counts = after[words, neighbours]
+    # Most words have one of a few small counts, for which the logarithms are taken once.
+    cases, which = np.unique(counts.astype(np.int64) * n_classes + neighbours, return_inverse=True)
+    added, columns = np.divmod(cases, n_classes)
+    cells = _n_log_n(between.T[columns] + added[:, None]) - _n_log_n(between.T)[columns]
+    cells[np.arange(len(cases)), columns] = 0
+    _add_rows(gains, words, cells, which)
+    staying[words, neighbours] = _growth(between[old[words], neighbours] - counts, counts)
+    gains[own] = staying.sum(axis=1)
+    return gains
+
+
+def _gains_of_counts(counts: np.ndarray, added: np.ndarray, old: np.ndarray) -> np.ndarray:
+    """By word and class, what one count per class gains by ``added``, which ``old`` has already."""
     own = np.arange(len(old)), old
-    gains = _growth(between.T[old] - before, after[own][:, None])
-    others = after.copy()
-    others[own] = 0
-    for neighbour, column in enumerate(others.T):
-        words = np.flatnonzero(column)
-        # Most words have one of a few small counts, for which the logarithms are taken once.
-        counts, which = np.unique(column[words], return_inverse=True)
-        cells = _growth(between[:, neighbour], counts[:, None])
-        cells[:, neighbour] = 0
-        gains[words] += cells[which]
-    gains[own] = _growth(between[old] - others, others).sum(axis=1)
+    gains = _growth(counts, added)
+    held = np.broadcast_to(added, gains.shape)[own]
+    gains[own] = _growth(counts[old] - held, held)
     return gains
 
 
+def _may_move(
+    after: np.ndarray, before: np.ndarray, repeats: np.ndarray, old: np.ndarray, between: np.ndarray
+) -> np.ndarray:
+    """False for the words that certainly fit their ``old`` class best.
+
+    Adding ``a`` to a count ``n`` raises ``n log n`` by at most ``a (1 + log n) + a**2 / (2 n)``,
+    so a few matrix products bound what a word could gain in each other class.
+    """
+    own, n, sizes = (np.arange(len(old)), old), after.sum(axis=1), between.sum(axis=1)
+    slopes, curves = 1 + np.log(np.maximum(between, 1)), 0.5 / np.maximum(between, 1)
+    distinct, which = np.unique(n, return_inverse=True)
+    bounds = (-2 * _growth(sizes, distinct[:, None]))[which]
+    within = after[own] + before[own] - repeats
+    staying = _growth(between[old, old] - within, within) - 2 * _growth(sizes[old] - n, n)
+    for counts, turn in ((after, np.asarray), (before, np.transpose)):
+        others = counts.astype(np.float64)
+        others[own] -= repeats
+        bounds += others @ turn(slopes).T
+        bounds += others**2 @ turn(curves - np.diag(curves.diagonal())).T
+        others[own] = 0
+        cells = np.flatnonzero(others > 0)
+        words, held = cells // len(between), others.take(cells)
+        cells += (old[words] - words) * len(between)
+        kept = _n_log_n(turn(between)).take(cells) - _n_log_n(turn(between).take(cells) - held)
+        staying += np.bincount(words, kept, len(old))
+    bounds += np.outer(repeats, slopes.diagonal())
+    bounds += (after + before + repeats[:, None]) ** 2 * curves.diagonal()
+    bounds[own] = -np.inf
+    return (old == 0) | (bounds[:, 1:].max(axis=1) >= staying - _ROUNDING * between.sum())
+
+
 def best_moves(
     after: np.ndarray, before: np.ndarray, repeats: np.ndarray, old: np.ndarray, between: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -82,6 +141,15 @@ def best_moves(
     ``after`` and ``before`` count its neighbours by class, and ``repeats`` how often it follows
     itself. No word moves to class 0.
     """
+    words, targets, gains = (after, before, repeats, old), old.astype(np.int64), np.zeros(len(old))
+    some = np.flatnonzero(_may_move(*words, between))
+    targets[some], gains[some] = _try_every_class(*(part[some] for part in words), between)
+    return targets, gains
+
+
+def _try_every_class(
+    after: np.ndarray, before: np.ndarray, repeats: np.ndarray, old: np.ndarray, between: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     is_old = old[:, None] == np.arange(len(between))
     n, repeats = after.sum(axis=1, keepdims=True), repeats[:, None]
     after, before = after - is_old * repeats, before - is_old * repeats
@@ -89,9 +157,9 @@ def best_moves(
     gains = (
         _row_gains(after, before, old, between)
         + _row_gains(before, after, old, between.T)
-        + _growth(between.diagonal() - is_old * within, within)
+        + _gains_of_counts(between.diagonal(), within, old)
         # Every token has one neighbour on each side, so both margins are the same.
-        - 2 * _growth(between.sum(axis=1) - is_old * n, n)
+        - 2 * _gains_of_counts(between.sum(axis=1), n, old)
     )
     return 1 + gains[:, 1:].argmax(axis=1), gains[:, 1:].max(axis=1) - gains[is_old]
 

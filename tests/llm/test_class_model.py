@@ -4,7 +4,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from edgewarden.llm import jobs, neighbours
+from edgewarden.llm import exchange, jobs, neighbours
 from edgewarden.llm.class_model import fit_class_model, score_documents
 from edgewarden.llm.exchange import best_moves, class_counts, exchange_classes, log_likelihood
 from tests.llm.corpora import ODD_TEXTS, frame, prose, split
@@ -94,3 +94,18 @@ def test_the_model_beats_unigrams_on_held_out_documents(spark, small_dir, sample
     assert len(rows) == len(sample_texts) > len(held_out) > 0
     assert {row.train_tokens for row in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}
     assert sum(row.score > row.base_score for row in held_out) > 0.8 * len(held_out)
+
+
+@pytest.mark.parametrize("n_tokens", [300, 30_000])
+def test_words_that_cannot_gain_are_spared_without_losing_a_move(monkeypatch, n_tokens):
+    random = np.random.default_rng(0)
+    kinds = np.cumsum(random.choice([0, 1, 1, 1, 2], n_tokens)) % 5
+    sequence = kinds + 5 * random.integers(40, size=n_tokens)
+    bigrams = np.bincount(200 * np.roll(sequence, 1) + sequence, minlength=200**2).reshape(200, 200)
+    classes = np.append(random.integers(1, 6, 20), 1 + np.arange(20, 200) % 5)
+    members, between = np.eye(6)[classes], class_counts(bigrams, classes, 6)
+    words = bigrams @ members, bigrams.T @ members, bigrams.diagonal(), classes, between
+    tried, in_full = [], exchange._try_every_class
+    monkeypatch.setattr(exchange, "_try_every_class", lambda *a: tried.extend(a[3]) or in_full(*a))
+    assert np.array_equal(best_moves(*words), in_full(*words))
+    assert 0 < len(tried) < 150
