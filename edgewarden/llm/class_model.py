@@ -68,7 +68,9 @@ class _Units:
     def of(self, words: pa.Array) -> np.ndarray:
         """The unit of each word, known or not."""
         hashes = _hashes(words)
-        at = np.searchsorted(self._hashes[:-1], hashes)
+        # Searches in ascending order stay in the processor's cache.
+        order, at = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        at[order] = np.searchsorted(self._hashes[:-1], hashes[order])
         by_ending = self.size - _N_ENDINGS + _endings(words)
         return np.where(self._hashes[at] == hashes, self._units[at], by_ending)
 

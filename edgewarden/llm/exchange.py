@@ -58,79 +58,38 @@ def _move_to_best_class(
     return gains[classes[word]] - gains[old]
 
 
-def _add_rows(totals: np.ndarray, words: np.ndarray, table: np.ndarray, rows: np.ndarray) -> None:
-    """Add ``table[rows[i]]`` to ``totals[words[i]]`` for every ``i``. The ``words`` ascend."""
-    lengths = np.bincount(words, minlength=len(totals))
-    # With the longest lists first, each pass adds to one unbroken stretch of the totals.
-    order = np.argsort(-lengths)
-    starts, ordered = (np.cumsum(lengths) - lengths)[order], totals[order]
-    for place in range(lengths.max(initial=0)):
-        n_words = np.count_nonzero(lengths > place)
-        ordered[:n_words] += table.take(rows[starts[:n_words] + place], axis=0)
-    totals[order] = ordered
-
-
-def _row_gains(
-    after: np.ndarray, before: np.ndarray, old: np.ndarray, between: np.ndarray
-) -> np.ndarray:
-    """By word and class, what that class's row gains off the diagonal if the word is put in it."""
-    own, n_classes = (np.arange(len(old)), old), len(between)
-    gains, staying = np.zeros(after.shape), np.zeros(after.shape)
-    some = np.flatnonzero(after[own])
-    gains[some] = _growth(between.T[old[some]] - before[some], after[own][some, None])
-    is_other = after > 0
-    is_other[own] = False
-    words, neighbours = np.divmod(np.flatnonzero(is_other), n_classes)
-    counts = after[words, neighbours]
-    # Most words have one of a few small counts, for which the logarithms are taken once.
-    cases, which = np.unique(counts.astype(np.int64) * n_classes + neighbours, return_inverse=True)
-    added, columns = np.divmod(cases, n_classes)
-    cells = _n_log_n(between.T[columns] + added[:, None]) - _n_log_n(between.T)[columns]
-    cells[np.arange(len(cases)), columns] = 0
-    _add_rows(gains, words, cells, which)
-    staying[words, neighbours] = _growth(between[old[words], neighbours] - counts, counts)
-    gains[own] = staying.sum(axis=1)
-    return gains
-
-
-def _gains_of_counts(counts: np.ndarray, added: np.ndarray, old: np.ndarray) -> np.ndarray:
-    """By word and class, what one count per class gains by ``added``, which ``old`` has already."""
-    own = np.arange(len(old)), old
-    gains = _growth(counts, added)
-    held = np.broadcast_to(added, gains.shape)[own]
-    gains[own] = _growth(counts[old] - held, held)
-    return gains
-
-
-def _may_move(
+def _contenders(
     after: np.ndarray, before: np.ndarray, repeats: np.ndarray, old: np.ndarray, between: np.ndarray
 ) -> np.ndarray:
-    """False for the words that certainly fit their ``old`` class best.
+    """By word and class, false where another class certainly fits the word better.
 
-    Adding ``a`` to a count ``n`` raises ``n log n`` by at most ``a (1 + log n) + a**2 / (2 n)``,
-    so a few matrix products bound what a word could gain in each other class.
+    Adding ``a`` to a count ``n`` raises ``n log n`` by ``a (1 + log n)`` and a rest, and taking it
+    away lowers it likewise. The rest is at least ``-a**2 / n``, and at most ``a**2 / (2 n)`` and
+    ``a log(1 + a / n)``. So a few matrix products bound a word's fit in all classes on both sides.
     """
     own, n, sizes = (np.arange(len(old)), old), after.sum(axis=1), between.sum(axis=1)
     slopes, curves = 1 + np.log(np.maximum(between, 1)), 0.5 / np.maximum(between, 1)
     distinct, which = np.unique(n, return_inverse=True)
-    bounds = (-2 * _growth(sizes, distinct[:, None]))[which]
-    within = after[own] + before[own] - repeats
-    staying = _growth(between[old, old] - within, within) - 2 * _growth(sizes[old] - n, n)
-    for counts, turn in ((after, np.asarray), (before, np.transpose)):
+    fits = (-2 * _growth(sizes, distinct[:, None]))[which]
+    fits[own] = -2 * _growth(sizes[old] - n, n)
+    fits += np.outer(repeats, slopes.diagonal())
+    within = after + before + repeats[:, None]
+    within[own] -= 2 * repeats
+    rests = within**2 * curves.diagonal()
+    np.fill_diagonal(curves, 0)
+    for counts, turn in ((after, np.transpose), (before, np.asarray)):
         others = counts.astype(np.float64)
         others[own] -= repeats
-        bounds += others @ turn(slopes).T
-        bounds += others**2 @ turn(curves - np.diag(curves.diagonal())).T
-        others[own] = 0
-        cells = np.flatnonzero(others > 0)
-        words, held = cells // len(between), others.take(cells)
-        cells += (old[words] - words) * len(between)
-        kept = _n_log_n(turn(between)).take(cells) - _n_log_n(turn(between).take(cells) - held)
-        staying += np.bincount(words, kept, len(old))
-    bounds += np.outer(repeats, slopes.diagonal())
-    bounds += (after + before + repeats[:, None]) ** 2 * curves.diagonal()
-    bounds[own] = -np.inf
-    return (old == 0) | (bounds[:, 1:].max(axis=1) >= staying - _ROUNDING * between.sum())
+        fits += others @ turn(slopes)
+        rests += np.square(others, out=others) @ turn(curves)
+    fits[:, 0] = -np.inf
+    fits -= (fits - 2 * rests).max(axis=1, keepdims=True) - _ROUNDING * between.sum()
+    contends = fits + rests >= 0
+    left = np.nonzero(contends)
+    # The logarithm is concave, so one of the mean bounds those of all the word's counts.
+    tokens = np.maximum(n, 1)[left[0]]
+    contends[left] = fits[left] + 2 * tokens * np.log1p(rests[left] / tokens) >= 0
+    return contends
 
 
 def best_moves(
@@ -142,26 +101,54 @@ def best_moves(
     itself. No word moves to class 0.
     """
     words, targets, gains = (after, before, repeats, old), old.astype(np.int64), np.zeros(len(old))
-    some = np.flatnonzero(_may_move(*words, between))
-    targets[some], gains[some] = _try_every_class(*(part[some] for part in words), between)
+    among = _contenders(*words, between)
+    among[np.arange(len(old)), old] = False
+    some = np.flatnonzero(among.any(axis=1))
+    restless = (part[some] for part in words)
+    targets[some], gains[some] = _try_every_class(*restless, between, among[some])
     return targets, gains
 
 
+def _fits(
+    after: np.ndarray,
+    before: np.ndarray,
+    repeats: np.ndarray,
+    old: np.ndarray,
+    new: np.ndarray,
+    between: np.ndarray,
+) -> np.ndarray:
+    """What the likelihood gains if each word, once out of its ``old`` class, is put in ``new``."""
+    words, stays, n = np.arange(len(old)), old == new, after.sum(axis=1)
+    own, tried = (words, old), (words, new)
+    within = after[tried] + before[tried] + np.where(stays, -repeats, repeats)
+    fits = _growth(between[new, new] - stays * within, within)
+    # Every token has one neighbour on each side, so both margins are the same.
+    fits -= 2 * _growth(between.sum(axis=1)[new] - stays * n, n)
+    for counts, opposite, table in ((after, before, between), (before, after, between.T.copy())):
+        fits += ~stays * _growth(table[new, old] - opposite[tried], counts[own] - repeats)
+        is_other = counts > 0
+        is_other[own] = is_other[tried] = False
+        places = np.flatnonzero(is_other)
+        rows, signs = places // len(table), np.where(stays, -1.0, 1.0)
+        cells = places + ((new - words) * len(table))[rows]
+        changed = _n_log_n(table.take(cells) + signs[rows] * counts.take(places))
+        fits += signs * np.bincount(rows, changed - _n_log_n(table).take(cells), len(old))
+    return fits
+
+
 def _try_every_class(
-    after: np.ndarray, before: np.ndarray, repeats: np.ndarray, old: np.ndarray, between: np.ndarray
+    after: np.ndarray,
+    before: np.ndarray,
+    repeats: np.ndarray,
+    old: np.ndarray,
+    between: np.ndarray,
+    among: np.ndarray | bool = True,
 ) -> tuple[np.ndarray, np.ndarray]:
     is_old = old[:, None] == np.arange(len(between))
-    n, repeats = after.sum(axis=1, keepdims=True), repeats[:, None]
-    after, before = after - is_old * repeats, before - is_old * repeats
-    within = after + before + repeats
-    gains = (
-        _row_gains(after, before, old, between)
-        + _row_gains(before, after, old, between.T)
-        + _gains_of_counts(between.diagonal(), within, old)
-        # Every token has one neighbour on each side, so both margins are the same.
-        - 2 * _gains_of_counts(between.sum(axis=1), n, old)
-    )
-    return 1 + gains[:, 1:].argmax(axis=1), gains[:, 1:].max(axis=1) - gains[is_old]
+    words, new = np.nonzero(is_old | among)
+    fits = np.full(after.shape, -np.inf)
+    fits[words, new] = _fits(after[words], before[words], repeats[words], old[words], new, between)
+    return 1 + fits[:, 1:].argmax(axis=1), fits[:, 1:].max(axis=1) - fits[is_old]
 
 
 def compatible_moves(

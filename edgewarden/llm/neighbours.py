@@ -1,17 +1,16 @@
 """Bigram counts as a distributed table, and exchange clustering of any number of words on it."""
 
-import io
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 
 from edgewarden.llm.batches import Columns, map_slices, tuples
 from edgewarden.llm.exchange import best_moves, compatible_moves, log_likelihood
 from edgewarden.plans.checkpoints import LeanCheckpoint
+from edgewarden.plans.packing import pack_arrays, unpack_arrays
 
 # Words are dealt into blocks that cover about this many tokens, and a task holds one at a time.
 BLOCK_TOKENS = 1_000_000
@@ -26,15 +25,14 @@ _Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    buffer = io.BytesIO()
-    for values in (np.diff(keys, prepend=0), counts):
-        np.save(buffer, values.astype(np.min_scalar_type(values.max(initial=0))))
-    return zstandard.compress(buffer.getvalue(), 1)
+    parts = np.diff(keys, prepend=0), counts
+    return pack_arrays(part.astype(np.min_scalar_type(part.max(initial=0))) for part in parts)
 
 
 def _unpack(packed: bytes) -> _Pairs:
-    buffer = io.BytesIO(zstandard.decompress(packed))
-    return np.cumsum(np.load(buffer), dtype=np.int64), np.load(buffer)
+    gaps, counts = unpack_arrays(packed)
+    keys = gaps.astype(np.int64)
+    return np.cumsum(keys, out=keys), counts
 
 
 def _added(parts: Iterable[_Pairs]) -> _Pairs:
@@ -54,8 +52,8 @@ class _Layout:
 
     def pack(self, words: np.ndarray, neighbours: np.ndarray) -> list[bytes]:
         """For each block, how often its words occur with each neighbour."""
-        rows, blocks = np.divmod(words, self.n_blocks)
-        keys = (blocks * self._n_rows + rows) << self._bits | neighbours
+        rows, blocks = np.divmod(np.arange(self.n_words), self.n_blocks)
+        keys = ((blocks * self._n_rows + rows) << self._bits)[words] | neighbours
         keys, counts = np.unique(keys, return_counts=True)
         firsts = np.arange(self.n_blocks + 1) * self._n_rows << self._bits
         bounds = pairwise(np.searchsorted(keys, firsts))
@@ -64,7 +62,9 @@ class _Layout:
     def unpack(self, packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row, neighbour and count of each pair in a block."""
         keys, counts = _unpack(packed)
-        return keys >> self._bits, keys & ((1 << self._bits) - 1), counts
+        rows = keys >> self._bits
+        keys &= (1 << self._bits) - 1
+        return rows, keys, counts
 
     def words(self, block: int) -> np.ndarray:
         """The word of each row."""

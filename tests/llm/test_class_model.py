@@ -109,3 +109,31 @@ def test_words_that_cannot_gain_are_spared_without_losing_a_move(monkeypatch, n_
     monkeypatch.setattr(exchange, "_try_every_class", lambda *a: tried.extend(a[3]) or in_full(*a))
     assert np.array_equal(best_moves(*words), in_full(*words))
     assert 0 < len(tried) < 150
+
+
+def words_in_a_cycle(n_kinds, classes):
+    """The arguments of ``best_moves`` if words of each kind are followed only by the next kind."""
+    kinds = np.arange(len(classes)) % n_kinds
+    bigrams = 3.0 * ((kinds[:, None] + 1) % n_kinds == kinds)
+    members, between = np.eye(n_kinds + 1)[classes], class_counts(bigrams, classes, n_kinds + 1)
+    return bigrams @ members, bigrams.T @ members, bigrams.diagonal(), classes, between
+
+
+def test_settled_words_are_spared_where_classes_never_meet(monkeypatch):
+    classes = 1 + np.arange(400) % 8
+    tried, in_full = [], exchange._try_every_class
+    monkeypatch.setattr(exchange, "_try_every_class", lambda *a: tried.extend(a[3]) or in_full(*a))
+    targets, gains = best_moves(*words_in_a_cycle(8, classes))
+    assert np.array_equal(targets, classes) and not gains.any()
+    assert not tried
+
+
+def test_a_word_that_moves_is_weighed_only_for_classes_that_could_win(monkeypatch):
+    right = 1 + np.arange(1500) % 30
+    words = words_in_a_cycle(30, np.append(np.roll(right[:300], 7), right[300:]))
+    expected = exchange._try_every_class(*words)
+    taken, n_log_n = [], exchange._n_log_n
+    monkeypatch.setattr(exchange, "_n_log_n", lambda n: taken.append(n.size) or n_log_n(n))
+    moves = best_moves(*words)
+    assert np.array_equal(moves, expected) and np.array_equal(moves[0], right)
+    assert sum(taken) < 30 * len(right)
