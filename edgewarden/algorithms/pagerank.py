@@ -21,6 +21,8 @@ REVERSAL_SHARE = 0.75
 # A change is held back only below this share of the tolerance. If vertices held back all that the
 # tolerance allows, each late message would tip more of them over it.
 HOLD_BACK_SHARE = 0.25
+# Digits of a message below this share of the tolerance would fill the shuffle and tell nothing.
+GRAIN_SHARE = 1e-6
 STEPS_PER_CHECKPOINT = 8
 
 
@@ -47,14 +49,15 @@ def _laid_out(graph: PropertyGraph) -> Iterator[tuple[Adjacency, DataFrame]]:
             yield adjacency, vertices.rows
 
 
-def _changes(values: np.ndarray, before: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """A bit per value that says whether it differs from ``before``, and the values that do."""
-    differs = values != before
-    return np.packbits(differs), values[differs]
+def _toggled(values: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The bits in which ``values`` differ from ``before``. Doing this twice restores them."""
+    return (values.view(np.uint8) ^ before.view(np.uint8)).view(values.dtype)
 
 
-def _patch(values: np.ndarray, bits: np.ndarray, changed: np.ndarray) -> None:
-    values[np.unpackbits(bits, count=len(values)).view(bool)] = changed
+def _rounded(values: np.ndarray, grain: float) -> np.ndarray:
+    """``values`` without the binary digits that together are worth less than ``grain``."""
+    unit = 2 ** np.floor(np.log2(max(grain, 1e-100)))
+    return np.rint(values / unit) * unit
 
 
 def _pass_rank_on(
@@ -63,19 +66,19 @@ def _pass_rank_on(
     """Add up the rank that a block has received and send its news, or save its state if it pauses.
 
     ``unsent`` is the part of a rank that the vertex's targets do not know of, and ``trend`` the
-    sign of what they heard last. Between pauses the state travels only where it has changed.
+    sign of what they heard last. Between pauses only the changed bits of the state travel.
     """
     degrees, incoming, outgoing = block.weights, block.incoming, block.outgoing
     sends, is_start = degrees > 0, block.held is None and not inbox
     saved = block.held or [np.full(len(sends), reset), reset * sends, np.zeros(len(sends), np.int8)]
-    rank, unsent, trend = state = [values.copy() for values in saved]
+    state = list(map(_toggled, inbox.pop(OWN), saved) if inbox else map(np.copy, saved))
+    rank, unsent, trend = state
     if inbox:
-        own, arrived = inbox.pop(OWN), np.zeros(incoming.bounds[-1])
-        for values, *changes in zip(state, own[::2], own[1::2]):
-            _patch(values, *changes)
+        arrived = np.zeros(incoming.bounds[-1])
         by_sender = incoming.split(arrived)
-        for sender, changes in inbox.items():
-            _patch(by_sender[sender], *changes)
+        for sender, (has_news, sums) in inbox.items():
+            slots = by_sender[sender]
+            slots[np.unpackbits(has_news, count=len(slots)).view(bool)] = sums
         heard = np.bincount(incoming.places, arrived[incoming.slots] * incoming.weights, len(rank))
         rank += heard
         unsent += heard * sends
@@ -89,11 +92,12 @@ def _pass_rank_on(
         news = np.where(unsent * trend < 0, unsent * REVERSAL_SHARE, unsent)
         news[np.abs(unsent) <= tolerance * HOLD_BACK_SHARE * rank] = 0
     state = rank, unsent - news, np.sign(news).astype(np.int8)
-    yield Letter(OWN, [part for changes in map(_changes, state, saved) for part in changes])
+    yield Letter(OWN, list(map(_toggled, state, saved)))
     shares = ((1 - reset) * news / np.maximum(degrees, 1))[outgoing.places] * outgoing.weights
-    for to, sums in enumerate(outgoing.split(np.bincount(outgoing.slots, shares))):
+    sent = _rounded(np.bincount(outgoing.slots, shares), GRAIN_SHARE * tolerance * reset)
+    for to, sums in enumerate(outgoing.split(sent)):
         if sums.any():
-            yield Letter(to, _changes(sums))
+            yield Letter(to, (np.packbits(sums != 0), sums[sums != 0]))
 
 
 def _settle(blocks: Blocks, tolerance: float, reset: float, max_steps: int | None) -> DataFrame:

@@ -4,7 +4,6 @@ Two blocks agree once on the order of the values that pass between them. After t
 the shuffle only its value, and a task handles all of a block's messages in a few array operations.
 """
 
-import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -17,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from edgewarden.plans.adjacency import cached, loop_session, partition_count
+from edgewarden.plans.packing import pack_arrays, unpack_arrays
 from edgewarden.plans.sessions import in_session
 
 # A block holds about this many vertices and links at most, and a task holds one block.
@@ -73,26 +73,12 @@ class Letter(NamedTuple):
 Inbox = dict[int, list[np.ndarray]]
 
 
-def _pack(arrays: Iterable[np.ndarray]) -> bytes:
-    buffer = io.BytesIO()
-    for array in arrays:
-        np.save(buffer, array)
-    return buffer.getvalue()
-
-
-def _unpack(packed: bytes) -> list[np.ndarray]:
-    buffer, arrays = io.BytesIO(packed), []
-    while buffer.tell() < len(packed):
-        arrays.append(np.load(buffer))
-    return arrays
-
-
 def _open(layout: pa.Table, mail: pa.Table | None) -> tuple[Block, Inbox]:
     (row,) = layout.to_pylist()
-    ids, hashes, weights, *routes = _unpack(row["layout"])
-    held = _unpack(row["held"]) if "held" in row else None
+    ids, hashes, weights, *routes = unpack_arrays(row["layout"])
+    held = unpack_arrays(row["held"]) if "held" in row else None
     letters = [] if mail is None else mail.sort_by("origin").to_pylist()
-    inbox = {letter["origin"]: _unpack(letter["arrays"]) for letter in letters}
+    inbox = {letter["origin"]: unpack_arrays(letter["arrays"]) for letter in letters}
     return Block(ids, hashes, weights, Routes(*routes[:4]), Routes(*routes[4:]), held), inbox
 
 
@@ -120,7 +106,7 @@ class Blocks(NamedTuple):
             number, rows = layout["block"][0].as_py(), []
             for to, arrays, tally in answer(*_open(layout, received)):
                 address = (number, OWN) if to == OWN else (to, number)
-                rows.append(dict(zip(_MAIL_FIELDS.names, (*address, _pack(arrays), tally))))
+                rows.append(dict(zip(_MAIL_FIELDS.names, (*address, pack_arrays(arrays), tally))))
             return pa.Table.from_pylist(rows, _MAIL_FIELDS)
 
         return self._apply(mail, task, _MAIL)
@@ -162,7 +148,7 @@ def _lay_out(entries: pa.Table, n_blocks: int) -> pa.Table:
         bounds = np.searchsorted(slot[0][is_new], np.arange(n_blocks + 1))
         routes = np.searchsorted(arrays[0], ids), np.cumsum(is_new) - 1, weights
         arrays += [*map(_narrow, routes), bounds]
-    return pa.table({"block": entries["block"][:1], "layout": [_pack(arrays)]})
+    return pa.table({"block": entries["block"][:1], "layout": [pack_arrays(arrays)]})
 
 
 @contextmanager

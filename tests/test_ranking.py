@@ -110,3 +110,21 @@ def test_rank_travels_in_fewer_bytes_than_rows_would_take(spark):
         sizes.append(shuffled)
     assert sizes[1].rows - sizes[0].rows < 100
     assert 0 < sizes[1].bytes - sizes[0].bytes < 6 * 8 * len(edges)
+
+
+def test_small_changes_of_rank_travel_in_few_bytes(spark):
+    edges = random_edges(5_000, 20_000)
+    graph, sizes = graph_of(spark, edges), []
+    for steps in (9, 12):
+        with shuffle_meter(spark) as shuffled, pytest.raises(NotConverged):
+            pagerank(graph, max_steps=steps)
+        sizes.append(shuffled.bytes)
+    assert 0 < sizes[1] - sizes[0] < 3 * 4 * len(edges)
+
+
+def test_ranks_are_as_precise_as_a_tight_tolerance_asks(spark):
+    graph = graph_of(spark, [(0, 1), (0, 2), (0, 3), (1, 2)])
+    share = 0.15 + 0.85 * 0.15 / 3
+    exact = [0.15, share, share * 1.85, share]
+    expected = {id: 4 * rank / sum(exact) for id, rank in enumerate(exact)}
+    assert dict(pagerank(graph, tolerance=1e-13).collect()) == pytest.approx(expected, rel=1e-12)
