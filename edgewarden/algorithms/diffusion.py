superstep_load_diffusion: run all directions in one loop

Symptom: Each of the four active directions copied, shuffled and cached the same links again, then made its own five passes over them.
Evidence: On 800,000 links the job read 15,659,253 rows in 127 stages and shuffled 336 MB; the link layout alone was built four times.
Fix: run_supersteps takes a list of directions and keeps a value column for each, so they share one layout and one pass per superstep; the grid gets more cells in proportion, to keep tasks small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1124 -> 872 s, shuffle 3.66 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.30 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 403 -> 193 MB; at 6 GB of input CPU 5136 -> 2705 s, shuffle 21.60 -> 10.87 GB, spill 4.29 -> 0.00 GB, read 20.39 -> 7.10 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 1879 -> 940 MB; with hot keys, at 1 GB of input CPU 1053 -> 800 s, shuffle 3.57 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 1.20 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 403 -> 210 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewarden.algorithms.supersteps import VertexProgram, run_supersteps
+from edgewarden.functions.sql import quote
 from edgewarden.graph import PropertyGraph
 
 # Dividing by more than either degree means that no vertex gives away more than it has.
@@ -26,11 +27,19 @@ def with_degrees(graph: PropertyGraph) -> PropertyGraph:
     return PropertyGraph(degrees, graph.edges.select("src", "dst"))
 
 
-def diffuse_loads(graph: PropertyGraph, direction: str, max_supersteps: int | None) -> DataFrame:
+def diffuse_loads(
+    graph: PropertyGraph, direction: str | list[str], max_supersteps: int | None
+) -> DataFrame:
     """``(id, load, n_active)`` after active edges have moved load from their heavier end.
 
     Vertices need ``load`` and ``degree``. ``n_active`` counts the supersteps in which a vertex
-    received messages. The total load never changes.
+    received messages. The total load never changes. A list of directions gives these rows for each
+    of them, after a column ``direction``.
     """
-    evened = run_supersteps(graph, _DIFFUSION, direction, max_supersteps)
-    return evened.vertices.selectExpr("id", "value.load", "value.n_active")
+    evened = run_supersteps(graph, _DIFFUSION, direction, max_supersteps).vertices
+    outcome = "id", "value.load", "value.n_active"
+    if isinstance(direction, str):
+        return evened.selectExpr(*outcome)
+    runs = (f"struct({quote(each)} AS direction, value_{each} AS value)" for each in direction)
+    listed = evened.selectExpr("id", f"inline(array({', '.join(runs)}))")
+    return listed.selectExpr("direction", *outcome)

@@ -1,5 +1,6 @@
 """Vertex programs: computation as messages passed along edges."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,10 @@ from edgewarden.plans.iteration import STEPS_PER_CHECKPOINT, repeat
 
 # Per direction that shows the rules both ends of an edge: what makes the edge active.
 _IS_ACTIVE = {
-    "out": "src__active",
-    "in": "dst__active",
-    "either": "src__active OR dst__active",
-    "both": "src__active AND dst__active",
+    "out": "src__active_out",
+    "in": "dst__active_in",
+    "either": "src__active_either OR dst__active_either",
+    "both": "src__active_both AND dst__active_both",
 }
 _DIRECTIONS = [*_IS_ACTIVE, "changed"]
 
@@ -89,7 +90,8 @@ def _mail(copies: DataFrame, program: VertexProgram) -> DataFrame:
 def _updated(state: DataFrame, program: VertexProgram, is_active: str) -> DataFrame:
     updated = F.when(F.expr("has_mail"), as_column(program.update)).otherwise(F.expr("value"))
     state = state.withColumn("updated", updated)
-    return state.selectExpr("id", "updated AS value", f"{is_active} AS active")
+    others = "* EXCEPT (value, has_mail, message, updated)"
+    return state.selectExpr(others, "updated AS value", f"{is_active} AS active")
 
 
 def _run_on_changes(
@@ -113,38 +115,71 @@ def _run_on_changes(
         return repeat(first, superstep, max_supersteps, "active", STEPS_PER_CHECKPOINT)
 
 
+def _letters(triplets: DataFrame, program: VertexProgram, directions: Sequence[str]) -> DataFrame:
+    """``(id, run, message)`` for what active edges send; ``run`` is a place in ``directions``."""
+    rules, letters = {"dst": program.to_dst, "src": program.to_src}, []
+    for run, direction in enumerate(directions):
+        values = {f"{end}_value": F.col(f"{end}__value_{direction}") for end in rules}
+        # A filter would be pushed to one end, and the ends could no longer share their shuffle.
+        sent = {
+            f"_to_{end}_{direction}": F.struct(
+                F.col(end).alias("id"),
+                F.lit(run).alias("run"),
+                F.when(F.expr(_IS_ACTIVE[direction]), as_column(rule)).alias("message"),
+            )
+            for end, rule in rules.items()
+            if rule is not None
+        }
+        triplets = triplets.withColumns(values).withColumns(sent)
+        letters.extend(sent)
+    return triplets.select(F.inline(F.array(*letters))).where("message IS NOT NULL")
+
+
+def _inboxes(letters: DataFrame, program: VertexProgram, directions: Sequence[str]) -> DataFrame:
+    """One row per receiver, with ``has_mail`` and ``message`` in each ``_inbox_<direction>``."""
+    merged = F.expr("count(message) > 0 AS has_mail"), as_column(program.merge).alias("message")
+    receivers = letters.groupBy("id")
+    if len(directions) > 1:
+        receivers = receivers.pivot("run", list(range(len(directions))))
+    return receivers.agg(F.struct(*merged)).toDF("id", *(f"_inbox_{each}" for each in directions))
+
+
 def _run_on_triplets(
     edges: DataFrame,
     first: DataFrame,
     program: VertexProgram,
     max_supersteps: int | None,
-    direction: str,
+    directions: Sequence[str],
 ) -> DataFrame:
-    """The last state of a run in which an active edge sees the values at both of its ends."""
-    is_active = F.expr(_IS_ACTIVE[direction])
-    # A filter would be pushed to one end, and the ends could no longer share their shuffle.
-    letters = [
-        F.struct(F.col(end).alias("id"), F.when(is_active, as_column(rule)).alias("message"))
-        for end, rule in (("dst", program.to_dst), ("src", program.to_src))
-        if rule is not None
-    ]
-    merged = F.expr("count(*) > 0 AS has_mail"), as_column(program.merge).alias("message")
-    with grid_of(edges) as grid:
+    """The last state of runs in which an active edge sees the values at both of its ends.
+
+    Each run has the columns ``_value_<direction>`` and ``_active_<direction>``. One that has ended
+    has no active edge, so it stays as it is while the others go on.
+    """
+    columns = (f"{name} AS _{name}_{each}" for each in directions for name in ("value", "active"))
+    first = first.selectExpr("id", *columns)
+    any_active = " OR ".join(f"_active_{each}" for each in directions)
+    with grid_of(edges, load=len(directions)) as grid:
 
         def superstep(state: DataFrame) -> DataFrame:
-            triplets = grid.triplets(state.withColumnRenamed("active", "_active"))
-            mail = triplets.select(F.inline(F.array(*letters))).where("message IS NOT NULL")
-            heard = mail.groupBy("id").agg(*merged).hint("merge").join(state, "id", "right")
-            return _updated(heard, program, "has_mail IS TRUE")
+            letters = _letters(grid.triplets(state), program, directions)
+            state = _inboxes(letters, program, directions).hint("merge").join(state, "id", "right")
+            for direction in directions:
+                names = {"value": f"_value_{direction}", "active": f"_active_{direction}"}
+                inbox = f"_inbox_{direction}"
+                heard = state.selectExpr("*", f"{names['value']} AS value", f"{inbox}.*")
+                heard = heard.drop(inbox, *names.values())
+                state = _updated(heard, program, "has_mail IS TRUE").withColumnsRenamed(names)
+            return state
 
-        return repeat(first, superstep, max_supersteps, "active", steps_per_checkpoint=1)
+        return repeat(first, superstep, max_supersteps, any_active, steps_per_checkpoint=1)
 
 
 @frees_scratch
 def run_supersteps(
     graph: PropertyGraph,
     program: VertexProgram,
-    direction: str = "either",
+    direction: str | list[str] = "either",
     max_supersteps: int | None = None,
 ) -> PropertyGraph:
     """Run ``program`` and return the graph with each vertex's final ``value``.
@@ -158,16 +193,24 @@ def run_supersteps(
     the rule sees null for the receiver's value. That suits a minimum, which gains nothing from
     hearing a message again, and saves a join and most checkpoints.
 
+    A list of directions gives the result of a separate run for each, as ``value_<direction>``. All
+    but ``'changed'`` share one layout of the edges and one pass over it per superstep.
+
     Every edge attribute travels with the links, so select only those that the rules need.
     """
-    if direction not in _DIRECTIONS:
+    is_list = isinstance(direction, list)
+    names = {each: f"value_{each}" for each in direction} if is_list else {direction: "value"}
+    if not names or names.keys() - _DIRECTIONS:
         raise ValueError(f"the direction is one of {_DIRECTIONS}, not {direction!r}")
     if program.to_dst is None and program.to_src is None:
         raise ValueError("a program sends to at least one end")
     first = Checkpoint(_first_state(graph.vertices, program)).rows
-    if direction == "changed":
+    result = PropertyGraph(graph.vertices.drop(*names.values()), graph.edges)
+    if "changed" in names:
         final = _run_on_changes(graph.edges, first, program, max_supersteps)
-    else:
-        final = _run_on_triplets(graph.edges, first, program, max_supersteps, direction)
-    bare = PropertyGraph(graph.vertices.drop("value"), graph.edges)
-    return bare.join_vertices(final.selectExpr("id", "value"))
+        result = result.join_vertices(final.selectExpr("id", f"value AS {names.pop('changed')}"))
+    if names:
+        final = _run_on_triplets(graph.edges, first, program, max_supersteps, list(names))
+        values = (f"_value_{each} AS {name}" for each, name in names.items())
+        result = result.join_vertices(final.selectExpr("id", *values))
+    return result

@@ -137,13 +137,7 @@ def superstep_load_diffusion(
     members = diffusion.with_degrees(open_members(spark, data_dir))
     loaded = members.map_vertices(load=f"{int(load_per_link)} * degree")
     loaded = PropertyGraph(materialize(loaded.vertices), loaded.edges)
-    runs = (
-        diffusion.diffuse_loads(loaded, direction, max_supersteps).selectExpr(
-            f"{quote(direction)} AS direction", "*"
-        )
-        for direction in directions
-    )
-    return reduce(DataFrame.union, runs)
+    return diffusion.diffuse_loads(loaded, list(directions), max_supersteps)
 
 
 def org_ancestors(

@@ -44,11 +44,15 @@ class EdgeGrid(NamedTuple):
 
 
 @contextmanager
-def grid_of(edges: DataFrame) -> Iterator[EdgeGrid]:
-    """Lay out ``edges`` (``src``, ``dst`` and any attributes) for a loop in the block."""
+def grid_of(edges: DataFrame, load: int = 1) -> Iterator[EdgeGrid]:
+    """Lay out ``edges`` (``src``, ``dst`` and any attributes) for a loop in the block.
+
+    ``load`` is the number of values that a vertex brings. There are about that many times as many
+    cells, so that the wider rows do not make a task larger.
+    """
     with Checkpoint(edges) as stored:
         spark = stored.rows.sparkSession
-        n_groups = math.isqrt(2 * partition_count(spark, stored.count))
+        n_groups = math.isqrt(2 * load * partition_count(spark, stored.count))
         n_cells = n_groups * (n_groups + 1) // 2
         groups = ", ".join(f"pmod(xxhash64({end}), {n_groups})" for end in ("src", "dst"))
         low, high = f"least({groups})", f"greatest({groups})"

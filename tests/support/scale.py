@@ -36,6 +36,16 @@ def shuffle_meter(spark):
     shuffled.rows, shuffled.bytes = (each.getCount() - n for each, n in zip(counters, starts))
 
 
+@contextmanager
+def read_meter(spark):
+    """The ``rows`` that the jobs of the block read from tables and checkpoints, likewise."""
+    metrics = spark.sparkContext._jsc.sc().env().metricsSystem()
+    counter = metrics.getSourcesByName("executor").head().metricRegistry().counter("recordsRead")
+    read, start = SimpleNamespace(), counter.getCount()
+    yield read
+    read.rows = counter.getCount() - start
+
+
 def random_edges(n_vertices, n_edges):
     """The same made-up ``(src, dst)`` pairs on every call, with loops and repeats."""
     draw = random.Random(0).randrange

@@ -10,7 +10,8 @@ from edgewarden.jobs.traversals import superstep_load_diffusion
 from edgewarden.plans.settings import scoped_settings
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, graph_of
-from tests.support.scale import NO_BROADCASTS, random_edges, shuffle_meter
+from tests.support.odd_tables import write_tables
+from tests.support.scale import NO_BROADCASTS, random_edges, read_meter, shuffle_meter
 
 
 def test_a_program_can_look_at_both_ends_and_stops_without_messages(spark, as_if_large):
@@ -94,3 +95,48 @@ def test_edges_are_not_shuffled_again_in_every_superstep(spark):
         final = run_supersteps(graph, counting, "either", 3).vertices.collect()
     assert dict(final) == Counter(dst for _, dst in edges * 3)
     assert 0 < shuffled.rows < 2 * len(edges)
+
+
+def member_tables(folder, ids, edges):
+    members = [{"member_id": id} for id in ids]
+    links = [{"src": src, "dst": dst} for src, dst in edges]
+    return write_tables(folder, {"members": members, "member_links": links})
+
+
+def test_more_directions_do_not_read_the_graph_again(spark, tmp_path):
+    folder = member_tables(tmp_path, range(500), random_edges(500, 3_000))
+    with read_meter(spark) as one:
+        superstep_load_diffusion(spark, folder, max_supersteps=2, directions=["out"]).collect()
+    with read_meter(spark) as four:
+        superstep_load_diffusion(spark, folder, max_supersteps=2).collect()
+    assert 0 < four.rows < 1.1 * one.rows
+
+
+def test_listed_directions_run_apart_on_null_ends_loops_and_repeats(spark):
+    edges = [(0, 1), (0, 1), (1, 2), (3, 3), (2, None), (None, 2)]
+    graph = graph_of(spark, edges, ids=[7]).checkpoint()
+    program = VertexProgram(
+        start="1L",
+        to_dst="if(src = dst AND src_value > 1, NULL, src_value)",
+        merge=F.sum("message"),
+        update="value + message",
+    )
+    final = run_supersteps(graph, program, ["both", "changed", "out", "in"], 4).vertices
+    assert_same_rows(
+        final.select("id", "value_both", "value_changed", "value_out", "value_in"),
+        [
+            (0, 1, 1, 1, 1),
+            (1, 3, 3, 3, 9),
+            (2, 5, 6, 5, 17),
+            (3, 2, 2, 2, 2),
+            (7, 1, 1, 1, 1),
+            (None, None, None, None, None),
+        ],
+    )
+
+
+@pytest.mark.parametrize("ids", [[], [4, 4]])
+def test_load_diffusion_without_links_lists_each_member_per_named_direction(spark, tmp_path, ids):
+    directions = ("in", "out", "in")
+    loads = superstep_load_diffusion(spark, member_tables(tmp_path, ids, []), directions=directions)
+    assert_same_rows(loads, [(name, id, 0, 0) for name in directions for id in set(ids)])
