graph_import_tables: stop rereading vertices and grouped edges

Symptom: An import read almost six rows for every element that it wrote.
Evidence: For 934,935 elements it read 5,414,740 rows in 22 scans and 38 stages: the vertices seven times over, and each table's grouped edges three times from a scratch copy.
Fix: Ids are settled in one pass, one more finds the redrawn and unknown keys of all edge tables, and grouped edges go straight to the store; only a table that has an unknown end is searched for broken rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1128 -> 1244 s, shuffle 2.77 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 2.86 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6424 -> 5987 s, shuffle 16.58 -> 14.18 GB, spill 3.25 -> 3.39 GB, read 29.03 -> 17.99 GB, longest task 56 -> 67 s, peak JVM execution memory of a task 1510 -> 1242 MB; with hot keys, at 1 GB of input CPU 1221 -> 1099 s, shuffle 2.71 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 4.10 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -4,16 +4,16 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewarden.functions.properties import ENTRY_TYPE, entry
 from edgewarden.functions.sql import Sql, quote
 from edgewarden.operators.integrity import assign_unique_ids, drawn_id
-from edgewarden.plans.checkpoints import frees_scratch, materialize
+from edgewarden.plans.checkpoints import Checkpoint, frees_scratch, materialize
 from edgewarden.plans.joins import attach_ends, salted_join
 from edgewarden.plans.ranking import least_per_key
-from edgewarden.plans.sizes import fits_broadcast
+from edgewarden.plans.sizes import fits_broadcast, measured
 from edgewarden.sources.files import join_path
 from edgewarden.sources.store import (
     EDGE_COLUMNS,
@@ -71,28 +71,48 @@ def _attributes(table: VertexTable | EdgeTable) -> list[Sql]:
     ]
 
 
-def _vertices(tables: Sequence[VertexTable]) -> DataFrame:
-    """One vertex per row key, with a long id that depends on the keys alone."""
+def _vertices(tables: Sequence[VertexTable]) -> tuple[DataFrame, DataFrame]:
+    """One vertex per row key, and ``(row_key, id)`` with ids that depend on the keys alone."""
     parts = (t.rows.selectExpr(f"string({t.key}) AS row_key", *_attributes(t)) for t in tables)
     keyed = reduce(DataFrame.union, parts).where("row_key IS NOT NULL")
     vertices = materialize(least_per_key(keyed, ["row_key"], "struct(visibility, properties)"))
     unnumbered = vertices.selectExpr("row_key", "bigint(NULL) AS long_id")
     no_edges = unnumbered.selectExpr("long_id AS out_long_id", "long_id AS in_long_id").limit(0)
-    ids = assign_unique_ids(Store(unnumbered, no_edges)).select("row_key", "id")
-    redrawn = materialize(ids.where(f"id != {drawn_id('row_key')}"))
+    return vertices, assign_unique_ids(Store(unnumbered, no_edges)).select("row_key", "id")
+
+
+def _ends(table: EdgeTable) -> tuple[Column, Column]:
+    return F.expr(f"string({table.source}) AS out_key"), F.expr(f"string({table.target}) AS in_key")
+
+
+def _odd_keys(ids: DataFrame, tables: Sequence[EdgeTable]) -> Checkpoint:
+    """``(row_key, id)`` for vertices that had to draw again and, with a null id, for unknown ends.
+
+    Every other key has the id that it draws first. ``in_<n>`` marks the ends of the table at place
+    ``n``, and the metric ``unknown_<n>`` counts those of them that are null or unknown.
+    """
+    named = ids.selectExpr("row_key", "id", "int(NULL) AS place")
+    for place, table in enumerate(tables):
+        ends = table.rows.select(*_ends(table))
+        named = named.union(ends.selectExpr("explode(array(out_key, in_key))", "NULL", f"{place}"))
+    places = range(len(tables))
+    marks = (F.expr(f"bool_or(place = {n}) AS in_{n}") for n in places)
+    keys = named.groupBy("row_key").agg(F.expr("max(id) AS id"), *marks)
+    unknown = {f"unknown_{n}": f"count_if(in_{n} AND id IS NULL)" for n in places}
+    return Checkpoint(keys.where(f"NOT id <=> {drawn_id('row_key')}"), **unknown)
+
+
+def _with_long_ids(vertices: DataFrame, odd: DataFrame) -> DataFrame:
+    redrawn = measured(odd.where("id IS NOT NULL").select("row_key", "id"))
     long_id = f"coalesce(id, {drawn_id('row_key')}) AS long_id"
     return vertices.join(redrawn, "row_key", "left").selectExpr(*vertices.columns, long_id)
 
 
-def _with_end_ids(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
+def _with_end_ids(pairs: DataFrame, odd: DataFrame) -> DataFrame:
     """``pairs`` with ``src_long_id`` and ``dst_long_id``, which are null for an unknown end.
 
-    Nearly every end has the id that its key draws first. The others are found among the distinct
-    keys, so the pairs themselves are shuffled only if there are many of those.
+    Only the ``odd`` keys are looked up, so the pairs are shuffled only if there are many of those.
     """
-    keys = pairs.selectExpr("explode(array(out_key, in_key)) AS row_key").distinct()
-    found = keys.join(vertices, "row_key", "left").selectExpr("row_key", "long_id AS id")
-    odd = materialize(found.where(f"NOT id <=> {drawn_id('row_key')}"))
     marked = odd.selectExpr("*", "true AS is_odd")
     joined = attach_ends(pairs, marked, "left", key="row_key", ends=("out_key", "in_key"))
     ids = (
@@ -103,12 +123,21 @@ def _with_end_ids(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     return numbered if fits_broadcast(odd) else materialize(numbered)
 
 
-def _edges(table: EdgeTable, vertices: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _edges(table: EdgeTable, place: int, odd_keys: Checkpoint) -> tuple[DataFrame, DataFrame]:
     """The table's edges between known vertices, and the rows behind all others."""
-    ends = F.expr(f"string({table.source}) AS out_key"), F.expr(f"string({table.target}) AS in_key")
-    pairs = materialize(table.rows.groupBy(*ends).agg(*map(F.expr, _attributes(table))))
-    pairs = _with_end_ids(pairs, vertices)
+    odd = measured(odd_keys.rows.where(f"in_{place}").select("row_key", "id"))
+    ends = _ends(table)
+    pairs = table.rows.groupBy(*ends).agg(*map(F.expr, _attributes(table)))
     is_sound = "src_long_id IS NOT NULL AND dst_long_id IS NOT NULL"
+    if fits_broadcast(odd):
+        # A scan of the ends finds the broken pairs, so the grouped ones go straight to the store.
+        pairs = _with_end_ids(pairs, odd)
+        broken = _with_end_ids(table.rows.select(*ends), odd).where(f"NOT ({is_sound})").distinct()
+    else:
+        pairs = _with_end_ids(materialize(pairs), odd)
+        broken = pairs.where(f"NOT ({is_sound})")
+    if not odd_keys.metrics[f"unknown_{place}"]:
+        broken = broken.limit(0)
     edges = pairs.where(is_sound).selectExpr(
         "*",
         f"concat(out_key, {quote(table.joint)}, in_key) AS row_key",
@@ -117,7 +146,7 @@ def _edges(table: EdgeTable, vertices: DataFrame) -> tuple[DataFrame, DataFrame]
         "dst_long_id AS in_long_id",
     )
     # Inside a struct, null ends are equal to each other.
-    broken = pairs.where(f"NOT ({is_sound})").selectExpr("struct(out_key, in_key) AS ends")
+    broken = broken.selectExpr("struct(out_key, in_key) AS ends")
     sources = table.rows.select(F.struct(*ends).alias("ends"), F.struct("*").alias("row"))
     set_aside = salted_join(sources, materialize(broken), "ends", spread=None).selectExpr(
         f"{quote(table.label)} AS label",
@@ -137,12 +166,17 @@ def import_tables(
     null or unknown end is left out; its rows are published at ``<location>/<name>.quarantine`` as
     ``(label, reason, source_row)``. Long ids are hashes of the row keys, made unique, so importing
     the same tables again gives the same ids.
+
+    The rows of an edge table are read more than once, so write out first any that are costly to
+    compute or may change meanwhile.
     """
     check_graph_name(name)
     if not vertices or not edges:
         raise ValueError("an import needs at least one table of vertices and one of edges")
-    known = _vertices(vertices)
-    sound, broken = zip(*(_edges(table, known) for table in edges))
+    unnumbered, ids = _vertices(vertices)
+    odd_keys = _odd_keys(ids, edges)
+    known = _with_long_ids(unnumbered, odd_keys.rows)
+    sound, broken = zip(*(_edges(table, place, odd_keys) for place, table in enumerate(edges)))
     dated = Store(known, reduce(DataFrame.unionByName, sound)).transform(
         lambda elements: elements.withColumn("written_at", F.localtimestamp())
     )

@@ -97,22 +97,26 @@ def assign_unique_ids(store: Store, id_bits: int = 63) -> DataFrame:
     """
     if not 1 <= id_bits <= 63:
         raise ValueError(f"ids have 1 to 63 bits, not {id_bits}")
-    keepers = (
-        store.vertices.where("long_id IS NOT NULL")
-        .groupBy(F.expr("long_id AS kept_id"))
-        .agg(F.expr("min(row_key) AS row_key"))
-    )
-    vertices = materialize(store.vertices.selectExpr("row_key").join(keepers, "row_key", "left"))
+    keys, numbered = store.vertices.select("row_key"), store.vertices.where("long_id IS NOT NULL")
+    if numbered.isEmpty():
+        vertices = keys.selectExpr("*", "bigint(NULL) AS kept_id")
+    else:
+        keepers = numbered.groupBy(F.expr("long_id AS kept_id")).agg(
+            F.expr("min(row_key) AS row_key")
+        )
+        vertices = materialize(keys.join(keepers, "row_key", "left"))
     assigned = vertices.where("kept_id IS NOT NULL").selectExpr("*", "kept_id AS id")
     waiting = vertices.where("kept_id IS NULL")
     edge_ids = store.edges.selectExpr("explode(array(out_long_id, in_long_id)) AS id")
+    # A window holds only the row keys whose hashes collide, so none grows large.
+    is_granted = "is_taken IS NULL AND row_key = min(row_key) OVER (PARTITION BY id)"
 
     for attempt in range(MAX_ID_ATTEMPTS):
-        drawn = F.expr(drawn_id("row_key", attempt, id_bits)).alias("id")
-        claims = waiting.groupBy(drawn).agg(F.expr("min(row_key) AS row_key"))
+        drawn = waiting.selectExpr("*", f"{drawn_id('row_key', attempt, id_bits)} AS id")
         taken = assigned.selectExpr("id").union(edge_ids).distinct()
-        granted = claims.join(taken, "id", "left_anti")
-        outcome = Checkpoint(waiting.join(granted, "row_key", "left"), left="count_if(id IS NULL)")
+        claims = drawn.join(taken.selectExpr("id", "true AS is_taken"), "id", "left")
+        granted = claims.selectExpr(*waiting.columns, f"if({is_granted}, id, NULL) AS id")
+        outcome = Checkpoint(granted, left="count_if(id IS NULL)")
         assigned = assigned.unionByName(outcome.rows.where("id IS NOT NULL"))
         if not outcome.metrics["left"]:
             return assigned.selectExpr("row_key", "kept_id", "kept_id IS NULL AS is_new", "id")

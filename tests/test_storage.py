@@ -12,13 +12,14 @@ from edgewarden import Reader, Store, load_graph, read_store, resolve_reader, wr
 from edgewarden.jobs import access, maintenance, sql_surface
 from edgewarden.operators import importing, integrity
 from edgewarden.operators.integrity import assign_unique_ids
+from edgewarden.plans.checkpoints import materialize
 from edgewarden.plans.settings import scoped_settings
 from edgewarden.sources import buckets, versions
 from edgewarden.sources.json_lines import export_store, import_store
 from edgewarden.sources.versions import AppendTable, KeyedTable, latest_folder, read_published
 from tests.support.compare import assert_same_rows, assert_same_store, frame, query
 from tests.support.odd_tables import START, write_tables
-from tests.support.scale import random_edges, shuffle_meter
+from tests.support.scale import random_edges, read_meter, shuffle_meter
 
 
 def test_a_failed_write_leaves_the_previous_version_readable(spark, odd_dir, tmp_path):
@@ -315,3 +316,54 @@ def test_imported_edges_carry_ids_that_had_to_be_drawn_again(
     assert store.vertices.where(f"long_id != {importing.drawn_id('row_key')}").count()
     expected = [(ids[a], ids[b]) for a, b in pairs if a in ids and b in ids]
     assert_same_rows(store.edges.select("out_long_id", "in_long_id"), expected)
+
+
+@pytest.mark.parametrize(("broken", "passes"), [([], 2), ([(1, None), (-1, 2)], 4)])
+def test_an_import_makes_few_passes_over_its_rows(spark, tmp_path, broken, passes):
+    pairs = [*set(random_edges(1_000, 5_000)), *broken]
+    vertices = importing.VertexTable(materialize(spark.range(1_000)), "id")
+    edges = importing.EdgeTable(materialize(frame(spark, pairs, "a INT, b INT")), "knows", "a", "b")
+    with read_meter(spark) as read:
+        importing.import_tables([vertices], [edges], str(tmp_path), "people")
+    assert 0 < read.rows < passes * len(pairs) + 4.5 * 1_000
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_an_import_sets_aside_each_copy_of_a_broken_row_once(spark, tmp_path, threshold):
+    keys = frame(spark, [(1,), (1,), (2,), (None,)], "id INT")
+    tables = {
+        "sound": [(1, 2), (1, 2), (2, 2)],
+        "empty": [],
+        "mixed": [(2, 1), (1, 9), (1, 9), (8, 9), (None, 9)],
+        "blank": [(None, None), (None, None), (1, None)],
+    }
+    edges = [
+        importing.EdgeTable(frame(spark, rows, "a INT, b INT"), label, "a", "b")
+        for label, rows in tables.items()
+    ]
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        vertices = [importing.VertexTable(keys, "id")]
+        store = importing.import_tables(vertices, edges, str(tmp_path), "people")
+    assert_same_rows(store.vertices.select("row_key"), [("1",), ("2",)])
+    assert_same_rows(store.edges.select("row_key"), [("1>2",), ("2>2",), ("2>1",)])
+    assert_same_rows(
+        read_published(spark, f"{tmp_path}/people.quarantine"),
+        [
+            *[("mixed", "unknown_end", '{"a":1,"b":9}')] * 2,
+            ("mixed", "unknown_end", '{"a":8,"b":9}'),
+            ("mixed", "null_end", '{"b":9}'),
+            *[("blank", "null_end", "{}")] * 2,
+            ("blank", "null_end", '{"a":1}'),
+        ],
+    )
+
+
+@pytest.mark.parametrize("long_id", [None, 5])
+def test_copies_of_a_vertex_get_one_id_that_no_edge_end_has(spark, long_id):
+    draws = (integrity.drawn_id("'a'", attempt) for attempt in (0, 1))
+    first, second = spark.range(1).selectExpr(*draws).first()
+    rows = [("a", None), ("a", None), ("b", long_id)]
+    vertices = frame(spark, rows, "row_key STRING, long_id BIGINT")
+    edges = frame(spark, [(first, None)] * 2, "out_long_id BIGINT, in_long_id BIGINT")
+    assigned = assign_unique_ids(Store(vertices, edges))
+    assert_same_rows(assigned.where("row_key = 'a'"), [("a", None, True, second)] * 2)
