@@ -61,7 +61,7 @@ class PropertyGraph:
 
     def triplets(self) -> DataFrame:
         """Every edge with its ends' attributes as ``src_<attribute>`` and ``dst_<attribute>``."""
-        return attach_ends(self.edges, self.vertices, "left")
+        return attach_ends(self.edges, self.vertices, "left", unique_keys=True)
 
     def elements(self) -> DataFrame:
         """Vertices and edges in one frame with a ``kind``; an edge's ``id`` is its ``src``."""

@@ -20,6 +20,9 @@ MAX_HOT_KEYS = 1000
 # Key frequencies are estimated from this much input, or this share of it if that is more. The
 # estimate only steers the salting; the join itself sees every row.
 PROFILE_BYTES, PROFILE_SHARE = 256 * 1024 * 1024, 0.0001
+# Pooled keys are counted in this many hash slots per shuffle partition. Two joins make at most 8
+# extra pieces per partition, so keys that share a hot slot add up to about 3% to a repeated side.
+SLOTS_PER_PARTITION = 256
 # A group that is joined with itself is cut into tiles of about this many rows.
 TILE_ROWS = 256
 
@@ -32,9 +35,15 @@ class HotKeys:
 
     ``keys`` has the columns of a join key and nothing else. If it lists the keys of ``n_joins``
     joins of the same rows, one pass serves them all.
+
+    ``pooled`` keys are counted and salted by hash slot, so a task holds and shuffles a count per
+    slot, however many distinct keys it meets. All keys in a hot slot are then repeated, which is
+    safe only if the repeated side has one row per key.
     """
 
-    def __init__(self, keys: DataFrame, n_joins: int = 1):
+    def __init__(self, keys: DataFrame, n_joins: int = 1, pooled: bool = False):
+        partitions = int(keys.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        self._n_slots = SLOTS_PER_PARTITION * partitions if pooled else None
         self._types = [data_type for _, data_type in keys.dtypes]
         fraction = min(1.0, max(PROFILE_BYTES / max(input_bytes(keys), 1), PROFILE_SHARE))
         sampled = Observation()
@@ -48,13 +57,13 @@ class HotKeys:
         )
         is_complete = len(busiest) < MAX_HOT_KEYS
         total = sum(count for _, count in busiest) if is_complete else sampled.get["total"]
-        partitions = int(keys.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         piece_rows = max(total / n_joins / (4 * partitions), 2)
         self.pieces = {key: math.ceil(n / piece_rows) for key, n in busiest if n > piece_rows}
 
     def _hash(self, columns: Sequence[str]) -> Sql:
         typed = (f"CAST({column} AS {kind})" for column, kind in zip(columns, self._types))
-        return f"xxhash64({', '.join(typed)})"
+        hashed = f"xxhash64({', '.join(typed)})"
+        return f"pmod({hashed}, {self._n_slots})" if self._n_slots else hashed
 
     def salt(
         self, dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], spread: Sql, name: str
@@ -72,9 +81,9 @@ class HotKeys:
         )
 
 
-def _hot_keys(keys: DataFrame, n_joins: int = 1) -> HotKeys | None:
+def _hot_keys(keys: DataFrame, n_joins: int = 1, pooled: bool = False) -> HotKeys | None:
     """The hot keys, if a scan alone finds them."""
-    return None if has_step(keys, *_SHUFFLING_STEPS) else HotKeys(keys, n_joins)
+    return None if has_step(keys, *_SHUFFLING_STEPS) else HotKeys(keys, n_joins, pooled)
 
 
 def _with_sound_size(rows: DataFrame) -> DataFrame:
@@ -143,18 +152,21 @@ def attach_ends(
     *,
     key: str = "id",
     ends: tuple[str, str] = ("src", "dst"),
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Give each edge the columns of its two vertices, as ``src_<column>`` and ``dst_<column>``.
 
     ``ends`` are the edge columns that hold the ``key`` of a vertex. Both joins work like
     ``salted_join``. Where edges have a ``row_key``, the salt spreads even a bundle of parallel
-    edges; without one, the adaptive skew join does.
+    edges; without one, the adaptive skew join does. ``unique_keys`` says that no two vertices share
+    a key, which makes hubs cheaper to find and does not change the result.
     """
     spread = "row_key" if "row_key" in edges.columns else ", ".join(ends)
     attributes = [column for column in vertices.columns if column != key]
     vertices, hubs = _with_sound_size(vertices), None
     if not has_small_inputs(vertices):
-        hubs = _hot_keys(edges.selectExpr(f"explode(array({', '.join(ends)}))"), n_joins=2)
+        all_ends = edges.selectExpr(f"explode(array({', '.join(ends)}))")
+        hubs = _hot_keys(all_ends, n_joins=2, pooled=unique_keys)
     for prefix, end in zip(("src", "dst"), ends):
         renamed = (f"`{column}` AS `{prefix}_{column}`" for column in attributes)
         side = vertices.selectExpr(f"{key} AS {end}", *renamed)

@@ -16,6 +16,7 @@ from edgewarden.plans.joins import salted_join, tiled_join
 from edgewarden.plans.ranking import top_per_group
 from edgewarden.plans.settings import scoped_settings
 from tests.support.compare import assert_same_rows, plan_of
+from tests.support.scale import shuffle_meter
 
 FIXED_PARTITIONS = {
     "spark.sql.adaptive.enabled": "false",
@@ -57,6 +58,37 @@ def test_hot_keys_on_both_sides_are_spread_and_lose_no_pair(spark):
         assert largest_share(joined.where("key != 4")) < 0.12
 
 
+def graph_with_hub(spark, n_vertices):
+    edges = spark.range(0, n_vertices, 1, 2).selectExpr(
+        "string(id) AS row_key", "id AS src", f"if(id % 3 = 0, 7, {n_vertices} - id) AS dst"
+    )
+    return PropertyGraph(spark.range(n_vertices).selectExpr("id", "-id AS mark"), edges)
+
+
+def test_triplets_spread_a_hub_without_shuffling_a_count_per_vertex(spark):
+    with scoped_settings(spark, FIXED_PARTITIONS):
+        with shuffle_meter(spark) as small:
+            triplets = graph_with_hub(spark, 60_000).triplets()
+        with shuffle_meter(spark) as large:
+            graph_with_hub(spark, 600_000).triplets()
+        assert 0 < large.rows < 1.1 * small.rows
+        assert largest_share(triplets) < 0.1
+
+
+@pytest.mark.parametrize("n_edges", [0, 6000])
+def test_triplets_equal_plain_joins_on_hubs_null_ends_and_repeated_ids(spark, as_if_large, n_edges):
+    edges = spark.range(n_edges).selectExpr(
+        "string(nullif(id DIV 2, 3)) AS row_key",
+        "if(id % 5 = 0, NULL, id) AS src",
+        "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN id WHEN 2 THEN id + 1 END AS dst",
+    )
+    vertices = spark.range(5100).selectExpr("nullif(id % 5000, 9) AS id", "nullif(id, 6) AS mark")
+    plain = edges
+    for end in ("src", "dst"):
+        plain = plain.join(vertices.toDF(end, f"{end}_mark"), end, "left")
+    assert_same_rows(PropertyGraph(vertices, edges).triplets().select(plain.columns), plain)
+
+
 def test_a_group_joined_with_itself_is_spread_over_tasks(spark, as_if_large):
     left = spark.range(300).selectExpr("id AS a", "1 AS grp", "300 AS size")
     right = left.withColumnRenamed("a", "b")
